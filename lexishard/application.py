@@ -2,29 +2,58 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame
 
 from lexishard.functions.text import trim
 from lexishard.operators.generation import generate
 from lexishard.operators.prompts import prompt_or_default
+from lexishard.settings import TrainingSettings
 from lexishard.sources.models import LanguageModel
 from lexishard.sources.text_files import write_lines
 from lexishard.sources.versions import Versions
+from lexishard.training.run import TrainingRun
+
+log = logging.getLogger(__name__)
+
+
+def train_and_generate(
+    lines: DataFrame,
+    prompts: DataFrame,
+    settings: TrainingSettings,
+    output: str,
+    run_name: str | None = None,
+    single_file: bool = False,
+) -> DataFrame:
+    """Train a model, continue the prompts with it and return the stored answers.
+
+    Below ``output``, the epochs go to ``runs/<run_name>``, their CSV to ``metrics`` and the answers
+    to ``texts``. Naming an earlier run continues it; by default a new one is started.
+    """
+    folder = f"{output}/runs/{run_name or uuid.uuid4().hex[:12]}"
+    log.info("storing the run in %s", folder)
+    run = TrainingRun(lines.sparkSession, folder, settings, f"{output}/metrics")
+    run.train(lines)
+    log.info("the model is in %s, its metrics in %s", run.model_folder(), run.metrics_csv.current())
+    return continue_prompts(prompts, run.model(), f"{output}/texts", settings.seed, single_file)
 
 
 def continue_prompts(
     prompts: DataFrame, model: LanguageModel, output: str, seed: int = 42, single_file: bool = False
 ) -> DataFrame:
-    """Continue each prompt, publish the results under ``output`` and return the stored rows.
+    """Continue each prompt, publish the results under ``output`` and return the stored answers.
 
     A version holds the table ``answers`` and, in ``text``, one plain line per accepted prompt.
     """
     spark = prompts.sparkSession
-    asked = prompts.select("prompt_id", trim(prompt_or_default()).alias("prompt"))
-    generated = generate(prompts, model, seed).select("prompt_id", "n_generated", "text")
-    answers = asked.join(generated, "prompt_id")
+    asked = prompts.withColumn("prompt", trim(prompt_or_default()))
+    answers = generate(asked, model, seed, keep=["prompt"])
+    answers = answers.select("prompt_id", "prompt", "n_generated", "text")
     with Versions(spark, output).publish() as folder:
         answers.write.parquet(f"{folder}/answers")
         stored = spark.read.schema(answers.schema).parquet(f"{folder}/answers")
         write_lines(stored.dropna(subset="text"), "prompt_id", f"{folder}/text", single_file)
+    log.info("the texts are in %s/text", folder)
     return stored

@@ -33,10 +33,10 @@ def with_embeddings(vocabulary: DataFrame, size: int, seed: int = 42) -> DataFra
 def position_value(pos: Column, dim: Column, size: int, paired: bool = False) -> Column:
     """The sine (even ``dim``) or cosine (odd) of ``pos / 10000^(2 * dim / size)``.
 
-    With ``paired``, each odd dimension shares the angle of the even one before it, as in Vaswani
+    With ``paired``, the exponent counts pairs of dimensions, which share an angle, as in Vaswani
     et al. (2017). The networks in this library do not pair.
     """
-    angle = pos / F.pow(POSITION_BASE, 2 * (dim - dim % 2 if paired else dim) / size)
+    angle = pos / F.pow(POSITION_BASE, (dim - dim % 2 if paired else 2 * dim) / size)
     return F.when(dim % 2 == 0, F.sin(angle)).otherwise(F.cos(angle))
 
 

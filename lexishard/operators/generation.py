@@ -47,7 +47,11 @@ def with_tidy_text(sequences: DataFrame, vocabulary: Vocabulary, key: Sequence[s
 
 
 def generate(
-    prompts: DataFrame, model: LanguageModel, seed: int = 42, temper_probabilities: bool = False
+    prompts: DataFrame,
+    model: LanguageModel,
+    seed: int = 42,
+    temper_probabilities: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Continue each prompt by sampling from ``softmax(scores / temperature)``.
 
@@ -56,7 +60,7 @@ def generate(
     prompt's id and the step, and are returned so that a text can be retraced.
 
     ``temper_probabilities`` divides the probabilities instead of the scores. They lie within 1 of
-    each other, so the choice becomes close to uniform.
+    each other, so the choice becomes close to uniform. ``keep`` names columns to pass through.
     """
 
     def compute(network: Network, contexts: np.ndarray, block: pa.RecordBatch) -> Sequence:
@@ -69,6 +73,7 @@ def generate(
     temperature = _usable_temperature(prompts)
     requests = with_contexts(spread(prompts), model.vocabulary, model.window_size).select(
         "prompt_id",
+        *keep,
         "context",
         temperature.alias("temperature"),
         F.when(temperature.isNotNull(), _length(prompts)).alias("n_generated"),
@@ -82,6 +87,7 @@ def generate(
     results = ["context", "n_generated", "draws", "token_ids", "text"]
     return with_tidy_text(answers, model.vocabulary, PROMPT_KEY).select(
         "prompt_id",
+        *keep,
         F.when(accepted, "ok").otherwise("rejected").alias("status"),
         *[F.when(accepted, F.col(result)).alias(result) for result in results],
     )

@@ -6,3 +6,22 @@ Each takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that store someth
 Where SQL can state a job's result, a ``..._SQL`` constant beside it does so in DuckDB's dialect.
 The tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+
+def all_jobs() -> dict[str, Callable]:
+    """Every job by name: the public functions of this package's modules, apart from ``inputs``."""
+    names = [found.name for found in pkgutil.iter_modules(__path__) if found.name != "inputs"]
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in names]
+    return {
+        name: job
+        for module in modules
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -75,7 +75,7 @@ GRADIENT_STATS_SQL = f"""
 WITH {GRADIENT_VALUES_SQL}
 SELECT run_id, shard, iteration, epoch, avg(g) AS grad_mean, max(g) AS grad_max,
        if(bool_or(isnan(g)), 'NaN'::DOUBLE, min(g)) AS grad_min
-FROM slopes GROUP BY ALL
+FROM slopes WHERE iteration % 10 = 0 GROUP BY ALL
 """
 
 
