@@ -4,5 +4,21 @@ import sys
 
 from pyspark import cloudpickle
 
+from lexishard.operators.encoding import Vocabulary
+from lexishard.operators.language_model import LanguageModel
+from lexishard.settings import PROFILES, TrainingSettings
+from lexishard.sources.models import load_model, save_model
+from lexishard.training.run import TrainingRun
+
+__all__ = [
+    "PROFILES",
+    "LanguageModel",
+    "TrainingRun",
+    "TrainingSettings",
+    "Vocabulary",
+    "load_model",
+    "save_model",
+]
+
 # Task functions travel with their code, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 
 from lexishard.functions.text import trim
 from lexishard.operators.generation import generate
+from lexishard.operators.language_model import LanguageModel
 from lexishard.operators.prompts import prompt_or_default
 from lexishard.settings import TrainingSettings
-from lexishard.sources.models import LanguageModel
 from lexishard.sources.text_files import write_lines
 from lexishard.sources.versions import Versions
 from lexishard.training.run import TrainingRun

@@ -14,7 +14,7 @@ from lexishard import application
 from lexishard.operators.generation import DEFAULT_LENGTH, DEFAULT_TEMPERATURE
 from lexishard.plans import all_jobs
 from lexishard.settings import DEFAULT_PROFILE, PROFILES
-from lexishard.sources.models import LanguageModel
+from lexishard.sources.models import load_model
 from lexishard.sources.text_files import read_lines, read_prompt_files
 
 # The settings of a profile that options may override, and their types.
@@ -58,7 +58,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _generate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    model, texts = LanguageModel.load(spark, options.model), f"{options.output}/texts"
+    model, texts = load_model(spark, options.model), f"{options.output}/texts"
     prompts = _prompts(spark, options)
     return application.continue_prompts(prompts, model, texts, options.seed, options.single_file)
 
@@ -82,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     texts = argparse.ArgumentParser(add_help=False)
-    texts.add_argument("--prompts", required=True, help="a file or folder; 'Hello' if it is missing")
+    texts.add_argument("--prompts", required=True, help="a file or folder; 'Hello' if missing")
     texts.add_argument("--output", required=True, help="the folder for all results")
     texts.add_argument("--length", type=int, default=DEFAULT_LENGTH, help="tokens per prompt")
     texts.add_argument("--temperature", type=float, default=DEFAULT_TEMPERATURE)

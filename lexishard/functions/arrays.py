@@ -18,6 +18,16 @@ def tail(values: Column | str, count: int) -> Column:
     return F.slice(values, F.greatest(F.array_size(values) - count + 1, F.lit(1)), count)
 
 
+def occurrences(values: Column | str, value: int) -> Column:
+    """How many elements equal the value."""
+    return F.array_size(values) - F.array_size(F.array_remove(values, value))
+
+
+def negatives_as_zero(token_ids: Column | str) -> Column:
+    """The ids with 0 in place of each negative one."""
+    return F.transform(token_ids, lambda token_id: F.greatest(token_id, F.lit(0)))
+
+
 def id_or_zero(token_id: Column, vocab_size: int) -> Column:
     """The id if a model of this size has it, otherwise 0."""
     return F.when(token_id.between(0, vocab_size - 1), token_id).otherwise(0)

@@ -1 +1 @@
-"""The NumPy arithmetic that tasks apply to one block of rows. Spark decides which rows those are."""
+"""The NumPy arithmetic that a task applies to one block of rows. Spark decides which rows."""

@@ -28,9 +28,24 @@ def regroup(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordB
         yield pa.concat_batches(pending)
 
 
+def regroup_by_values(
+    batches: Iterable[pa.RecordBatch], column: str, values: int
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, with batches merged until the lists in a column hold that many values."""
+    pending, count = [], 0
+    for batch in batches:
+        pending.append(batch)
+        count += len(batch[column].values)
+        if count >= values:
+            yield pa.concat_batches(pending)
+            pending, count = [], 0
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 def to_ids(column: pa.Array, vocab_size: int) -> np.ndarray:
     """Token ids, with 0 for those that the model does not have."""
-    ids = column.to_numpy()
+    ids = np.asarray(column, np.int64)
     return np.where((ids >= 0) & (ids < vocab_size), ids, 0)
 
 
@@ -42,6 +57,26 @@ def to_contexts(column: pa.Array, architecture: Architecture) -> np.ndarray:
     return ids[np.where(back <= lengths[:, None], lengths.cumsum()[:, None] - back, -1)]
 
 
+def to_samples(column: pa.Array, architecture: Architecture) -> tuple:
+    """Every full window of every list of ids: its list's index, position, context and target."""
+    ids = to_ids(column.flatten(), architecture.vocab_size)
+    lengths, lists = column.value_lengths().fill_null(0).to_numpy(), np.arange(len(column))
+    positions = np.arange(len(ids)) - np.repeat(lengths.cumsum() - lengths, lengths)
+    width = architecture.window_size
+    at = np.flatnonzero(positions >= width)
+    contexts = ids[at[:, None] + np.arange(-width, 0)]
+    return np.repeat(lists, lengths)[at], positions[at] - width, contexts, ids[at]
+
+
+def matrices_by_length(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The non-empty lists of each length as one matrix, with their indexes in the column."""
+    values, lengths = np.asarray(column.flatten()), column.value_lengths().fill_null(0).to_numpy()
+    starts = lengths.cumsum() - lengths
+    for length in np.unique(lengths[lengths > 0]):
+        rows = np.flatnonzero(lengths == length)
+        yield rows, values[starts[rows, None] + np.arange(length)]
+
+
 def to_lists(values: np.ndarray, lengths: np.ndarray | None = None) -> pa.ListArray:
     """The rows of a matrix as lists, or flat values cut into lists of the given lengths."""
     if lengths is None:
@@ -88,7 +123,9 @@ def rows_to_tensors(table: pa.Table, shapes: dict[str, tuple[int, int]]) -> Tens
     return tensors
 
 
-def to_batch(schema: pa.Schema, columns: Mapping[str, Sequence], **constants: object) -> pa.RecordBatch:
+def to_batch(
+    schema: pa.Schema, columns: Mapping[str, Sequence], **constants: object
+) -> pa.RecordBatch:
     """A batch of the given columns. Other fields repeat their constant, or are null without one."""
     rows = len(next(iter(columns.values())))
     arrays = [

@@ -1,6 +1,6 @@
-"""Continuing a block of contexts token by token, all of them in step.
+"""Choosing tokens, and continuing a block of contexts with them, all contexts in step.
 
-Results are flat: the ``steps[0]`` values of the first context, then those of the second, and so on.
+Continuations are flat: the ``steps[0]`` values of the first context, then those of the second.
 """
 
 from __future__ import annotations
@@ -14,6 +14,22 @@ from lexishard.model.inference import score_targets
 from lexishard.model.network import Network, softmax
 
 
+def _temper(scores: np.ndarray, temperatures: np.ndarray) -> np.ndarray:
+    """Turn each row, in place, into weights proportional to ``exp(score / temperature)``."""
+    scores -= scores.max(axis=1, keepdims=True)
+    with np.errstate(over="ignore"):
+        scores /= temperatures[:, None]
+    return np.exp(scores, out=scores)
+
+
+def pick_by_draw(scores: np.ndarray, temperatures: np.ndarray, draws: np.ndarray) -> tuple:
+    """Per row: the first id whose running share reaches the draw, else 0; and that id's share."""
+    shares = _temper(scores, temperatures)
+    shares /= shares.sum(axis=1, keepdims=True)
+    ids = (shares.cumsum(axis=1) >= draws[:, None]).argmax(axis=1)
+    return ids, shares[np.arange(len(ids)), ids]
+
+
 def _continue(contexts: np.ndarray, steps: np.ndarray, pick: Callable) -> np.ndarray:
     """Call ``pick(contexts, places in the result)`` once per step and roll its ids in."""
     ends = steps.cumsum()
@@ -56,10 +72,7 @@ def sampled(
             scores = network.scores(current[distinct])
             if temper_probabilities:
                 scores = softmax(scores)
-            scores -= scores.max(axis=1, keepdims=True)
-            with np.errstate(over="ignore"):
-                scores /= temperature[distinct, None]
-            running = np.exp(scores, out=scores).cumsum(axis=1, out=scores)
+            running = _temper(scores, temperature[distinct]).cumsum(axis=1, out=scores)
             reach = draws[places[rows]] * running[which, -1]
             ids[rows] = [running[row].searchsorted(value) for row, value in zip(which, reach)]
         return ids

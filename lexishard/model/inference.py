@@ -69,11 +69,11 @@ def loss_gradients(
         seen = network.forward(contexts[distinct])
         errors = softmax(seen.scores) * np.bincount(which, counts[rows])[:, None]
         np.subtract.at(errors, (which, targets[rows]), counts[rows])
-        yield network.backward(seen, errors)
+        yield {name: part.product() for name, part in network.backward(seen, errors).items()}
 
 
 def attend_span(embedding: np.ndarray, ids: np.ndarray, start: int, end: int) -> tuple:
-    """Attention of positions ``start`` to ``end`` over a whole text, and their weights on themselves."""
+    """Attention of a span of positions over a whole text, and their weights on themselves."""
     size = embedding.shape[1]
     text = embedding[ids] + position_values(np.arange(len(ids)), size)
     attended, own = [], []

@@ -73,6 +73,17 @@ class Activations(NamedTuple):
     scores: np.ndarray
 
 
+class Gradient(NamedTuple):
+    """A tensor's gradient as two factors, which are much smaller than their product."""
+
+    inputs: np.ndarray
+    errors: np.ndarray
+
+    def product(self) -> np.ndarray:
+        """The gradient itself, in the shape of its tensor."""
+        return self.inputs.T @ self.errors
+
+
 def position_values(positions: np.ndarray, size: int) -> np.ndarray:
     """Sines in even and cosines in odd dimensions of ``position / 10000^(2 * dim / size)``."""
     dims = np.arange(size)
@@ -97,7 +108,8 @@ class Network:
             raise InvalidModel(f"tensors {shapes} do not fit {architecture}")
         self.architecture = architecture
         self.tensors = tensors
-        positions = position_values(np.arange(architecture.window_size), architecture.embedding_size)
+        window = np.arange(architecture.window_size)
+        positions = position_values(window, architecture.embedding_size)
         self._positions = positions.astype(tensors["embedding"].dtype)
 
     @classmethod
@@ -114,8 +126,8 @@ class Network:
         return cls(architecture, tensors)
 
     def astype(self, dtype: type) -> Network:
-        """A copy with the given precision."""
-        tensors = {name: tensor.astype(dtype) for name, tensor in self.tensors.items()}
+        """A copy with the given precision, stored by column, which multiplies fastest."""
+        tensors = {name: tensor.astype(dtype, "F") for name, tensor in self.tensors.items()}
         return Network(self.architecture, tensors)
 
     def features(self, contexts: np.ndarray) -> np.ndarray:
@@ -140,13 +152,13 @@ class Network:
         scores = self._dense(3, signal)
         return Activations(embedded, projected, attention, masks, layer_inputs, scores)
 
-    def backward(self, seen: Activations, errors: np.ndarray) -> Tensors:
+    def backward(self, seen: Activations, errors: np.ndarray) -> dict[str, Gradient]:
         """The gradient of every trained tensor, given the gradient of the scores."""
-        gradients = {}
+        gradients, ones = {}, np.ones_like(errors[:, :1])
         for layer in (3, 2, 1):
             inputs = seen.layer_inputs[layer - 1]
-            gradients[f"dense{layer}"] = inputs.T @ errors
-            gradients[f"bias{layer}"] = errors.sum(axis=0, keepdims=True)
+            gradients[f"dense{layer}"] = Gradient(inputs, errors)
+            gradients[f"bias{layer}"] = Gradient(ones, errors)
             errors = (self.tensors[f"dense{layer}"] @ errors.T).T
             if layer < 3:
                 errors *= seen.masks[layer - 1]
@@ -169,12 +181,15 @@ class Network:
         else:
             projected = [embedded] * 3
         query, key, value = projected
+        if self.architecture.window_size == 1:
+            # A lone position has only itself to attend to.
+            return embedded, projected, present[:, :, None], value[:, 0] * present
         affinity = query @ key.swapaxes(1, 2) / math.sqrt(self.architecture.embedding_size)
         affinity = np.where(present[:, None, :], affinity, np.finfo(affinity.dtype).min / 2)
         attention = softmax(affinity) * present[:, :, None]
         return embedded, projected, attention, (attention @ value).reshape(len(contexts), -1)
 
-    def _projection_gradients(self, seen: Activations, errors: np.ndarray) -> Tensors:
+    def _projection_gradients(self, seen: Activations, errors: np.ndarray) -> dict[str, Gradient]:
         size = self.architecture.embedding_size
         query, key, value = seen.projected
         by_attention = errors @ value.swapaxes(1, 2)
@@ -185,5 +200,7 @@ class Network:
             by_affinity.swapaxes(1, 2) @ query,
             seen.attention.swapaxes(1, 2) @ errors,
         )
-        inputs = seen.embedded.reshape(-1, size).T
-        return {name: inputs @ by.reshape(-1, size) for name, by in zip(PROJECTIONS, by_projection)}
+        return {
+            name: Gradient(seen.embedded.reshape(-1, size), by_output.reshape(-1, size))
+            for name, by_output in zip(PROJECTIONS, by_projection)
+        }

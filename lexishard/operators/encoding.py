@@ -62,7 +62,7 @@ class Vocabulary:
         return translated.withColumn("token_ids", token_ids).drop("text", "_translated")
 
     def decode(self, sequences: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add ``text``: the words of ``token_ids`` joined by spaces, empty for an id without one."""
+        """Add ``text``: the words of ``token_ids`` joined by spaces; an id without one is empty."""
         if self.is_small:
             return sequences.withColumn("text", _decoder(self._shared)("token_ids"))
         word = F.coalesce("word", F.lit(""))

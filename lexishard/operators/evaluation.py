@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from lexishard.cluster import checkpoint, spread
 from lexishard.functions.draws import uniform
 from lexishard.model.network import Network
+from lexishard.operators.batches import lines_with_offsets, with_batches
 from lexishard.operators.corpus import LINE_KEY, distinct_lines, line_lengths
-from lexishard.operators.encoding import Vocabulary
-from lexishard.operators.scoring import score_samples
-from lexishard.operators.windows import SAMPLE_KEY, sample_count, sliding_windows
+from lexishard.operators.language_model import LanguageModel
+from lexishard.operators.scoring import score_lines, score_samples
+from lexishard.operators.summaries import summary_rows, weighted_mean
+from lexishard.operators.windows import SAMPLE_KEY, sample_count
 
 
 class Quality(NamedTuple):
@@ -41,11 +43,10 @@ def _right_samples() -> Column:
 
 def measure(sample_counts: DataFrame, network: Network) -> Quality:
     """Score samples that were grouped by ``count_samples``."""
-    samples = F.sum("samples")
     totals = score_samples(sample_counts, network).agg(
-        F.zeroifnull(samples),
-        F.sum(F.col("loss") * F.col("samples")) / samples,
-        F.sum(_right_samples()) / samples,
+        F.zeroifnull(F.sum("samples")),
+        weighted_mean(F.col("loss"), "samples"),
+        F.sum(_right_samples()) / F.sum("samples"),
     )
     return Quality(*totals.first())
 
@@ -94,6 +95,31 @@ def overall_quality(sample_counts: DataFrame, network: Network) -> DataFrame:
     )
 
 
+def file_quality(deliveries: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each file's ``samples``, and if it has any, its ``accuracy``, ``loss`` and ``perplexity``."""
+    encoded = model.vocabulary.encode(distinct_lines(deliveries.select(*LINE_KEY, "text")))
+    by_file = score_lines(encoded.drop("line_no"), model.network).groupBy("file_id")
+    measured = by_file.agg(
+        F.count("*").alias("samples"),
+        accuracy().alias("accuracy"),
+        F.avg("loss").alias("loss"),
+        F.exp(F.avg("loss")).alias("perplexity"),
+    )
+    files = deliveries.select("file_id").distinct()
+    return files.join(measured, "file_id", "left").fillna(0, "samples")
+
+
+def batch_quality(deliveries: DataFrame, model: LanguageModel, batch_size: int) -> DataFrame:
+    """The ``samples``, ``correct`` predictions and mean ``loss`` of each file's batches."""
+    encoded = model.vocabulary.encode(lines_with_offsets(deliveries, model.window_size))
+    scored = with_batches(score_lines(encoded.drop("line_no"), model.network), batch_size)
+    return scored.groupBy("file_id", "batch_no").agg(
+        F.count("*").cast("int").alias("samples"),
+        F.count_if(is_right()).cast("int").alias("correct"),
+        F.avg("loss").alias("loss"),
+    )
+
+
 def compare(samples: DataFrame, networks: dict[str, Network], by: str) -> DataFrame:
     """Two named networks on the same targets: each one's loss, and who predicts them right.
 
@@ -116,28 +142,28 @@ def compare(samples: DataFrame, networks: dict[str, Network], by: str) -> DataFr
 
 
 def estimate_quality(
-    deliveries: DataFrame, vocabulary: Vocabulary, network: Network, size: int, seed: int = 42
+    deliveries: DataFrame, model: LanguageModel, size: int, seed: int = 42
 ) -> DataFrame:
-    """One row: all ``samples``, and ``loss`` and ``accuracy`` on ``size`` of them, chosen uniformly.
+    """One row: all ``samples``, and ``loss`` and ``accuracy`` on a uniform choice of ``size``.
 
     The chosen samples are those with the lowest keyed draws. A threshold, set ten standard
     deviations too generously, discards nearly all others before anything is shuffled.
     """
-    window_size = network.architecture.window_size
-    per_line = sample_count(F.col("length"), window_size)
+    per_line = sample_count(F.col("length"), model.window_size)
     total = line_lengths(deliveries).agg(F.zeroifnull(F.sum(per_line))).first()[0]
     threshold = (size + 10 * math.sqrt(size) + 50) / max(total, 1)
+    # Copies of a line draw alike, so they can be removed after the filter instead of before it.
+    # Only a joined vocabulary needs each line once from the start.
     lines = deliveries.select(*LINE_KEY, "text")
-    encoded = vocabulary.encode(lines if vocabulary.is_small else distinct_lines(lines))
     chosen = (
-        sliding_windows(encoded, window_size)
+        model.samples(lines if model.vocabulary.is_small else distinct_lines(lines))
         .withColumn("draw", uniform("estimate", seed, *SAMPLE_KEY))
         .where(F.col("draw") < threshold)
         .distinct()
         .orderBy("draw", *SAMPLE_KEY)
         .limit(size)
     )
-    return score_samples(spread(chosen.select("context", "target")), network).agg(
+    return score_samples(spread(chosen.select("context", "target")), model.network).agg(
         F.lit(total).cast("bigint").alias("samples"),
         F.count("*").alias("scored"),
         F.avg("loss").alias("loss"),
@@ -156,16 +182,15 @@ def frequency_baselines(training_counts: DataFrame, test_counts: DataFrame) -> D
     overall = F.lit(targets.agg(F.zeroifnull(favourite)).first()[0])
     by_context = training_counts.groupBy("context").agg(favourite.alias("guess"))
     guesses = {"most_frequent": overall, "previous_word": F.coalesce("guess", overall)}
-    reports = []
-    for baseline, guess in guesses.items():
+
+    def report(baseline: str, guess: Column) -> dict[str, Column]:
         correct = F.sum(F.when(F.col("target") == guess, F.col("samples")).otherwise(0))
-        reports.append(
-            F.struct(
-                F.lit(baseline).alias("baseline"),
-                F.zeroifnull(F.sum("samples")).alias("samples"),
-                F.zeroifnull(correct).alias("correct"),
-                (correct / F.sum("samples")).alias("accuracy"),
-            )
-        )
+        return {
+            "baseline": F.lit(baseline),
+            "samples": F.zeroifnull(F.sum("samples")),
+            "correct": F.zeroifnull(correct),
+            "accuracy": correct / F.sum("samples"),
+        }
+
     tested = test_counts.join(by_context, "context", "left")
-    return tested.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
+    return summary_rows(tested, [report(baseline, guess) for baseline, guess in guesses.items()])

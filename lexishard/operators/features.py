@@ -55,7 +55,8 @@ def embed_contexts(samples: DataFrame, embedding: np.ndarray, window_size: int)
     """
     vocab_size, size = embedding.shape
     vectors = pa.table({"token_id": np.arange(vocab_size), "vector": blocks.to_lists(embedding)})
-    embedded = F.transform("vector", lambda value, dim: value + position_value(F.col("pos"), dim, size))
+    pos = F.col("pos")
+    embedded = F.transform("vector", lambda value, dim: value + position_value(pos, dim, size))
     sums = (
         samples.sparkSession.createDataFrame(vectors)
         .withColumn("pos", F.explode(indexes(F.lit(window_size))))
@@ -107,7 +108,9 @@ def self_attention(sequences: DataFrame, embedding: np.ndarray) -> DataFrame:
     return spread(spans).mapInArrow(attend, schema)
 
 
-def training_examples(samples: DataFrame, network: Network, one_hot_label: bool = False) -> DataFrame:
+def training_examples(
+    samples: DataFrame, network: Network, one_hot_label: bool = False
+) -> DataFrame:
     """Replace each sample's context by the ``features`` that the first dense layer receives.
 
     With ``one_hot_label``, the target is also given as a ``label`` with one value per id.

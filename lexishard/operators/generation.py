@@ -20,9 +20,10 @@ from lexishard.functions.text import collapse_whitespace
 from lexishard.model import blocks, decoding, inference
 from lexishard.model.network import Network
 from lexishard.operators.encoding import Vocabulary
+from lexishard.operators.language_model import LanguageModel
 from lexishard.operators.prompts import PROMPT_KEY, with_contexts
 from lexishard.operators.scoring import apply_network, likeliest_tokens
-from lexishard.sources.models import LanguageModel
+from lexishard.operators.summaries import summary_rows, weighted_mean
 
 DEFAULT_LENGTH = 50
 DEFAULT_TEMPERATURE = 0.7
@@ -94,7 +95,7 @@ def generate(
 
 
 def generate_greedy(prompts: DataFrame, model: LanguageModel) -> DataFrame:
-    """Continue each prompt with the likeliest token at each step, and sum their log probabilities."""
+    """Continue each prompt with the likeliest token at each step; sum their log probabilities."""
 
     def compute(network: Network, contexts: np.ndarray, block: pa.RecordBatch) -> Sequence:
         steps = block["steps"].to_numpy()
@@ -130,47 +131,34 @@ def temperature_sweep(
         found = inference.variety(network, contexts, temperatures, wordless)
         return [blocks.to_lists(measure) for measure in found]
 
-    def mean(measure: str, index: int) -> Column:
-        return (F.sum(F.col(measure)[index] * F.col("count")) / F.sum("count")).alias(measure)
+    def report(index: int, temperature: float) -> dict[str, Column]:
+        means = {name: weighted_mean(F.col(name)[index], "count") for name in measures}
+        return {"temperature": F.lit(temperature), **means}
 
-    contexts = with_contexts(prompts, model.vocabulary, model.window_size).groupBy("context").count()
+    starts = with_contexts(prompts, model.vocabulary, model.window_size)
+    contexts = starts.groupBy("context").count()
     columns = ", ".join(f"{measure} array<double>" for measure in measures)
-    reports = [
-        F.struct(F.lit(temperature).alias("temperature"), *[mean(name, index) for name in measures])
-        for index, temperature in enumerate(temperatures)
-    ]
     measured = apply_network(spread(contexts), model.network, compute, columns)
-    return measured.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
+    return summary_rows(measured, [report(*each) for each in enumerate(temperatures)])
 
 
 def sample_with_temperature(requests: DataFrame) -> DataFrame:
-    """Pick a ``token_id`` from each list of ``scores`` by its ``draw``, and add its ``probability``.
+    """Add the ``token_id`` that each ``draw`` picks from its ``scores``, and its ``probability``.
 
     The pick is the first id at which the running sum of ``softmax(scores / temperature)`` reaches
     the draw, or 0 if none does. Both are null unless the scores and the temperature are usable.
     """
-    temperature, count = _usable_temperature(requests), F.array_size("scores")
-    best = F.array_max("scores").cast("double")
-    usable = temperature.isNotNull() & is_finite(best) & is_finite(F.array_min("scores"))
-    # Whole-list values enter the loops as arguments. Inside a lambda they would be recomputed.
-    weights = F.zip_with(
-        "scores", F.array_repeat(best, count), lambda score, top: F.exp((score - top) / temperature)
-    )
-    shares = F.zip_with("weights", F.array_repeat(total("weights"), count), lambda a, b: a / b)
-
-    def advance(state: Column, share: Column) -> Column:
-        running = state["running"] + share
-        short = state["short"] + (running < F.col("draw")).cast("int")
-        return F.struct(running.alias("running"), short.alias("short"))
-
-    start = F.struct(F.lit(0.0).alias("running"), F.lit(0).alias("short"))
-    return (
-        requests.withColumn("weights", F.when(usable, weights))
-        .withColumn("shares", shares)
-        .withColumn("pick", F.aggregate("shares", start, advance, lambda end: end["short"] % count))
-        .select(
-            *requests.columns,
-            F.col("pick").cast("bigint").alias("token_id"),
-            F.get("shares", "pick").alias("probability"),
-        )
-    )
+
+    @F.arrow_udf("token_id bigint, probability double")
+    def pick(scores: pa.Array, temperatures: pa.Array, draws: pa.Array) -> pa.Array:
+        ids, shares = np.zeros(len(scores), np.int64), np.full(len(scores), np.nan)
+        temperatures, draws = np.asarray(temperatures), np.asarray(draws)
+        for rows, matrix in blocks.matrices_by_length(scores):
+            finite = np.isfinite(matrix).all(axis=1)
+            rows, matrix = rows[finite], matrix[finite].astype(np.float64)
+            ids[rows], shares[rows] = decoding.pick_by_draw(matrix, temperatures[rows], draws[rows])
+        unusable = pa.array(np.isnan(shares))
+        return pa.StructArray.from_arrays([ids, shares], ["token_id", "probability"], mask=unusable)
+
+    picked = requests.withColumn("picked", pick("scores", _usable_temperature(requests), "draw"))
+    return picked.select(*requests.columns, "picked.*")

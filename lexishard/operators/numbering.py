@@ -50,5 +50,6 @@ def with_offsets(
 
 
 def _weight_before(partition: Sequence[str], order: Sequence[str]) -> Column:
-    so_far = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    ordered = Window.partitionBy(*partition).orderBy(*order)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("_weight").over(so_far) - F.col("_weight")

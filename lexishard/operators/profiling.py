@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexishard.cluster import checkpoint, local_frame
 from lexishard.functions.arrays import indexes
 from lexishard.functions.text import words
-from lexishard.operators.corpus import line_lengths, tokenize
+from lexishard.operators.corpus import LINE_KEY, line_lengths, tokenize
 from lexishard.operators.encoding import Vocabulary
+from lexishard.operators.summaries import summary_rows
 from lexishard.operators.vocabulary import most_frequent, word_counts
 from lexishard.operators.windows import sliding_windows
 
@@ -60,61 +61,78 @@ def window_size_yield(lines: DataFrame, window_sizes: Sequence[int]) -> DataFram
 def top_pairs(lines: DataFrame, limit: int) -> DataFrame:
     """The most frequent pairs of neighbouring words, with their share of the first word's pairs."""
     samples = sliding_windows(lines.select(words("text").alias("words")), 1, "words")
-    pairs = samples.groupBy(
+    pairs = samples.select(
         F.col("context")[0].alias("context_word"), F.col("target").alias("target_word")
-    ).agg(F.count("*").alias("samples"))
+    )
     order = [F.desc("samples"), F.asc("context_word"), F.asc("target_word")]
-    rank = F.row_number().over(Window.orderBy(order))
-    top = pairs.orderBy(order).limit(limit).select(rank.alias("rank"), "*")
-    # The null-safe condition adds no filter to either side, so both reuse one shuffle of the pairs.
-    siblings = pairs.select(F.col("context_word").alias("after"), F.col("samples").alias("count"))
-    return (
-        siblings.join(F.broadcast(top), F.col("after").eqNullSafe(F.col("context_word")))
-        .groupBy(top.columns)
-        .agg((F.col("samples") / F.sum("count")).alias("share"))
+    top = (
+        pairs.groupBy(pairs.columns)
+        .agg(F.count("*").alias("samples"))
+        .orderBy(order)
+        .limit(limit)
+        .select(F.row_number().over(Window.orderBy(order)).alias("rank"), "*")
     )
+    with_totals = pairs.groupBy("context_word").count().join(F.broadcast(top), "context_word")
+    return with_totals.select(*top.columns, (F.col("samples") / F.col("count")).alias("share"))
 
 
 def vocabulary_coverage(lines: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Per vocabulary size: the words kept, and the tokens and neighbouring pairs that they cover."""
-    beyond = max(sizes) + 1
-    top = most_frequent(word_counts(lines), beyond)
-    ranks = checkpoint(top.select("word", F.col("rank").alias("token_id")))
-    distinct_words = ranks.count()
-    # With frequency ranks as ids, one pass answers for all sizes: a word is kept up to some rank.
-    encoded = Vocabulary(ranks).encode(lines, unknown_id=beyond)
-    tokens = encoded.select("token_ids", F.posexplode_outer("token_ids").alias("pos", "rank"))
-    rank, next_rank = F.col("rank"), F.get("token_ids", F.col("pos") + 1)
-    reports = []
-    for size in sizes:
-        kept = distinct_words if distinct_words <= size else size - 1
-        reports.append(
-            F.struct(
-                F.lit(size).alias("vocab_size"),
-                F.lit(kept).cast("bigint").alias("kept_words"),
-                F.count_if(rank <= kept).alias("covered_tokens"),
-                F.try_divide(F.count_if(rank <= kept), F.count(rank)).alias("coverage"),
-                F.count_if((rank <= kept) & (next_rank <= kept)).alias("covered_samples"),
-            )
-        )
-    return tokens.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
+    """Per vocabulary size: the words kept, and the tokens and neighbouring pairs they cover."""
+    counts = checkpoint(word_counts(lines))
+    top = checkpoint(most_frequent(counts, max(sizes) + 1).select("word", "rank"))
+    distinct_words = top.count()
+    kept_words = {size: distinct_words if distinct_words <= size else size - 1 for size in sizes}
+    # Each word is encoded as the fewest kept words that include it, so one pass serves all sizes.
+    never = max(sizes) + 1
+    needs = [F.when(F.col("rank") <= kept, kept) for kept in kept_words.values()]
+    levels = Vocabulary(top.withColumn("token_id", F.least(*needs, F.lit(never))))
+    tallies = (
+        levels.encode(lines, unknown_id=never)
+        .select("token_ids", F.posexplode_outer("token_ids").alias("pos", "level"))
+        .groupBy("level", F.get("token_ids", F.col("pos") + 1).alias("next_level"))
+        .count()
+    )
+
+    def tokens_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+
+    def report(size: int, kept: int) -> dict[str, Column]:
+        covered = F.col("level") <= kept
+        return {
+            "vocab_size": F.lit(size),
+            "kept_words": F.lit(kept).cast("bigint"),
+            "covered_tokens": tokens_where(covered),
+            "coverage": F.try_divide(tokens_where(covered), tokens_where(F.isnotnull("level"))),
+            "covered_samples": tokens_where(covered & (F.col("next_level") <= kept)),
+        }
+
+    return summary_rows(tallies, [report(size, kept) for size, kept in kept_words.items()])
 
 
 def unknown_words_by_file(lines: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per file: how many of its words the vocabulary lacks, and the most frequent of those."""
-    apart = F.posexplode_outer(words("text")).alias("pos", "word")
-    tokens = vocabulary.with_ids(lines.select("file_id", "line_no", apart))
-    unknown = F.col("unknown")
-    # All known words of a file fall into one group, whose unknown word is null.
-    counts = tokens.groupBy(
-        "file_id", F.when(F.col("token_id").isNull(), F.col("word")).alias("unknown")
-    ).agg(F.count("word").alias("freq"), F.min(F.struct("line_no", "pos")).alias("first_seen"))
-    precedence = F.when(unknown.isNotNull(), F.struct(-F.col("freq"), "first_seen"))
-    unknown_tokens = F.sum(F.when(unknown.isNotNull(), F.col("freq")).otherwise(0))
+    tokens = lines.withColumn("words", words("text")).select(
+        *LINE_KEY,
+        F.array_size("words").alias("length"),
+        F.posexplode_outer("words").alias("pos", "word"),
+    )
+    starts_line, unknown = F.zeroifnull("pos") == 0, F.col("unknown")
+    # Of the known words, only the first of each line is needed, to bring in the line's length.
+    counts = (
+        vocabulary.with_ids(tokens)
+        .withColumn("unknown", F.when(F.col("token_id").isNull(), F.col("word")))
+        .where(starts_line | unknown.isNotNull())
+        .groupBy("file_id", "unknown")
+        .agg(
+            F.sum(F.when(starts_line, F.col("length"))).alias("tokens"),
+            F.count(unknown).alias("freq"),
+            F.min(F.struct("line_no", "pos")).alias("first_seen"),
+        )
+    )
     return counts.groupBy("file_id").agg(
-        F.sum("freq").alias("tokens"),
-        unknown_tokens.alias("unknown_tokens"),
+        F.zeroifnull(F.sum("tokens")).alias("tokens"),
+        F.sum("freq").alias("unknown_tokens"),
         F.count(unknown).alias("unknown_words"),
-        F.try_divide(unknown_tokens, F.sum("freq")).alias("unknown_share"),
-        F.min_by(unknown, precedence).alias("top_unknown"),
+        F.try_divide(F.sum("freq"), F.sum("tokens")).alias("unknown_share"),
+        F.min_by(unknown, F.struct(-F.col("freq"), "first_seen")).alias("top_unknown"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexishard.functions.arrays import tail
+from lexishard.functions.arrays import negatives_as_zero, occurrences, tail
 from lexishard.functions.text import join_lines, trim
 from lexishard.operators.encoding import UNKNOWN, Vocabulary
 
@@ -31,17 +31,17 @@ def tidy_prompts(prompts: DataFrame) -> DataFrame:
 
 
 def with_contexts(prompts: DataFrame, vocabulary: Vocabulary, window_size: int) -> DataFrame:
-    """Add ``n_words``, the ``context`` that a continuation starts from, and its ``n_unknown`` words.
+    """Add ``n_words``, the ``context`` to continue from, and that context's ``n_unknown`` words.
 
     The context is the last ids of the prompt, without padding, or [0] if it has no words.
     """
-    encoded = vocabulary.encode(prompts.withColumn("text", prompt_or_default()), PROMPT_KEY, UNKNOWN)
+    texts = prompts.withColumn("text", prompt_or_default())
+    encoded = vocabulary.encode(texts, PROMPT_KEY, UNKNOWN)
     n_words, last = F.array_size("token_ids"), tail("token_ids", window_size)
-    ids = F.transform(last, lambda token_id: F.greatest(token_id, F.lit(0)))
     return encoded.withColumns(
         {
             "n_words": n_words,
-            "context": F.when(n_words > 0, ids).otherwise(F.array(F.lit(0))),
-            "n_unknown": F.array_size(F.filter(last, lambda token_id: token_id == UNKNOWN)),
+            "context": F.when(n_words > 0, negatives_as_zero(last)).otherwise(F.array(F.lit(0))),
+            "n_unknown": occurrences(last, UNKNOWN),
         }
     ).drop("token_ids")

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lexishard.cluster import task_count
 from lexishard.model import blocks, inference
 from lexishard.model.network import Network, softmax
+from lexishard.operators.windows import SAMPLE_KEY
 
 # Equal contexts within a block are scored once, so narrow rows are gathered into large blocks.
 NARROW_BLOCK_ROWS = 1 << 19
@@ -50,6 +52,17 @@ def apply_network(
     return rows.mapInArrow(apply, schema)
 
 
+def gather_contexts(samples: DataFrame) -> DataFrame:
+    """Bring samples with equal contexts next to each other, so that they are scored once.
+
+    Scoring a context costs far more than shuffling it, and the larger a corpus is, the more of its
+    contexts repeat. Partitions are ranges of equal size, so a frequent context spans several.
+    """
+    context, place = F.xxhash64("context"), F.xxhash64(*SAMPLE_KEY)
+    ranges = samples.repartitionByRange(task_count(samples.sparkSession), context, place)
+    return ranges.sortWithinPartitions(context)
+
+
 def score_samples(samples: DataFrame, network: Network) -> DataFrame:
     """Add the ``prediction``, its ``probability``, the ``target_probability`` and the ``loss``."""
 
@@ -62,6 +75,31 @@ def score_samples(samples: DataFrame, network: Network) -> DataFrame:
     return apply_network(samples, network, compute, columns, NARROW_BLOCK_ROWS)
 
 
+def score_lines(encoded: DataFrame, network: Network) -> DataFrame:
+    """Replace ``token_ids`` by each sample's ``window_no``, ``target``, ``prediction``, ``loss``.
+
+    The figures are those of :func:`score_samples`, but whole lines are handed to the task. With a
+    one-word window nearly every context repeats, and handing over samples would cost more than
+    scoring them.
+    """
+    shared = share(encoded.sparkSession, network)
+    added = StructType.fromDDL("window_no int, target bigint, prediction bigint, loss double")
+    schema = StructType([*encoded.drop("token_ids").schema, *added])
+    names = schema.names
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        local = shared().astype(np.float64)
+        for block in blocks.regroup_by_values(batches, "token_ids", 2 * NARROW_BLOCK_ROWS):
+            samples = blocks.to_samples(block["token_ids"], local.architecture)
+            lines, window_no, contexts, targets = samples
+            predictions, _, of_target = inference.score_targets(local, contexts, targets)
+            kept = [column.take(lines) for column in block.drop_columns("token_ids").columns]
+            scored = [window_no.astype(np.int32), targets, predictions, -of_target]
+            yield pa.record_batch([*kept, *scored], names=names)
+
+    return encoded.mapInArrow(score, schema)
+
+
 def with_probabilities(rows: DataFrame, network: Network) -> DataFrame:
     """Add ``probabilities``, one for every id. This makes rows very wide."""
 
@@ -79,7 +117,8 @@ def likeliest_tokens(rows: DataFrame, network: Network, count: int) -> DataFrame
     def compute(local: Network, contexts: np.ndarray, _: pa.RecordBatch) -> Sequence:
         return [blocks.to_lists(part) for part in inference.likeliest(local, contexts, count)]
 
-    best = apply_network(rows, network, compute, "token_id array<bigint>, probability array<double>")
+    columns = "token_id array<bigint>, probability array<double>"
+    best = apply_network(rows, network, compute, columns)
     picks = F.posexplode(F.arrays_zip("token_id", "probability")).alias("place", "pick")
     rank = (F.col("place") + 1).alias("rank")
     return best.select(*rows.columns, picks).select(*rows.columns, rank, "pick.*")

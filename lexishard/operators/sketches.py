@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexishard.operators.corpus import line_lengths, tokenize
@@ -14,7 +14,6 @@ MERGE_GROUPS = 256
 
 # A theta sketch of 2^14 hashes counts exactly up to that size and within about 0.8% beyond it.
 THETA_BITS = 14
-QUANTILE_ACCURACY = 10_000
 
 # A frequent-items sketch with m counters overestimates by at most 3.5/m of all items.
 COUNTERS_PER_SLOT = 8
@@ -73,16 +72,20 @@ def approx_frequent_words(lines: DataFrame, vocab_size: int) -> DataFrame:
     )
 
 
-def approx_line_length_quantiles(deliveries: DataFrame, by: str, percents: Sequence[int]) -> DataFrame:
-    """For each value of ``by``: the lines with words, and their length at each percentile."""
-    shares = [percent / 100 for percent in percents]
-    quantiles = F.percentile_approx(F.nullifzero("length"), shares, QUANTILE_ACCURACY)
-    return (
-        line_lengths(deliveries)
-        .groupBy(by)
-        .agg(
-            F.count_if(F.col("length") > 0).alias("num_lines"),
-            *[quantiles[index].alias(f"p{percent}") for index, percent in enumerate(percents)],
-        )
-        .where(F.col("num_lines") > 0)
+def line_length_quantiles(deliveries: DataFrame, by: str, percents: Sequence[int]) -> DataFrame:
+    """For each value of ``by``: the lines with words, and their length at each percentile.
+
+    Here the sketch is a histogram, and so exact. It stays small, because n words can make lines of
+    no more than the square root of 2n different lengths.
+    """
+    histogram = line_lengths(deliveries).groupBy(by, "length").count().where(F.col("length") > 0)
+    group = Window.partitionBy(by)
+    cumulative = histogram.withColumns(
+        {"up_to": F.sum("count").over(group.orderBy("length")), "all": F.sum("count").over(group)}
     )
+
+    def quantile(percent: int) -> Column:
+        reached = 100 * F.col("up_to") >= percent * F.col("all")
+        return F.min(F.when(reached, F.col("length"))).alias(f"p{percent}")
+
+    return cumulative.groupBy(by).agg(F.sum("count").alias("num_lines"), *map(quantile, percents))

@@ -31,9 +31,15 @@ def word_counts(lines: DataFrame) -> DataFrame:
 
 
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """The ``limit`` most frequent of :func:`word_counts`, with ``rank`` from 1; earlier words win ties."""
+    """The most frequent words, with ``rank`` from 1; earlier words win ties.
+
+    ``counts`` is read twice and should be checkpointed. The first pass finds a frequency that
+    enough words reach, so that the final task does not merge ``limit`` rows from every partition.
+    """
+    highest = counts.select("freq").distinct().orderBy(F.desc("freq")).limit(limit)
+    candidates = counts.where(F.col("freq") >= highest.agg(F.min("freq")).first()[0])
     order = [F.desc("freq"), F.asc("first_seen")]
-    top = counts.orderBy(order).limit(limit)
+    top = candidates.orderBy(order).limit(limit)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(order)))
 
 

@@ -10,9 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexishard.functions.arrays import indexes
-from lexishard.operators.corpus import LINE_KEY, distinct_lines, line_lengths
-from lexishard.operators.encoding import Vocabulary
-from lexishard.operators.numbering import with_offsets
+from lexishard.operators.corpus import LINE_KEY
 
 SAMPLE_KEY = [*LINE_KEY, "window_no"]
 
@@ -36,7 +34,8 @@ def sliding_windows(
         width = F.least(width, F.greatest(length - 1, F.lit(0)))
     return (
         sequences.withColumn("window_no", F.explode(indexes(length - width)))
-        .withColumns({"context": F.slice(tokens, start + 1, width), "target": tokens[start + width]})
+        .withColumn("context", F.slice(tokens, start + 1, width))
+        .withColumn("target", tokens[start + width])
         .drop(column)
     )
 
@@ -50,44 +49,3 @@ def as_id_pairs(samples: DataFrame, *extra: str) -> DataFrame:
 def count_samples(samples: DataFrame) -> DataFrame:
     """Each distinct ``context`` and ``target`` once, with its number of ``samples``."""
     return samples.groupBy("context", "target").agg(F.count("*").alias("samples"))
-
-
-def batch_slots(
-    deliveries: DataFrame, window_size: int, batch_size: int, per_file: bool = True
-) -> DataFrame:
-    """Each sample's key with its ``batch_no`` and its ``slot`` in that batch.
-
-    Batches are consecutive in corpus order and run across lines. With ``per_file`` each file is a
-    shard with batches of its own; otherwise they run across files too.
-    """
-    lines = _first_samples(deliveries, window_size, per_file)
-    samples = lines.withColumn("window_no", F.explode(indexes(F.col("samples")))).drop("samples")
-    return _with_batches(samples, batch_size)
-
-
-def batched_samples(
-    deliveries: DataFrame,
-    vocabulary: Vocabulary,
-    window_size: int,
-    batch_size: int,
-    per_file: bool = True,
-) -> DataFrame:
-    """:func:`batch_slots` together with each sample's encoded context and target."""
-    offsets = _first_samples(deliveries, window_size, per_file).drop("samples")
-    lines = distinct_lines(deliveries.select(*LINE_KEY, "text")).join(offsets, LINE_KEY)
-    return _with_batches(sliding_windows(vocabulary.encode(lines), window_size), batch_size)
-
-
-def _first_samples(deliveries: DataFrame, window_size: int, per_file: bool) -> DataFrame:
-    """Where each line's samples start. Only one count per line is sorted, not text or samples."""
-    samples = sample_count(F.col("length"), window_size).alias("samples")
-    counts = line_lengths(deliveries).select(*LINE_KEY, samples)
-    group, order = (["file_id"], ["line_no"]) if per_file else ([], LINE_KEY)
-    return with_offsets(counts, order, F.col("samples"), group)
-
-
-def _with_batches(samples: DataFrame, batch_size: int) -> DataFrame:
-    number = F.col("offset") + F.col("window_no")
-    batch_no = F.call_function("div", number, F.lit(batch_size))
-    slot = (number % batch_size).cast("int")
-    return samples.withColumns({"batch_no": batch_no, "slot": slot}).drop("offset")

@@ -3,25 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lexishard.cluster import spread
 from lexishard.operators import evaluation, parameters, scoring
-from lexishard.operators.windows import SAMPLE_KEY, batched_samples, count_samples, sliding_windows
+from lexishard.operators.language_model import LanguageModel
+from lexishard.operators.windows import count_samples, sliding_windows
 from lexishard.plans import inputs
-from lexishard.sources.models import LanguageModel
 from lexishard.sources.tables import read_table
 
 
-def _samples(spark: SparkSession, data_dir: str, model: LanguageModel, *extra: str) -> DataFrame:
-    encoded = model.vocabulary.encode(inputs.corpus_lines(spark, data_dir, *extra))
-    return sliding_windows(encoded, model.window_size)
+def _sample_counts(spark: SparkSession, data_dir: str, model: LanguageModel) -> DataFrame:
+    return count_samples(model.samples(inputs.corpus_lines(spark, data_dir)))
 
 
-def predict_next_token(spark: SparkSession, data_dir: str, all_probabilities: bool = False) -> DataFrame:
+def predict_next_token(
+    spark: SparkSession, data_dir: str, all_probabilities: bool = False
+) -> DataFrame:
     """Predict the next token with the wide model wherever four words precede one in a line."""
     model = inputs.saved_model(spark, data_dir, inputs.WIDE)
-    scored = scoring.score_samples(spread(_samples(spark, data_dir, model)), model.network)
+    samples = scoring.gather_contexts(model.samples(inputs.corpus_lines(spark, data_dir)))
+    scored = scoring.score_samples(samples, model.network)
     if all_probabilities:
         scored = scoring.with_probabilities(scored, model.network)
     return scored.drop("context", "loss")
@@ -30,13 +30,13 @@ def predict_next_token(spark: SparkSession, data_dir: str, all_probabilities: bo
 def evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base model's accuracy and loss, and its precision, recall and F1 averaged over ids."""
     model = inputs.saved_model(spark, data_dir, inputs.BASE)
-    return evaluation.overall_quality(count_samples(_samples(spark, data_dir, model)), model.network)
+    return evaluation.overall_quality(_sample_counts(spark, data_dir, model), model.network)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count which tokens the base model predicts for which true tokens."""
     model = inputs.saved_model(spark, data_dir, inputs.BASE)
-    pairs = evaluation.confusion_matrix(count_samples(_samples(spark, data_dir, model)), model.network)
+    pairs = evaluation.confusion_matrix(_sample_counts(spark, data_dir, model), model.network)
     pairs = model.vocabulary.with_words(pairs, "target", "target_word")
     pairs = model.vocabulary.with_words(pairs, "prediction", "predicted_word")
     return pairs.select("target", "prediction", "target_word", "predicted_word", "samples")
@@ -45,60 +45,44 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base model's precision, recall and F1 for each token."""
     model = inputs.saved_model(spark, data_dir, inputs.BASE)
-    counts = count_samples(_samples(spark, data_dir, model))
-    tokens = evaluation.token_quality(counts, model.network).drop("summed_loss")
-    return model.vocabulary.with_words(tokens, "token_id").select("token_id", "word", *tokens.columns[1:])
+    tokens = evaluation.token_quality(_sample_counts(spark, data_dir, model), model.network)
+    figures = tokens.drop("token_id", "summed_loss").columns
+    return model.vocabulary.with_words(tokens, "token_id").select("token_id", "word", *figures)
 
 
 def evaluate_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base model's accuracy, loss and perplexity on each file, also those without samples."""
     model = inputs.saved_model(spark, data_dir, inputs.BASE)
-    samples = _samples(spark, data_dir, model).select("file_id", "context", "target")
-    by_file = scoring.score_samples(samples, model.network).groupBy("file_id")
-    measured = by_file.agg(
-        F.count("*").alias("samples"),
-        evaluation.accuracy().alias("accuracy"),
-        F.avg("loss").alias("loss"),
-        F.exp(F.avg("loss")).alias("perplexity"),
-    )
-    files = read_table(spark, data_dir, "corpus_lines").select("file_id").distinct()
-    return files.join(measured, "file_id", "left").fillna(0, "samples")
+    return evaluation.file_quality(read_table(spark, data_dir, "corpus_lines"), model)
 
 
 def batch_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base model's loss and right predictions on each file's consecutive batches of 16."""
     model = inputs.saved_model(spark, data_dir, inputs.BASE)
     deliveries = read_table(spark, data_dir, "corpus_lines")
-    samples = batched_samples(deliveries, model.vocabulary, model.window_size, 16)
-    samples = samples.select("file_id", "batch_no", "context", "target")
-    by_batch = scoring.score_samples(samples, model.network).groupBy("file_id", "batch_no")
-    return by_batch.agg(
-        F.count("*").cast("int").alias("samples"),
-        F.count_if(evaluation.is_right()).cast("int").alias("correct"),
-        F.avg("loss").alias("loss"),
-    )
+    return evaluation.batch_quality(deliveries, model, batch_size=16)
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the base and the wide model per folder, on the targets that both can reach."""
     wide = inputs.saved_model(spark, data_dir, inputs.WIDE)
     base = inputs.saved_network(spark, data_dir, inputs.BASE)
-    samples = spread(_samples(spark, data_dir, wide, "folder").drop(*SAMPLE_KEY))
-    return evaluation.compare(samples, {inputs.BASE: base, inputs.WIDE: wide.network}, "folder")
+    samples = scoring.gather_contexts(wide.samples(inputs.corpus_lines(spark, data_dir, "folder")))
+    return evaluation.compare(samples, {inputs.BASE: base, inputs.WIDE: wide.network}, by="folder")
 
 
 def estimate_model_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the wide model's loss and accuracy from 50,000 uniformly chosen samples."""
     model = inputs.saved_model(spark, data_dir, inputs.WIDE)
     deliveries = read_table(spark, data_dir, "corpus_lines")
-    return evaluation.estimate_quality(deliveries, model.vocabulary, model.network, 50_000)
+    return evaluation.estimate_quality(deliveries, model, size=50_000)
 
 
 def frequency_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yardsticks for a model: guesses counted on the corpus and tested on the text files."""
     vocabulary = inputs.saved_vocabulary(spark, data_dir)
     training, test = (
-        count_samples(sliding_windows(vocabulary.encode(lines), 1))
+        count_samples(sliding_windows(vocabulary.encode(lines), window_size=1))
         for lines in (inputs.corpus_lines(spark, data_dir), inputs.file_lines(spark, data_dir))
     )
     return evaluation.frequency_baselines(training, test)
@@ -107,5 +91,4 @@ def frequency_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact gradient of the base model's mean loss over the whole corpus, by weight row."""
     model = inputs.saved_model(spark, data_dir, inputs.BASE)
-    counts = count_samples(_samples(spark, data_dir, model))
-    return parameters.mean_loss_gradient(counts, model.network)
+    return parameters.mean_loss_gradient(_sample_counts(spark, data_dir, model), model.network)

@@ -5,9 +5,9 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from lexishard.operators import features
+from lexishard.operators import batches, features
 from lexishard.operators.vocabulary import fit_vocabulary
-from lexishard.operators.windows import SAMPLE_KEY, batched_samples, sliding_windows
+from lexishard.operators.windows import SAMPLE_KEY, sliding_windows
 from lexishard.plans import inputs
 from lexishard.settings import TrainingSettings
 from lexishard.sources.models import embedding_from_table
@@ -80,7 +80,8 @@ TRAINING_EXAMPLES_SQL = f"""
 WITH {SEQUENCE_IDS_SQL},
 x AS ({EMBED_WINDOWS_SQL}),
 affinities AS (
-    SELECT sequence_id, window_no, q.pos, exp(list_dot_product(q.embedded, k.embedded) / 4) AS weight,
+    SELECT sequence_id, window_no, q.pos,
+           exp(list_dot_product(q.embedded, k.embedded) / 4) AS weight,
            generate_subscripts(k.embedded, 1) AS dim, unnest(k.embedded) AS value
     FROM x AS q JOIN x AS k USING (sequence_id, window_no)
 ),
@@ -95,9 +96,10 @@ GROUP BY attended.sequence_id, window_no, token_id
 
 
 def validation_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the held-out text files into the base model's features, in batches of 16 across files."""
+    """Turn the held-out text files into the base model's features, batched by 16 across files."""
     model = inputs.saved_model(spark, data_dir, inputs.BASE)
     lines = inputs.file_lines(spark, data_dir)
-    samples = batched_samples(lines, model.vocabulary, model.window_size, 16, per_file=False)
-    samples = samples.select(*SAMPLE_KEY, "batch_no", "context", "target")
+    lines = batches.lines_with_offsets(lines, model.window_size, per_file=False)
+    samples = sliding_windows(model.vocabulary.encode(lines), model.window_size)
+    samples = batches.with_batches(samples, 16).select(*SAMPLE_KEY, "batch_no", "context", "target")
     return features.training_examples(samples, model.network)

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from lexishard.operators import generation
 from lexishard.plans import inputs
-from lexishard.sources.models import LanguageModel
+from lexishard.sources.models import load_model, save_model
 from lexishard.sources.tables import read_table
 
 
 def generate_text(
-    spark: SparkSession, data_dir: str, output: str | None = None, temper_probabilities: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    temper_probabilities: bool = False,
 ) -> DataFrame:
     """Continue every prompt with the wide model by temperature sampling, and store the answers."""
     model = inputs.saved_model(spark, data_dir, inputs.WIDE)
@@ -59,7 +62,9 @@ weights AS (
            exp((unnest(scores)::DOUBLE - list_max(scores)) / t) AS weight
     FROM requests WHERE t > 0 AND isfinite(t) AND list_bool_and([isfinite(s) FOR s IN scores])
 ),
-shares AS (SELECT *, weight / sum(weight) OVER (PARTITION BY request_id) AS probability FROM weights),
+shares AS (
+    SELECT *, weight / sum(weight) OVER (PARTITION BY request_id) AS probability FROM weights
+),
 running AS (
     SELECT *, sum(probability) OVER (PARTITION BY request_id ORDER BY token_id) >= draw AS reached
     FROM shares
@@ -70,15 +75,15 @@ SELECT request_id, token_id, probability FROM token_scores LEFT JOIN picks USING
 
 
 def save_load_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store each saved model in a folder of its own, load it again, and score the prompts with it."""
+    """Store each saved model in its own folder, load it again, and score the prompts with it."""
     names = [row.model_name for row in read_table(spark, data_dir, "saved_models").collect()]
     with inputs.output_versions(spark, output).publish() as version:
         folders = {name: f"{version}/model-{quote(name, safe='')}" for name in names}
         for name, folder in folders.items():
-            inputs.saved_model(spark, data_dir, name).save(folder)
+            save_model(inputs.saved_model(spark, data_dir, name), folder)
     prompts = inputs.prompts(spark, data_dir)
     predictions = [
-        generation.suggest_words(prompts, LanguageModel.load(spark, folder), 1).select(
+        generation.suggest_words(prompts, load_model(spark, folder), 1).select(
             F.lit(name).alias("model_name"),
             "prompt_id",
             F.col("token_id").alias("prediction"),

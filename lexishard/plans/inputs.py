@@ -8,9 +8,10 @@ from lexishard.cluster import scratch_folder
 from lexishard.model.network import Network
 from lexishard.operators.corpus import LINE_KEY, distinct_lines
 from lexishard.operators.encoding import Vocabulary
+from lexishard.operators.language_model import LanguageModel
 from lexishard.operators.prompts import distinct_prompts
 from lexishard.sources import text_files
-from lexishard.sources.models import LanguageModel, network_from_tables
+from lexishard.sources.models import network_from_tables
 from lexishard.sources.tables import read_table
 from lexishard.sources.versions import Versions
 
@@ -20,7 +21,8 @@ BASE, WIDE = "base", "wide"
 
 def corpus_lines(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     """Each line of the large corpus once."""
-    return distinct_lines(read_table(spark, data_dir, "corpus_lines").select(*LINE_KEY, "text", *extra))
+    deliveries = read_table(spark, data_dir, "corpus_lines")
+    return distinct_lines(deliveries.select(*LINE_KEY, "text", *extra))
 
 
 def file_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,14 +42,15 @@ SELECT run_id, line_no, if(f IS NULL, 'bad', 'ok') AS status, f[1]::BIGINT AS ep
        f[5]::BIGINT AS batches, f[6]::BIGINT AS predictions, f[7]::BIGINT AS duration_ms,
        f[8]::BIGINT AS num_partitions, f[9]::BIGINT AS num_lines, nullif(f[10], '') AS memory_used
 FROM fields
-WHERE line <> '' AND NOT starts_with(line, 'Epoch,') AND NOT regexp_matches(line, '^{MEMORY_NOTE_SQL}')
+WHERE line <> '' AND NOT starts_with(line, 'Epoch,')
+      AND NOT regexp_matches(line, '^{MEMORY_NOTE_SQL}')
 """
 
 
 def write_metrics(
     spark: SparkSession, data_dir: str, output: str | None = None, folder_per_run: bool = False
 ) -> DataFrame:
-    """Rewrite every run's epochs as valid CSV in the standard formats; return the lines read back."""
+    """Rewrite all runs' epochs as valid CSV in the standard formats, and read the lines back."""
     epochs = metrics_csv.final_epochs(read_table(spark, data_dir, "metrics_files"))
     with inputs.output_versions(spark, output).publish() as folder:
         metrics_csv.write_runs(epochs, folder, folder_per_run)
@@ -76,7 +77,8 @@ FROM final_epochs
 def rank_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the runs of each profile by the best loss in their metrics files."""
     epochs = metrics_csv.final_epochs(read_table(spark, data_dir, "metrics_files"))
-    return run_reports.rank_runs(metrics_csv.typed(epochs), read_table(spark, data_dir, "train_runs"))
+    runs = read_table(spark, data_dir, "train_runs")
+    return run_reports.rank_runs(metrics_csv.typed(epochs), runs)
 
 
 RANK_RUNS_SQL = f"""

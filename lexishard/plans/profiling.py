@@ -72,7 +72,8 @@ FROM sizes
 
 def unknown_words_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the files that the saved vocabulary fits badly; their unknown words all become id 0."""
-    lines, vocabulary = inputs.corpus_lines(spark, data_dir), inputs.saved_vocabulary(spark, data_dir)
+    lines = inputs.corpus_lines(spark, data_dir)
+    vocabulary = inputs.saved_vocabulary(spark, data_dir)
     return profiling.unknown_words_by_file(lines, vocabulary)
 
 
@@ -120,4 +121,4 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_line_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and extreme line lengths, in words, for each folder."""
     deliveries = read_table(spark, data_dir, "corpus_lines")
-    return sketches.approx_line_length_quantiles(deliveries, "folder", [10, 50, 90, 99])
+    return sketches.line_length_quantiles(deliveries, "folder", [10, 50, 90, 99])

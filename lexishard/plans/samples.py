@@ -8,18 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexishard.cluster import concurrently
-from lexishard.operators import windows
+from lexishard.operators import batches, windows
 from lexishard.operators.corpus import TRAIN, VALIDATION, with_split
 from lexishard.operators.encoding import Vocabulary
 from lexishard.operators.prompts import with_contexts
 from lexishard.operators.vocabulary import fit_vocabulary
-from lexishard.operators.windows import SAMPLE_KEY
 from lexishard.plans import inputs
 from lexishard.sources.tables import read_table
 
 
 def sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut encoded lines into four-token contexts and their targets; a short line gives one sample."""
+    """Cut encoded lines into four-token contexts and targets; a short line gives one sample."""
     encoded = inputs.saved_vocabulary(spark, data_dir).encode(inputs.corpus_lines(spark, data_dir))
     return windows.sliding_windows(encoded, 4, keep_short=True)
 
@@ -39,7 +38,8 @@ QUALIFY pos >= 4 OR pos = max(pos) OVER (PARTITION BY file_id, line_no)
 def prompt_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each prompt and keep the last four ids, from which its continuation starts."""
     prompts, vocabulary = inputs.prompts(spark, data_dir), inputs.saved_vocabulary(spark, data_dir)
-    return with_contexts(prompts, vocabulary, 4).select("prompt_id", "n_words", "context", "n_unknown")
+    contexts = with_contexts(prompts, vocabulary, window_size=4)
+    return contexts.select("prompt_id", "n_words", "context", "n_unknown")
 
 
 PROMPT_CONTEXT_SQL = f"""
@@ -63,7 +63,7 @@ FROM asked LEFT JOIN tails USING (prompt_id)
 
 def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each file's one-word samples, in text order, into consecutive batches of 16."""
-    return windows.batch_slots(read_table(spark, data_dir, "corpus_lines"), 1, 16)
+    return batches.batch_slots(read_table(spark, data_dir, "corpus_lines"), 1, 16)
 
 
 ASSIGN_BATCHES_SQL = f"""
@@ -77,7 +77,9 @@ FROM numbered
 """
 
 
-def prepare_training_set(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def prepare_training_set(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the corpus's full vocabulary and its one-word samples, and return the stored samples.
 
     A version holds ``vocabulary``, ``samples/split=train`` and ``samples/split=validation``.

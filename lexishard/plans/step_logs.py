@@ -13,7 +13,8 @@ from lexishard.sources.tables import read_table
 
 def epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the step log up into each run's metrics record per epoch."""
-    log, runs = read_table(spark, data_dir, "train_steps"), read_table(spark, data_dir, "train_runs")
+    log = read_table(spark, data_dir, "train_steps")
+    runs = read_table(spark, data_dir, "train_runs")
     return step_logs.epoch_metrics(log, runs)
 
 
@@ -48,7 +49,8 @@ SELECT run_id, shard, iteration, epoch, loss FROM steps WHERE iteration % 10 = 0
 
 def last_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest loss of every shard of every run, 0 before any step."""
-    log, runs = read_table(spark, data_dir, "train_steps"), read_table(spark, data_dir, "train_runs")
+    log = read_table(spark, data_dir, "train_steps")
+    runs = read_table(spark, data_dir, "train_runs")
     return step_logs.last_score(log, runs)
 
 
@@ -80,7 +82,7 @@ FROM slopes WHERE iteration % 10 = 0 GROUP BY ALL
 
 
 def gradient_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise gradients per epoch, to show runs where they vanish, explode or stop being numbers."""
+    """Summarise gradients per epoch, to show where they vanish, explode or stop being numbers."""
     return step_logs.gradient_health(read_table(spark, data_dir, "train_steps"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lexishard.cluster import checkpoint, concurrently, local_frame
 from lexishard.operators.evaluation import measure
-from lexishard.operators.windows import as_id_pairs, count_samples, sliding_windows
+from lexishard.operators.windows import as_id_pairs, count_samples
 from lexishard.plans import inputs
 from lexishard.plans.step_logs import EPOCH_TOTALS_SQL
 from lexishard.plans.training import FINE_TUNING
@@ -46,7 +46,9 @@ SELECT file_id, line_no, window_no, context AS context_id, target AS target_id F
 """
 
 
-def stream_generate_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_generate_text(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Answer prompts as they arrive, once each, with continuations sampled from the base model."""
     model = inputs.saved_model(spark, data_dir, inputs.BASE)
     job = GenerationStream(spark, inputs.output_folder(spark, output), model)
@@ -55,7 +57,9 @@ def stream_generate_text(spark: SparkSession, data_dir: str, output: str | None
     return answers.withColumnRenamed("context", "start_id")
 
 
-def stream_epoch_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_epoch_metrics(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep each run's epoch loss and accuracy current as its steps and their retries are logged."""
     job = EpochMetricsStream(spark, inputs.output_folder(spark, output))
     job.catch_up(stream_table(spark, data_dir, "train_steps"))
@@ -82,8 +86,7 @@ def stream_train_model(spark: SparkSession, data_dir: str, output: str | None =
     saved = inputs.saved_model(spark, data_dir, inputs.BASE)
     job = TrainingStream(spark, inputs.output_folder(spark, output), saved, FINE_TUNING)
     job.catch_up(stream_table(spark, data_dir, "corpus_lines"))
-    unseen = saved.vocabulary.encode(inputs.file_lines(spark, data_dir))
-    test = checkpoint(count_samples(sliding_windows(unseen, saved.window_size)))
+    test = checkpoint(count_samples(saved.samples(inputs.file_lines(spark, data_dir))))
     before, after = concurrently(
         spark, *[partial(measure, test, model.network) for model in (saved, job.model())]
     )

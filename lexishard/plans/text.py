@@ -38,7 +38,8 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLEAN_LINES_SQL = f"""
-SELECT * FROM (SELECT DISTINCT file_id, line_no, {inputs.trim_sql("text")} AS text FROM corpus_lines)
+SELECT *
+FROM (SELECT DISTINCT file_id, line_no, {inputs.trim_sql("text")} AS text FROM corpus_lines)
 WHERE text <> ''
 """
 
@@ -55,7 +56,7 @@ FROM corpus_lines
 
 
 def split_train_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign each line with words to training (80%) or validation (20%), the same way every time."""
+    """Assign each line with words to training (80%) or validation (20%), alike on every run."""
     return corpus.with_split(clean_lines(spark, data_dir).select(LINE_KEY))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexishard.functions.arrays import negatives_as_zero, occurrences
 from lexishard.operators import vocabulary
 from lexishard.operators.encoding import UNKNOWN
 from lexishard.operators.generation import with_tidy_text
@@ -40,7 +41,8 @@ marked AS (
     FROM word_counts
 ),
 merged AS (
-    SELECT if(kept, word, '') AS entry, sum(freq)::BIGINT AS freq, min(if(kept, first_seen, -1)) AS turn
+    SELECT if(kept, word, '') AS entry, sum(freq)::BIGINT AS freq,
+           min(if(kept, first_seen, -1)) AS turn
     FROM marked GROUP BY entry
 )
 SELECT row_number() OVER (ORDER BY turn) - 1 AS token_id, entry AS word, freq FROM merged
@@ -48,7 +50,7 @@ SELECT row_number() OVER (ORDER BY turn) - 1 AS token_id, entry AS word, freq FR
 
 
 def extend_vocabulary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the corpus's unseen words into a stored copy of the saved vocabulary, keeping all ids."""
+    """Merge the corpus's unseen words into a stored copy of the saved vocabulary; ids stay."""
     store = VocabularyStore(spark, inputs.output_folder(spark, output))
     store.start_from(read_table(spark, data_dir, "saved_vocab"))
     store.merge(inputs.corpus_lines(spark, data_dir))
@@ -61,7 +63,8 @@ SELECT word, token_id, false AS is_new, coalesce(freq, 0) AS freq
 FROM saved_vocab LEFT JOIN word_counts USING (word)
 UNION ALL
 SELECT word,
-       (SELECT coalesce(max(token_id), -1) FROM saved_vocab) + row_number() OVER (ORDER BY first_seen),
+       (SELECT coalesce(max(token_id), -1) FROM saved_vocab)
+       + row_number() OVER (ORDER BY first_seen),
        true, freq
 FROM word_counts ANTI JOIN saved_vocab USING (word)
 """
@@ -71,13 +74,9 @@ def encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every line with the saved vocabulary. Unknown words become 0 and are counted."""
     lines = inputs.corpus_lines(spark, data_dir)
     encoded = inputs.saved_vocabulary(spark, data_dir).encode(lines, unknown_id=UNKNOWN)
-    known = F.array_remove("token_ids", UNKNOWN)
-    return encoded.withColumns(
-        {
-            "token_ids": F.transform("token_ids", lambda token_id: F.greatest(token_id, F.lit(0))),
-            "n_unknown": F.array_size("token_ids") - F.array_size(known),
-        }
-    )
+    n_unknown = occurrences("token_ids", UNKNOWN)
+    token_ids = negatives_as_zero("token_ids")
+    return encoded.withColumns({"token_ids": token_ids, "n_unknown": n_unknown})
 
 
 ENCODE_SQL = f"""
@@ -96,7 +95,8 @@ FROM lines LEFT JOIN encoded USING (file_id, line_no)
 def decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn id sequences back into text. An id without a word leaves its separators behind."""
     sequences = read_table(spark, data_dir, "token_sequences")
-    return inputs.saved_vocabulary(spark, data_dir).decode(sequences, ["sequence_id"]).drop("token_ids")
+    saved = inputs.saved_vocabulary(spark, data_dir)
+    return saved.decode(sequences, ["sequence_id"]).drop("token_ids")
 
 
 DECODE_SQL = """
@@ -116,7 +116,7 @@ FROM token_sequences LEFT JOIN joined USING (sequence_id)
 def write_generated_text(
     spark: SparkSession, data_dir: str, output: str | None = None, single_file: bool = False
 ) -> DataFrame:
-    """Write id sequences as tidy lines of plain text, in id order, and return the lines read back."""
+    """Write id sequences as tidy lines of plain text, in id order, and read the lines back."""
     sequences = read_table(spark, data_dir, "token_sequences").dropna(subset="token_ids")
     texts = with_tidy_text(sequences, inputs.saved_vocabulary(spark, data_dir), ["sequence_id"])
     with inputs.output_versions(spark, output).publish() as folder:

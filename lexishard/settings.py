@@ -7,10 +7,11 @@ from dataclasses import dataclass
 
 from lexishard.model.network import Architecture
 
-# Shards get about a million samples each. Small corpora still get up to eight shards, and beyond
-# MAX_SHARDS the shards grow instead, since every shard adds a whole model to an epoch's output.
+# Shards come in eights, to fill whole waves of tasks, and hold up to a million samples. Only tiny
+# corpora get fewer. Beyond MAX_SHARDS the shards grow instead, because every shard adds a whole
+# model to an epoch's output.
 SHARD_SAMPLES = 1_000_000
-SMALL_CORPUS_SHARDS = 8
+SHARDS_PER_WAVE = 8
 SMALLEST_SHARD_SAMPLES = 500
 MAX_SHARDS = 100_000
 
@@ -46,7 +47,7 @@ class TrainingSettings:
         self.architecture()
         rules = {
             "batch_size must be positive": self.batch_size is None or self.batch_size > 0,
-            f"shards must be 1 to {MAX_SHARDS}": self.shards is None or 0 < self.shards <= MAX_SHARDS,
+            "shards is out of range": self.shards is None or 0 < self.shards <= MAX_SHARDS,
             "epochs must be positive": self.epochs > 0,
             "the rates must be positive": self.learning_rate > 0 and self.decay_rate > 0,
             "keep_prob must be in (0, 1]": 0 < self.keep_prob <= 1,
@@ -73,8 +74,9 @@ class TrainingSettings:
 
     def shards_for(self, samples: int) -> int:
         """How many shards train on this many samples."""
-        at_least = max(2, min(SMALL_CORPUS_SHARDS, samples // SMALLEST_SHARD_SAMPLES))
-        return self.shards or min(max(at_least, math.ceil(samples / SHARD_SAMPLES)), MAX_SHARDS)
+        waves = math.ceil(samples / (SHARD_SAMPLES * SHARDS_PER_WAVE))
+        fitting = min(waves * SHARDS_PER_WAVE, samples // SMALLEST_SHARD_SAMPLES, MAX_SHARDS)
+        return self.shards or max(fitting, 2)
 
     def batch_size_for(self, samples: int) -> int:
         """How many samples make one step when there are this many in all."""

@@ -27,7 +27,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    # The paths come over as one text, "{first,second}", instead of in three JVM calls each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    joined = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    if not joined:
+        return []
+    return sorted(f",{joined}".split(f",{paths[0].getParent().toString()}/")[1:])
 
 
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:

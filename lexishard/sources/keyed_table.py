@@ -60,7 +60,8 @@ class KeyedTable:
         rows = self._scan(layers[:1])
         if len(layers) > 1:
             changes = self._scan(layers[1:])
-            latest = changes.groupBy(self._keys).agg(F.max_by(F.struct("*"), "version").alias("row"))
+            winner = F.max_by(F.struct("*"), "version").alias("row")
+            latest = changes.groupBy(self._keys).agg(winner)
             same_key = [rows[key].eqNullSafe(changes[key]) for key in self._keys]
             rows = rows.join(changes, same_key, "left_anti").unionByName(latest.select("row.*"))
         return rows.drop("version")
@@ -78,4 +79,5 @@ class KeyedTable:
     def _write(self, rows: DataFrame, target: Versions, version: int) -> None:
         columns = [F.col(field.name).cast(field.dataType) for field in self._fields]
         with target.publish(version) as folder:
-            rows.select(*columns, F.lit(version).cast("bigint").alias("version")).write.parquet(folder)
+            stamp = F.lit(version).cast("bigint").alias("version")
+            rows.select(*columns, stamp).write.parquet(folder)

@@ -7,7 +7,7 @@ row per matrix row.
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from lexishard.cluster import concurrently
 from lexishard.model import blocks
 from lexishard.model.network import MAX_PARAMETERS, Architecture, InvalidModel, Network, Tensors
 from lexishard.operators.encoding import Vocabulary
+from lexishard.operators.language_model import LanguageModel
 from lexishard.sources import filesystem
 
 VOCABULARY_SCHEMA = "token_id bigint, word string"
@@ -57,39 +58,28 @@ def embedding_from_table(weights: DataFrame, name: str) -> np.ndarray:
     return collect_tensors(rows, {"embedding": (height, width)})["embedding"]
 
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """A network and the vocabulary that gives its ids a meaning."""
-
-    network: Network
-    vocabulary: Vocabulary
-
-    @property
-    def window_size(self) -> int:
-        """How many words the model looks back."""
-        return self.network.architecture.window_size
-
-    def save(self, folder: str) -> None:
-        """Write the model to a new folder. The settings come last and mark it as complete."""
-        spark = self.vocabulary.table.sparkSession
-        rows = pa.table(blocks.tensors_to_rows(self.network.tensors))
-        weights = spark.createDataFrame(rows, WEIGHTS_SCHEMA)
-        concurrently(
-            spark,
-            lambda: weights.coalesce(1).write.parquet(f"{folder}/weights"),
-            lambda: self.vocabulary.table.write.parquet(f"{folder}/vocabulary"),
-        )
-        settings = json.dumps(asdict(self.network.architecture))
-        filesystem.create_file(spark, f"{folder}/settings.json", settings)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
-        """Read a model from its folder, and refuse one whose parts do not fit its settings."""
-        settings = json.loads(filesystem.read_file(spark, f"{folder}/settings.json"))
-        architecture = Architecture(**settings)
-        weights = spark.read.schema(WEIGHTS_SCHEMA).parquet(f"{folder}/weights")
-        words = spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{folder}/vocabulary")
-        if not words.where(~F.col("token_id").between(0, architecture.vocab_size - 1)).isEmpty():
-            raise InvalidModel(f"the vocabulary has ids that do not fit {architecture}")
-        network = Network(architecture, collect_tensors(weights, architecture.shapes))
-        return cls(network, Vocabulary(words))
+def save_model(model: LanguageModel, folder: str) -> None:
+    """Write a model to a new folder. The settings come last and mark it as complete."""
+    words = model.vocabulary.table
+    spark = words.sparkSession
+    rows = pa.table(blocks.tensors_to_rows(model.network.tensors))
+    weights = spark.createDataFrame(rows, WEIGHTS_SCHEMA)
+    concurrently(
+        spark,
+        lambda: weights.coalesce(1).write.parquet(f"{folder}/weights"),
+        lambda: words.write.parquet(f"{folder}/vocabulary"),
+    )
+    settings = json.dumps(asdict(model.network.architecture))
+    filesystem.create_file(spark, f"{folder}/settings.json", settings)
+
+
+def load_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """Read a model from its folder, and refuse one whose parts do not fit its settings."""
+    settings = json.loads(filesystem.read_file(spark, f"{folder}/settings.json"))
+    architecture = Architecture(**settings)
+    weights = spark.read.schema(WEIGHTS_SCHEMA).parquet(f"{folder}/weights")
+    words = spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{folder}/vocabulary")
+    if not words.where(~F.col("token_id").between(0, architecture.vocab_size - 1)).isEmpty():
+        raise InvalidModel(f"the vocabulary has ids that do not fit {architecture}")
+    network = Network(architecture, collect_tensors(weights, architecture.shapes))
+    return LanguageModel(network, Vocabulary(words))

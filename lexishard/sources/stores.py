@@ -43,7 +43,7 @@ class StepStore(KeyedTable):
         super().__init__(spark, folder, schema, STEP_KEY)
 
     def merge(self, log: DataFrame, version: int | None = None) -> None:
-        """Add new steps and replace those that come with a higher attempt, in any order of loads."""
+        """Add new steps and replace those that come with a higher attempt, in any load order."""
         loaded, stored = latest_attempts(log).alias("loaded"), self.read().alias("stored")
         outdated = [F.col(f"loaded.{key}") == F.col(f"stored.{key}") for key in STEP_KEY]
         outdated.append(F.col("loaded.attempt") <= F.col("stored.attempt"))

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lexishard.cluster import checkpoint
+from lexishard.functions.arrays import occurrences
 from lexishard.operators.corpus import LINE_KEY, distinct_lines
 from lexishard.operators.encoding import UNKNOWN
 from lexishard.operators.evaluation import accuracy
 from lexishard.operators.generation import generate
+from lexishard.operators.language_model import LanguageModel
 from lexishard.operators.prompts import distinct_prompts
-from lexishard.operators.scoring import score_samples
-from lexishard.operators.windows import sliding_windows
+from lexishard.operators.scoring import score_lines
 from lexishard.settings import TrainingSettings
 from lexishard.sources import filesystem
 from lexishard.sources.keyed_table import KeyedTable
-from lexishard.sources.models import LanguageModel
+from lexishard.sources.models import load_model, save_model
 from lexishard.sources.versions import Versions
 from lexishard.streaming.job import AppendingJob, StreamingJob
 from lexishard.training.data import Shards
@@ -48,7 +49,9 @@ class DailyEvaluationStream(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str, model: LanguageModel):
         super().__init__(spark, folder)
-        schema = "read_date date, samples bigint, unknown_targets bigint, accuracy double, loss double"
+        schema = (
+            "read_date date, samples bigint, unknown_targets bigint, accuracy double, loss double"
+        )
         self._days = KeyedTable(spark, f"{folder}/days", schema, ["read_date"])
         self._model = model
 
@@ -56,16 +59,14 @@ class DailyEvaluationStream(StreamingJob):
         day = F.floor(F.unix_seconds("read_at") / SECONDS_PER_DAY).cast("int")
         lines = arrivals.select(*LINE_KEY, F.date_from_unix_date(day).alias("read_date"), "text")
         encoded = self._model.vocabulary.encode(distinct_lines(lines), unknown_id=UNKNOWN)
-        samples = sliding_windows(encoded, self._model.window_size).select(
-            "read_date",
-            "context",
-            F.greatest("target", F.lit(0)).alias("target"),
-            (F.col("target") == UNKNOWN).alias("unknown"),
-        )
-        by_day = score_samples(samples, self._model.network).groupBy("read_date")
-        days = by_day.agg(
+        window_size = self._model.window_size
+        targets = F.slice("token_ids", window_size + 1, F.array_size("token_ids"))
+        encoded = encoded.withColumn("unknown_in_line", occurrences(targets, UNKNOWN))
+        once_per_line = F.when(F.col("window_no") == 0, F.col("unknown_in_line"))
+        scored = score_lines(encoded.drop(*LINE_KEY), self._model.network)
+        days = scored.groupBy("read_date").agg(
             F.count("*").alias("samples"),
-            F.count_if("unknown").alias("unknown_targets"),
+            F.sum(once_per_line).alias("unknown_targets"),
             accuracy().alias("accuracy"),
             F.avg("loss").alias("loss"),
         )
@@ -86,7 +87,11 @@ class TrainingStream(StreamingJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, start_from: LanguageModel, settings: TrainingSettings
+        self,
+        spark: SparkSession,
+        folder: str,
+        start_from: LanguageModel,
+        settings: TrainingSettings,
     ):
         super().__init__(spark, folder)
         self._models = Versions(spark, f"{folder}/models")
@@ -101,13 +106,13 @@ class TrainingStream(StreamingJob):
         """The latest model."""
         if not self._models.published():
             return self._start_from
-        return LanguageModel.load(self.spark, self._models.current())
+        return load_model(self.spark, self._models.current())
 
     def trained_samples(self) -> int:
         """How many samples the latest model has been trained on by this stream."""
         if not self._models.published():
             return 0
-        return int(filesystem.read_file(self.spark, f"{self._models.current()}/trained_samples.txt"))
+        return int(filesystem.read_file(self.spark, f"{self._models.current()}/samples.txt"))
 
     def _train(self, encoded: DataFrame, batch_id: int) -> None:
         encoded = checkpoint(encoded)
@@ -120,5 +125,5 @@ class TrainingStream(StreamingJob):
         epoch = train_epoch(shards, model.network, self._settings, number=1)
         trained_samples = self.trained_samples() + epoch.predictions
         with self._models.publish(batch_id) as folder:
-            LanguageModel(epoch.network, model.vocabulary).save(folder)
-            filesystem.create_file(self.spark, f"{folder}/trained_samples.txt", str(trained_samples))
+            save_model(LanguageModel(epoch.network, model.vocabulary), folder)
+            filesystem.create_file(self.spark, f"{folder}/samples.txt", str(trained_samples))

@@ -52,7 +52,8 @@ class EpochMetricsStream(StreamingJob):
         if len(runs) <= MAX_FILTER_RUNS:
             active = F.col("run_id").isin([run.run_id for run in runs])
         # A retry may name another epoch than the step it replaces, which changes both.
-        replaced = self._steps.read(as_of=batch_id - 1).where(active).join(arrived, STEP_KEY, "semi")
+        earlier = self._steps.read(as_of=batch_id - 1).where(active)
+        replaced = earlier.join(arrived, STEP_KEY, "left_semi")
         touched = arrived.select(EPOCH_KEY).union(replaced.select(EPOCH_KEY)).distinct()
         totals = self._steps.read().where(active).groupBy(EPOCH_KEY).agg(*batch_totals())
         self._epochs.upsert(touched.join(totals, EPOCH_KEY, "left"), batch_id)

@@ -7,10 +7,9 @@ from pyspark.ml.param import Param, Params
 from pyspark.sql import DataFrame
 
 from lexishard.cluster import scratch_folder
+from lexishard.operators.language_model import LanguageModel
 from lexishard.operators.scoring import score_samples
-from lexishard.operators.windows import sliding_windows
 from lexishard.settings import TrainingSettings
-from lexishard.sources.models import LanguageModel
 from lexishard.training.run import TrainingRun
 
 
@@ -22,9 +21,7 @@ class NextWordModel(Model):
         self.language_model = language_model
 
     def _transform(self, lines: DataFrame) -> DataFrame:
-        model = self.language_model
-        samples = sliding_windows(model.vocabulary.encode(lines), model.window_size)
-        return score_samples(samples, model.network)
+        return score_samples(self.language_model.samples(lines), self.language_model.network)
 
 
 class NextWordEstimator(Estimator):

@@ -14,11 +14,12 @@ from lexishard.functions.arrays import indexes
 from lexishard.model import blocks, inference
 from lexishard.model.network import Network
 from lexishard.operators.scoring import NARROW_BLOCK_ROWS, share
+from lexishard.operators.summaries import weighted_mean
 from lexishard.training.data import Shards
 
 
 def losses_by_file(shards: Shards, start: Network, shard_weights: DataFrame) -> DataFrame:
-    """Per ``file_id`` and ``shard``: its ``samples``, and their mean loss before and after the pass.
+    """Per ``file_id`` and ``shard``: the ``samples``, and their mean loss before and after a pass.
 
     All shard models together are too large to broadcast, so each is shuffled to its samples. Large
     shards are cut into parts of bounded size, and each part gets its own copy of the model.
@@ -48,13 +49,14 @@ def losses_by_file(shards: Shards, start: Network, shard_weights: DataFrame) ->
     counts = shards.samples.groupBy("shard", "file_id", "context", "target").count()
     part = F.pmod(F.hash("file_id", "context", "target"), F.col("parts"))
     counts = counts.join(parts, "shard").withColumn("part", part)
-    copies = shard_weights.join(parts, "shard").withColumn("part", F.explode(indexes(F.col("parts"))))
+    every_part = F.explode(indexes(F.col("parts")))
+    copies = shard_weights.join(parts, "shard").withColumn("part", every_part)
     schema = "file_id bigint, shard int, count bigint, loss_before double, loss_after double"
     groups = counts.drop("parts").groupBy("shard", "part")
-    scored = groups.cogroup(copies.drop("parts").groupBy("shard", "part")).applyInArrow(score, schema)
-    samples = F.sum("count")
+    models = copies.drop("parts").groupBy("shard", "part")
+    scored = groups.cogroup(models).applyInArrow(score, schema)
     return scored.groupBy("file_id", "shard").agg(
-        samples.alias("samples"),
-        (F.sum(F.col("loss_before") * F.col("count")) / samples).alias("loss_before"),
-        (F.sum(F.col("loss_after") * F.col("count")) / samples).alias("loss_after"),
+        F.sum("count").alias("samples"),
+        weighted_mean(F.col("loss_before"), "count").alias("loss_before"),
+        weighted_mean(F.col("loss_after"), "count").alias("loss_after"),
     )

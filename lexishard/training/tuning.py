@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from lexishard.cluster import concurrently
 from lexishard.operators.corpus import TRAIN, VALIDATION
 from lexishard.operators.evaluation import Quality, measure
+from lexishard.operators.language_model import LanguageModel
 from lexishard.operators.windows import sliding_windows
 from lexishard.settings import TrainingSettings
-from lexishard.sources.models import LanguageModel
 from lexishard.training.data import EncodedCorpus, Shards
 from lexishard.training.epochs import train_network
 
@@ -38,7 +38,7 @@ def tune(
     """Train every combination side by side and return the trials, best first.
 
     All share one vocabulary and one split, and trials of one window size share their shards. All
-    are judged on the validation targets that the largest window reaches, since losses on different
+    are scored on the validation targets that the largest window reaches, since losses on different
     targets cannot be compared. Ties go to the smaller window, then the smaller embedding.
     """
     spark, corpus = lines.sparkSession, EncodedCorpus.prepare(lines, settings)

@@ -182,5 +182,6 @@ def retrace(tables, model_name, draws, temper_probabilities=False):
                 shares = model.probabilities(context + picked, temperature)
             picked.append(int(np.argmax(shares.cumsum() >= draws[prompt_id][step])))
         used = draws[prompt_id][: len(picked)]
-        answers.append((prompt_id, "ok", context, len(picked), used, picked, tables.text_of(picked)))
+        text = tables.text_of(picked)
+        answers.append((prompt_id, "ok", context, len(picked), used, picked, text))
     return answers

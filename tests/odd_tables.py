@@ -1,4 +1,4 @@
-"""Small tables full of odd rows. All text, corrupted bytes and host names are made up for the tests."""
+"""Small tables of odd rows. All text, corrupted bytes and host names are made up for the tests."""
 
 from __future__ import annotations
 
@@ -64,7 +64,10 @@ FILES = [
 PROMPTS = [
     *[(n, text, None, None, NOON) for n, text in enumerate(TEXTS)],
     *[(4, "For", None, None, NOON)] * 3,
-    *[(20 + n, "bri\r\nho \r\n", 3, t, NOON) for n, t in enumerate([0, -1, nan, inf, 1e-320, 1e300])],
+    *[
+        (20 + n, "bri\r\nho \r\n", 3, temperature, NOON)
+        for n, temperature in enumerate([0, -1, nan, inf, 1e-320, 1e300])
+    ],
     (-HUGE, "sol kvu", 0, 1.0, NOON),
     (HUGE, "sol kvu", -4, 1.0, NOON),
 ]

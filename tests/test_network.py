@@ -34,7 +34,8 @@ def mean_loss(network, dropout=None):
 
 
 def numeric_gradients(network, dropout=None):
-    gradients = {name: np.empty(shape) for name, shape in network.architecture.trained_shapes.items()}
+    shapes = network.architecture.trained_shapes
+    gradients = {name: np.empty(shape) for name, shape in shapes.items()}
     for name, gradient in gradients.items():
         for place in np.ndindex(gradient.shape):
             up, down = network.astype(np.float64), network.astype(np.float64)
@@ -49,7 +50,8 @@ def numeric_gradients(network, dropout=None):
 def test_scores_of_full_and_short_contexts(learned_attention, context):
     network = small_network(learned_attention)
     padded = np.array([[PAD] * (3 - len(context)) + context])
-    np.testing.assert_allclose(network.scores(padded)[0], Model(network.tensors).scores(tuple(context)))
+    expected = Model(network.tensors).scores(tuple(context))
+    np.testing.assert_allclose(network.scores(padded)[0], expected)
 
 
 @pytest.mark.parametrize("learned_attention", [False, True])
@@ -62,7 +64,7 @@ def test_gradients_match_finite_differences(learned_attention, dropout):
     assert found.keys() == expected.keys()
     for name, gradient in expected.items():
         assert np.abs(gradient).max() > 1e-4
-        np.testing.assert_allclose(found[name], gradient, atol=1e-7, err_msg=name)
+        np.testing.assert_allclose(found[name].product(), gradient, atol=1e-7, err_msg=name)
 
 
 def test_steps_follow_the_published_adam_rule():
@@ -73,7 +75,8 @@ def test_steps_follow_the_published_adam_rule():
         step = learner.step(CONTEXTS, TARGETS, summarize=True)
         gradients = numeric_gradients(network)
         flat = np.concatenate([gradient.ravel() for gradient in gradients.values()])
-        assert step[2:] == pytest.approx((mean_loss(network), flat.mean(), flat.max(), flat.min()), 1e-3)
+        expected = mean_loss(network), flat.mean(), flat.max(), flat.min()
+        assert step[2:] == pytest.approx(expected, rel=1e-3)
         for name, gradient in gradients.items():
             first[name] = 0.9 * first[name] + 0.1 * gradient
             second[name] = 0.999 * second[name] + 0.001 * gradient**2

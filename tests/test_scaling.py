@@ -23,7 +23,7 @@ ROWS = 60_000
 
 @pytest.fixture
 def skewed(spark, configure):
-    """Half of the rows share key 0. Spark is kept from hiding that by broadcasting or coalescing."""
+    """Half of the rows share key 0, and Spark may not hide that by broadcasting or coalescing."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1001 - 500)
@@ -51,7 +51,7 @@ def test_offsets_equal_a_window_but_split_the_hot_group(skewed, group):
 
 
 def test_a_salted_join_splits_the_hot_key(spark, skewed):
-    lookup = spark.range(-500, 600).select(F.col("id").alias("key"), (2 * F.col("id")).alias("twice"))
+    lookup = spark.range(-500, 600).selectExpr("id AS key", "2 * id AS twice")
     joined = salted_join(skewed, lookup, ["key"], F.col("id"))
     assert_same_rows(joined, skewed.join(lookup, "key"))
     assert largest_share(joined) < 0.35

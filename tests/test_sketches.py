@@ -57,7 +57,8 @@ def test_vocabulary_size_beyond_the_sketch_ignores_repeats_and_layout(many_words
 
 
 def test_approx_line_length_quantiles(spark, tables):
-    folders = grouped((line for line in tables.corpus if words(line.text)), lambda line: line.folder)
+    with_words = [line for line in tables.corpus if words(line.text)]
+    folders = grouped(with_words, lambda line: line.folder)
     rows = profiling.approx_line_length_quantiles(spark, tables.folder).collect()
     assert {row.folder: row.num_lines for row in rows} == {f: len(of) for f, of in folders.items()}
     for row in rows:

@@ -15,7 +15,7 @@ from lexishard.operators.prompts import tidy_prompts
 from lexishard.plans import inputs, metrics_files, text, vocabulary
 from lexishard.sources import metrics_csv, text_files
 from lexishard.sources.keyed_table import KeyedTable
-from lexishard.sources.models import LanguageModel, network_from_tables
+from lexishard.sources.models import load_model, network_from_tables, save_model
 from lexishard.sources.stores import StepStore
 from lexishard.sources.tables import read_table
 from lexishard.sources.versions import Versions
@@ -73,11 +73,14 @@ def test_a_runs_metrics_are_written_in_the_standard_formats(spark, tmp_path):
     schema = ", ".join(f"{field.name} {field.type}" for field in metrics_csv.FIELDS)
     epochs = [
         (10, 0.0, None, float("nan"), 0, 0, 1, 4, 0, None),
-        (2, 0.005, 0.5, 75.0, 100, 1000, 5000, 4, 1000, "1GB"),
+        (2, 0.005, 0.5, 2.675, 100, 1000, 5000, 4, 1000, "1GB"),
     ]
-    metrics_csv.write_run(frame(spark, epochs, schema), f"{tmp_path}/csv")
-    (file,) = (tmp_path / "csv").glob("*.csv")
-    rows = ["2,0.005000,0.5000,75.00,100,1000,5000,4,1000,1GB", "10,0.000000,,NaN,0,0,1,4,0,"]
+    rows = ["2,0.005000,0.5000,2.68,100,1000,5000,4,1000,1GB", "10,0.000000,,NaN,0,0,1,4,0,"]
+    records = [dict(zip(metrics_csv.FIELD_NAMES, epoch)) for epoch in reversed(epochs)]
+    assert metrics_csv.run_as_csv(records).splitlines() == [HEADER, *rows]
+    table = frame(spark, epochs, schema).withColumn("run_id", F.lit(1))
+    metrics_csv.write_runs(table, f"{tmp_path}/csv", folder_per_run=True)
+    (file,) = (tmp_path / "csv" / "run_id=1").glob("*.csv")
     assert file.read_text().splitlines() == [HEADER, *rows]
 
 
@@ -103,6 +106,22 @@ def test_damaged_metrics_lines_are_quarantined(spark, odd, tmp_path):
     assert all(content[row.run_id].split("\n")[row.line_no] == row.raw_text for row in bad)
 
 
+def test_only_finished_versions_are_visible(spark, tmp_path):
+    versions = Versions(spark, f"{tmp_path}/with, comma \xe9")
+    with pytest.raises(FileNotFoundError):
+        versions.current()
+    with versions.publish() as first:
+        assert versions.published() == {}
+    with pytest.raises(OSError, match="stopped"), versions.publish():
+        raise OSError("stopped")
+    assert versions.current() == first
+    with versions.publish(10) as later:
+        pass
+    assert versions.published() == {0: first, 10: later}
+    with pytest.raises(FileExistsError), versions.publish(10):
+        pass
+
+
 def test_a_keyed_table_upserts_compacts_and_skips_replays(spark, tmp_path):
     schema = "key string, value int"
     table, expected, history = KeyedTable(spark, str(tmp_path), schema, ["key"], 2), {}, []
@@ -141,25 +160,30 @@ def test_the_order_of_step_loads_does_not_matter(spark, odd, tmp_path):
 
 def test_a_model_comes_back_unchanged(spark, given, tmp_path):
     model = inputs.saved_model(spark, given.folder, "wide")
-    model.save(str(tmp_path))
-    loaded = LanguageModel.load(spark, str(tmp_path))
+    save_model(model, str(tmp_path))
+    loaded = load_model(spark, str(tmp_path))
     assert_same_tensors(loaded.network, model.network)
     assert_same_rows(loaded.vocabulary.table, read_table(spark, given.folder, "saved_vocab"))
 
 
 @pytest.mark.parametrize("change", [{"hidden_size": 64}, {"vocab_size": 100}, {"window_size": 2}])
 def test_a_model_whose_settings_do_not_fit_is_refused(spark, given, tmp_path, change):
-    inputs.saved_model(spark, given.folder, "base").save(str(tmp_path))
+    save_model(inputs.saved_model(spark, given.folder, "base"), str(tmp_path))
     settings = tmp_path / "settings.json"
     settings.write_text(json.dumps(json.loads(settings.read_text()) | change))
     (tmp_path / ".settings.json.crc").unlink()
     with pytest.raises(InvalidModel):
-        LanguageModel.load(spark, str(tmp_path))
+        load_model(spark, str(tmp_path))
 
 
 @pytest.mark.parametrize(
     ("column", "damage"),
-    [("row_no", "0"), ("tensor", "'other'"), ("weights", "slice(weights, 1, 5)"), ("weights", "null")],
+    [
+        ("row_no", "0"),
+        ("tensor", "'other'"),
+        ("weights", "slice(weights, 1, 5)"),
+        ("weights", "null"),
+    ],
 )
 def test_one_damaged_weight_row_is_refused(spark, given, column, damage):
     hit = F.expr("tensor = 'dense2' AND row_no = 7")
@@ -173,4 +197,4 @@ def test_a_missing_model_is_reported(spark, given, tmp_path):
     with pytest.raises(InvalidModel, match="no model"):
         inputs.saved_model(spark, given.folder, "unheard of")
     with pytest.raises(FileNotFoundError):
-        LanguageModel.load(spark, str(tmp_path))
+        load_model(spark, str(tmp_path))

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lexishard.plans import step_logs, streams, vocabulary
-from lexishard.sources.models import LanguageModel
+from lexishard.sources.models import load_model
 from lexishard.sources.versions import Versions
 from lexishard.streaming.job import STATE_DEFAULTS
 from tests.by_hand import Model, grouped, mean, retrace, words
@@ -42,10 +42,17 @@ def results_as_rows_arrive(spark, job, source, table, folder):
 
 def days_by_hand(tables):
     by_day = grouped(
-        tables.scored_corpus("base"), lambda s: s.read_at and s.read_at.astimezone(timezone.utc).date()
+        tables.scored_corpus("base"),
+        lambda sample: sample.read_at and sample.read_at.astimezone(timezone.utc).date(),
     )
     return [
-        (day, len(of), sum(s.unknown for s in of), mean(s.right for s in of), mean(s.loss for s in of))
+        (
+            day,
+            len(of),
+            sum(sample.unknown for sample in of),
+            mean(sample.right for sample in of),
+            mean(sample.loss for sample in of),
+        )
         for day, of in by_day.items()
     ]
 
@@ -108,7 +115,7 @@ def test_stream_daily_evaluation_across_restarts(spark, odd, tmp_path):
 def test_stream_train_model_improves_on_unseen_text(spark, medium, tmp_path):
     (summary,) = streams.stream_train_model(spark, medium.folder, str(tmp_path)).collect()
     test = medium.samples(medium.file_lines, 1)
-    stored = LanguageModel.load(spark, Versions(spark, f"{tmp_path}/models").current())
+    stored = load_model(spark, Versions(spark, f"{tmp_path}/models").current())
     models = medium.model("base"), Model(stored.network.tensors)
     losses = [mean(sample.loss for sample in model.score(test)) for model in models]
     assert summary == pytest.approx((len(medium.samples(medium.corpus, 1)), len(test), *losses))

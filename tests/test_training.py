@@ -14,7 +14,7 @@ from lexishard.operators import step_logs
 from lexishard.operators.corpus import TRAIN, with_split
 from lexishard.operators.generation import generate_greedy
 from lexishard.settings import MAX_SHARDS, PROFILES, TrainingSettings
-from lexishard.sources.models import LanguageModel
+from lexishard.sources.models import save_model
 from lexishard.training.data import EncodedCorpus, Shards
 from lexishard.training.epochs import train_epoch
 from lexishard.training.estimator import NextWordEstimator
@@ -55,7 +55,8 @@ def test_an_epoch_is_the_mean_of_sequential_passes(lines, configure):
     assert len(copies) == 3
     assert (epoch.batches, epoch.predictions) == (len(steps), sum(shards.sizes.values()))
     assert epoch.loss == pytest.approx(mean(step.loss for step in steps))
-    assert epoch.accuracy_pct == pytest.approx(100 * sum(s.correct for s in steps) / epoch.predictions)
+    correct = sum(step.correct for step in steps)
+    assert epoch.accuracy_pct == pytest.approx(100 * correct / epoch.predictions)
     for name, tensor in epoch.network.tensors.items():
         np.testing.assert_allclose(tensor, np.mean([copy[name] for copy in copies], 0), atol=1e-6)
 
@@ -70,14 +71,16 @@ def test_shards_are_even_when_one_line_holds_most_samples(spark):
 
 def test_a_run_reports_and_logs_every_epoch(unbroken):
     history = unbroken.history()
-    assert [record["learning_rate"] for record in history] == pytest.approx([0.005, 0.0045, 0.00405])
+    rates = [record["learning_rate"] for record in history]
+    assert rates == pytest.approx([0.005, 0.0045, 0.00405])
     assert history[-1]["validation_loss"] < history[0]["validation_before"]
     steps = unbroken.steps().collect()
     assert len(steps) == sum(record["batches"] for record in history)
     for of_shard in grouped(steps, lambda step: step.shard).values():
         assert sorted(step.iteration for step in of_shard) == list(range(len(of_shard)))
     assert all((step.grad_max is not None) == (step.iteration % 10 == 0) for step in steps)
-    assert step_logs.score_trace(unbroken.steps()).count() == sum(s.iteration % 10 == 0 for s in steps)
+    every_tenth = sum(step.iteration % 10 == 0 for step in steps)
+    assert step_logs.score_trace(unbroken.steps()).count() == every_tenth
     (csv,) = Path(unbroken.metrics_csv.current()).glob("*.csv")
     header, *rows = csv.read_text().splitlines()
     pattern = (
@@ -92,7 +95,8 @@ def test_validation_lines_are_never_trained_on(spark, lines, unbroken, tmp_path)
     rows = sorted(with_split(lines).collect())
     first_cycle = len(TEXTS)
     texts = [
-        row.text[::-1] if row.split != TRAIN and row.line_no > first_cycle else row.text for row in rows
+        row.text[::-1] if row.split != TRAIN and row.line_no > first_cycle else row.text
+        for row in rows
     ]
     run = TrainingRun(spark, str(tmp_path), TINY)
     run.train(lines_frame(spark, texts), until_epoch=1)
@@ -103,16 +107,14 @@ def test_validation_lines_are_never_trained_on(spark, lines, unbroken, tmp_path)
 def test_a_run_that_fails_midway_resumes_to_the_same_model(
     spark, lines, unbroken, tmp_path, monkeypatch, configure
 ):
-    save = LanguageModel.save
-
     def save_then_fail(model, folder):
-        save(model, folder)
+        save_model(model, folder)
         if "0000000002-" in folder:
             raise OSError("the disk is gone")
 
     run = TrainingRun(spark, str(tmp_path), TINY)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="the disk is gone"):
-        patch.setattr(LanguageModel, "save", save_then_fail)
+        patch.setattr("lexishard.training.run.save_model", save_then_fail)
         run.train(lines)
     assert spark.read.csv(run.metrics_csv.current(), header=True).count() == 1
 
@@ -122,7 +124,8 @@ def test_a_run_that_fails_midway_resumes_to_the_same_model(
     assert [record["start_no"] for record in resumed.history()] == [1, 2, 2]
     assert spark.read.csv(resumed.metrics_csv.current(), header=True).count() == 3
     assert_same_tensors(resumed.model().network, unbroken.model().network)
-    assert_same_rows(*(each.metrics().drop("start_no", "duration_ms") for each in (resumed, unbroken)))
+    varying = ["start_no", "duration_ms"]
+    assert_same_rows(resumed.metrics().drop(*varying), unbroken.metrics().drop(*varying))
 
 
 def test_a_run_refuses_other_settings_or_another_corpus(spark, lines, tmp_path):

@@ -11,14 +11,14 @@ import pytest
 from lexishard import cli
 from lexishard.operators.corpus import with_split
 from lexishard.plans import inputs, training
-from lexishard.sources.models import LanguageModel
+from lexishard.sources.models import load_model
 from lexishard.sources.versions import Versions
 from tests.by_hand import Model, entropy, grouped, mean, words
 from tests.helpers import assert_same_rows
 
 
 def stored_model(spark, folder, inside=""):
-    model = LanguageModel.load(spark, Versions(spark, str(folder)).current() + inside)
+    model = load_model(spark, Versions(spark, str(folder)).current() + inside)
     id_of = {row.word: row.token_id for row in model.vocabulary.table.collect()}
     return Model(model.network.tensors), id_of
 
@@ -47,7 +47,8 @@ def test_resume_training(spark, odd):
     epochs = sorted(training.resume_training(spark, odd.folder).collect())
     assert [(row.epoch, row.start_no) for row in epochs] == [(1, 1), (2, 1), (3, 2), (4, 2), (5, 2)]
     assert {row.samples for row in epochs} == {len(odd.samples(odd.file_lines, 1))}
-    assert [row.validation_before for row in epochs[1:]] == [r.validation_after for r in epochs[:-1]]
+    for earlier, later in zip(epochs, epochs[1:]):
+        assert later.validation_before == earlier.validation_after
     assert epochs[-1].validation_after < epochs[0].validation_before - 1
 
 
@@ -104,7 +105,8 @@ def test_continue_training(spark, tables, tmp_path):
     samples = tables.samples(tables.file_lines, 1)
     model, id_of = stored_model(spark, tmp_path)
     before, after = tables.model("base").score(samples), model.score(samples)
-    figures = mean(s.loss for s in before), mean(s.loss for s in after), mean(s.right for s in after)
+    losses = [mean(sample.loss for sample in scored) for scored in (before, after)]
+    figures = *losses, mean(sample.right for sample in after)
     assert_same_rows([last], [(2, 0.0045, len(samples), *figures)])
     assert id_of == tables.id_of
     assert (model.tensors["embedding"] == tables.model("base").tensors["embedding"]).all()
@@ -152,7 +154,8 @@ def test_train_and_generate(spark, odd, tmp_path):
         assert answer.n_generated == 50 >= len(words(answer.text)) > 0
         assert set(words(answer.text)) <= known
         assert "  " not in answer.text
-    metrics = spark.read.csv(Versions(spark, f"{tmp_path}/metrics").current(), header=True).collect()
+    metrics_folder = Versions(spark, f"{tmp_path}/metrics").current()
+    metrics = spark.read.csv(metrics_folder, header=True).collect()
     assert [row.Epoch for row in metrics] == list("12345")
 
 

@@ -91,7 +91,8 @@ def test_merging_a_corpus_again_changes_nothing(spark, odd, tmp_path):
 def test_split_train_validation(spark, tables):
     split = text.split_train_validation(spark, tables.folder)
     rows = sorted(split.collect())
-    assert [row[:2] for row in rows] == [(r.file_id, r.line_no) for r in tables.corpus if words(r.text)]
+    with_words = [(line.file_id, line.line_no) for line in tables.corpus if words(line.text)]
+    assert [row[:2] for row in rows] == with_words
     for part in (rows, *grouped(rows, lambda row: row.file_id).values()):
         train = sum(row.split == "train" for row in part)
         assert abs(train - 0.8 * len(part)) <= 2.5 * math.sqrt(len(part)) + 3
@@ -103,7 +104,8 @@ def test_prepare_training_set_twice(spark, tables, tmp_path):
     stored = samples.prepare_training_set(spark, tables.folder, str(tmp_path))
     in_order = dict.fromkeys(word for line in tables.corpus for word in words(line.text))
     id_of = {word: token_id for token_id, word in enumerate(in_order)}
-    split_of = {row[:2]: row.split for row in text.split_train_validation(spark, tables.folder).collect()}
+    splits = text.split_train_validation(spark, tables.folder).collect()
+    split_of = {row[:2]: row.split for row in splits}
     expected = [
         (*sample.key, *sample.context, sample.target, split_of[sample.key[:2]])
         for sample in tables.samples(tables.corpus, 1, id_of)
