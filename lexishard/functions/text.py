@@ -16,7 +16,7 @@ LINE_END = r"\r\n|\r|\n"
 
 def trim(text: Column | str) -> Column:
     """The text without characters up to U+0020 at either end."""
-    return F.btrim(text, F.lit(EDGE_CHARACTERS))
+    return F.regexp_extract(text, r"(?s)[^\x00-\x20](?:.*[^\x00-\x20])?", 0)
 
 
 def words(text: Column | str) -> Column:

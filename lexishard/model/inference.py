@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 from lexishard.model.blocks import distinct_passes
-from lexishard.model.network import Network, Tensors, position_values, softmax
+from lexishard.model.network import Network, Tensors, position_values, project, softmax
 
 # Attention weights held at once, whatever the length of the text.
 ATTENTION_CELLS = 1 << 18
@@ -72,14 +72,15 @@ def loss_gradients(
         yield {name: part.product() for name, part in network.backward(seen, errors).items()}
 
 
-def attend_span(embedding: np.ndarray, ids: np.ndarray, start: int, end: int) -> tuple:
+def attend_span(tensors: Tensors, ids: np.ndarray, start: int, end: int) -> tuple:
     """Attention of a span of positions over a whole text, and their weights on themselves."""
-    size = embedding.shape[1]
-    text = embedding[ids] + position_values(np.arange(len(ids)), size)
+    size = tensors["embedding"].shape[1]
+    embedded = tensors["embedding"][ids] + position_values(np.arange(len(ids)), size)
+    query, key, value = project(tensors, embedded)
     attended, own = [], []
     stride = max(1, ATTENTION_CELLS // len(ids))
     for first in range(start, end, stride):
-        weights = softmax(text[first : min(first + stride, end)] / math.sqrt(size) @ text.T)
-        attended.append(weights @ text)
+        weights = softmax(query[first : min(first + stride, end)] / math.sqrt(size) @ key.T)
+        attended.append(weights @ value)
         own.append(weights.diagonal(first).copy())
     return np.concatenate(attended), np.concatenate(own)

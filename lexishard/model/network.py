@@ -91,6 +91,11 @@ def position_values(positions: np.ndarray, size: int) -> np.ndarray:
     return np.where(dims % 2 == 0, np.sin(angles), np.cos(angles))
 
 
+def project(tensors: Tensors, embedded: np.ndarray) -> list[np.ndarray]:
+    """Queries, keys and values. Without learned matrices, all three are the input itself."""
+    return [embedded @ tensors[name] if name in tensors else embedded for name in PROJECTIONS]
+
+
 def softmax(scores: np.ndarray) -> np.ndarray:
     """Softmax over the last axis."""
     shares = scores - scores.max(axis=-1, keepdims=True)
@@ -176,11 +181,7 @@ class Network:
     def _attend(self, contexts: np.ndarray) -> tuple:
         present = contexts != PAD
         embedded = self.tensors["embedding"][contexts] + self._positions[present.cumsum(axis=1) - 1]
-        if self.architecture.learned_attention:
-            projected = [embedded @ self.tensors[name] for name in PROJECTIONS]
-        else:
-            projected = [embedded] * 3
-        query, key, value = projected
+        query, key, value = projected = project(self.tensors, embedded)
         if self.architecture.window_size == 1:
             # A lone position has only itself to attend to.
             return embedded, projected, present[:, :, None], value[:, 0] * present

@@ -18,7 +18,7 @@ TRAIN, VALIDATION = "train", "validation"
 
 
 def distinct_lines(deliveries: DataFrame) -> DataFrame:
-    """Each line once, however often or late it arrives. Works on streams too."""
+    """Each line once. Copies within a partition are dropped before the shuffle."""
     return deliveries.dropDuplicates(LINE_KEY)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lexishard.cluster import checkpoint
 from lexishard.functions.text import EDGE_CHARACTERS, words
 from lexishard.operators.corpus import LINE_KEY
+from lexishard.operators.joins import fits_broadcast
 
 # Stands for an unknown word where that must be told apart from the word whose id is 0.
 UNKNOWN = -1
@@ -28,7 +29,7 @@ HOT_SAMPLE_SHARE = 0.01
 
 
 class Vocabulary:
-    """A table of unique ``token_id`` and ``word``, with the lookups that use it.
+    """A table with each ``word`` once and its ``token_id``, and the lookups that use it.
 
     Its size is measured once. If it fits ``max_broadcast_bytes``, texts are translated where they
     lie, without being taken apart or shuffled. A larger one is joined word by word.
@@ -42,8 +43,8 @@ class Vocabulary:
     @cached_property
     def is_small(self) -> bool:
         """Whether the whole vocabulary may be broadcast."""
-        size = self.table.agg(F.sum(F.octet_length("word") + ENTRY_OVERHEAD_BYTES)).first()[0]
-        return (size or 0) <= self._max_broadcast_bytes
+        entry_bytes = F.octet_length("word") + ENTRY_OVERHEAD_BYTES
+        return fits_broadcast(self.table, entry_bytes, self._max_broadcast_bytes)
 
     @cached_property
     def _shared(self) -> Broadcast:

@@ -13,7 +13,8 @@ from lexishard.cluster import spread
 from lexishard.functions.arrays import id_or_zero, indexes, one_hot
 from lexishard.functions.draws import normal
 from lexishard.model import blocks, inference
-from lexishard.model.network import EMBEDDING_DEVIATION, POSITION_BASE, Network
+from lexishard.model.network import EMBEDDING_DEVIATION, POSITION_BASE, Network, Tensors
+from lexishard.operators.joins import fits_broadcast, salted_join
 from lexishard.operators.scoring import apply_network
 
 # A long text is attended in spans of this many positions, each of which may go to another task.
@@ -48,43 +49,42 @@ def positional_encoding(sequences: DataFrame, size: int, paired: bool = False) -
     return cells.withColumn("encoding", position_value(F.col("pos"), F.col("dim"), size, paired))
 
 
-def embed_contexts(samples: DataFrame, embedding: np.ndarray, window_size: int) -> DataFrame:
+def embed_contexts(samples: DataFrame, embeddings: DataFrame, window_size: int) -> DataFrame:
     """One row per ``pos`` of each context, with ``token_id`` and its vector plus position values.
 
-    The sums are computed once per id and position, not per sample, and looked up by a join.
+    ``embeddings`` has an ``embedding`` for each ``token_id`` from 0; any other id counts as 0. The
+    sums are computed once per id and position, not per sample, and looked up by a join.
     """
-    vocab_size, size = embedding.shape
-    vectors = pa.table({"token_id": np.arange(vocab_size), "vector": blocks.to_lists(embedding)})
-    pos = F.col("pos")
-    embedded = F.transform("vector", lambda value, dim: value + position_value(pos, dim, size))
-    sums = (
-        samples.sparkSession.createDataFrame(vectors)
-        .withColumn("pos", F.explode(indexes(F.lit(window_size))))
-        .select("pos", "token_id", embedded.alias("embedded"))
-    )
-    kept = [column for column in samples.columns if column != "context"]
-    return (
-        samples.select(*kept, F.posexplode("context").alias("pos", "token_id"))
-        .withColumn("token_id", id_or_zero(F.col("token_id"), vocab_size))
-        .join(F.broadcast(sums), ["pos", "token_id"])
-        .select(*kept, *sums.columns)
-    )
-
-
-def self_attention(sequences: DataFrame, embedding: np.ndarray) -> DataFrame:
+    pos, size, keys = F.col("pos"), F.array_size("embedding"), ["pos", "token_id"]
+    embedded = F.transform("embedding", lambda value, dim: value + position_value(pos, dim, size))
+    positioned = embeddings.withColumn("pos", F.explode(indexes(F.lit(window_size))))
+    sums = positioned.select(*keys, embedded.alias("embedded"))
+    kept = samples.drop("context").columns
+    tokens = samples.select(*kept, F.posexplode("context").alias(*keys))
+    tokens = tokens.withColumn("token_id", id_or_zero(F.col("token_id"), embeddings.count()))
+    if fits_broadcast(embeddings, size * 8 * window_size):
+        joined = tokens.join(F.broadcast(sums), keys)
+    else:
+        joined = salted_join(tokens, sums, keys, F.struct(*kept))
+    return joined.select(*kept, *sums.columns)
+
+
+def self_attention(sequences: DataFrame, tensors: Tensors) -> DataFrame:
     """Unmasked one-head attention over each whole list of ``token_ids``, however long.
 
-    Returns ``sequence_id``, ``pos``, the ``attended`` vector and the position's ``self_weight``.
+    ``tensors`` has the ``embedding`` and, if there are any, the ``query``, ``key`` and ``value``
+    matrices. Returns ``sequence_id``, ``pos``, the ``attended`` vector and its ``self_weight``.
     The work on a text grows with the square of its length, so long texts are shared between tasks.
     """
-    shared = sequences.sparkSession.sparkContext.broadcast(embedding)
+    shared = sequences.sparkSession.sparkContext.broadcast(tensors)
+    vocab_size = len(tensors["embedding"])
 
     def attend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors = shared.value.astype(np.float64)
+        local = shared.value
         for block in blocks.regroup(batches, SPANS_PER_BLOCK):
             starts, ends = block["start"].to_numpy(), block["end"].to_numpy()
             results = [
-                inference.attend_span(vectors, blocks.to_ids(ids.values, len(vectors)), start, end)
+                inference.attend_span(local, blocks.to_ids(ids.values, vocab_size), start, end)
                 for ids, start, end in zip(block["token_ids"], starts, ends)
             ]
             attended, own = map(np.concatenate, zip(*results))

@@ -123,7 +123,7 @@ def temperature_sweep(
 ) -> DataFrame:
     """Per temperature, means over the prompts of how varied their next token would be."""
     vocab_size = model.network.architecture.vocab_size
-    ids = model.vocabulary.table.select("token_id").where(F.col("token_id").between(0, vocab_size))
+    ids = model.vocabulary.table.select("token_id").where(F.col("token_id") < vocab_size)
     wordless = np.setdiff1d(np.arange(vocab_size), ids.toArrow()["token_id"])
     measures = ["mean_entropy", "mean_top_probability", "mean_wordless"]
 

@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 
 from lexishard.cluster import task_count
 
+MAX_LOOKUP_BYTES = 64 << 20
+
+
+def fits_broadcast(table: DataFrame, row_bytes: Column, limit: int = MAX_LOOKUP_BYTES) -> bool:
+    """Measure whether a table is small enough to be sent to every executor."""
+    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit
+
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
     """Inner join to a lookup table that has one row per key and may be too large to broadcast.

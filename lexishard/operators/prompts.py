@@ -14,7 +14,7 @@ DEFAULT_PROMPT = "Hello"
 
 
 def distinct_prompts(deliveries: DataFrame) -> DataFrame:
-    """Each request once, however often or late it arrives. Works on streams too."""
+    """Each request once, however often it was delivered."""
     return deliveries.dropDuplicates(PROMPT_KEY)
 
 

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexishard.operators import batches, features
 from lexishard.operators.vocabulary import fit_vocabulary
 from lexishard.operators.windows import SAMPLE_KEY, sliding_windows
 from lexishard.plans import inputs
 from lexishard.settings import TrainingSettings
-from lexishard.sources.models import embedding_from_table
+from lexishard.sources.models import collect_embedding
 from lexishard.sources.tables import read_table
 
 
@@ -34,14 +34,17 @@ SELECT pos, dim, if(dim % 2 = 0, sin(angle), cos(angle)) AS encoding FROM angles
 """
 
 
-def _wide_embedding(spark: SparkSession, data_dir: str) -> np.ndarray:
-    return embedding_from_table(read_table(spark, data_dir, "saved_weights"), inputs.WIDE)
+def _wide_embedding_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    weights = read_table(spark, data_dir, "saved_weights")
+    return weights.where((F.col("model_name") == inputs.WIDE) & (F.col("tensor") == "embedding"))
 
 
 def embed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each four-token context as rows of token vector plus position values."""
     samples = sliding_windows(read_table(spark, data_dir, "token_sequences"), 4).drop("target")
-    return features.embed_contexts(samples, _wide_embedding(spark, data_dir), 4)
+    names = {"row_no": "token_id", "weights": "embedding"}
+    embeddings = _wide_embedding_rows(spark, data_dir).withColumnsRenamed(names)
+    return features.embed_contexts(samples, embeddings, window_size=4)
 
 
 SEQUENCE_IDS_SQL = """ids AS (
@@ -65,7 +68,8 @@ WHERE model_name = 'wide' AND tensor = 'embedding' AND place - pos BETWEEN 0 AND
 def self_attention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply one-head self-attention to whole encoded texts of any length."""
     sequences = read_table(spark, data_dir, "token_sequences")
-    return features.self_attention(sequences, _wide_embedding(spark, data_dir))
+    embedding = collect_embedding(_wide_embedding_rows(spark, data_dir))
+    return features.self_attention(sequences, embedding)
 
 
 def training_examples(spark: SparkSession, data_dir: str, one_hot_label: bool = False) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from lexishard.model.network import Architecture
 
@@ -16,7 +16,7 @@ SMALLEST_SHARD_SAMPLES = 500
 MAX_SHARDS = 100_000
 
 # An open batch size is the largest in this range that leaves each shard enough steps per epoch.
-BATCH_SIZES = (16, 256)
+MIN_BATCH, MAX_BATCH = 16, 256
 STEPS_PER_EPOCH = 64
 
 
@@ -72,17 +72,13 @@ class TrainingSettings:
         """The learning rate of an epoch, counted from 1."""
         return self.learning_rate * self.decay_rate ** (epoch - 1)
 
-    def shards_for(self, samples: int) -> int:
-        """How many shards train on this many samples."""
+    def sized_for(self, samples: int) -> TrainingSettings:
+        """These settings with an open shard count and batch size filled in for so many samples."""
         waves = math.ceil(samples / (SHARD_SAMPLES * SHARDS_PER_WAVE))
-        fitting = min(waves * SHARDS_PER_WAVE, samples // SMALLEST_SHARD_SAMPLES, MAX_SHARDS)
-        return self.shards or max(fitting, 2)
-
-    def batch_size_for(self, samples: int) -> int:
-        """How many samples make one step when there are this many in all."""
-        smallest, largest = BATCH_SIZES
-        fitting = samples // (self.shards_for(samples) * STEPS_PER_EPOCH)
-        return self.batch_size or min(max(fitting, smallest), largest)
+        shards = min(waves * SHARDS_PER_WAVE, samples // SMALLEST_SHARD_SAMPLES, MAX_SHARDS)
+        shards = self.shards or max(shards, 2)
+        batch_size = min(max(samples // (shards * STEPS_PER_EPOCH), MIN_BATCH), MAX_BATCH)
+        return replace(self, shards=shards, batch_size=self.batch_size or batch_size)
 
 
 DEFAULT_PROFILE = "local"

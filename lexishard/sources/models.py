@@ -9,7 +9,6 @@ from __future__ import annotations
 import json
 from dataclasses import asdict
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,13 +48,12 @@ def network_from_tables(settings: DataFrame, weights: DataFrame, name: str) -> N
     return Network(architecture, collect_tensors(weights.where(named), architecture.shapes))
 
 
-def embedding_from_table(weights: DataFrame, name: str) -> np.ndarray:
-    """Just the embedding matrix of the model called ``name``; its row numbers are the ids."""
-    rows = weights.where((F.col("model_name") == name) & (F.col("tensor") == "embedding"))
+def collect_embedding(rows: DataFrame) -> Tensors:
+    """Assemble one model's ``embedding`` from its rows alone, after checking their size."""
     height, width = rows.agg(F.count("*"), F.max(F.array_size("weights"))).first()
     if not height or height * width > MAX_PARAMETERS:
-        raise InvalidModel(f"the embedding of {name!r} is missing or too large")
-    return collect_tensors(rows, {"embedding": (height, width)})["embedding"]
+        raise InvalidModel("the embedding is missing or too large")
+    return collect_tensors(rows, {"embedding": (height, width)})
 
 
 def save_model(model: LanguageModel, folder: str) -> None:

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from lexishard.cluster import checkpoint
-from lexishard.operators.corpus import LINE_KEY, distinct_lines
 from lexishard.operators.encoding import Vocabulary
 from lexishard.operators.windows import sliding_windows
 from lexishard.sources.stores import VocabularyStore
-from lexishard.streaming.job import AppendingJob, StreamingJob
+from lexishard.streaming.job import AppendingJob, StreamingJob, new_lines
 
 
 class VocabularyStream(StreamingJob):
@@ -23,8 +22,7 @@ class VocabularyStream(StreamingJob):
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         self._store.start_from(self._start_from.table)
-        lines = distinct_lines(arrivals.select(*LINE_KEY, "text"))
-        return lines.writeStream.foreachBatch(self._merge)
+        return new_lines(arrivals).writeStream.foreachBatch(self._merge)
 
     def read(self) -> DataFrame:
         """``word``, ``token_id``, ``is_new`` and ``freq`` as they stand."""
@@ -45,5 +43,4 @@ class SampleStream(AppendingJob):
         self._window_size = window_size
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        lines = distinct_lines(arrivals.select(*LINE_KEY, "text"))
-        return sliding_windows(self._vocabulary.encode(lines), self._window_size)
+        return sliding_windows(self._vocabulary.encode(new_lines(arrivals)), self._window_size)

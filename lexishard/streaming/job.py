@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lexishard.operators.corpus import LINE_KEY
+
 # A row may come again at any later time, so no watermark can expire the keys that were seen.
 # RocksDB keeps them on disk instead of on the heap, and uploads only what a batch changed.
 STATE_DEFAULTS = {
@@ -20,6 +23,25 @@ STATE_DEFAULTS = {
 }
 
 
+def first_arrivals(arrivals: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row of each key, however late its copies come.
+
+    Unlike a batch job, a stream shuffles every copy before it drops it. Copies that lie in the
+    same block are therefore dropped first, so that a flood of them cannot pile up in one task.
+    """
+
+    def thin(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            yield block.filter(~block.select(key).to_pandas().duplicated().to_numpy())
+
+    return arrivals.mapInArrow(thin, arrivals.schema).dropDuplicates(list(key))
+
+
+def new_lines(arrivals: DataFrame, *extra: Column) -> DataFrame:
+    """The key and ``text`` of each line that has not been seen before."""
+    return first_arrivals(arrivals.select(*LINE_KEY, *extra, "text"), LINE_KEY)
+
+
 class StreamingJob(ABC):
     """A stream whose progress and output live in one folder.
 

@@ -8,19 +8,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lexishard.cluster import checkpoint
 from lexishard.functions.arrays import occurrences
-from lexishard.operators.corpus import LINE_KEY, distinct_lines
+from lexishard.operators.corpus import LINE_KEY
 from lexishard.operators.encoding import UNKNOWN
 from lexishard.operators.evaluation import accuracy
 from lexishard.operators.generation import generate
 from lexishard.operators.language_model import LanguageModel
-from lexishard.operators.prompts import distinct_prompts
+from lexishard.operators.prompts import PROMPT_KEY
 from lexishard.operators.scoring import score_lines
 from lexishard.settings import TrainingSettings
 from lexishard.sources import filesystem
 from lexishard.sources.keyed_table import KeyedTable
 from lexishard.sources.models import load_model, save_model
 from lexishard.sources.versions import Versions
-from lexishard.streaming.job import AppendingJob, StreamingJob
+from lexishard.streaming.job import AppendingJob, StreamingJob, first_arrivals, new_lines
 from lexishard.training.data import Shards
 from lexishard.training.epochs import train_epoch
 
@@ -41,7 +41,7 @@ class GenerationStream(AppendingJob):
         self._seed = seed
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return generate(distinct_prompts(arrivals), self._model, self._seed)
+        return generate(first_arrivals(arrivals, PROMPT_KEY), self._model, self._seed)
 
 
 class DailyEvaluationStream(StreamingJob):
@@ -57,8 +57,8 @@ class DailyEvaluationStream(StreamingJob):
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         day = F.floor(F.unix_seconds("read_at") / SECONDS_PER_DAY).cast("int")
-        lines = arrivals.select(*LINE_KEY, F.date_from_unix_date(day).alias("read_date"), "text")
-        encoded = self._model.vocabulary.encode(distinct_lines(lines), unknown_id=UNKNOWN)
+        lines = new_lines(arrivals, F.date_from_unix_date(day).alias("read_date"))
+        encoded = self._model.vocabulary.encode(lines, unknown_id=UNKNOWN)
         window_size = self._model.window_size
         targets = F.slice("token_ids", window_size + 1, F.array_size("token_ids"))
         encoded = encoded.withColumn("unknown_in_line", occurrences(targets, UNKNOWN))
@@ -99,7 +99,7 @@ class TrainingStream(StreamingJob):
         self._settings = settings
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        lines = distinct_lines(arrivals.select(*LINE_KEY, "text"))
+        lines = new_lines(arrivals)
         return self._start_from.vocabulary.encode(lines).writeStream.foreachBatch(self._train)
 
     def model(self) -> LanguageModel:

@@ -13,9 +13,8 @@ from lexishard.cluster import concurrently
 from lexishard.operators.corpus import TRAIN, VALIDATION
 from lexishard.operators.evaluation import Quality, measure
 from lexishard.operators.language_model import LanguageModel
-from lexishard.operators.windows import sliding_windows
 from lexishard.settings import TrainingSettings
-from lexishard.training.data import EncodedCorpus, Shards
+from lexishard.training.data import EncodedCorpus, Shards, total_samples
 from lexishard.training.epochs import train_network
 
 
@@ -37,18 +36,19 @@ def tune(
 ) -> list[Trial]:
     """Train every combination side by side and return the trials, best first.
 
-    All share one vocabulary and one split, and trials of one window size share their shards. All
-    are scored on the validation targets that the largest window reaches, since losses on different
-    targets cannot be compared. Ties go to the smaller window, then the smaller embedding.
+    All share one vocabulary, split, shard count and batch size. All are scored on the validation
+    targets that the largest window reaches, since losses on different targets cannot be compared.
+    Ties go to the smaller window, then the smaller embedding.
     """
     spark, corpus = lines.sparkSession, EncodedCorpus.prepare(lines, settings)
+    settings = settings.sized_for(total_samples(corpus.part(TRAIN), min(window_sizes)))
     targets = corpus.sample_counts(VALIDATION, max(window_sizes))
 
     def try_window(window_size: int) -> list[Trial]:
         shards, samples = concurrently(
             spark,
             partial(Shards.at_random, corpus.part(TRAIN), window_size, settings),
-            sliding_windows(corpus.lines, window_size).count,
+            partial(total_samples, corpus.lines, window_size),
         )
 
         def try_embedding(embedding_size: int) -> Trial:

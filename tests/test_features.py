@@ -3,8 +3,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from lexishard.model.network import Architecture, Network
 from lexishard.operators import features as operators
 from lexishard.plans import features, vocabulary
+from tests.by_hand import Model
 from tests.helpers import assert_same_rows, frame
 
 
@@ -22,10 +24,25 @@ def test_attention_of_two_unit_vectors(spark):
     # The embedding cancels the position values, which leaves [1, 0] and [0, 1].
     embedding = np.eye(2) - [[0, 1], [np.sin(1), np.cos(1e-4)]]
     sequences = frame(spark, [(1, [0, 1])], "sequence_id bigint, token_ids array<bigint>")
-    attended = [row.attended for row in operators.self_attention(sequences, embedding).collect()]
+    rows = operators.self_attention(sequences, {"embedding": embedding}).collect()
+    attended = [row.attended for row in rows]
     np.testing.assert_allclose(attended, [[0.669762, 0.330238], [0.330238, 0.669762]], atol=1e-6)
 
 
+def test_attention_with_learned_matrices(spark):
+    tensors = Network.draw(Architecture(9, 4, 2, learned_attention=True), seed=0).tensors
+    sequences = frame(spark, [(1, [3, 8, 3, 0])], "sequence_id bigint, token_ids array<bigint>")
+    weights, attended = Model(tensors).attend([3, 8, 3, 0])
+    expected = [(1, pos, vector, weights[pos, pos]) for pos, vector in enumerate(attended)]
+    assert_same_rows(operators.self_attention(sequences, tensors), expected)
+
+
+def test_embeddings_too_large_to_broadcast_give_the_same_rows(spark, odd, monkeypatch):
+    broadcast = features.embed_windows(spark, odd.folder)
+    monkeypatch.setattr(operators, "fits_broadcast", lambda *_: False)
+    assert_same_rows(features.embed_windows(spark, odd.folder), broadcast)
+
+
 def test_validation_examples(spark, tables):
     expected = [
         (*sample.key, number // 16, tables.model("base").features(sample.context), sample.target)

@@ -19,6 +19,7 @@ from lexishard.training.data import EncodedCorpus, Shards
 from lexishard.training.epochs import train_epoch
 from lexishard.training.estimator import NextWordEstimator
 from lexishard.training.run import TrainingRun
+from lexishard.training.tuning import tune
 from tests.by_hand import grouped, mean
 from tests.helpers import assert_same_rows, assert_same_tensors, frame, lines_frame
 from tests.odd_tables import HEADER, TEXTS
@@ -177,9 +178,17 @@ def test_profiles():
 
 def test_open_sizes_follow_the_corpus():
     settings = TrainingSettings(batch_size=None)
-    samples = [0, 50_000, 10**9, 10**13]
-    assert [settings.shards_for(count) for count in samples] == [2, 8, 1000, MAX_SHARDS]
-    assert [settings.batch_size_for(count) for count in samples] == [16, 97, 256, 256]
+    sized = [settings.sized_for(samples) for samples in (0, 50_000, 10**9, 10**13)]
+    assert [each.shards for each in sized] == [2, 8, 1000, MAX_SHARDS]
+    assert [each.batch_size for each in sized] == [16, 97, 256, 256]
+
+
+def test_trials_share_one_shard_count_and_batch_size(spark):
+    lines = lines_frame(spark, ["a b c d e"] * 4000)
+    trials = tune(lines, replace(TINY, shards=None, batch_size=None, epochs=1), [4], [1, 4])
+    assert sorted(trial.samples for trial in trials) == [4000, 16_000]
+    ((shards, batch_size),) = {(t.settings.shards, t.settings.batch_size) for t in trials}
+    assert shards == 8 and batch_size > 16
 
 
 @pytest.mark.parametrize(

@@ -14,6 +14,7 @@ from lexishard.operators.encoding import MAX_BROADCAST_BYTES, UNKNOWN, Vocabular
 from lexishard.operators.vocabulary import fit_capped_vocabulary, fit_vocabulary
 from lexishard.plans import inputs, samples, text, vocabulary
 from lexishard.sources.tables import read_table
+from lexishard.sources.text_files import file_lines
 from lexishard.sources.versions import Versions
 from tests.by_hand import grouped, words
 from tests.helpers import as_tuples, assert_same_rows, frame, lines_frame
@@ -70,6 +71,13 @@ def test_ids_follow_first_occurrence_and_decode_to_the_words(spark, texts):
     )
 
 
+def test_a_very_long_line_is_processed_whole(spark):
+    line = "a\N{GRINNING FACE} b " * 100_000 + " " * 100_000 + "last"
+    lines = file_lines(frame(spark, [(1, line.encode())], "file_id bigint, content binary"))
+    fitted = fit_vocabulary(lines)
+    assert Vocabulary(fitted).encode(lines).first().token_ids == [0, 1] * 100_000 + [2]
+
+
 @pytest.mark.parametrize(
     ("size", "expected"),
     [
