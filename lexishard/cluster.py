@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BYTES_PER_TASK = 1 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,19 +41,31 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def task_count(spark: SparkSession) -> int:
-    """The session's shuffle width, but at least one task per core."""
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(width, spark.sparkContext.defaultParallelism)
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(rows: DataFrame) -> int:
+    """Tasks for a stage whose width must be fixed in advance.
+
+    There is at least one per core. Beyond that the count grows with Spark's estimate of the input,
+    up to the shuffle width.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    waves = 1 + estimate // (cores * BYTES_PER_TASK)
+    return max(cores, min(waves * cores, shuffle_width(rows.sparkSession)))
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows evenly to all tasks.
+    """Deal rows evenly to all cores.
 
     Adaptive execution sizes partitions by bytes, which leaves too few tasks for a stage that spends
-    far more time on a row than it takes to move it.
+    far more time on a row than it takes to move it. It leaves the partitions of a stream alone.
     """
-    return rows.repartition(task_count(rows.sparkSession))
+    return rows if rows.isStreaming else rows.repartition(task_count(rows))
 
 
 def arrow_schema(schema: str) -> pa.Schema:

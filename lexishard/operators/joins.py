@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexishard.cluster import task_count
+from lexishard.cluster import shuffle_width
 
 MAX_LOOKUP_BYTES = 64 << 20
 
@@ -23,6 +23,6 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: C
     Rows of one key go to different tasks according to ``salt``. A lookup row is copied only for
     the salts that occur with its key, so rare keys cost nothing extra.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt), task_count(rows.sparkSession)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt), shuffle_width(rows.sparkSession)))
     copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "_salt"]).drop("_salt")

@@ -23,7 +23,7 @@ def with_offsets(
     The sorted rows are cut into ranges of equal size, so a large group spans several of them. Each
     range sums its own rows and then adds what its first group carries over from earlier ranges.
     """
-    ranges = task_count(rows.sparkSession)
+    ranges = task_count(rows)
     # Range bounds come from a sample, so they are pinned before two branches rely on them.
     ranged = checkpoint(
         rows.repartitionByRange(ranges, *group, *order).withColumns(

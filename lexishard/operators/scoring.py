@@ -59,7 +59,7 @@ def gather_contexts(samples: DataFrame) -> DataFrame:
     contexts repeat. Partitions are ranges of equal size, so a frequent context spans several.
     """
     context, place = F.xxhash64("context"), F.xxhash64(*SAMPLE_KEY)
-    ranges = samples.repartitionByRange(task_count(samples.sparkSession), context, place)
+    ranges = samples.repartitionByRange(task_count(samples), context, place)
     return ranges.sortWithinPartitions(context)
 
 

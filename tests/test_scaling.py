@@ -15,6 +15,7 @@ from lexishard.operators import parameters
 from lexishard.operators.encoding import Vocabulary
 from lexishard.operators.joins import salted_join
 from lexishard.operators.numbering import with_offsets
+from lexishard.operators.scoring import gather_contexts
 from lexishard.plans import all_jobs
 from tests.helpers import assert_same_rows, frame
 
@@ -106,6 +107,21 @@ def test_jobs_do_not_read_unused_columns(spark, given, capsys, job, unused):
     assert schemas and not any(unused in schema for schema in schemas)
 
 
+def test_the_task_count_follows_the_input_between_cores_and_shuffle_width(spark, configure):
+    configure("spark.sql.shuffle.partitions", "5000")
+    huge = spark.range(10**15)
+    assert cluster.task_count(spark.range(10)) == spark.sparkContext.defaultParallelism
+    assert 750 < cluster.task_count(spark.range(10**8)) < 1000
+    assert cluster.task_count(huge.join(huge, "id")) == 5000
+
+
+def test_a_frequent_context_is_gathered_into_several_tasks(skewed):
+    keys = {"file_id": F.lit(1), "line_no": F.col("id"), "window_no": F.lit(0)}
+    gathered = gather_contexts(skewed.withColumns({**keys, "context": F.array("key")}))
+    assert largest_share(gathered) < 0.2
+    assert gathered.select("context", F.spark_partition_id()).distinct().count() < 1100
+
+
 def session_on(master, settings):
     conf = SimpleNamespace(get=settings.get, set=settings.__setitem__)
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
