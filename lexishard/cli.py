@@ -47,8 +47,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     given = {name: value for name in OVERRIDES if (value := getattr(options, name)) is not None}
+    lines = read_lines(spark, options.corpus)
+    if lines.isEmpty():
+        raise SystemExit(f"there are no lines to train on in {options.corpus}")
     return application.train_and_generate(
-        read_lines(spark, options.corpus),
+        lines,
         _prompts(spark, options),
         replace(PROFILES[options.profile], **given),
         options.output,

@@ -135,6 +135,12 @@ class Network:
         tensors = {name: tensor.astype(dtype, "F") for name, tensor in self.tensors.items()}
         return Network(self.architecture, tensors)
 
+    def with_units_in(self, order: np.ndarray) -> Network:
+        """The same function, with the units of the second ReLU layer in another order."""
+        moved = {name: self.tensors[name][:, order] for name in ("dense2", "bias2")}
+        moved["dense3"] = np.asfortranarray(self.tensors["dense3"].T.take(order, axis=1).T)
+        return Network(self.architecture, self.tensors | moved)
+
     def features(self, contexts: np.ndarray) -> np.ndarray:
         """The attention output of each context, laid out by position, then dimension."""
         return self._attend(contexts)[-1]
@@ -152,32 +158,28 @@ class Network:
         for layer in (1, 2):
             masks.append(dropout(signal.shape) if dropout else 1.0)
             layer_inputs.append(signal * masks[-1])
-            signal = np.maximum(self._dense(layer, layer_inputs[-1]), 0)
-        layer_inputs.append(signal)
-        scores = self._dense(3, signal)
-        return Activations(embedded, projected, attention, masks, layer_inputs, scores)
-
-    def backward(self, seen: Activations, errors: np.ndarray) -> dict[str, Gradient]:
+            signal = layer_inputs[-1] @ self.tensors[f"dense{layer}"] + self.tensors[f"bias{layer}"]
+            np.maximum(signal, 0, out=signal)
+        used = _used_units(signal)
+        scores = signal[:, used] @ self.tensors["dense3"][used]
+        scores += self.tensors["bias3"]
+        return Activations(embedded, projected, attention, masks, [*layer_inputs, signal], scores)
+
+    def backward(self, seen: Activations, by_scores: np.ndarray) -> dict[str, Gradient]:
         """The gradient of every trained tensor, given the gradient of the scores."""
-        gradients, ones = {}, np.ones_like(errors[:, :1])
-        for layer in (3, 2, 1):
-            inputs = seen.layer_inputs[layer - 1]
-            gradients[f"dense{layer}"] = Gradient(inputs, errors)
+        _, first, second = seen.layer_inputs
+        used, by_second = _used_units(second), np.zeros_like(second)
+        by_second[:, used] = (self.tensors["dense3"][used] @ by_scores.T).T * (second[:, used] > 0)
+        by_first = by_second @ self.tensors["dense2"].T * seen.masks[1] * (first > 0)
+        gradients, ones = {}, np.ones_like(by_scores[:, :1])
+        for layer, errors in enumerate((by_first, by_second, by_scores), start=1):
+            gradients[f"dense{layer}"] = Gradient(seen.layer_inputs[layer - 1], errors)
             gradients[f"bias{layer}"] = Gradient(ones, errors)
-            errors = (self.tensors[f"dense{layer}"] @ errors.T).T
-            if layer < 3:
-                errors *= seen.masks[layer - 1]
-            if layer > 1:
-                errors *= inputs > 0
         if self.architecture.learned_attention:
-            gradients |= self._projection_gradients(seen, errors.reshape(seen.embedded.shape))
+            by_features = by_first @ self.tensors["dense1"].T * seen.masks[0]
+            gradients |= self._projection_gradients(seen, by_features.reshape(seen.embedded.shape))
         return gradients
 
-    def _dense(self, layer: int, inputs: np.ndarray) -> np.ndarray:
-        outputs = inputs @ self.tensors[f"dense{layer}"]
-        outputs += self.tensors[f"bias{layer}"]
-        return outputs
-
     def _attend(self, contexts: np.ndarray) -> tuple:
         present = contexts != PAD
         embedded = self.tensors["embedding"][contexts] + self._positions[present.cumsum(axis=1) - 1]
@@ -205,3 +207,11 @@ class Network:
             name: Gradient(seen.embedded.reshape(-1, size), by_output.reshape(-1, size))
             for name, by_output in zip(PROJECTIONS, by_projection)
         }
+
+
+def _used_units(signal: np.ndarray) -> slice:
+    """The units up to the last one that fires for any row. The rest add nothing to the scores.
+
+    There are always two, because NumPy multiplies narrower matrices without BLAS.
+    """
+    return slice(np.flatnonzero(signal.any(axis=0)).max(initial=1) + 1)

@@ -14,7 +14,7 @@ from lexishard.functions.arrays import id_or_zero, indexes, one_hot
 from lexishard.functions.draws import normal
 from lexishard.model import blocks, inference
 from lexishard.model.network import EMBEDDING_DEVIATION, POSITION_BASE, Network, Tensors
-from lexishard.operators.joins import fits_broadcast, salted_join
+from lexishard.operators.joins import lookup_join
 from lexishard.operators.scoring import apply_network
 
 # A long text is attended in spans of this many positions, each of which may go to another task.
@@ -62,10 +62,7 @@ def embed_contexts(samples: DataFrame, embeddings: DataFrame, window_size: int)
     kept = samples.drop("context").columns
     tokens = samples.select(*kept, F.posexplode("context").alias(*keys))
     tokens = tokens.withColumn("token_id", id_or_zero(F.col("token_id"), embeddings.count()))
-    if fits_broadcast(embeddings, size * 8 * window_size):
-        joined = tokens.join(F.broadcast(sums), keys)
-    else:
-        joined = salted_join(tokens, sums, keys, F.struct(*kept))
+    joined = lookup_join(tokens, sums, keys, 8 * F.array_size("embedded"), salt=F.struct(*kept))
     return joined.select(*kept, *sums.columns)
 
 

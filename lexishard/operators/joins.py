@@ -17,6 +17,15 @@ def fits_broadcast(table: DataFrame, row_bytes: Column, limit: int = MAX_LOOKUP_
     return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_bytes: Column, salt: Column
+) -> DataFrame:
+    """Inner join to a table with one row per key: broadcast if it is small, otherwise salted."""
+    if fits_broadcast(lookup, row_bytes):
+        return rows.join(F.broadcast(lookup), list(keys))
+    return salted_join(rows, lookup, keys, salt)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
     """Inner join to a lookup table that has one row per key and may be too large to broadcast.
 

@@ -39,7 +39,7 @@ def test_attention_with_learned_matrices(spark):
 
 def test_embeddings_too_large_to_broadcast_give_the_same_rows(spark, odd, monkeypatch):
     broadcast = features.embed_windows(spark, odd.folder)
-    monkeypatch.setattr(operators, "fits_broadcast", lambda *_: False)
+    monkeypatch.setattr("lexishard.operators.joins.fits_broadcast", lambda *_: False)
     assert_same_rows(features.embed_windows(spark, odd.folder), broadcast)
 
 

@@ -87,6 +87,36 @@ def test_steps_follow_the_published_adam_rule():
         np.testing.assert_allclose(learner.network.tensors[name], tensor, atol=1e-5, err_msg=name)
 
 
+@pytest.mark.parametrize("window_size", [1, 2])
+def test_units_that_fire_late_or_never_are_trained_as_by_plain_adam(window_size):
+    random = np.random.default_rng(3)
+    architecture = Architecture(40, 4, window_size, 24)
+    tensors = {name: random.normal(0, 0.5, shape) for name, shape in architecture.shapes.items()}
+    # Later steps use longer vectors, which overcome more and more of the negative biases.
+    tensors["embedding"] *= np.arange(40)[:, None] / 3
+    tensors["bias2"] -= random.permutation(24)
+    network = Network(architecture, tensors).astype(np.float32).astype(np.float64)
+    learner = Learner(network, learning_rate=0.01, keep_prob=1.0, seed=(0,))
+    first, second = (dict.fromkeys(tensors, 0.0) for _ in range(2))
+    fired = [np.zeros(24, bool)]
+    for t in range(1, 31):
+        contexts = random.integers(t, t + 3, (2, window_size))[[0, 1, 0]]
+        targets = random.integers(0, 40, 3)
+        learner.step(contexts, targets)
+        seen = network.forward(contexts)
+        fired.append(fired[-1] | seen.layer_inputs[-1].any(axis=0))
+        errors = (softmax(seen.scores) - np.eye(40)[targets]) / 3
+        for name, factors in network.backward(seen, errors).items():
+            first[name] = 0.9 * first[name] + 0.1 * factors.product()
+            second[name] = 0.999 * second[name] + 0.001 * factors.product() ** 2
+            scale = np.sqrt(second[name] / (1 - 0.999**t)) + 1e-8
+            network.tensors[name] -= 0.01 * first[name] / (1 - 0.9**t) / scale
+    late_joins = np.count_nonzero(np.diff(np.sum(fired[1:], axis=1)))
+    assert late_joins >= 3 and not fired[-1].all()
+    for name, tensor in learner.network.tensors.items():
+        np.testing.assert_allclose(tensor, network.tensors[name], atol=1e-4, err_msg=name)
+
+
 def test_a_new_network_has_xavier_weights_and_zero_biases():
     tensors = Network.draw(Architecture(3000, 32, 1), seed=42).tensors
     assert sum(tensor.size for name, tensor in tensors.items() if name != "embedding") == 407_736

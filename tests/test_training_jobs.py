@@ -178,6 +178,12 @@ def test_the_command_line_trains_on_a_text_file_and_reuses_the_model(spark, tmp_
     assert written_text() == "c Hello b c\n"
 
 
+def test_the_command_line_refuses_a_corpus_without_lines(spark, tmp_path):
+    paths = ["--corpus", str(tmp_path), "--prompts", "missing", "--output", f"{tmp_path}/out"]
+    with pytest.raises(SystemExit, match="no lines"):
+        cli.main(["train", *paths])
+
+
 def test_the_command_line_runs_a_named_job(spark, odd, tmp_path):
     folders = ["--output", f"{tmp_path}/stored", "--save-result", f"{tmp_path}/result"]
     cli.main(["run", "read_metrics", odd.folder, *folders])
