@@ -57,19 +57,24 @@ class Vocabulary:
         if self.is_small:
             to_ids = _encoder(self._shared, unknown_id)
             return texts.withColumn("token_ids", to_ids("text")).drop("text")
+        texts = _pinned(texts)
         token_id = F.coalesce("token_id", F.lit(unknown_id))
-        translated = self._translate(texts, key, words("text"), "word", token_id)
-        token_ids = F.when(F.col("text").isNotNull(), F.col("_translated"))
-        return translated.withColumn("token_ids", token_ids).drop("text", "_translated")
+        lists = self._translate(texts, key, words("text"), "word", token_id)
+        rows = texts.withColumn("_has_text", F.col("text").isNotNull()).drop("text")
+        token_ids = F.when(F.col("_has_text"), F.coalesce("_translated", F.array()))
+        joined = rows.join(lists, list(key), "left")
+        return joined.select(*texts.drop("text").columns, token_ids.alias("token_ids"))
 
     def decode(self, sequences: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``text``: the words of ``token_ids`` joined by spaces; an id without one is empty."""
         if self.is_small:
             return sequences.withColumn("text", _decoder(self._shared)("token_ids"))
+        sequences = _pinned(sequences)
         word = F.coalesce("word", F.lit(""))
-        translated = self._translate(sequences, key, F.col("token_ids"), "token_id", word)
-        text = F.when(F.col("token_ids").isNotNull(), F.array_join("_translated", " "))
-        return translated.withColumn("text", text).drop("_translated")
+        lists = self._translate(sequences, key, F.col("token_ids"), "token_id", word)
+        text = F.when(F.col("token_ids").isNotNull(), F.concat_ws(" ", "_translated"))
+        joined = sequences.join(lists, list(key), "left")
+        return joined.select(*sequences.columns, text.alias("text"))
 
     def with_ids(self, tokens: DataFrame) -> DataFrame:
         """Add the ``token_id`` of each row's ``word``, null if it is unknown."""
@@ -84,15 +89,12 @@ class Vocabulary:
     def _translate(
         self, rows: DataFrame, key: Sequence[str], items: Column, known_as: str, result: Column
     ) -> DataFrame:
-        """Add ``_translated``: ``result`` for each of a row's items, in their order."""
-        if rows.isStreaming:
-            raise ValueError("a stream needs a vocabulary that fits max_broadcast_bytes")
+        """Per key with any items, ``_translated``: the ``result`` for each, in their order."""
         apart = [*key, F.posexplode(items).alias("pos", known_as)]
         sample = rows.sample(HOT_SAMPLE_SHARE, seed=0).select(apart)
         in_order = F.sort_array(F.collect_list(F.struct("pos", result.alias("value"))))["value"]
-        lists = self._look_up(rows.select(apart), known_as, sample).groupBy(*key)
-        joined = rows.join(lists.agg(in_order.alias("_translated")), list(key), "left")
-        return joined.withColumn("_translated", F.coalesce("_translated", F.array()))
+        found = self._look_up(rows.select(apart), known_as, sample)
+        return found.groupBy(*key).agg(in_order.alias("_translated"))
 
     def _look_up(self, rows: DataFrame, on: str, sample: DataFrame | None = None) -> DataFrame:
         """Left join to the vocabulary without sending a frequent word to one task.
@@ -103,6 +105,7 @@ class Vocabulary:
         if self.is_small:
             return rows.join(F.broadcast(self.table), on, "left")
         if sample is None:
+            rows = _pinned(rows)
             sample = rows.sample(HOT_SAMPLE_SHARE, seed=0)
         frequent = sample.groupBy(on).count().orderBy(F.desc("count")).limit(HOT_ENTRIES)
         hot = frequent.select(on).join(self.table, on, "left")
@@ -111,6 +114,13 @@ class Vocabulary:
         return rows.join(F.broadcast(hot), on).unionByName(rare)
 
 
+def _pinned(rows: DataFrame) -> DataFrame:
+    """Joining a large vocabulary reads the rows several times, so they are computed once first."""
+    if rows.isStreaming:
+        raise ValueError("a stream needs a vocabulary that fits max_broadcast_bytes")
+    return checkpoint(rows)
+
+
 def _encoder(vocabulary: Broadcast, unknown_id: int) -> Callable[[str], Column]:
     @F.arrow_udf("array<bigint>")
     def encode(texts: pa.Array) -> pa.Array:

@@ -41,6 +41,7 @@ def with_offsets(
         .select("_range", "_group", _weight_before(["_group"], ["_range"]).alias("_carry"))
         .where(F.col("_carry") != 0)
     )
+    # Left to itself, the window would hash the ranges and put several into one task.
     return (
         ranged.repartitionById(ranges, "_range")
         .withColumn("_inside", _weight_before(["_range", *group], order))

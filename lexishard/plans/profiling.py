@@ -119,6 +119,6 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_line_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate typical and extreme line lengths, in words, for each folder."""
+    """Typical and extreme line lengths, in words, for each folder, from a histogram."""
     deliveries = read_table(spark, data_dir, "corpus_lines")
     return sketches.line_length_quantiles(deliveries, "folder", [10, 50, 90, 99])

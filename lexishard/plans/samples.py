@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lexishard.cluster import concurrently
 from lexishard.operators import batches, windows
-from lexishard.operators.corpus import TRAIN, VALIDATION, with_split
-from lexishard.operators.encoding import Vocabulary
 from lexishard.operators.prompts import with_contexts
-from lexishard.operators.vocabulary import fit_vocabulary
 from lexishard.plans import inputs
+from lexishard.sources import training_set
 from lexishard.sources.tables import read_table
 
 
 def sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut encoded lines into four-token contexts and targets; a short line gives one sample."""
     encoded = inputs.saved_vocabulary(spark, data_dir).encode(inputs.corpus_lines(spark, data_dir))
-    return windows.sliding_windows(encoded, 4, keep_short=True)
+    return windows.sliding_windows(encoded, window_size=4, keep_short=True)
 
 
 SLIDING_WINDOWS_SQL = f"""
@@ -63,7 +57,8 @@ FROM asked LEFT JOIN tails USING (prompt_id)
 
 def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each file's one-word samples, in text order, into consecutive batches of 16."""
-    return batches.batch_slots(read_table(spark, data_dir, "corpus_lines"), 1, 16)
+    deliveries = read_table(spark, data_dir, "corpus_lines")
+    return batches.batch_slots(deliveries, window_size=1, batch_size=16)
 
 
 ASSIGN_BATCHES_SQL = f"""
@@ -80,25 +75,7 @@ FROM numbered
 def prepare_training_set(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store the corpus's full vocabulary and its one-word samples, and return the stored samples.
-
-    A version holds ``vocabulary``, ``samples/split=train`` and ``samples/split=validation``.
-    """
-    lines = inputs.corpus_lines(spark, data_dir)
+    """Store the corpus's full vocabulary and its split samples, and read the samples back."""
     with inputs.output_versions(spark, output).publish() as folder:
-        fitted = fit_vocabulary(lines)
-        fitted.write.parquet(f"{folder}/vocabulary")
-        vocabulary = Vocabulary(spark.read.schema(fitted.schema).parquet(f"{folder}/vocabulary"))
-
-        # Filtering lines before they are shuffled is much cheaper than sorting samples by split.
-        def write(split: str) -> None:
-            chosen = with_split(lines).where(F.col("split") == split)
-            pairs = windows.as_id_pairs(windows.sliding_windows(vocabulary.encode(chosen), 1))
-            pairs.write.parquet(f"{folder}/samples/split={split}")
-
-        concurrently(spark, partial(write, TRAIN), partial(write, VALIDATION))
-    schema = (
-        "file_id bigint, line_no bigint, window_no int, context_id bigint, target_id bigint, "
-        "split string"
-    )
-    return spark.read.schema(schema).parquet(f"{folder}/samples")
+        training_set.write(inputs.corpus_lines(spark, data_dir), folder)
+    return training_set.read_samples(spark, folder)

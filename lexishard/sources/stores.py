@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexishard.operators.step_logs import STEP_KEY, latest_attempts
@@ -42,9 +42,16 @@ class StepStore(KeyedTable):
     def __init__(self, spark: SparkSession, folder: str, schema: str = SCHEMAS["train_steps"]):
         super().__init__(spark, folder, schema, STEP_KEY)
 
-    def merge(self, log: DataFrame, version: int | None = None) -> None:
-        """Add new steps and replace those that come with a higher attempt, in any load order."""
-        loaded, stored = latest_attempts(log).alias("loaded"), self.read().alias("stored")
+    def merge(
+        self, log: DataFrame, version: int | None = None, within: Column | None = None
+    ) -> None:
+        """Add new steps and replace those that come with a higher attempt, in any load order.
+
+        ``within`` is a condition on the key that the whole load meets. It narrows the stored steps
+        that have to be compared.
+        """
+        stored = self.read() if within is None else self.read().where(within)
+        loaded, stored = latest_attempts(log).alias("loaded"), stored.alias("stored")
         outdated = [F.col(f"loaded.{key}") == F.col(f"stored.{key}") for key in STEP_KEY]
         outdated.append(F.col("loaded.attempt") <= F.col("stored.attempt"))
         self.upsert(loaded.join(stored, outdated, "left_anti"), version)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -46,14 +46,17 @@ class EpochMetricsStream(StreamingJob):
 
     def _update(self, log: DataFrame, batch_id: int) -> None:
         arrived = checkpoint(latest_attempts(log))
-        self._steps.merge(arrived, batch_id)
-        runs = arrived.select("run_id").distinct().take(MAX_FILTER_RUNS + 1)
-        active = F.lit(True)
-        if len(runs) <= MAX_FILTER_RUNS:
-            active = F.col("run_id").isin([run.run_id for run in runs])
+        active = _same_runs(arrived)
+        self._steps.merge(arrived, batch_id, within=active)
         # A retry may name another epoch than the step it replaces, which changes both.
         earlier = self._steps.read(as_of=batch_id - 1).where(active)
         replaced = earlier.join(arrived, STEP_KEY, "left_semi")
         touched = arrived.select(EPOCH_KEY).union(replaced.select(EPOCH_KEY)).distinct()
         totals = self._steps.read().where(active).groupBy(EPOCH_KEY).agg(*batch_totals())
         self._epochs.upsert(touched.join(totals, EPOCH_KEY, "left"), batch_id)
+
+
+def _same_runs(steps: DataFrame) -> Column:
+    """A filter that keeps the runs of these steps, or all runs if they are too many to list."""
+    runs = [row.run_id for row in steps.select("run_id").distinct().take(MAX_FILTER_RUNS + 1)]
+    return F.col("run_id").isin(runs) if len(runs) <= MAX_FILTER_RUNS else F.lit(True)

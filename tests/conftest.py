@@ -23,6 +23,8 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         # Far from UTC, so that a result which depends on the session's zone shows up.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()
