@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 from lexishard.model.blocks import distinct_passes
-from lexishard.model.network import Network, Tensors, position_values, project, softmax
+from lexishard.model.network import Gradient, Network, Tensors, position_values, project, softmax
 
 # Attention weights held at once, whatever the length of the text.
 ATTENTION_CELLS = 1 << 18
@@ -63,13 +63,13 @@ def variety(
 
 def loss_gradients(
     network: Network, contexts: np.ndarray, targets: np.ndarray, counts: np.ndarray
-) -> Iterator[Tensors]:
+) -> Iterator[dict[str, Gradient]]:
     """Gradients that add up to that of the summed loss, each sample taken ``counts`` times."""
     for distinct, rows, which in distinct_passes(contexts):
         seen = network.forward(contexts[distinct])
         errors = softmax(seen.scores) * np.bincount(which, counts[rows])[:, None]
         np.subtract.at(errors, (which, targets[rows]), counts[rows])
-        yield {name: part.product() for name, part in network.backward(seen, errors).items()}
+        yield network.backward(seen, errors)
 
 
 def attend_span(tensors: Tensors, ids: np.ndarray, start: int, end: int) -> tuple:

@@ -78,12 +78,13 @@ class Vocabulary:
 
     def with_ids(self, tokens: DataFrame) -> DataFrame:
         """Add the ``token_id`` of each row's ``word``, null if it is unknown."""
-        return self._look_up(tokens, "word")
+        return self._look_up(tokens, "word", _sampled(tokens))
 
     def with_words(self, rows: DataFrame, id_column: str, word_column: str = "word") -> DataFrame:
         """Add the word of each row's id, empty if it has none."""
         wrapped = rows.select(F.struct("*").alias("row"), F.col(id_column).alias("token_id"))
-        found = self._look_up(wrapped, "token_id")
+        wrapped = wrapped if self.is_small else _pinned(wrapped)
+        found = self._look_up(wrapped, "token_id", _sampled(wrapped))
         return found.select("row.*", F.coalesce("word", F.lit("")).alias(word_column))
 
     def _translate(
@@ -91,12 +92,11 @@ class Vocabulary:
     ) -> DataFrame:
         """Per key with any items, ``_translated``: the ``result`` for each, in their order."""
         apart = [*key, F.posexplode(items).alias("pos", known_as)]
-        sample = rows.sample(HOT_SAMPLE_SHARE, seed=0).select(apart)
         in_order = F.sort_array(F.collect_list(F.struct("pos", result.alias("value"))))["value"]
-        found = self._look_up(rows.select(apart), known_as, sample)
+        found = self._look_up(rows.select(apart), known_as, _sampled(rows).select(apart))
         return found.groupBy(*key).agg(in_order.alias("_translated"))
 
-    def _look_up(self, rows: DataFrame, on: str, sample: DataFrame | None = None) -> DataFrame:
+    def _look_up(self, rows: DataFrame, on: str, sample: DataFrame) -> DataFrame:
         """Left join to the vocabulary without sending a frequent word to one task.
 
         The values that are most frequent in a sample, known or not, are answered by a broadcast.
@@ -104,9 +104,6 @@ class Vocabulary:
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), on, "left")
-        if sample is None:
-            rows = _pinned(rows)
-            sample = rows.sample(HOT_SAMPLE_SHARE, seed=0)
         frequent = sample.groupBy(on).count().orderBy(F.desc("count")).limit(HOT_ENTRIES)
         hot = frequent.select(on).join(self.table, on, "left")
         hot = checkpoint(hot.where(F.zeroifnull(F.octet_length("word")) <= HOT_WORD_BYTES))
@@ -114,6 +111,10 @@ class Vocabulary:
         return rows.join(F.broadcast(hot), on).unionByName(rare)
 
 
+def _sampled(rows: DataFrame) -> DataFrame:
+    return rows.sample(HOT_SAMPLE_SHARE, seed=0)
+
+
 def _pinned(rows: DataFrame) -> DataFrame:
     """Joining a large vocabulary reads the rows several times, so they are computed once first."""
     if rows.isStreaming:
@@ -122,6 +123,11 @@ def _pinned(rows: DataFrame) -> DataFrame:
 
 
 def _encoder(vocabulary: Broadcast, unknown_id: int) -> Callable[[str], Column]:
+    """Cut texts into the same words as ``functions.text.words``, and look them up by hash.
+
+    Spark itself would search a map linearly, or have to explode, join and regroup every line.
+    """
+
     @F.arrow_udf("array<bigint>")
     def encode(texts: pa.Array) -> pa.Array:
         ids, known = (vocabulary.value[name].combine_chunks() for name in ("token_id", "word"))

@@ -38,6 +38,7 @@ def approx_vocabulary_size(deliveries: DataFrame, by: str) -> DataFrame:
         F.when(F.grouping(by) == 1, "all").otherwise(by).alias("scope"),
         F.theta_sketch_estimate(merged).alias("distinct_words"),
     )
+    # Groups without words, and the total of an empty table, have no sketch but still get a row.
     groups = deliveries.select(F.lit(by).alias("scope"), by)
     overall = deliveries.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("scope"))
     return (
@@ -54,12 +55,9 @@ def approx_frequent_words(lines: DataFrame, vocab_size: int) -> DataFrame:
     Estimates are never too low, and too high by less than half of that share. So every such word
     is reported, and none that has less than half of it.
     """
-    sketch = F.call_function(
-        "approx_top_k_accumulate", F.col("word"), F.lit(COUNTERS_PER_SLOT * vocab_size)
-    )
-    merged = F.call_function(
-        "approx_top_k_combine", F.col("sketch"), F.lit(COUNTERS_PER_SLOT * vocab_size)
-    )
+    counters = F.lit(COUNTERS_PER_SLOT * vocab_size)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("word"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     candidates = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * vocab_size))
     return (
         _tokens_in_merge_groups(lines.select("text"))

@@ -81,6 +81,7 @@ class TrainingSettings:
         return replace(self, shards=shards, batch_size=self.batch_size or batch_size)
 
 
+# Named sizes: for one machine, for a cluster, and for quick trials.
 DEFAULT_PROFILE = "local"
 PROFILES = {
     "local": TrainingSettings(),

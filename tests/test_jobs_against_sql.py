@@ -11,6 +11,16 @@ from lexishard.plans import all_jobs
 from lexishard.sources.tables import SCHEMAS
 from tests.helpers import assert_same_rows
 
+SPARK_TYPES = {
+    "BOOLEAN": "boolean",
+    "INTEGER": "int",
+    "BIGINT": "bigint",
+    "DOUBLE": "double",
+    "VARCHAR": "string",
+    "BIGINT[]": "array<bigint>",
+    "DOUBLE[]": "array<double>",
+}
+
 
 def jobs_with_sql():
     for name, job in all_jobs().items():
@@ -25,5 +35,6 @@ def test_job_matches_its_sql(spark, tables, job, sql):
             database.execute(f"CREATE VIEW {name} AS FROM '{tables.folder}/{name}.parquet'")
         expected = database.sql(sql)
         result = job(spark, tables.folder)
-        assert result.columns == list(expected.columns)
+        types = [SPARK_TYPES[str(kind)] for kind in expected.types]
+        assert result.dtypes == list(zip(expected.columns, types))
         assert_same_rows(result, expected.fetchall())
