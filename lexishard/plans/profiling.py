@@ -33,10 +33,16 @@ def window_size_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WINDOW_SIZE_YIELD_SQL = f"""
-WITH {inputs.LINES_SQL},
+WITH {inputs.TOKENS_SQL},
 sizes AS (SELECT unnest([1, 2, 4, 8]) AS w),
-windows AS (SELECT w, unnest([words[i + 1:i + w] FOR i IN range(len(words) - w)]) AS context
-            FROM (SELECT words, unnest([1, 2, 4, 8]) AS w FROM lines))
+histories AS (
+    SELECT pos, list(word) OVER earlier AS history, unnest([1, 2, 4, 8]) AS w
+    FROM tokens
+    WINDOW earlier AS (
+        PARTITION BY file_id, line_no ORDER BY pos ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING
+    )
+),
+windows AS (SELECT w, history[-w:] AS context FROM histories WHERE pos >= w)
 SELECT w AS window_size,
        (SELECT count(*) FROM windows WHERE windows.w = sizes.w) AS samples,
        (SELECT count(*) FROM lines WHERE len(words) BETWEEN 1 AND w) AS short_lines,
