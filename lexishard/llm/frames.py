@@ -13,6 +13,7 @@ from lexishard.cluster import checkpoint
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ROWS_PER_TASK = 1_000_000
+KEY_TYPE = "struct<high: bigint, low: bigint>"
 
 Value = TypeVar("Value")
 
@@ -44,11 +45,16 @@ def document_key(*content: str) -> Column:
     Rows share a key only if they are equal in ``doc_id`` and in the ``content`` columns.
     """
     return F.struct(
-        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)).alias("id"),
-        F.xxhash64("doc_id", *content).alias("check"),
+        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)).alias("high"),
+        F.xxhash64("doc_id", *content).alias("low"),
     )
 
 
+def content_key(content: Column) -> Column:
+    """A 128-bit hash of a string or of bytes."""
+    return F.struct(F.xxhash64(content).alias("high"), F.xxhash64(F.lit(1), content).alias("low"))
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A column name that ``rows`` does not use."""
     taken = {column.lower() for column in rows.columns}

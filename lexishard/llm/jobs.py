@@ -11,13 +11,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexishard.cluster import scratch_folder
-from lexishard.llm import sentence_pieces, tables
+from lexishard.llm import neighbours, sentence_pieces, tables
 from lexishard.llm.decontamination import find_contamination
+from lexishard.llm.html_extraction import extract_main_text
+from lexishard.llm.jaccard import jaccard_components
 from lexishard.llm.licences import scan_licences
 from lexishard.llm.line_dedup import remove_repeated_lines
+from lexishard.llm.quality import classify_quality
+from lexishard.llm.substring_dedup import remove_repeated_substrings
 from lexishard.llm.token_output import read_token_documents, write_token_dataset
 
 END_OF_DOCUMENT_ID = 2
+QUERY_ID_STEP = 20
+
+
+def quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the well-labelled ones, and whether it stays."""
+    documents = tables.read(spark, data_dir, "documents")
+    return classify_quality(documents, tables.trusted_ids(spark, data_dir)).drop("key")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard_components(tables.read(spark, data_dir, "documents")).drop("key")
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +68,18 @@ FROM documents LEFT JOIN rebuilt USING (doc_id)
 """
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(tables.read(spark, data_dir, "pages")).select(
+        "page_id",
+        "url",
+        "extracted.text",
+        F.length("extracted.text").cast("bigint").alias("n_chars"),
+        "extracted.path",
+        "extracted.by_consensus",
+    )
+
+
 def piece_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -73,6 +101,24 @@ def licences(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licences(tables.read(spark, data_dir, "documents")).select("doc_id", "licensing.*")
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings, among all, to each one whose id is a multiple of 20."""
+    vectors = tables.read(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0)
+    return neighbours.search(neighbours.build_index(vectors), queries)
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that also stand elsewhere."""
+    return remove_repeated_substrings(tables.read(spark, data_dir, "documents")).select(
+        "doc_id",
+        "deduplicated.n_bytes",
+        "deduplicated.n_removed",
+        F.size("deduplicated.spans").cast("bigint").alias("n_spans"),
+        F.sha2("deduplicated.kept", 256).alias("kept_sha256"),
+    )
+
+
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document comes from the benchmark, and from how many of its items."""
     documents = tables.read(spark, data_dir, "documents")
