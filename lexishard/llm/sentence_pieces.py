@@ -90,14 +90,14 @@ class PieceModel:
         ids = id_lists.flatten().fill_null(-1).to_numpy()
         offsets = flat.offsets_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
         shown = (ids >= 0) & (ids < self.size) & self._visible.take(ids, mode="clip")
-        ids, offsets = ids[shown], offsets - np.searchsorted(np.flatnonzero(~shown), offsets)
+        skipped = np.flatnonzero(~shown)
+        ids, offsets = ids[shown], offsets - np.searchsorted(skipped, offsets)
         ids[offsets[:-1][np.diff(offsets) > 0]] += self.size
         data, piece_offsets = flat.unpack(self._surfaces.take(ids))
-        texts = flat.pack(data, piece_offsets[offsets])
-        try:
-            return texts.cast(pa.string())
-        except pa.ArrowInvalid:
-            return pa.array([_replace_stray_bytes(text) for text in texts.to_pylist()])
+        # Byte pieces do not join into a character across a skipped id.
+        cuts = np.union1d(offsets, skipped - np.arange(len(skipped)))
+        data, part_offsets = flat.unpack(_valid_text(flat.pack(data, piece_offsets[cuts])))
+        return flat.pack(data, part_offsets[np.searchsorted(cuts, offsets)]).cast(pa.string())
 
     def _spell_unknown(
         self, symbols: np.ndarray, offsets: np.ndarray
@@ -201,5 +201,10 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return flat.pack(data, word_offsets), np.searchsorted(word_offsets, offsets)
 
 
-def _replace_stray_bytes(text: bytes) -> str:
-    return re.sub("[\udc80-\udcff]", "�", text.decode("utf-8", "surrogateescape"))
+def _valid_text(parts: pa.Array) -> pa.Array:
+    """Bytes as strings, with U+FFFD for each byte that is no part of a character."""
+    try:
+        return parts.cast(pa.string())
+    except pa.ArrowInvalid:
+        texts = (part.decode("utf-8", "surrogateescape") for part in parts.to_pylist())
+        return pa.array([re.sub("[\udc80-\udcff]", "\ufffd", text) for text in texts])
