@@ -48,7 +48,8 @@ class SmallWorld:
                     if level <= top:
                         self._connect(layer, nodes, found)
                 done += len(nodes)
-        base[:, -1] = np.roll(np.arange(len(base)), -1)
+        following = np.roll(np.arange(len(base)), -1)
+        base[:, -1] = np.where((base == following[:, None]).any(axis=1), -1, following)
         return self
 
     def search(self, queries: np.ndarray, width: int) -> np.ndarray:
