@@ -31,7 +31,7 @@ def relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their roots."""
     lookup = roots.select(F.col("node").alias(column), F.col("root").alias("new_root"))
     joined = rows.join(lookup, column, "left")
-    return joined.withColumn(column, F.coalesce("new_root", column)).drop("new_root")
+    return joined.withColumn(column, F.coalesce("new_root", column)).select(rows.columns)
 
 
 def _between_roots(links: DataFrame, roots: DataFrame | None) -> DataFrame:
