@@ -35,10 +35,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, keeping their partitions and their order."""
+    if vars(rows).get("_is_checkpoint"):
+        return rows
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    stored._is_checkpoint = True
+    return stored
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -63,9 +67,9 @@ def spread(rows: DataFrame) -> DataFrame:
     """Deal rows evenly to all cores.
 
     Adaptive execution sizes partitions by bytes, which leaves too few tasks for a stage that spends
-    far more time on a row than it takes to move it. It leaves the partitions of a stream alone.
+    far more time on a row than it takes to move it.
     """
-    return rows if rows.isStreaming else rows.repartition(task_count(rows))
+    return rows.repartition(task_count(rows))
 
 
 def arrow_schema(schema: str) -> pa.Schema:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -22,33 +23,36 @@ UNKNOWN = -1
 MAX_BROADCAST_BYTES = 16 << 20
 ENTRY_OVERHEAD_BYTES = 16
 
-# Of a vocabulary that is too large, at most 65,536 entries of 256 bytes are broadcast.
+# Of a vocabulary that is too large, fewer than 65,536 entries of 256 bytes are broadcast.
 HOT_ENTRIES = 1 << 16
 HOT_WORD_BYTES = 256
 HOT_SAMPLE_SHARE = 0.01
 
+_TYPES = {"word": "string", "token_id": "bigint"}
+
 
 class Vocabulary:
     """A table with each ``word`` once and its ``token_id``, and the lookups that use it.
 
     Its size is measured once. If it fits ``max_broadcast_bytes``, texts are translated where they
-    lie, without being taken apart or shuffled. A larger one is joined word by word.
+    lie, without being taken apart or shuffled. With a larger one that still goes for the frequent
+    words, and only the rare ones are joined. The results are the same.
     """
 
-    def __init__(self, table: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+    def __init__(self, table: DataFrame, max_broadcast_bytes: int | None = None):
         entries = table.select(F.col("token_id").cast("bigint"), "word")
         self.table = entries.where(F.col("word") != "")
-        self._max_broadcast_bytes = max_broadcast_bytes
+        self._limit = MAX_BROADCAST_BYTES if max_broadcast_bytes is None else max_broadcast_bytes
 
     @cached_property
     def is_small(self) -> bool:
         """Whether the whole vocabulary may be broadcast."""
         entry_bytes = F.octet_length("word") + ENTRY_OVERHEAD_BYTES
-        return fits_broadcast(self.table, entry_bytes, self._max_broadcast_bytes)
+        return fits_broadcast(self.table, entry_bytes, self._limit)
 
     @cached_property
     def _shared(self) -> Broadcast:
-        return self.table.sparkSession.sparkContext.broadcast(self.table.toArrow().combine_chunks())
+        return _broadcast(self.table)
 
     def encode(
         self, texts: DataFrame, key: Sequence[str] = tuple(LINE_KEY), unknown_id: int = 0
@@ -57,69 +61,104 @@ class Vocabulary:
         if self.is_small:
             to_ids = _encoder(self._shared, unknown_id)
             return texts.withColumn("token_ids", to_ids("text")).drop("text")
-        texts = _pinned(texts)
-        token_id = F.coalesce("token_id", F.lit(unknown_id))
-        lists = self._translate(texts, key, words("text"), "word", token_id)
-        rows = texts.withColumn("_has_text", F.col("text").isNotNull()).drop("text")
-        token_ids = F.when(F.col("_has_text"), F.coalesce("_translated", F.array()))
-        joined = rows.join(lists, list(key), "left")
-        return joined.select(*texts.drop("text").columns, token_ids.alias("token_ids"))
+        kept = texts.drop("text").columns
+        found = self._translate(texts, kept, key, words("text"), ("word", "token_id"), unknown_id)
+        return found.withColumnRenamed("_translated", "token_ids")
 
     def decode(self, sequences: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``text``: the words of ``token_ids`` joined by spaces; an id without one is empty."""
         if self.is_small:
             return sequences.withColumn("text", _decoder(self._shared)("token_ids"))
-        sequences = _pinned(sequences)
-        word = F.coalesce("word", F.lit(""))
-        lists = self._translate(sequences, key, F.col("token_ids"), "token_id", word)
-        text = F.when(F.col("token_ids").isNotNull(), F.concat_ws(" ", "_translated"))
-        joined = sequences.join(lists, list(key), "left")
-        return joined.select(*sequences.columns, text.alias("text"))
+        ids = F.col("token_ids").cast("array<bigint>")
+        found = self._translate(sequences, sequences.columns, key, ids, ("token_id", "word"), "")
+        return found.withColumn("text", F.array_join("_translated", " ")).drop("_translated")
 
     def with_ids(self, tokens: DataFrame) -> DataFrame:
         """Add the ``token_id`` of each row's ``word``, null if it is unknown."""
-        return self._look_up(tokens, "word", _sampled(tokens))
+        return self._look_up(tokens, "word")
 
     def with_words(self, rows: DataFrame, id_column: str, word_column: str = "word") -> DataFrame:
         """Add the word of each row's id, empty if it has none."""
         wrapped = rows.select(F.struct("*").alias("row"), F.col(id_column).alias("token_id"))
-        wrapped = wrapped if self.is_small else _pinned(wrapped)
-        found = self._look_up(wrapped, "token_id", _sampled(wrapped))
+        found = self._look_up(wrapped if self.is_small else checkpoint(wrapped), "token_id")
         return found.select("row.*", F.coalesce("word", F.lit("")).alias(word_column))
 
     def _translate(
-        self, rows: DataFrame, key: Sequence[str], items: Column, known_as: str, result: Column
+        self,
+        rows: DataFrame,
+        kept: Sequence[str],
+        key: Sequence[str],
+        items: Column,
+        direction: tuple[str, str],
+        default: int | str,
     ) -> DataFrame:
-        """Per key with any items, ``_translated``: the ``result`` for each, in their order."""
-        apart = [*key, F.posexplode(items).alias("pos", known_as)]
-        in_order = F.sort_array(F.collect_list(F.struct("pos", result.alias("value"))))["value"]
-        found = self._look_up(rows.select(apart), known_as, _sampled(rows).select(apart))
-        return found.groupBy(*key).agg(in_order.alias("_translated"))
-
-    def _look_up(self, rows: DataFrame, on: str, sample: DataFrame) -> DataFrame:
-        """Left join to the vocabulary without sending a frequent word to one task.
+        """The ``kept`` columns and ``_translated``: the entry for each item, or the default.
 
-        The values that are most frequent in a sample, known or not, are answered by a broadcast.
-        Only the rare rest is shuffled. The sample affects the speed but never the result.
+        Frequent items are translated in their lists. The rare ones leave numbered gaps, go through
+        the join, and come back to fill them.
         """
+        (source, target), rows = direction, checkpoint(rows)
+        frequent = self._frequent(_sampled(rows).select(F.explode(items).alias(source)), source)
+        partly = _partial_translator(_broadcast(frequent), source, target)
+        rows = checkpoint(rows.select(*kept, partly(items).alias("_partly")))
+        in_order = F.sort_array(F.collect_list(F.struct("_gap", target)))[target]
+        fillings = (
+            rows.select(*key, F.posexplode("_partly.rare").alias("_gap", source))
+            .join(self.table, source, "left")
+            .groupBy(*key)
+            .agg(in_order.alias("_fillings"))
+        )
+        translated = F.zip_with(
+            "_known",
+            "_gaps",
+            lambda known, gap: F.coalesce(known, F.get("_fillings", gap), F.lit(default)),
+        )
+        parts = [F.col(f"_partly.{name}").alias(f"_{name}") for name in ("known", "gaps")]
+        joined = rows.select(*kept, *parts).join(fillings, list(key), "left")
+        return joined.select(*kept, translated.alias("_translated"))
+
+    def _look_up(self, rows: DataFrame, on: str) -> DataFrame:
+        """Left join to the vocabulary without sending a frequent value to one task."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), on, "left")
-        frequent = sample.groupBy(on).count().orderBy(F.desc("count")).limit(HOT_ENTRIES)
-        hot = frequent.select(on).join(self.table, on, "left")
-        hot = checkpoint(hot.where(F.zeroifnull(F.octet_length("word")) <= HOT_WORD_BYTES))
-        rare = rows.join(F.broadcast(hot), on, "left_anti").join(self.table, on, "left")
-        return rows.join(F.broadcast(hot), on).unionByName(rare)
+        frequent = F.broadcast(checkpoint(self._frequent(_sampled(rows), on)))
+        rare = rows.join(frequent, on, "left_anti").join(self.table, on, "left")
+        return rows.join(frequent, on).unionByName(rare)
 
+    def _frequent(self, sample: DataFrame, on: str) -> DataFrame:
+        """The entries for the values, known or not, that each make up a set share of a sample.
 
-def _sampled(rows: DataFrame) -> DataFrame:
-    return rows.sample(HOT_SAMPLE_SHARE, seed=0)
+        That share bounds their number, so nothing has to be ranked in one task. The sample affects
+        the speed but never the result.
+        """
+        counts = checkpoint(sample.groupBy(on).count())
+        total = counts.agg(F.zeroifnull(F.sum("count"))).first()[0]
+        values = counts.where(F.col("count") > total // HOT_ENTRIES).select(on)
+        entries = values.join(self.table, on, "left")
+        return entries.where(F.zeroifnull(F.octet_length("word")) <= HOT_WORD_BYTES)
+
+
+class _Index:
+    """Finds the rows of a broadcast table by one column. A task builds it once for all batches."""
+
+    def __init__(self, table: Broadcast, source: str, target: str):
+        keys = table.value[source].to_pylist()
+        self._rows = dict(zip(keys, range(len(keys))))
+        self.targets = table.value[target].combine_chunks()
 
+    def rows_of(self, values: pa.Array) -> pa.Array:
+        """The row of each value, null if it has none."""
+        distinct = values.dictionary_encode()
+        keys = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
+        return pa.array(map(self._rows.get, keys), pa.int32()).take(distinct.indices)
 
-def _pinned(rows: DataFrame) -> DataFrame:
-    """Joining a large vocabulary reads the rows several times, so they are computed once first."""
-    if rows.isStreaming:
-        raise ValueError("a stream needs a vocabulary that fits max_broadcast_bytes")
-    return checkpoint(rows)
+
+def _broadcast(table: DataFrame) -> Broadcast:
+    return table.sparkSession.sparkContext.broadcast(table.toArrow().combine_chunks())
+
+
+def _sampled(rows: DataFrame) -> DataFrame:
+    return rows.sample(HOT_SAMPLE_SHARE, seed=0)
 
 
 def _encoder(vocabulary: Broadcast, unknown_id: int) -> Callable[[str], Column]:
@@ -129,22 +168,46 @@ def _encoder(vocabulary: Broadcast, unknown_id: int) -> Callable[[str], Column]:
     """
 
     @F.arrow_udf("array<bigint>")
-    def encode(texts: pa.Array) -> pa.Array:
-        ids, known = (vocabulary.value[name].combine_chunks() for name in ("token_id", "word"))
-        trimmed = pc.ascii_trim(texts, EDGE_CHARACTERS)
-        lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-        found = ids.take(pc.index_in(lists.values, known)).fill_null(unknown_id)
-        return pa.ListArray.from_arrays(lists.offsets, found, mask=texts.is_null())
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index = _Index(vocabulary, "word", "token_id")
+        for texts in batches:
+            trimmed = pc.ascii_trim(texts, EDGE_CHARACTERS)
+            lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+            found = index.targets.take(index.rows_of(lists.values)).fill_null(unknown_id)
+            yield pa.ListArray.from_arrays(lists.offsets, found, mask=texts.is_null())
 
     return encode
 
 
 def _decoder(vocabulary: Broadcast) -> Callable[[str], Column]:
     @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
-        ids, known = (vocabulary.value[name].combine_chunks() for name in ("token_id", "word"))
-        found = known.take(pc.index_in(lists.values, ids)).fill_null("").cast(pa.string())
-        texts = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, found), " ")
-        return pc.if_else(lists.is_null(), None, texts)
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index = _Index(vocabulary, "token_id", "word")
+        for lists in batches:
+            found = index.targets.take(index.rows_of(lists.values)).fill_null("").cast(pa.string())
+            texts = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, found), " ")
+            yield pc.if_else(lists.is_null(), None, texts)
 
     return decode
+
+
+def _partial_translator(entries: Broadcast, source: str, target: str) -> Callable[[Column], Column]:
+    """Per list: what is ``known`` of each item, the ``rare`` items, and their numbers as ``gaps``."""
+
+    @F.arrow_udf(f"known array<{_TYPES[target]}>, gaps array<int>, rare array<{_TYPES[source]}>")
+    def translate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index = _Index(entries, source, target)
+        for lists in batches:
+            items, offsets, missing = lists.values, lists.offsets.to_numpy(), lists.is_null()
+            rows = index.rows_of(items)
+            is_rare = rows.is_null().to_numpy(zero_copy_only=False)
+            rare_before = np.append(0, is_rare.cumsum()).astype(np.int32)
+            gaps = rare_before[:-1] - np.repeat(rare_before[offsets[:-1]], np.diff(offsets))
+            parts = [
+                pa.ListArray.from_arrays(offsets, index.targets.take(rows), mask=missing),
+                pa.ListArray.from_arrays(offsets, pa.array(gaps, mask=~is_rare)),
+                pa.ListArray.from_arrays(rare_before[offsets], items.filter(is_rare)),
+            ]
+            yield pa.StructArray.from_arrays(parts, ["known", "gaps", "rare"])
+
+    return translate

@@ -24,7 +24,9 @@ def with_offsets(
     range sums its own rows and then adds what its first group carries over from earlier ranges.
     """
     ranges = task_count(rows)
-    # Range bounds come from a sample, so they are pinned before two branches rely on them.
+    # Range bounds come from a sample. The rows are pinned so that sampling does not compute them a
+    # second time, and the ranges before two branches rely on them.
+    rows = checkpoint(rows)
     ranged = checkpoint(
         rows.repartitionByRange(ranges, *group, *order).withColumns(
             {

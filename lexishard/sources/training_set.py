@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexishard.cluster import concurrently
+from lexishard.cluster import checkpoint, concurrently
 from lexishard.operators.corpus import TRAIN, VALIDATION, with_split
 from lexishard.operators.encoding import Vocabulary
 from lexishard.operators.vocabulary import fit_vocabulary
@@ -26,14 +26,14 @@ SAMPLES_SCHEMA = (
 
 def write(lines: DataFrame, folder: str, validation_share: float = 0.2, seed: int = 42) -> None:
     """Write the three tables to a new folder. The vocabulary covers the lines of both splits."""
-    spark = lines.sparkSession
+    spark, lines = lines.sparkSession, checkpoint(lines)
     fit_vocabulary(lines).write.parquet(f"{folder}/vocabulary")
-    vocabulary = Vocabulary(read_vocabulary(spark, folder))
-    # Filtering the lines twice is much cheaper than sorting all their samples by split once.
+    encoded = Vocabulary(read_vocabulary(spark, folder)).encode(lines)
+    encoded = checkpoint(with_split(encoded, validation_share, seed))
+    # Filtering the encoded lines twice is much cheaper than sorting all samples by split once.
     writes = []
     for split in (TRAIN, VALIDATION):
-        chosen = with_split(lines, validation_share, seed).where(F.col("split") == split)
-        pairs = as_id_pairs(sliding_windows(vocabulary.encode(chosen), window_size=1))
+        pairs = as_id_pairs(sliding_windows(encoded.where(F.col("split") == split), window_size=1))
         writes.append(partial(pairs.write.parquet, f"{folder}/samples/split={split}"))
     concurrently(spark, *writes)
 

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from lexishard.operators import encoding
 from tests import odd_tables
 from tests.by_hand import Tables
 
@@ -60,6 +61,25 @@ def medium():
     return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large():
+    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
+@pytest.fixture
+def joined_vocabulary(monkeypatch):
+    """Make every vocabulary count as too large to broadcast."""
+    monkeypatch.setattr(encoding, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(encoding, "HOT_SAMPLE_SHARE", 0.5)
+    monkeypatch.setattr(encoding, "HOT_ENTRIES", 20)
+
+
+@pytest.fixture(params=["broadcast", "joined"])
+def either_vocabulary(request):
+    if request.param == "joined":
+        request.getfixturevalue("joined_vocabulary")
+
+
 @pytest.fixture(scope="session")
 def odd(given, tmp_path_factory):
     return Tables(odd_tables.write(tmp_path_factory.mktemp("odd"), given.folder, odd_tables.ROWS))
