@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -10,10 +12,37 @@ def _locate(spark: SparkSession, path: str) -> tuple:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether anything matches a path or a glob pattern."""
-    system, location = _locate(spark, pattern)
-    return bool(system.globStatus(location))
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, or else anything matches it as a glob pattern."""
+    system, location = _locate(spark, path)
+    return system.exists(location) or bool(system.globStatus(location))
+
+
+def as_pattern(spark: SparkSession, path: str) -> str:
+    """A path for Spark's readers, which take it as a glob: escaped if it exists as it is spelled."""
+    system, location = _locate(spark, path)
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path) if system.exists(location) else path
+
+
+def hidden_below(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders below a pattern that Spark's readers skip: names with ``_`` or ``.``."""
+    hidden = []
+    while True:
+        system, anything = _locate(spark, f"{pattern}/*")
+        if not system.globStatus(anything):
+            return hidden
+        found = system.globStatus(_locate(spark, f"{pattern}/[_.]*")[1])
+        hidden += [status.getPath().toString() for status in found]
+        pattern += "/*"
+
+
+def folder_depth(spark: SparkSession, path: str) -> int:
+    """How deep the folder lies that holds all files of a path or glob pattern."""
+    system, location = _locate(spark, path)
+    location = system.makeQualified(location)
+    while not system.isDirectory(location):
+        location = location.getParent()
+    return location.depth()
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
