@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexishard.cluster import checkpoint, spread
+from lexishard.functions.arrays import indexes
 from lexishard.functions.draws import uniform
 from lexishard.model.network import Network
 from lexishard.operators.batches import lines_with_offsets, with_batches
 from lexishard.operators.corpus import LINE_KEY, distinct_lines, line_lengths
 from lexishard.operators.language_model import LanguageModel
-from lexishard.operators.scoring import score_lines, score_samples
+from lexishard.operators.scoring import SharedNetwork, score_lines, score_samples, share
 from lexishard.operators.summaries import summary_rows, weighted_mean
 from lexishard.operators.windows import SAMPLE_KEY, sample_count
 
@@ -43,33 +44,39 @@ def _right_samples() -> Column:
 
 def measure(sample_counts: DataFrame, network: Network) -> Quality:
     """Score samples that were grouped by ``count_samples``."""
-    totals = score_samples(sample_counts, network).agg(
-        F.zeroifnull(F.sum("samples")),
-        weighted_mean(F.col("loss"), "samples"),
-        F.sum(_right_samples()) / F.sum("samples"),
-    )
-    return Quality(*totals.first())
+    with share(sample_counts.sparkSession, network) as shared:
+        totals = score_samples(sample_counts, shared).agg(
+            F.zeroifnull(F.sum("samples")),
+            weighted_mean(F.col("loss"), "samples"),
+            F.sum(_right_samples()) / F.sum("samples"),
+        )
+        return Quality(*totals.first())
 
 
-def confusion_matrix(sample_counts: DataFrame, network: Network) -> DataFrame:
-    """The ``samples`` of each pair of ``target`` and ``prediction`` that occurs."""
-    scored = score_samples(sample_counts, network)
-    return scored.groupBy("target", "prediction").agg(F.sum("samples").alias("samples"))
+def confusion_matrix(sample_counts: DataFrame, network: Network | SharedNetwork) -> DataFrame:
+    """The ``samples`` and ``summed_loss`` of each pair of ``target`` and ``prediction``."""
+    return (
+        score_samples(sample_counts, network)
+        .groupBy("target", "prediction")
+        .agg(
+            F.sum("samples").alias("samples"),
+            F.sum(F.col("loss") * F.col("samples")).alias("summed_loss"),
+        )
+    )
 
 
-def token_quality(sample_counts: DataFrame, network: Network) -> DataFrame:
-    """Counts, precision, recall, F1 and summed loss of each id that is a target or a prediction."""
+def token_quality(confusion: DataFrame, *group: str) -> DataFrame:
+    """Counts, precision, recall, F1 and summed loss of each id in a confusion matrix."""
     roles = F.posexplode(F.array("target", "prediction")).alias("role", "token_id")
     is_target = F.col("role") == 0
     tallies = (
-        score_samples(sample_counts, network)
-        .select("*", roles)
-        .groupBy("token_id")
+        confusion.select("*", roles)
+        .groupBy(*group, "token_id")
         .agg(
             F.sum(F.when(is_target, F.col("samples")).otherwise(0)).alias("as_target"),
             F.sum(F.when(~is_target, F.col("samples")).otherwise(0)).alias("as_prediction"),
             F.sum(F.when(is_target, _right_samples()).otherwise(0)).alias("correct"),
-            F.sum(F.when(is_target, F.col("loss") * F.col("samples"))).alias("summed_loss"),
+            F.sum(F.when(is_target, F.col("summed_loss"))).alias("summed_loss"),
         )
     )
     return tallies.withColumns(
@@ -81,10 +88,29 @@ def token_quality(sample_counts: DataFrame, network: Network) -> DataFrame:
     )
 
 
+def counts_by_id(confusion: DataFrame, groups: DataFrame, vocab_size: int) -> DataFrame:
+    """For each row of ``groups``, the counts of :func:`token_quality` as lists over all ids."""
+    every_id = groups.withColumn("token_id", F.explode(indexes(F.lit(vocab_size))))
+    tallies = every_id.join(token_quality(confusion, *groups.columns), every_id.columns, "left")
+
+    def in_order(name: str) -> Column:
+        entry = F.struct("token_id", F.zeroifnull(name).alias("count"))
+        return F.sort_array(F.collect_list(entry))["count"].alias(name)
+
+    return tallies.groupBy(groups.columns).agg(
+        in_order("as_target"), in_order("as_prediction"), in_order("correct")
+    )
+
+
 def overall_quality(sample_counts: DataFrame, network: Network) -> DataFrame:
+    """The :func:`quality_report` of a network on grouped samples."""
+    return quality_report(confusion_matrix(sample_counts, network))
+
+
+def quality_report(confusion: DataFrame) -> DataFrame:
     """One row: accuracy and loss over samples; precision, recall and F1 averaged over ids."""
     samples = F.sum("as_target")
-    return token_quality(sample_counts, network).agg(
+    return token_quality(confusion).agg(
         F.zeroifnull(samples).alias("samples"),
         F.zeroifnull(F.sum("correct")).alias("correct"),
         (F.sum("correct") / samples).alias("accuracy"),
@@ -146,24 +172,32 @@ def estimate_quality(
 ) -> DataFrame:
     """One row: all ``samples``, and ``loss`` and ``accuracy`` on a uniform choice of ``size``.
 
-    The chosen samples are those with the lowest keyed draws. A threshold, set ten standard
-    deviations too generously, discards nearly all others before anything is shuffled.
+    The chosen samples are those with the lowest keyed draws, which need only the lines' lengths. A
+    threshold, set ten standard deviations too generously, discards nearly all others before they
+    are shuffled. Only the lines of the chosen ones, at most ``size``, are then encoded.
     """
-    per_line = sample_count(F.col("length"), model.window_size)
-    total = line_lengths(deliveries).agg(F.zeroifnull(F.sum(per_line))).first()[0]
+    window, lengths = model.window_size, line_lengths(deliveries.select(*LINE_KEY, "text"))
+    lengths, per_line = checkpoint(lengths), sample_count(F.col("length"), window)
+    total = lengths.agg(F.zeroifnull(F.sum(per_line))).first()[0]
     threshold = (size + 10 * math.sqrt(size) + 50) / max(total, 1)
-    # Copies of a line draw alike, so they can be removed after the filter instead of before it.
-    # Only a joined vocabulary needs each line once from the start.
-    lines = deliveries.select(*LINE_KEY, "text")
-    chosen = (
-        model.samples(lines if model.vocabulary.is_small else distinct_lines(lines))
+    places = (
+        lengths.withColumn("window_no", F.explode(indexes(per_line)))
         .withColumn("draw", uniform("estimate", seed, *SAMPLE_KEY))
         .where(F.col("draw") < threshold)
-        .distinct()
         .orderBy("draw", *SAMPLE_KEY)
         .limit(size)
+        .groupBy(LINE_KEY)
+        .agg(F.collect_list("window_no").alias("starts"))
+    )
+    lines = distinct_lines(deliveries.select(*LINE_KEY, "text").join(F.broadcast(places), LINE_KEY))
+    ids, start = F.col("token_ids"), F.col("start")
+    chosen = (
+        model.vocabulary.encode(lines)
+        .withColumn("start", F.explode("starts"))
+        .withColumns({"context": F.slice(ids, start + 1, window), "target": ids[start + window]})
+        .select("context", "target")
     )
-    return score_samples(spread(chosen.select("context", "target")), model.network).agg(
+    return score_samples(spread(chosen), model.network).agg(
         F.lit(total).cast("bigint").alias("samples"),
         F.count("*").alias("scored"),
         F.avg("loss").alias("loss"),

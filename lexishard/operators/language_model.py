@@ -6,8 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from lexishard.cluster import checkpoint
 from lexishard.model.network import Network
 from lexishard.operators.encoding import Vocabulary
+from lexishard.operators.scoring import gather_contexts
 from lexishard.operators.windows import sliding_windows
 
 
@@ -26,3 +28,8 @@ class LanguageModel:
     def samples(self, lines: DataFrame) -> DataFrame:
         """The lines' samples as this model sees them."""
         return sliding_windows(self.vocabulary.encode(lines), self.window_size)
+
+    def gathered_samples(self, lines: DataFrame) -> DataFrame:
+        """The same samples with equal contexts side by side, from one pass of encoding."""
+        encoded = checkpoint(self.vocabulary.encode(lines))
+        return gather_contexts(sliding_windows(encoded, self.window_size))

@@ -64,16 +64,16 @@ def top_pairs(lines: DataFrame, limit: int) -> DataFrame:
     pairs = samples.select(
         F.col("context")[0].alias("context_word"), F.col("target").alias("target_word")
     )
+    counts = checkpoint(pairs.groupBy(pairs.columns).agg(F.count("*").alias("samples")))
     order = [F.desc("samples"), F.asc("context_word"), F.asc("target_word")]
-    top = (
-        pairs.groupBy(pairs.columns)
-        .agg(F.count("*").alias("samples"))
-        .orderBy(order)
-        .limit(limit)
-        .select(F.row_number().over(Window.orderBy(order)).alias("rank"), "*")
+    rank = F.row_number().over(Window.orderBy(order)).alias("rank")
+    top = counts.orderBy(order).limit(limit).select(rank, "*")
+    return (
+        counts.select("context_word", F.col("samples").alias("of_context"))
+        .join(F.broadcast(top), "context_word")
+        .groupBy(top.columns)
+        .agg((F.col("samples") / F.sum("of_context")).alias("share"))
     )
-    with_totals = pairs.groupBy("context_word").count().join(F.broadcast(top), "context_word")
-    return with_totals.select(*top.columns, (F.col("samples") / F.col("count")).alias("share"))
 
 
 def vocabulary_coverage(lines: DataFrame, sizes: Sequence[int]) -> DataFrame:

@@ -25,15 +25,34 @@ NARROW_BLOCK_ROWS = 1 << 19
 WIDE_BLOCK_ROWS = 1 << 12
 
 
-def share(spark: SparkSession, network: Network) -> Callable[[], Network]:
-    """Broadcast a network, whose size its architecture bounds. Tasks call the result to get it."""
-    architecture, tensors = network.architecture, spark.sparkContext.broadcast(network.tensors)
-    return lambda: Network(architecture, tensors.value)
+class SharedNetwork:
+    """A broadcast network, whose size its architecture bounds. Tasks call it to get the network.
+
+    As a context manager it frees the broadcast on leaving, so all results must be stored by then.
+    """
+
+    def __init__(self, spark: SparkSession, network: Network):
+        self.architecture = network.architecture
+        self._tensors = spark.sparkContext.broadcast(network.tensors)
+
+    def __call__(self) -> Network:
+        return Network(self.architecture, self._tensors.value)
+
+    def __enter__(self) -> SharedNetwork:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._tensors.destroy()
+
+
+def share(spark: SparkSession, network: Network | SharedNetwork) -> SharedNetwork:
+    """Broadcast a network, unless that has been done."""
+    return network if isinstance(network, SharedNetwork) else SharedNetwork(spark, network)
 
 
 def apply_network(
     rows: DataFrame,
-    network: Network,
+    network: Network | SharedNetwork,
     compute: Callable[[Network, np.ndarray, pa.RecordBatch], Sequence],
     columns: str,
     block_rows: int = WIDE_BLOCK_ROWS,
@@ -57,13 +76,14 @@ def gather_contexts(samples: DataFrame) -> DataFrame:
 
     Scoring a context costs far more than shuffling it, and the larger a corpus is, the more of its
     contexts repeat. Partitions are ranges of equal size, so a frequent context spans several.
+    Finding the ranges reads the samples once more, so they should come from checkpointed lines.
     """
     context, place = F.xxhash64("context"), F.xxhash64(*SAMPLE_KEY)
     ranges = samples.repartitionByRange(task_count(samples), context, place)
     return ranges.sortWithinPartitions(context)
 
 
-def score_samples(samples: DataFrame, network: Network) -> DataFrame:
+def score_samples(samples: DataFrame, network: Network | SharedNetwork) -> DataFrame:
     """Add the ``prediction``, its ``probability``, the ``target_probability`` and the ``loss``."""
 
     def compute(local: Network, contexts: np.ndarray, block: pa.RecordBatch) -> Sequence:

@@ -20,7 +20,7 @@ def predict_next_token(
 ) -> DataFrame:
     """Predict the next token with the wide model wherever four words precede one in a line."""
     model = inputs.saved_model(spark, data_dir, inputs.WIDE)
-    samples = scoring.gather_contexts(model.samples(inputs.corpus_lines(spark, data_dir)))
+    samples = model.gathered_samples(inputs.corpus_lines(spark, data_dir))
     scored = scoring.score_samples(samples, model.network)
     if all_probabilities:
         scored = scoring.with_probabilities(scored, model.network)
@@ -45,7 +45,8 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base model's precision, recall and F1 for each token."""
     model = inputs.saved_model(spark, data_dir, inputs.BASE)
-    tokens = evaluation.token_quality(_sample_counts(spark, data_dir, model), model.network)
+    pairs = evaluation.confusion_matrix(_sample_counts(spark, data_dir, model), model.network)
+    tokens = evaluation.token_quality(pairs)
     figures = tokens.drop("token_id", "summed_loss").columns
     return model.vocabulary.with_words(tokens, "token_id").select("token_id", "word", *figures)
 
@@ -67,7 +68,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the base and the wide model per folder, on the targets that both can reach."""
     wide = inputs.saved_model(spark, data_dir, inputs.WIDE)
     base = inputs.saved_network(spark, data_dir, inputs.BASE)
-    samples = scoring.gather_contexts(wide.samples(inputs.corpus_lines(spark, data_dir, "folder")))
+    samples = wide.gathered_samples(inputs.corpus_lines(spark, data_dir, "folder"))
     return evaluation.compare(samples, {inputs.BASE: base, inputs.WIDE: wide.network}, by="folder")
 
 

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from lexishard import cluster
 from lexishard.operators import parameters
 from lexishard.operators.encoding import Vocabulary
+from lexishard.operators.evaluation import estimate_quality
 from lexishard.operators.joins import salted_join
 from lexishard.operators.numbering import with_offsets
 from lexishard.operators.scoring import gather_contexts
-from lexishard.plans import all_jobs
+from lexishard.plans import all_jobs, inputs
+from lexishard.sources.tables import read_table
 from tests.helpers import assert_same_rows, frame
 
 ROWS = 60_000
@@ -107,6 +109,37 @@ def test_jobs_do_not_read_unused_columns(spark, given, capsys, job, unused):
     assert schemas and not any(unused in schema for schema in schemas)
 
 
+@pytest.mark.parametrize(
+    "job", ["predict_next_token", "compare_models", "top_training_pairs", "prepare_training_set"]
+)
+def test_jobs_pass_over_their_lines_once(spark, given, monkeypatch, job):
+    seen, read = spark.sparkContext.accumulator(0), inputs.corpus_lines
+
+    def tally(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    def tallied_lines(*arguments):
+        lines = read(*arguments)
+        return lines.mapInArrow(tally, lines.schema)
+
+    monkeypatch.setattr(inputs, "corpus_lines", tallied_lines)
+    all_jobs()[job](spark, given.folder).collect()
+    assert seen.value == len(given.corpus)
+
+
+def test_an_estimate_encodes_only_the_lines_it_chooses(spark, given, monkeypatch):
+    model, sizes = inputs.saved_model(spark, given.folder, "wide"), []
+    encode = model.vocabulary.encode
+    monkeypatch.setattr(
+        model.vocabulary, "encode", lambda lines: sizes.append(lines.count()) or encode(lines)
+    )
+    deliveries = read_table(spark, given.folder, "corpus_lines")
+    assert estimate_quality(deliveries, model, size=30).first().scored == 30
+    assert 0 < sum(sizes) <= 30
+
+
 def test_the_task_count_follows_the_input_between_cores_and_shuffle_width(spark, configure):
     configure("spark.sql.shuffle.partitions", "5000")
     huge = spark.range(10**15)
