@@ -30,6 +30,16 @@ def pick_by_draw(scores: np.ndarray, temperatures: np.ndarray, draws: np.ndarray
     return ids, shares[np.arange(len(ids)), ids]
 
 
+def _first_reaching(running: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where each value is first reached in its row of running sums, by bisecting all at once."""
+    low, high = np.zeros_like(rows), np.full_like(rows, running.shape[1] - 1)
+    for _ in range(running.shape[1].bit_length()):
+        middle = (low + high) // 2
+        short = running[rows, middle] < values
+        low, high = np.where(short, middle + 1, low), np.where(short, high, middle)
+    return high
+
+
 def _continue(contexts: np.ndarray, steps: np.ndarray, pick: Callable) -> np.ndarray:
     """Call ``pick(contexts, places in the result)`` once per step and roll its ids in."""
     ends = steps.cumsum()
@@ -74,7 +84,7 @@ def sampled(
                 scores = softmax(scores)
             running = _temper(scores, temperature[distinct]).cumsum(axis=1, out=scores)
             reach = draws[places[rows]] * running[which, -1]
-            ids[rows] = [running[row].searchsorted(value) for row, value in zip(which, reach)]
+            ids[rows] = _first_reaching(running, which, reach)
         return ids
 
     return _continue(contexts, steps, pick)

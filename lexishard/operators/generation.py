@@ -94,6 +94,12 @@ def generate(
     )
 
 
+def with_start_id(answers: DataFrame) -> DataFrame:
+    """The answers of a one-word model, with the only id of each ``context`` as ``start_id``."""
+    answers = answers.withColumn("context", F.element_at("context", -1))
+    return answers.withColumnRenamed("context", "start_id")
+
+
 def generate_greedy(prompts: DataFrame, model: LanguageModel) -> DataFrame:
     """Continue each prompt with the likeliest token at each step; sum their log probabilities."""
 

@@ -24,6 +24,23 @@ def generate_text(
     model = inputs.saved_model(spark, data_dir, inputs.WIDE)
     prompts = inputs.prompts(spark, data_dir)
     answers = generation.generate(prompts, model, temper_probabilities=temper_probabilities)
+    return _stored(answers, output)
+
+
+def generate_text_from_probabilities(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Continue every prompt with the base model, tempering its probabilities; store the answers.
+
+    Probabilities lie within 1 of each other, so the texts are far more random than with scores.
+    """
+    model = inputs.saved_model(spark, data_dir, inputs.BASE)
+    answers = generation.generate(inputs.prompts(spark, data_dir), model, temper_probabilities=True)
+    return _stored(generation.with_start_id(answers), output)
+
+
+def _stored(answers: DataFrame, output: str | None) -> DataFrame:
+    spark = answers.sparkSession
     with inputs.output_versions(spark, output).publish() as folder:
         answers.write.parquet(folder)
     return spark.read.schema(answers.schema).parquet(folder)

@@ -25,6 +25,13 @@ def test_temperature_can_be_applied_to_probabilities(spark, odd):
     assert_same_rows(answers, retrace(odd, "wide", draws, temper_probabilities=True))
 
 
+def test_generate_text_from_probabilities(spark, tables):
+    answers = generation.generate_text_from_probabilities(spark, tables.folder).collect()
+    draws = {answer.prompt_id: answer.draws for answer in answers}
+    expected = retrace(tables, "base", draws, temper_probabilities=True)
+    assert_same_rows(answers, [(*row[:2], row[2] and row[2][0], *row[3:]) for row in expected])
+
+
 def test_draws_are_uniform_independent_and_the_same_in_any_layout(spark, medium, configure):
     model = inputs.saved_model(spark, medium.folder, "base")
     prompts = inputs.prompts(spark, medium.folder)
