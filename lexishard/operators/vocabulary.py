@@ -66,15 +66,18 @@ def fit_capped_vocabulary(lines: DataFrame, size: int) -> DataFrame:
     return numbered.union(kept.agg(F.lit(""), F.lit(0), tokens - F.zeroifnull(F.sum("freq"))))
 
 
-def extend_vocabulary(vocabulary: DataFrame, lines: DataFrame) -> DataFrame:
-    """``word``, ``token_id`` and ``freq`` of the words in new lines, given an earlier vocabulary.
+def next_free_id(vocabulary: DataFrame) -> int:
+    """The id after the highest one in use."""
+    return vocabulary.agg(F.zeroifnull(F.max("token_id") + 1)).first()[0]
 
-    Known words keep their id and any other columns of the vocabulary. Unseen words get the next
-    free ids and null in those columns.
+
+def extend_vocabulary(vocabulary: DataFrame, counts: DataFrame, next_id: int) -> DataFrame:
+    """``word``, ``token_id`` and ``freq`` of new :func:`word_counts`, given an earlier vocabulary.
+
+    Known words keep their id and any other columns of the vocabulary. Unseen words get the ids
+    from ``next_id`` on, and null in those columns.
     """
-    highest = vocabulary.agg(F.max("token_id")).first()[0]
-    next_id = 0 if highest is None else highest + 1
-    found = word_counts(lines).join(vocabulary.drop("freq"), "word", "left")
+    found = counts.join(vocabulary.drop("freq"), "word", "left")
     found = with_offsets(found, ["first_seen"], weight=F.col("token_id").isNull())
     token_id = F.coalesce("token_id", F.col("offset") + next_id)
     return found.withColumn("token_id", token_id).drop("first_seen", "offset")

@@ -1,6 +1,7 @@
 """Streaming jobs. Each catches up with its table, stops, and returns its stored result.
 
 Run one again with the same ``output`` and it processes only the files that have arrived since.
+The whole backlog is always processed, in micro-batches of about ``bytes_per_trigger``.
 """
 
 from __future__ import annotations
@@ -8,35 +9,43 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lexishard.cluster import checkpoint, concurrently, local_frame
 from lexishard.operators.evaluation import measure
+from lexishard.operators.generation import with_start_id
 from lexishard.operators.windows import as_id_pairs, count_samples
 from lexishard.plans import inputs
 from lexishard.plans.step_logs import EPOCH_TOTALS_SQL
 from lexishard.plans.training import FINE_TUNING
-from lexishard.sources.tables import stream_table
+from lexishard.sources.tables import BYTES_PER_TRIGGER, stream_table
 from lexishard.streaming.corpus import SampleStream, VocabularyStream
 from lexishard.streaming.models import DailyEvaluationStream, GenerationStream, TrainingStream
 from lexishard.streaming.step_logs import EpochMetricsStream
 
 
-def stream_vocabulary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_vocabulary(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
+) -> DataFrame:
     """Grow the saved vocabulary and its word counts as lines arrive, never changing an id."""
     saved = inputs.saved_vocabulary(spark, data_dir)
     job = VocabularyStream(spark, inputs.output_folder(spark, output), saved)
-    job.catch_up(stream_table(spark, data_dir, "corpus_lines"))
+    job.catch_up(stream_table(spark, data_dir, "corpus_lines", bytes_per_trigger))
     return job.read()
 
 
 def stream_training_samples(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
 ) -> DataFrame:
     """Encode arriving lines and append their one-word samples to a training table."""
     saved = inputs.saved_vocabulary(spark, data_dir)
     job = SampleStream(spark, inputs.output_folder(spark, output), saved, window_size=1)
-    job.catch_up(stream_table(spark, data_dir, "corpus_lines"))
+    job.catch_up(stream_table(spark, data_dir, "corpus_lines", bytes_per_trigger))
     return as_id_pairs(job.read())
 
 
@@ -47,22 +56,27 @@ SELECT file_id, line_no, window_no, context AS context_id, target AS target_id F
 
 
 def stream_generate_text(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
 ) -> DataFrame:
     """Answer prompts as they arrive, once each, with continuations sampled from the base model."""
     model = inputs.saved_model(spark, data_dir, inputs.BASE)
     job = GenerationStream(spark, inputs.output_folder(spark, output), model)
-    job.catch_up(stream_table(spark, data_dir, "prompts"))
-    answers = job.read().withColumn("context", F.element_at("context", -1))
-    return answers.withColumnRenamed("context", "start_id")
+    job.catch_up(stream_table(spark, data_dir, "prompts", bytes_per_trigger))
+    return with_start_id(job.read())
 
 
 def stream_epoch_metrics(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
 ) -> DataFrame:
     """Keep each run's epoch loss and accuracy current as its steps and their retries are logged."""
     job = EpochMetricsStream(spark, inputs.output_folder(spark, output))
-    job.catch_up(stream_table(spark, data_dir, "train_steps"))
+    job.catch_up(stream_table(spark, data_dir, "train_steps", bytes_per_trigger))
     return job.read()
 
 
@@ -72,20 +86,28 @@ WITH {EPOCH_TOTALS_SQL} SELECT run_id, epoch, loss, accuracy_pct, batches, predi
 
 
 def stream_daily_evaluation(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
 ) -> DataFrame:
     """Watch the base model's accuracy, loss and unknown words on arriving text, day by day."""
     model = inputs.saved_model(spark, data_dir, inputs.BASE)
     job = DailyEvaluationStream(spark, inputs.output_folder(spark, output), model)
-    job.catch_up(stream_table(spark, data_dir, "corpus_lines"))
+    job.catch_up(stream_table(spark, data_dir, "corpus_lines", bytes_per_trigger))
     return job.read()
 
 
-def stream_train_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_train_model(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
+) -> DataFrame:
     """Keep training the base model on arriving lines; report its loss on the unseen text files."""
     saved = inputs.saved_model(spark, data_dir, inputs.BASE)
     job = TrainingStream(spark, inputs.output_folder(spark, output), saved, FINE_TUNING)
-    job.catch_up(stream_table(spark, data_dir, "corpus_lines"))
+    job.catch_up(stream_table(spark, data_dir, "corpus_lines", bytes_per_trigger))
     test = checkpoint(count_samples(saved.samples(inputs.file_lines(spark, data_dir))))
     before, after = concurrently(
         spark, *[partial(measure, test, model.network) for model in (saved, job.model())]

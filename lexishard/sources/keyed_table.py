@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lexishard.sources import filesystem
 from lexishard.sources.versions import Versions
 
+BUCKETS = 16
+COMPACT_AFTER = 16
+
 
 class KeyedTable:
-    """A stored table with one row per key.
+    """A stored table with one row per key, in buckets by a hash of the key's first column.
 
-    An upsert writes only the rows that changed, and reading lets the latest row of each key win.
-    After ``compact_after`` upserts the table is written out whole, so a read never merges more.
+    An upsert adds a layer of changed rows to the buckets it touches, and reading lets the latest
+    row of each key win. A bucket with more than ``compact_after`` layers is written out whole;
+    other buckets are neither read nor written. Each version lists every bucket's layers, so no
+    step depends on the length of the history. ``buckets`` only applies to a new table.
     """
 
     def __init__(
@@ -25,22 +32,29 @@ class KeyedTable:
         folder: str,
         schema: str,
         keys: Sequence[str],
-        compact_after: int = 16,
+        compact_after: int = COMPACT_AFTER,
+        buckets: int = BUCKETS,
     ):
         self._spark = spark
+        self._folder = folder
         self._stored_schema = f"{schema}, version bigint"
         self._fields = StructType.fromDDL(schema)
         self._keys = list(keys)
         self._compact_after = compact_after
-        self._changes = Versions(spark, f"{folder}/changes")
-        self._snapshots = Versions(spark, f"{folder}/snapshots")
+        self._new_buckets = buckets
+        self._versions = Versions(spark, folder)
 
     @property
     def version(self) -> int:
         """The number of the latest finished upsert, -1 before the first."""
-        return max(self._changes.published(), default=-1)
+        return self._versions.latest()[0]
+
+    @property
+    def notes(self) -> dict:
+        """The small values that upserts have stored along with their rows."""
+        return self._layout()["notes"]
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, version: int | None = None, **notes: object) -> None:
         """Add or replace rows, given at most one per key.
 
         A version that the table has already reached is skipped, so a stream can pass its batch id
@@ -50,34 +64,60 @@ class KeyedTable:
         version = reached + 1 if version is None else version
         if version <= reached:
             return
-        self._write(rows, self._changes, version)
-        if len(self._layers(version)) > self._compact_after:
-            self._write(self.read(), self._snapshots, version)
-
-    def read(self, as_of: float = math.inf) -> DataFrame:
-        """The rows as they stood after version ``as_of``; by default, the current ones."""
-        layers = self._layers(as_of)
-        rows = self._scan(layers[:1])
-        if len(layers) > 1:
-            changes = self._scan(layers[1:])
+        layout = self._layout()
+        layers = layout["layers"]
+        with self._versions.publish(version) as folder:
+            for bucket, layer in self._write(rows, f"{folder}/changes", version, len(layers)):
+                layers[bucket].append(layer)
+            if overdue := [stack for stack in layers if len(stack) > self._compact_after]:
+                whole = self._merge_layers(overdue)
+                for bucket, layer in self._write(whole, f"{folder}/whole", version, len(layers)):
+                    layers[bucket] = [layer]
+            layout["notes"] |= notes
+            filesystem.create_file(self._spark, f"{folder}/layout.json", json.dumps(layout))
+
+    def read(self, as_of: float = math.inf, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The rows as they stood after version ``as_of``; by default, all current ones."""
+        layers = self._layout(as_of)["layers"]
+        return self._merge_layers(layers if buckets is None else [layers[n] for n in buckets])
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets in which the keys of some rows lie."""
+        bucket = self._bucket(len(self._layout()["layers"]))
+        return sorted(number for (number,) in rows.select(bucket).distinct().collect())
+
+    def _layout(self, as_of: float = math.inf) -> dict:
+        _, folder = self._versions.latest(as_of)
+        if folder is None:
+            return {"layers": [[] for _ in range(self._new_buckets)], "notes": {}}
+        return json.loads(filesystem.read_file(self._spark, f"{folder}/layout.json"))
+
+    def _bucket(self, count: int) -> Column:
+        key = self._fields[self._keys[0]]
+        return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), F.lit(count)).alias("bucket")
+
+    def _merge_layers(self, stacks: list[list[str]]) -> DataFrame:
+        rows = self._scan([stack[0] for stack in stacks if stack])
+        if later := [layer for stack in stacks for layer in stack[1:]]:
+            changes = self._scan(later)
             winner = F.max_by(F.struct("*"), "version").alias("row")
             latest = changes.groupBy(self._keys).agg(winner)
             same_key = [rows[key].eqNullSafe(changes[key]) for key in self._keys]
             rows = rows.join(changes, same_key, "left_anti").unionByName(latest.select("row.*"))
         return rows.drop("version")
 
-    def _layers(self, as_of: float) -> list[str]:
-        snapshots = self._snapshots.published()
-        base = max((number for number in snapshots if number <= as_of), default=-1)
-        changes = self._changes.published()
-        later = [changes[number] for number in changes if base < number <= as_of]
-        return [snapshots[base], *later] if base in snapshots else later
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self._spark.read.schema(self._stored_schema).parquet(*folders)
+    def _scan(self, layers: list[str]) -> DataFrame:
+        reader = self._spark.read.schema(self._stored_schema)
+        return reader.parquet(*(f"{self._folder}/{layer}" for layer in layers))
 
-    def _write(self, rows: DataFrame, target: Versions, version: int) -> None:
+    def _write(self, rows: DataFrame, folder: str, version: int, count: int) -> list[tuple]:
+        """Write one layer for each bucket that has rows; return these buckets and layers."""
         columns = [F.col(field.name).cast(field.dataType) for field in self._fields]
-        with target.publish(version) as folder:
-            stamp = F.lit(version).cast("bigint").alias("version")
-            rows.select(*columns, stamp).write.parquet(folder)
+        stamp = F.lit(version).cast("bigint").alias("version")
+        bucketed = rows.select(*columns, stamp, self._bucket(count)).hint("rebalance", "bucket")
+        bucketed.write.partitionBy("bucket").parquet(folder)
+        return [
+            (int(name.removeprefix("bucket=")), f"{folder}/{name}".removeprefix(f"{self._folder}/"))
+            for name in filesystem.list_names(self._spark, folder)
+            if name.startswith("bucket=")
+        ]

@@ -2,55 +2,71 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexishard.cluster import checkpoint
 from lexishard.operators.step_logs import STEP_KEY, latest_attempts
-from lexishard.operators.vocabulary import extend_vocabulary
-from lexishard.sources.keyed_table import KeyedTable
+from lexishard.operators.vocabulary import extend_vocabulary, next_free_id, word_counts
+from lexishard.sources.keyed_table import BUCKETS, KeyedTable
 from lexishard.sources.tables import SCHEMAS
 
 
 class VocabularyStore(KeyedTable):
     """A vocabulary that only grows. ``is_new`` marks the words that it did not start with."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         schema = "word string, token_id bigint, is_new boolean, freq bigint"
-        super().__init__(spark, folder, schema, ["word"])
+        super().__init__(spark, folder, schema, ["word"], buckets=buckets)
 
     def start_from(self, vocabulary: DataFrame) -> None:
         """Copy a vocabulary in as version 0, unless the store has been started before."""
-        self.upsert(vocabulary.withColumns({"is_new": F.lit(False), "freq": F.lit(0)}), version=0)
+        if self.version < 0:
+            entries = vocabulary.withColumns({"is_new": F.lit(False), "freq": F.lit(0)})
+            self.upsert(entries, next_id=next_free_id(vocabulary))
 
     def merge(self, lines: DataFrame, accumulate: bool = False, version: int | None = None) -> None:
         """Give the lines' unseen words the next free ids and record how often each word occurs.
 
-        The counts replace the stored ones, so repeating a merge changes nothing. With
-        ``accumulate`` they are added instead, and only ``version`` guards against a repeat.
+        The counts replace all stored ones, with 0 for a word that the lines lack, so repeating a
+        merge changes nothing. With ``accumulate`` they are added instead, only the buckets of the
+        lines' words are read, and only ``version`` guards against a repeat.
         """
-        stored = self.read().withColumnRenamed("freq", "stored_freq")
-        freq = F.col("freq") + F.zeroifnull("stored_freq") if accumulate else F.col("freq")
-        merged = extend_vocabulary(stored, lines).withColumns(
-            {"is_new": F.coalesce("is_new", F.lit(True)), "freq": freq}
-        )
-        self.upsert(merged.where(~F.equal_null("freq", "stored_freq")), version)
+        counts, next_id = checkpoint(word_counts(lines)), self.notes.get("next_id", 0)
+        stored = self.read(buckets=self.buckets_of(counts) if accumulate else None)
+        stored = stored.withColumnRenamed("freq", "stored_freq")
+        merged = extend_vocabulary(stored, counts, next_id).fillna(True, "is_new")
+        if accumulate:
+            merged = merged.withColumn("freq", F.col("freq") + F.zeroifnull("stored_freq"))
+        else:
+            absent = stored.join(counts, "word", "left_anti").withColumn("freq", F.lit(0))
+            merged = merged.unionByName(absent)
+        changed = checkpoint(merged.where(~F.equal_null("freq", "stored_freq")))
+        self.upsert(changed, version, next_id=max(next_id, next_free_id(changed)))
 
 
 class StepStore(KeyedTable):
     """The step log with each step once, from its highest attempt so far."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str = SCHEMAS["train_steps"]):
-        super().__init__(spark, folder, schema, STEP_KEY)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str = SCHEMAS["train_steps"],
+        buckets: int = BUCKETS,
+    ):
+        super().__init__(spark, folder, schema, STEP_KEY, buckets=buckets)
 
     def merge(
-        self, log: DataFrame, version: int | None = None, within: Column | None = None
+        self, log: DataFrame, version: int | None = None, buckets: Sequence[int] | None = None
     ) -> None:
         """Add new steps and replace those that come with a higher attempt, in any load order.
 
-        ``within`` is a condition on the key that the whole load meets. It narrows the stored steps
-        that have to be compared.
+        Only the ``buckets`` of the load's runs are read; pass them if they are already known.
         """
-        stored = self.read() if within is None else self.read().where(within)
+        stored = self.read(buckets=self.buckets_of(log) if buckets is None else buckets)
         loaded, stored = latest_attempts(log).alias("loaded"), stored.alias("stored")
         outdated = [F.col(f"loaded.{key}") == F.col(f"stored.{key}") for key in STEP_KEY]
         outdated.append(F.col("loaded.attempt") <= F.col("stored.attempt"))

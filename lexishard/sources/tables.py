@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexishard.sources import filesystem
 
+# A backlog is worked off in micro-batches of about this size, so a failure repeats only one.
+BYTES_PER_TRIGGER = 64 << 30
+
 SCHEMAS = {
     "corpus_lines": "file_id bigint, line_no bigint, text string, folder string, read_at timestamp",
     "text_files": "file_id bigint, path string, content binary",
@@ -39,10 +42,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: object) -> DataFrame:
-    """A table as a stream of arriving files. ``options`` go to Spark's file source."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, bytes_per_trigger: int = BYTES_PER_TRIGGER
+) -> DataFrame:
+    """A table as a stream of arriving files. A micro-batch has at least one file."""
     path = f"{data_dir}/{name}.parquet"
     if filesystem.is_file(spark, path):
         # The file source takes a folder or a pattern, but not the name of one file.
         path = f"{data_dir}/{{{name}}}.parquet"
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    return reader.option("maxBytesPerTrigger", bytes_per_trigger).parquet(path)

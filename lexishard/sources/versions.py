@@ -16,6 +16,9 @@ from pyspark.sql import SparkSession
 
 from lexishard.sources import filesystem
 
+# Markers lie in groups, so that finding one of a long-running stream's does not list them all.
+MARKERS_PER_GROUP = 500
+
 
 class Versions:
     """The numbered versions of one output."""
@@ -27,24 +30,40 @@ class Versions:
 
     def published(self) -> dict[int, str]:
         """The folder of each finished version, by ascending number."""
-        names = filesystem.list_names(self._spark, self._markers)
-        return {int(name.partition("-")[0]): f"{self._folder}/{name}" for name in names}
+        return {n: folder for group in self._groups() for n, folder in self._in(group).items()}
+
+    def find(self, number: int) -> str | None:
+        """The folder of one version, if it is finished."""
+        return self._in(number // MARKERS_PER_GROUP).get(number)
+
+    def latest(self, up_to: float = float("inf")) -> tuple[int, str | None]:
+        """The number and folder of the last finished version; -1 and None before the first."""
+        for group in reversed(self._groups()):
+            if reached := [item for item in self._in(group).items() if item[0] <= up_to]:
+                return reached[-1]
+        return -1, None
 
     def current(self) -> str:
         """The folder of the latest finished version."""
-        published = self.published()
-        if not published:
+        _, folder = self.latest()
+        if folder is None:
             raise FileNotFoundError(f"nothing has been published in {self._folder}")
-        return published[max(published)]
+        return folder
 
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[str]:
         """Yield a new folder to write to, and publish it if the block ends without an error."""
-        published = self.published()
         if number is None:
-            number = max(published, default=-1) + 1
-        if number in published:
+            number = self.latest()[0] + 1
+        elif self.find(number):
             raise FileExistsError(f"version {number} of {self._folder} is already published")
         name = f"{number:010d}-{uuid.uuid4().hex[:8]}"
         yield f"{self._folder}/{name}"
-        filesystem.create_file(self._spark, f"{self._markers}/{name}")
+        filesystem.create_file(self._spark, f"{self._markers}/{number // MARKERS_PER_GROUP}/{name}")
+
+    def _groups(self) -> list[int]:
+        return sorted(map(int, filesystem.list_names(self._spark, self._markers)))
+
+    def _in(self, group: int) -> dict[int, str]:
+        names = filesystem.list_names(self._spark, f"{self._markers}/{group}")
+        return {int(name.partition("-")[0]): f"{self._folder}/{name}" for name in names}

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from lexishard.cluster import checkpoint
 from lexishard.operators.encoding import Vocabulary
 from lexishard.operators.windows import sliding_windows
+from lexishard.sources.keyed_table import BUCKETS
 from lexishard.sources.stores import VocabularyStore
 from lexishard.streaming.job import AppendingJob, StreamingJob, new_lines
 
@@ -15,9 +15,11 @@ from lexishard.streaming.job import AppendingJob, StreamingJob, new_lines
 class VocabularyStream(StreamingJob):
     """Grows a vocabulary and its word counts. An id never changes once it is stored."""
 
-    def __init__(self, spark: SparkSession, folder: str, start_from: Vocabulary):
+    def __init__(
+        self, spark: SparkSession, folder: str, start_from: Vocabulary, buckets: int = BUCKETS
+    ):
         super().__init__(spark, folder)
-        self._store = VocabularyStore(spark, f"{folder}/vocabulary")
+        self._store = VocabularyStore(spark, f"{folder}/vocabulary", buckets)
         self._start_from = start_from
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
@@ -29,7 +31,7 @@ class VocabularyStream(StreamingJob):
         return self._store.read()
 
     def _merge(self, lines: DataFrame, batch_id: int) -> None:
-        self._store.merge(checkpoint(lines), accumulate=True, version=batch_id + 1)
+        self._store.merge(lines, accumulate=True, version=batch_id + 1)
 
 
 class SampleStream(AppendingJob):
@@ -42,5 +44,8 @@ class SampleStream(AppendingJob):
         self._vocabulary = vocabulary
         self._window_size = window_size
 
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        return sliding_windows(self._vocabulary.encode(new_lines(arrivals)), self._window_size)
+    def new_rows(self, arrivals: DataFrame) -> DataFrame:
+        return new_lines(arrivals)
+
+    def transform(self, batch: DataFrame) -> DataFrame:
+        return sliding_windows(self._vocabulary.encode(batch), self._window_size)

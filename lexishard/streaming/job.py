@@ -10,7 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lexishard.cluster import checkpoint
 from lexishard.operators.corpus import LINE_KEY
+from lexishard.sources.versions import Versions
 
 # A row may come again at any later time, so no watermark can expire the keys that were seen.
 # RocksDB keeps them on disk instead of on the heap, and uploads only what a batch changed.
@@ -73,21 +75,38 @@ class StreamingJob(ABC):
 
 
 class AppendingJob(StreamingJob):
-    """A job that appends rows to a Parquet table, which Spark's file sink does exactly once."""
+    """A job that appends the results for each batch of new rows to a Parquet table, exactly once.
+
+    A batch is transformed as a plain table, so it may be joined with a vocabulary of any size.
+    """
 
     schema: str
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._batches = Versions(spark, f"{folder}/table")
+
+    @abstractmethod
+    def new_rows(self, arrivals: DataFrame) -> DataFrame:
+        """The stream without the rows that have come before."""
+
     @abstractmethod
-    def transform(self, arrivals: DataFrame) -> DataFrame:
+    def transform(self, batch: DataFrame) -> DataFrame:
         """The rows to append, with the columns of ``schema``."""
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        rows = self.transform(arrivals)
-        return rows.writeStream.format("parquet").option("path", f"{self.folder}/table")
+        return self.new_rows(arrivals).writeStream.foreachBatch(self._append)
 
     def read(self) -> DataFrame:
         """All rows stored so far."""
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/table")
+        return self.spark.read.schema(self.schema).parquet(*self._batches.published().values())
+
+    def _append(self, batch: DataFrame, batch_id: int) -> None:
+        # Even a replayed batch has to be computed, or the stream would not record its keys.
+        batch = checkpoint(batch)
+        if not self._batches.find(batch_id):
+            with self._batches.publish(batch_id) as folder:
+                self.transform(batch).write.parquet(folder)
 
 
 @contextmanager

@@ -10,7 +10,7 @@ from lexishard.cluster import checkpoint
 from lexishard.functions.arrays import occurrences
 from lexishard.operators.corpus import LINE_KEY
 from lexishard.operators.encoding import UNKNOWN
-from lexishard.operators.evaluation import accuracy
+from lexishard.operators.evaluation import is_right
 from lexishard.operators.generation import generate
 from lexishard.operators.language_model import LanguageModel
 from lexishard.operators.prompts import PROMPT_KEY
@@ -40,8 +40,11 @@ class GenerationStream(AppendingJob):
         self._model = model
         self._seed = seed
 
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        return generate(first_arrivals(arrivals, PROMPT_KEY), self._model, self._seed)
+    def new_rows(self, arrivals: DataFrame) -> DataFrame:
+        return first_arrivals(arrivals, PROMPT_KEY)
+
+    def transform(self, batch: DataFrame) -> DataFrame:
+        return generate(batch, self._model, self._seed)
 
 
 class DailyEvaluationStream(StreamingJob):
@@ -50,34 +53,47 @@ class DailyEvaluationStream(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, model: LanguageModel):
         super().__init__(spark, folder)
         schema = (
-            "read_date date, samples bigint, unknown_targets bigint, accuracy double, loss double"
+            "read_date date, samples bigint, unknown_targets bigint, correct bigint, "
+            "summed_loss double"
         )
-        self._days = KeyedTable(spark, f"{folder}/days", schema, ["read_date"])
+        self._days = KeyedTable(spark, f"{folder}/days", schema, ["read_date"], buckets=1)
         self._model = model
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         day = F.floor(F.unix_seconds("read_at") / SECONDS_PER_DAY).cast("int")
         lines = new_lines(arrivals, F.date_from_unix_date(day).alias("read_date"))
+        return lines.writeStream.foreachBatch(self._add)
+
+    def read(self) -> DataFrame:
+        """One row per day with samples; lines without a time share a null ``read_date``."""
+        return self._days.read().select(
+            "read_date",
+            "samples",
+            "unknown_targets",
+            (F.col("correct") / F.col("samples")).alias("accuracy"),
+            (F.col("summed_loss") / F.col("samples")).alias("loss"),
+        )
+
+    def _add(self, lines: DataFrame, batch_id: int) -> None:
+        arrived = checkpoint(self._day_totals(checkpoint(lines)))
+        stored = self._days.read()
+        stored = stored.join(arrived, stored.read_date.eqNullSafe(arrived.read_date), "left_semi")
+        sums = [F.sum(name).alias(name) for name in arrived.drop("read_date").columns]
+        self._days.upsert(arrived.unionByName(stored).groupBy("read_date").agg(*sums), batch_id)
+
+    def _day_totals(self, lines: DataFrame) -> DataFrame:
         encoded = self._model.vocabulary.encode(lines, unknown_id=UNKNOWN)
         window_size = self._model.window_size
         targets = F.slice("token_ids", window_size + 1, F.array_size("token_ids"))
         encoded = encoded.withColumn("unknown_in_line", occurrences(targets, UNKNOWN))
         once_per_line = F.when(F.col("window_no") == 0, F.col("unknown_in_line"))
         scored = score_lines(encoded.drop(*LINE_KEY), self._model.network)
-        days = scored.groupBy("read_date").agg(
+        return scored.groupBy("read_date").agg(
             F.count("*").alias("samples"),
             F.sum(once_per_line).alias("unknown_targets"),
-            accuracy().alias("accuracy"),
-            F.avg("loss").alias("loss"),
+            F.count_if(is_right()).alias("correct"),
+            F.sum("loss").alias("summed_loss"),
         )
-        return days.writeStream.outputMode("update").foreachBatch(self._upsert)
-
-    def read(self) -> DataFrame:
-        """One row per day with samples; lines without a time share a null ``read_date``."""
-        return self._days.read()
-
-    def _upsert(self, changed_days: DataFrame, batch_id: int) -> None:
-        self._days.upsert(checkpoint(changed_days), batch_id)
 
 
 class TrainingStream(StreamingJob):
@@ -99,26 +115,24 @@ class TrainingStream(StreamingJob):
         self._settings = settings
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        lines = new_lines(arrivals)
-        return self._start_from.vocabulary.encode(lines).writeStream.foreachBatch(self._train)
+        return new_lines(arrivals).writeStream.foreachBatch(self._train)
 
     def model(self) -> LanguageModel:
         """The latest model."""
-        if not self._models.published():
-            return self._start_from
-        return load_model(self.spark, self._models.current())
+        _, folder = self._models.latest()
+        return load_model(self.spark, folder) if folder else self._start_from
 
     def trained_samples(self) -> int:
         """How many samples the latest model has been trained on by this stream."""
-        if not self._models.published():
-            return 0
-        return int(filesystem.read_file(self.spark, f"{self._models.current()}/samples.txt"))
+        _, folder = self._models.latest()
+        return int(filesystem.read_file(self.spark, f"{folder}/samples.txt")) if folder else 0
 
-    def _train(self, encoded: DataFrame, batch_id: int) -> None:
-        encoded = checkpoint(encoded)
-        if batch_id in self._models.published():
+    def _train(self, lines: DataFrame, batch_id: int) -> None:
+        lines = checkpoint(lines)
+        if self._models.find(batch_id):
             return
         model = self.model()
+        encoded = checkpoint(self._start_from.vocabulary.encode(lines))
         shards = Shards.at_random(encoded, model.window_size, self._settings)
         if not shards.sizes:
             return

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lexishard.cluster import checkpoint
 from lexishard.operators.step_logs import EPOCH_KEY, STEP_KEY, batch_totals, latest_attempts
-from lexishard.sources.keyed_table import KeyedTable
+from lexishard.sources.keyed_table import BUCKETS, KeyedTable
 from lexishard.sources.stores import StepStore
 from lexishard.streaming.job import StreamingJob
 
@@ -20,9 +20,6 @@ METRICS_SCHEMA = (
     "run_id bigint, epoch int, loss double, accuracy_pct double, batches bigint, predictions bigint"
 )
 
-# Up to this many run ids of a batch become a filter that the scan of the stored steps can use.
-MAX_FILTER_RUNS = 1000
-
 
 class EpochMetricsStream(StreamingJob):
     """Keeps each run's loss and accuracy per epoch current.
@@ -31,9 +28,9 @@ class EpochMetricsStream(StreamingJob):
     So the steps are stored, and the epochs that a batch touches are summed afresh from them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         super().__init__(spark, folder)
-        self._steps = StepStore(spark, f"{folder}/steps", STEP_SCHEMA)
+        self._steps = StepStore(spark, f"{folder}/steps", STEP_SCHEMA, buckets)
         self._epochs = KeyedTable(spark, f"{folder}/epochs", METRICS_SCHEMA, EPOCH_KEY)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
@@ -46,17 +43,11 @@ class EpochMetricsStream(StreamingJob):
 
     def _update(self, log: DataFrame, batch_id: int) -> None:
         arrived = checkpoint(latest_attempts(log))
-        active = _same_runs(arrived)
-        self._steps.merge(arrived, batch_id, within=active)
+        buckets = self._steps.buckets_of(arrived)
+        self._steps.merge(arrived, batch_id, buckets)
         # A retry may name another epoch than the step it replaces, which changes both.
-        earlier = self._steps.read(as_of=batch_id - 1).where(active)
-        replaced = earlier.join(arrived, STEP_KEY, "left_semi")
-        touched = arrived.select(EPOCH_KEY).union(replaced.select(EPOCH_KEY)).distinct()
-        totals = self._steps.read().where(active).groupBy(EPOCH_KEY).agg(*batch_totals())
+        replaced = self._steps.read(batch_id - 1, buckets).join(arrived, STEP_KEY, "left_semi")
+        touched = checkpoint(arrived.select(EPOCH_KEY).union(replaced.select(EPOCH_KEY)).distinct())
+        steps = self._steps.read(batch_id, buckets).join(touched, EPOCH_KEY, "left_semi")
+        totals = steps.groupBy(EPOCH_KEY).agg(*batch_totals())
         self._epochs.upsert(touched.join(totals, EPOCH_KEY, "left"), batch_id)
-
-
-def _same_runs(steps: DataFrame) -> Column:
-    """A filter that keeps the runs of these steps, or all runs if they are too many to list."""
-    runs = [row.run_id for row in steps.select("run_id").distinct().take(MAX_FILTER_RUNS + 1)]
-    return F.col("run_id").isin(runs) if len(runs) <= MAX_FILTER_RUNS else F.lit(True)

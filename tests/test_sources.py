@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lexishard.model.network import InvalidModel
+from lexishard.operators.corpus import with_split
 from lexishard.operators.prompts import tidy_prompts
 from lexishard.plans import inputs, metrics_files, text, vocabulary
 from lexishard.sources import metrics_csv, text_files
@@ -40,8 +41,42 @@ def test_files_on_disk_give_the_same_lines(spark, tmp_path, configure, split_byt
     expected = []
     for number, content in enumerate(FILES):
         (tmp_path / "in\xe9 r" / f"{number}.txt").write_bytes(content or b"")
-        expected += [(len(expected), *line) for line in enumerate(lines_of(content))]
-    assert_same_rows(text_files.read_lines(spark, str(tmp_path)), expected)
+        for line_no, line in enumerate(lines_of(content)):
+            expected.append((line_no, line, f"in\xe9 r/{number}.txt", len(expected)))
+    lines = text_files.read_lines(spark, str(tmp_path)).collect()
+    assert_same_rows([line[1:] for line in lines], expected)
+    assert len({line.file_id for line in lines}) == len({line.path for line in lines})
+
+
+def test_editing_or_moving_a_corpus_changes_no_other_files_lines(spark, tmp_path):
+    def lines_of_last_file(folder, first_file):
+        folder.mkdir(parents=True)
+        (folder / "a.txt").write_text(first_file)
+        (folder / "b+c.txt").write_text("some words\n" * 50)
+        lines = with_split(text_files.read_lines(spark, str(folder)))
+        return as_tuples(lines.where("path = 'b+c.txt'").drop("offset"))
+
+    before = lines_of_last_file(tmp_path / "old", "one\n")
+    assert len(before) == 50
+    assert_same_rows(lines_of_last_file(tmp_path / "new[1]" / "place", "one\ntwo\n"), before)
+
+
+def test_skipped_files_are_logged(spark, tmp_path, caplog):
+    (tmp_path / "book").mkdir()
+    for name in ("book/_preface.txt", "book/one.txt", "_SUCCESS"):
+        (tmp_path / name).write_text("line\n")
+    assert [row.path for row in text_files.read_lines(spark, str(tmp_path)).collect()] == [
+        "book/one.txt"
+    ]
+    assert "skipping 1 hidden" in caplog.text and "_preface.txt" in caplog.text
+    assert text_files.read_lines(spark, f"{tmp_path}/book/one.txt").first().path == "one.txt"
+
+
+def test_a_prompt_file_whose_name_looks_like_a_pattern_is_read(spark, tmp_path):
+    (tmp_path / "seed[1].txt").write_text("Once upon")
+    (tmp_path / "seed2.txt").write_text("a time")
+    for name, prompt in (("seed[1].txt", "Once upon"), ("seed[2].txt", "a time")):
+        assert_same_rows(text_files.read_prompt_files(spark, f"{tmp_path}/{name}"), [(0, prompt)])
 
 
 def test_prompt_files(spark, tmp_path):
@@ -120,11 +155,15 @@ def test_only_finished_versions_are_visible(spark, tmp_path):
     assert versions.published() == {0: first, 10: later}
     with pytest.raises(FileExistsError), versions.publish(10):
         pass
+    with versions.publish(12_000) as last:
+        pass
+    assert [versions.latest(), versions.latest(11_999)] == [(12_000, last), (10, later)]
+    assert [versions.find(10), versions.find(11)] == [later, None]
 
 
 def test_a_keyed_table_upserts_compacts_and_skips_replays(spark, tmp_path):
     schema = "key string, value int"
-    table, expected, history = KeyedTable(spark, str(tmp_path), schema, ["key"], 2), {}, []
+    table, expected, history = KeyedTable(spark, str(tmp_path), schema, ["key"], 2, 1), {}, []
     assert table.read().isEmpty()
     for version, key in enumerate(["a", None, "b", None, "a", None]):
         table.upsert(frame(spark, [(key, version)], schema), version)
@@ -132,10 +171,27 @@ def test_a_keyed_table_upserts_compacts_and_skips_replays(spark, tmp_path):
         expected[key] = version
         history.append(list(expected.items()))
         assert_same_rows(table.read(), history[-1])
-    assert list(Versions(spark, f"{tmp_path}/snapshots").published()) == [2, 4]
+    assert sorted(int(whole.parent.name[:10]) for whole in tmp_path.glob("*/whole")) == [2, 4]
     assert_same_rows(table.read(as_of=3), history[3])
 
 
+def test_a_merge_neither_reads_nor_rewrites_the_buckets_of_other_runs(spark, given, tmp_path):
+    log, store = read_table(spark, given.folder, "train_steps"), StepStore(spark, str(tmp_path))
+    store.merge(log)
+    retried = log.where(F.col("run_id") == log.first().run_id).withColumn("attempt", F.lit(9))
+    (touched,) = store.buckets_of(retried)
+    others = set(tmp_path.rglob("*.parquet")) - set(tmp_path.rglob(f"bucket={touched}/*"))
+    for file in others:
+        file.write_text("unreadable")
+    store.merge(retried)
+    assert others
+    assert {file.parent.name for file in current_files(spark, tmp_path, "*.parquet")} == {
+        f"bucket={touched}"
+    }
+    stored = store.read(buckets=[touched]).join(retried, "run_id", "left_semi")
+    assert {row.attempt for row in stored.collect()} == {9}
+
+
 def test_a_stopped_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"])
     rows = spark.range(20).withColumn("value", F.lit(1))

@@ -13,6 +13,7 @@ import pytest
 
 from lexishard.plans import step_logs, streams, vocabulary
 from lexishard.sources.models import load_model
+from lexishard.sources.stores import StepStore
 from lexishard.sources.versions import Versions
 from lexishard.streaming.job import STATE_DEFAULTS
 from tests.by_hand import Model, grouped, mean, retrace, words
@@ -75,7 +76,7 @@ def test_stream_vocabulary_keeps_its_ids_across_restarts(spark, odd, tmp_path):
     assert set(odd.id_of.items()) < first_ids < second_ids < last_ids
 
 
-def test_stream_training_samples_across_restarts(spark, odd, tmp_path):
+def test_stream_training_samples_across_restarts(spark, odd, tmp_path, either_vocabulary):
     job = streams.stream_training_samples
     *_, last = results_as_rows_arrive(spark, job, odd.folder, "corpus_lines", tmp_path)
     assert_same_rows(last, [(*s.key, *s.context, s.target) for s in odd.samples(odd.corpus, 1)])
@@ -87,7 +88,7 @@ def test_stream_generate_text(spark, tables):
     assert_same_rows(answers, [(*row[:2], row[2] and row[2][0], *row[3:]) for row in expected])
 
 
-def test_stream_generate_text_across_restarts(spark, odd, tmp_path):
+def test_stream_generate_text_across_restarts(spark, odd, tmp_path, either_vocabulary):
     job = streams.stream_generate_text
     *_, last = results_as_rows_arrive(spark, job, odd.folder, "prompts", tmp_path)
     assert_same_rows(last, job(spark, odd.folder))
@@ -102,11 +103,22 @@ def test_stream_epoch_metrics_across_restarts(spark, odd, tmp_path):
     assert (1, 3) in {row[:2] for row in second} - {row[:2] for row in last}
 
 
+def test_a_backlog_in_many_small_batches_gives_the_batch_result(spark, given, tmp_path):
+    steps, data = pq.read_table(f"{given.folder}/train_steps.parquet"), tmp_path / "data"
+    (data / "train_steps.parquet").mkdir(parents=True)
+    for number in range(18):
+        delivery = steps.take(list(range(number, len(steps), 18)))
+        pq.write_table(delivery, data / "train_steps.parquet" / f"{number}.parquet")
+    streamed = streams.stream_epoch_metrics(spark, str(data), f"{tmp_path}/out", bytes_per_trigger=1)
+    assert_same_rows(streamed, step_logs.epoch_metrics(spark, given.folder).select(streamed.columns))
+    assert StepStore(spark, f"{tmp_path}/out/steps").version == 17
+
+
 def test_stream_daily_evaluation(spark, tables):
     assert_same_rows(streams.stream_daily_evaluation(spark, tables.folder), days_by_hand(tables))
 
 
-def test_stream_daily_evaluation_across_restarts(spark, odd, tmp_path):
+def test_stream_daily_evaluation_across_restarts(spark, odd, tmp_path, either_vocabulary):
     job = streams.stream_daily_evaluation
     *_, last = results_as_rows_arrive(spark, job, odd.folder, "corpus_lines", tmp_path)
     assert_same_rows(last, days_by_hand(odd))
@@ -122,7 +134,7 @@ def test_stream_train_model_improves_on_unseen_text(spark, medium, tmp_path):
     assert summary.final_loss < summary.saved_loss
 
 
-def test_stream_train_model_trains_on_each_sample_once(spark, odd, tmp_path):
+def test_stream_train_model_trains_on_each_sample_once(spark, odd, tmp_path, either_vocabulary):
     job = streams.stream_train_model
     *_, (last,) = results_as_rows_arrive(spark, job, odd.folder, "corpus_lines", tmp_path)
     assert last[0] == len(odd.samples(odd.corpus, 1))

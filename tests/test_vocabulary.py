@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
+from pathlib import Path
 
 import pytest
 from hypothesis import given as for_all
@@ -93,7 +95,16 @@ def test_a_capped_vocabulary_reserves_zero_only_when_words_are_left_out(spark, s
 def test_merging_a_corpus_again_changes_nothing(spark, odd, tmp_path):
     once = as_tuples(vocabulary.extend_vocabulary(spark, odd.folder, str(tmp_path)))
     assert_same_rows(vocabulary.extend_vocabulary(spark, odd.folder, str(tmp_path)), once)
-    assert spark.read.parquet(Versions(spark, f"{tmp_path}/changes").current()).isEmpty()
+    assert not list(Path(Versions(spark, str(tmp_path)).current()).rglob("*.parquet"))
+
+
+def test_a_second_corpus_keeps_the_ids_and_replaces_all_counts(spark, given, odd, tmp_path):
+    first = vocabulary.extend_vocabulary(spark, given.folder, str(tmp_path)).collect()
+    second = vocabulary.extend_vocabulary(spark, odd.folder, str(tmp_path)).collect()
+    counts = Counter(word for line in odd.corpus for word in words(line.text))
+    assert {row[:3] for row in first} < {row[:3] for row in second}
+    assert sorted(row.token_id for row in second) == list(range(len(second)))
+    assert {row.word: row.freq for row in second if row.freq} == counts
 
 
 def test_split_train_validation(spark, tables):
@@ -109,6 +120,14 @@ def test_split_train_validation(spark, tables):
 
 def test_prepare_training_set_twice(spark, tables, tmp_path):
     samples.prepare_training_set(spark, tables.folder, str(tmp_path))
+    check_training_set(spark, tables, tmp_path)
+
+
+def test_prepare_training_set_with_a_large_vocabulary(spark, given, tmp_path, joined_vocabulary):
+    check_training_set(spark, given, tmp_path)
+
+
+def check_training_set(spark, tables, tmp_path):
     stored = samples.prepare_training_set(spark, tables.folder, str(tmp_path))
     in_order = dict.fromkeys(word for line in tables.corpus for word in words(line.text))
     id_of = {word: token_id for token_id, word in enumerate(in_order)}
