@@ -26,6 +26,7 @@ def train_and_generate(
     output: str,
     run_name: str | None = None,
     single_file: bool = False,
+    temper_probabilities: bool = False,
 ) -> DataFrame:
     """Train a model, continue the prompts with it and return the stored answers.
 
@@ -37,11 +38,18 @@ def train_and_generate(
     run = TrainingRun(lines.sparkSession, folder, settings, f"{output}/metrics")
     run.train(lines)
     log.info("the model is in %s, its metrics in %s", run.model_folder(), run.metrics_csv.current())
-    return continue_prompts(prompts, run.model(), f"{output}/texts", settings.seed, single_file)
+    return continue_prompts(
+        prompts, run.model(), f"{output}/texts", settings.seed, single_file, temper_probabilities
+    )
 
 
 def continue_prompts(
-    prompts: DataFrame, model: LanguageModel, output: str, seed: int = 42, single_file: bool = False
+    prompts: DataFrame,
+    model: LanguageModel,
+    output: str,
+    seed: int = 42,
+    single_file: bool = False,
+    temper_probabilities: bool = False,
 ) -> DataFrame:
     """Continue each prompt, publish the results under ``output`` and return the stored answers.
 
@@ -49,7 +57,7 @@ def continue_prompts(
     """
     spark = prompts.sparkSession
     asked = prompts.withColumn("prompt", trim(prompt_or_default()))
-    answers = generate(asked, model, seed, keep=["prompt"])
+    answers = generate(asked, model, seed, temper_probabilities, keep=["prompt"])
     answers = answers.select("prompt_id", "prompt", "n_generated", "text")
     with Versions(spark, output).publish() as folder:
         answers.write.parquet(f"{folder}/answers")

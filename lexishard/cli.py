@@ -31,6 +31,12 @@ OVERRIDES = {
     "seed": int,
 }
 
+# The options that some of the named jobs take, with their types and help texts.
+JOB_OPTIONS = {
+    "output": (str, "the folder for what the job stores"),
+    "bytes_per_trigger": (int, "the size of a micro-batch"),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print the first rows of its result."""
@@ -53,21 +59,27 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return application.train_and_generate(
         lines,
         _prompts(spark, options),
-        replace(PROFILES[options.profile], **given),
+        replace(PROFILES[options.profile], learned_attention=options.learned_attention, **given),
         options.output,
         options.run_name,
         options.single_file,
+        options.temper_probabilities,
     )
 
 
 def _generate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    model, texts = load_model(spark, options.model), f"{options.output}/texts"
-    prompts = _prompts(spark, options)
-    return application.continue_prompts(prompts, model, texts, options.seed, options.single_file)
+    return application.continue_prompts(
+        _prompts(spark, options),
+        load_model(spark, options.model),
+        f"{options.output}/texts",
+        options.seed,
+        options.single_file,
+        options.temper_probabilities,
+    )
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    extra = {"output": options.output} if getattr(options, "output", None) else {}
+    extra = {name: value for name in JOB_OPTIONS if (value := getattr(options, name, None))}
     result = options.job(spark, options.data_dir, **extra)
     if not options.save_result:
         return result
@@ -90,11 +102,19 @@ def _parser() -> argparse.ArgumentParser:
     texts.add_argument("--length", type=int, default=DEFAULT_LENGTH, help="tokens per prompt")
     texts.add_argument("--temperature", type=float, default=DEFAULT_TEMPERATURE)
     texts.add_argument("--single-file", action="store_true", help="write all texts to one file")
+    texts.add_argument(
+        "--temper-probabilities",
+        action="store_true",
+        help="apply the temperature to probabilities instead of scores",
+    )
 
     train = commands.add_parser("train", parents=[texts], help="train a model and continue prompts")
     train.add_argument("--corpus", required=True, help="a text file or a folder of them")
     train.add_argument("--profile", choices=PROFILES, default=DEFAULT_PROFILE)
     train.add_argument("--run-name", help="continue the run of this name if there is one")
+    train.add_argument(
+        "--learned-attention", action="store_true", help="also train query, key and value matrices"
+    )
     for name, kind in OVERRIDES.items():
         train.add_argument(f"--{name.replace('_', '-')}", type=kind, help="overrides the profile")
     train.set_defaults(action=_train)
@@ -111,7 +131,8 @@ def _parser() -> argparse.ArgumentParser:
         named = names.add_parser(name, help=summary, description=job.__doc__)
         named.add_argument("data_dir", help="the folder of input tables")
         named.add_argument("--save-result", help="a new folder for the result, as Parquet")
-        if "output" in job.__annotations__:
-            named.add_argument("--output", help="the folder for what the job stores")
+        for option, (kind, purpose) in JOB_OPTIONS.items():
+            if option in job.__annotations__:
+                named.add_argument(f"--{option.replace('_', '-')}", type=kind, help=purpose)
         named.set_defaults(action=_run, job=job)
     return parser

@@ -7,25 +7,21 @@ from dataclasses import dataclass, replace
 
 from lexishard.model.network import Architecture
 
-# Shards come in eights, to fill whole waves of tasks, and hold up to a million samples. Only tiny
+# Shards come in eights, to fill whole waves of tasks, and hold up to 100,000 samples. Only small
 # corpora get fewer. Beyond MAX_SHARDS the shards grow instead, because every shard adds a whole
-# model to an epoch's output.
-SHARD_SAMPLES = 1_000_000
+# model to an epoch's output; a shard streams through its task, so that costs time but no memory.
+SHARD_SAMPLES = 100_000
 SHARDS_PER_WAVE = 8
-SMALLEST_SHARD_SAMPLES = 500
 MAX_SHARDS = 100_000
 
-# An open batch size is the largest in this range that leaves each shard enough steps per epoch.
-MIN_BATCH, MAX_BATCH = 16, 256
-STEPS_PER_EPOCH = 64
-
 
 @dataclass(frozen=True)
 class TrainingSettings:
     """Everything that decides a run's result, apart from its corpus.
 
-    ``shards`` and ``batch_size`` may be None. They then follow from the number of samples, never
-    from the cluster, so the same run gives the same model on any number of executors.
+    ``shards`` may be None. It then follows from the number of samples, never from the cluster, so
+    the same run gives the same model on any number of executors. There are always two, and no more
+    than leave each ``min_shard_samples``. The batch size is the same for a corpus of any size.
     ``keep_prob`` is the share of each ReLU layer's inputs that dropout keeps; 1 turns it off.
     """
 
@@ -34,8 +30,9 @@ class TrainingSettings:
     window_size: int = 1
     hidden_size: int = 128
     learned_attention: bool = False
-    batch_size: int | None = 16
+    batch_size: int = 16
     shards: int | None = None
+    min_shard_samples: int = 500
     epochs: int = 10
     learning_rate: float = 0.005
     decay_rate: float = 0.9
@@ -46,7 +43,8 @@ class TrainingSettings:
     def __post_init__(self) -> None:
         self.architecture()
         rules = {
-            "batch_size must be positive": self.batch_size is None or self.batch_size > 0,
+            "batch_size must be positive": self.batch_size > 0,
+            "min_shard_samples must be positive": self.min_shard_samples > 0,
             "shards is out of range": self.shards is None or 0 < self.shards <= MAX_SHARDS,
             "epochs must be positive": self.epochs > 0,
             "the rates must be positive": self.learning_rate > 0 and self.decay_rate > 0,
@@ -73,12 +71,10 @@ class TrainingSettings:
         return self.learning_rate * self.decay_rate ** (epoch - 1)
 
     def sized_for(self, samples: int) -> TrainingSettings:
-        """These settings with an open shard count and batch size filled in for so many samples."""
+        """These settings with an open shard count filled in for so many samples."""
         waves = math.ceil(samples / (SHARD_SAMPLES * SHARDS_PER_WAVE))
-        shards = min(waves * SHARDS_PER_WAVE, samples // SMALLEST_SHARD_SAMPLES, MAX_SHARDS)
-        shards = self.shards or max(shards, 2)
-        batch_size = min(max(samples // (shards * STEPS_PER_EPOCH), MIN_BATCH), MAX_BATCH)
-        return replace(self, shards=shards, batch_size=self.batch_size or batch_size)
+        shards = min(waves * SHARDS_PER_WAVE, samples // self.min_shard_samples, MAX_SHARDS)
+        return replace(self, shards=self.shards or max(shards, 2))
 
 
 # Named sizes: for one machine, for a cluster, and for quick trials.

@@ -13,13 +13,13 @@ from lexishard.cluster import local_frame
 from lexishard.functions.arrays import indexes
 from lexishard.model import blocks, inference
 from lexishard.model.network import Network
+from lexishard.operators.corpus import LINE_KEY
 from lexishard.operators.scoring import NARROW_BLOCK_ROWS, share
-from lexishard.operators.summaries import weighted_mean
 from lexishard.training.data import Shards
 
 
-def losses_by_file(shards: Shards, start: Network, shard_weights: DataFrame) -> DataFrame:
-    """Per ``file_id`` and ``shard``: the ``samples``, and their mean loss before and after a pass.
+def losses_by_line(shards: Shards, start: Network, shard_weights: DataFrame) -> DataFrame:
+    """Per line: its ``shard``, its ``samples``, and their mean loss before and after a pass.
 
     All shard models together are too large to broadcast, so each is shuffled to its samples. Large
     shards are cut into parts of bounded size, and each part gets its own copy of the model.
@@ -34,7 +34,7 @@ def losses_by_file(shards: Shards, start: Network, shard_weights: DataFrame) ->
         after = Network(architecture, before.tensors | trained)
         contexts = blocks.to_contexts(samples["context"].combine_chunks(), architecture)
         targets = blocks.to_ids(samples["target"].combine_chunks(), architecture.vocab_size)
-        scored = samples.select(["file_id", "shard", "count"])
+        scored = samples.select([*LINE_KEY, "shard"])
         for name, network in (("loss_before", before), ("loss_after", after)):
             *_, of_target = inference.score_targets(network.astype(np.float64), contexts, targets)
             scored = scored.append_column(name, pa.array(-of_target))
@@ -46,17 +46,16 @@ def losses_by_file(shards: Shards, start: Network, shard_weights: DataFrame) ->
         for shard, size in shards.sizes.items()
     ]
     parts = F.broadcast(local_frame(spark, parts, "shard int, parts int"))
-    counts = shards.samples.groupBy("shard", "file_id", "context", "target").count()
-    part = F.pmod(F.hash("file_id", "context", "target"), F.col("parts"))
-    counts = counts.join(parts, "shard").withColumn("part", part)
+    part = F.pmod(F.hash(*LINE_KEY), F.col("parts"))
+    samples = shards.samples.join(parts, "shard").withColumn("part", part)
     every_part = F.explode(indexes(F.col("parts")))
     copies = shard_weights.join(parts, "shard").withColumn("part", every_part)
-    schema = "file_id bigint, shard int, count bigint, loss_before double, loss_after double"
-    groups = counts.drop("parts").groupBy("shard", "part")
+    schema = "file_id bigint, line_no bigint, shard int, loss_before double, loss_after double"
+    groups = samples.drop("parts").groupBy("shard", "part")
     models = copies.drop("parts").groupBy("shard", "part")
     scored = groups.cogroup(models).applyInArrow(score, schema)
-    return scored.groupBy("file_id", "shard").agg(
-        F.sum("count").alias("samples"),
-        weighted_mean(F.col("loss_before"), "count").alias("loss_before"),
-        weighted_mean(F.col("loss_after"), "count").alias("loss_after"),
+    return scored.groupBy(*LINE_KEY, "shard").agg(
+        F.count("*").alias("samples"),
+        F.avg("loss_before").alias("loss_before"),
+        F.avg("loss_after").alias("loss_after"),
     )

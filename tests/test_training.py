@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
+from pyspark.sql import functions as F
 
 from lexishard.model.learner import Learner
 from lexishard.model.network import Network
@@ -70,6 +71,15 @@ def test_shards_are_even_when_one_line_holds_most_samples(spark):
     assert max(sizes) < 1.15 * min(sizes)
 
 
+def test_the_only_file_is_cut_into_even_runs_of_lines(spark):
+    settings = replace(TINY, shards=8, validation_share=0)
+    corpus = EncodedCorpus.prepare(lines_frame(spark, ["a b c d e", "f"] * 400), settings)
+    shards = Shards.in_order(corpus.part(TRAIN), 1, settings)
+    assert shards.sizes == dict.fromkeys(range(8), 200)
+    places = [(row.shard, row.line_no) for row in shards.samples.collect()]
+    assert places == [(number // 200, number // 4 * 2) for number in range(1600)]
+
+
 def test_a_run_reports_and_logs_every_epoch(unbroken):
     history = unbroken.history()
     rates = [record["learning_rate"] for record in history]
@@ -137,6 +147,12 @@ def test_a_run_refuses_other_settings_or_another_corpus(spark, lines, tmp_path):
         TrainingRun(spark, str(tmp_path), TINY).train(lines.limit(20))
 
 
+def test_a_finished_run_refuses_other_text_with_equal_counts(lines, unbroken):
+    unbroken.train(lines.repartition(3))
+    with pytest.raises(ValueError, match="different corpus"):
+        unbroken.train(lines.withColumn("text", F.translate("text", "a", "z")))
+
+
 def test_early_stopping_ends_at_the_first_epoch_that_does_not_improve(spark, lines, tmp_path):
     settings = replace(TINY, epochs=10, learning_rate=0.01, decay_rate=20.0)
     run = TrainingRun(spark, str(tmp_path), settings)
@@ -176,19 +192,17 @@ def test_profiles():
     }
 
 
-def test_open_sizes_follow_the_corpus():
-    settings = TrainingSettings(batch_size=None)
-    sized = [settings.sized_for(samples) for samples in (0, 50_000, 10**9, 10**13)]
-    assert [each.shards for each in sized] == [2, 8, 1000, MAX_SHARDS]
-    assert [each.batch_size for each in sized] == [16, 97, 256, 256]
+def test_the_shard_count_follows_the_corpus_and_the_batch_size_does_not():
+    sized = [TrainingSettings().sized_for(samples) for samples in (0, 50_000, 10**9, 10**13)]
+    assert [each.shards for each in sized] == [2, 8, 10_000, MAX_SHARDS]
+    assert {each.batch_size for each in sized} == {16}
 
 
 def test_trials_share_one_shard_count_and_batch_size(spark):
     lines = lines_frame(spark, ["a b c d e"] * 4000)
-    trials = tune(lines, replace(TINY, shards=None, batch_size=None, epochs=1), [4], [1, 4])
+    trials = tune(lines, replace(TINY, shards=None, batch_size=32, epochs=1), [4], [1, 4])
     assert sorted(trial.samples for trial in trials) == [4000, 16_000]
-    ((shards, batch_size),) = {(t.settings.shards, t.settings.batch_size) for t in trials}
-    assert shards == 8 and batch_size > 16
+    assert {(t.settings.shards, t.settings.batch_size) for t in trials} == {(8, 32)}
 
 
 @pytest.mark.parametrize(

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from lexishard import cli
@@ -43,6 +45,35 @@ def test_fit_language_model(spark, medium, tmp_path):
     assert max(last.loss, last.validation_loss) < entropy(sample.target for sample in samples) + 0.5
 
 
+def test_validate_during_training(spark, odd, tmp_path):
+    epochs = sorted(training.validate_during_training(spark, odd.folder, str(tmp_path)).collect())
+    model, id_of = stored_model(spark, tmp_path / "epochs", "/model")
+    samples = odd.samples(odd.corpus, 1, id_of)
+    scored = model.score(held_out(samples, inputs.corpus_lines(spark, odd.folder)))
+    targets, guesses = Counter(s.target for s in scored), Counter(s.prediction for s in scored)
+    right = Counter(sample.target for sample in scored if sample.right)
+    expected = (
+        5,
+        len(samples),
+        *([counts[i] for i in range(1000)] for counts in (targets, guesses, right)),
+        mean(sample.right for sample in scored),
+        mean(sample.loss for sample in scored),
+        mean(right[i] / guesses[i] for i in guesses),
+        mean(right[i] / targets[i] for i in targets),
+        mean(2 * right[i] / (targets[i] + guesses[i]) for i in targets + guesses),
+    )
+    assert_same_rows(epochs[4:], [expected])
+    assert all(epoch.as_target == expected[2] for epoch in epochs)
+    confusion = spark.read.parquet(Versions(spark, f"{tmp_path}/epochs").current() + "/confusion")
+    pairs = Counter((sample.target, sample.prediction) for sample in scored)
+    assert {row[:2]: row.samples for row in confusion.collect()} == pairs
+
+
+def test_validation_reports_without_samples(spark, empty):
+    expected = [(epoch, 0, *[[0] * 1000] * 3, *[None] * 5) for epoch in range(1, 6)]
+    assert_same_rows(training.validate_during_training(spark, empty.folder), expected)
+
+
 def test_resume_training(spark, odd):
     epochs = sorted(training.resume_training(spark, odd.folder).collect())
     assert [(row.epoch, row.start_no) for row in epochs] == [(1, 1), (2, 1), (3, 2), (4, 2), (5, 2)]
@@ -100,6 +131,11 @@ def test_train_and_predict(spark, medium):
     assert loss < entropy(row.target_id for row in rows) + 0.1
 
 
+def test_train_and_predict_beats_word_frequencies_on_a_large_corpus(spark, large):
+    rows = training.train_and_predict(spark, large.folder).toPandas()
+    assert -np.log(rows.target_probability).mean() <= entropy(rows.target_id) - 0.2
+
+
 def test_continue_training(spark, tables, tmp_path):
     first, last = sorted(training.continue_training(spark, tables.folder, str(tmp_path)).collect())
     samples = tables.samples(tables.file_lines, 1)
@@ -114,34 +150,46 @@ def test_continue_training(spark, tables, tmp_path):
 
 
 def test_train_shards(spark, tables, tmp_path):
-    files = training.train_shards(spark, tables.folder, str(tmp_path)).collect()
+    lines = training.train_shards(spark, tables.folder, str(tmp_path)).collect()
     stored = Versions(spark, str(tmp_path)).current()
     weights = spark.read.parquet(f"{stored}/weights").orderBy("row_no").toPandas()
     steps = spark.read.parquet(f"{stored}/steps").orderBy("iteration").collect()
-    shard_of, saved, expected = {row.file_id: row.shard for row in files}, tables.model("base"), []
+    shard_of, saved, expected = {row[:2]: row.shard for row in lines}, tables.model("base"), []
     samples = tables.samples(tables.file_lines, 1)
-    for shard, of_shard in grouped(samples, lambda sample: shard_of[sample.file_id]).items():
+    for shard, of_shard in grouped(samples, lambda sample: shard_of[sample.key[:2]]).items():
         parts = weights[weights.shard == shard].groupby("tensor")
         trained = Model(saved.tensors | {name: list(part.weights) for name, part in parts})
         log = [step for step in steps if step.shard == shard]
         assert sum(step.samples for step in log) == len(of_shard)
         assert log[0].loss == pytest.approx(mean(s.loss for s in saved.score(of_shard[:16])), 1e-5)
-        for file_id, of_file in grouped(of_shard, lambda sample: sample.file_id).items():
-            losses = [mean(s.loss for s in model.score(of_file)) for model in (saved, trained)]
-            expected.append((file_id, shard, len(of_file), math.ceil(len(of_shard) / 16), *losses))
-    assert_same_rows(files, expected)
-    if files:
+        for key, of_line in grouped(of_shard, lambda sample: sample.key[:2]).items():
+            losses = [mean(s.loss for s in model.score(of_line)) for model in (saved, trained)]
+            expected.append((*key, shard, len(of_line), math.ceil(len(of_shard) / 16), *losses))
+    assert_same_rows(lines, expected)
+    if lines:
         assert set(shard_of.values()) >= {0, 1}
-        assert sum(row.samples * (row.saved_loss - row.trained_loss) for row in files) > 0
+        assert sum(row.samples * (row.saved_loss - row.trained_loss) for row in lines) > 0
 
 
-def test_train_attention_model(spark, given):
-    epochs = sorted(training.train_attention_model(spark, given.folder).collect())
-    assert {row.samples for row in epochs} == {len(given.samples(given.corpus, 4))}
-    assert epochs[-1].validation_loss < math.log(1000) - 1
+def test_the_attention_model_beats_word_counts_on_held_out_lines(spark, medium, tmp_path):
+    epochs = sorted(training.train_attention_model(spark, medium.folder, str(tmp_path)).collect())
+    _, id_of = stored_model(spark, tmp_path / "epochs", "/model")
+    samples = medium.samples(medium.corpus, 4, id_of)
+    validation = held_out(samples, inputs.corpus_lines(spark, medium.folder))
+    assert {row.samples for row in epochs} == {len(samples)}
+    # No table of word counts, not even that of the held-out lines, can get below their entropy.
+    assert epochs[-1].validation_loss < entropy(sample.target for sample in validation)
     assert all(min(row.query_shift, row.key_shift, row.value_shift) > 0 for row in epochs)
 
 
+def test_the_default_profile_writes_a_loss_below_that_of_guessing(spark, medium, tmp_path):
+    training.train_and_generate(spark, medium.folder, str(tmp_path))
+    metrics_folder = Versions(spark, f"{tmp_path}/metrics").current()
+    last = spark.read.csv(metrics_folder, header=True).collect()[-1]
+    assert len(medium.samples(medium.file_lines, 1)) >= 10_000
+    assert last.Epoch == "10" and float(last.Loss) < math.log(3000)
+
+
 def test_train_and_generate(spark, odd, tmp_path):
     answers = training.train_and_generate(spark, odd.folder, str(tmp_path), "test").collect()
     known = {word for line in odd.file_lines for word in words(line.text)}
@@ -177,6 +225,24 @@ def test_the_command_line_trains_on_a_text_file_and_reuses_the_model(spark, tmp_
     cli.main(["generate", "--model", model, *common])
     assert written_text() == "c Hello b c\n"
 
+    cli.main(["generate", "--model", model, *common, "--length", "99", "--temperature", "0.5"])
+    assert written_text() == " ".join(["c Hello b"] * 33) + "\n"
+    flat = ["--length", "99", "--temperature", "0.5", "--temper-probabilities"]
+    cli.main(["generate", "--model", model, *common, *flat])
+    assert "b b" in written_text() or "c c" in written_text()
+
+
+def test_the_command_line_trains_attention_and_stores_the_validation_report(spark, tmp_path):
+    (tmp_path / "corpus.txt").write_text("a b c a b c\n" * 100)
+    paths = ["--corpus", f"{tmp_path}/corpus.txt", "--prompts", "none", "--output", str(tmp_path)]
+    sizes = ["--profile", "test", "--epochs", "1", "--window-size", "2", "--run-name", "a"]
+    cli.main(["train", *paths, *sizes, "--learned-attention", "--temper-probabilities"])
+    folder = Versions(spark, f"{tmp_path}/runs/a/epochs").current()
+    assert {"query", "key", "value"} < set(load_model(spark, f"{folder}/model").network.tensors)
+    record = json.loads(Path(folder, "record.json").read_text())
+    assert record["settings"]["batch_size"] == 8
+    assert all(0 < record[f"macro_{name}"] <= 1 for name in ("precision", "recall", "f1"))
+
 
 def test_the_command_line_refuses_a_corpus_without_lines(spark, tmp_path):
     paths = ["--corpus", str(tmp_path), "--prompts", "missing", "--output", f"{tmp_path}/out"]
