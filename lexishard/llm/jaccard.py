@@ -9,7 +9,7 @@ short prefixes. Such pairs are found in two ways:
 The size that divides them is the one with the least estimated cost. Candidates are then compared
 in full, so the result does not depend on it.
 
-Only the components of the links are needed, so two sets that are already connected are never
+Where only the components of the links are needed, two sets that are already connected are never
 paired. While the lists hold many more pairs than entries, each set is first compared with a single
 pivot of its lists, which connects a group of near copies with one comparison per member.
 """
@@ -32,7 +32,7 @@ PAIRS_PER_ENTRY = 8
 ROW_OVERHEAD_BYTES = 64
 
 _SUBSET_SIZE = 2
-_ENTRY = ["list", "matches", "node", "size", "reach"]
+_ENTRY = ["list", "matches", "node", "size", "reach", "root"]
 
 
 def jaccard_components(
@@ -55,20 +55,8 @@ def jaccard_components(
     Repeated rows stay repeated, with equal results. An empty table gives no rows, and other columns
     are ignored.
     """
-    if shingle_words < 1 or not 0 < min_percent <= 100:
-        raise ValueError("shingle_words must be positive and min_percent must be in (0, 100]")
-    members = stage(
-        documents.select(
-            "doc_id",
-            document_key("text").alias("key"),
-            text_key().alias("text_key"),
-            (F.zeroifnull(F.octet_length("text")) + ROW_OVERHEAD_BYTES).alias("bytes"),
-        )
-    )
-    text_bytes = members.agg(F.zeroifnull(F.sum("bytes"))).first()[0]
-    sets = stage(ordered_sets(documents, text_bytes, shingle_words, min_percent))
-    roots = _Join(sets.where(F.size("shared") > 0), min_percent, boundary).components()
-
+    members, sets = _members_and_sets(documents, shingle_words, min_percent)
+    roots = _Join(sets, min_percent, boundary).components()
     texts = relabel(sets.select("text_key", "size", F.col("node").alias("root")), "root", roots)
     members = stage(members.join(texts, "text_key").select("doc_id", "key", "size", "root"))
     rank = F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", "key")
@@ -83,6 +71,22 @@ def jaccard_components(
     )
 
 
+def jaccard_links(
+    documents: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    min_percent: int = MIN_PERCENT,
+    boundary: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The ``node`` of each row's ``doc_id``, and every link: ``node``, ``other``, ``similarity``.
+
+    Equal texts share a node, so exact copies add no links. A group of near copies has a link for
+    most of its pairs; :func:`jaccard_components`, which treats odd rows alike, avoids that cost.
+    """
+    members, sets = _members_and_sets(documents, shingle_words, min_percent)
+    nodes = members.join(sets, "text_key").select("doc_id", "node")
+    return nodes, _Join(sets, min_percent, boundary).links()
+
+
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """One row for each representative of :func:`jaccard_components`, with all of its columns."""
     key = spare_name(documents, "key")
@@ -108,6 +112,21 @@ def cheapest_boundary(costs: dict[int, tuple[float, float]]) -> int:
     return 1 << min(range(max(costs, default=0) + 2), key=total)
 
 
+def _members_and_sets(documents: DataFrame, width: int, percent: int) -> tuple[DataFrame, ...]:
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("shingle_words must be positive and min_percent must be in (0, 100]")
+    members = stage(
+        documents.select(
+            "doc_id",
+            document_key("text").alias("key"),
+            text_key().alias("text_key"),
+            (F.zeroifnull(F.octet_length("text")) + ROW_OVERHEAD_BYTES).alias("bytes"),
+        )
+    )
+    text_bytes = members.agg(F.zeroifnull(F.sum("bytes"))).first()[0]
+    return members, stage(ordered_sets(documents, text_bytes, width, percent))
+
+
 class _Join:
     """The links among sets with ``node``, ``size`` and ordered ``shared`` shingles."""
 
@@ -115,7 +134,8 @@ class _Join:
         self._percent = min_percent
         self._least_overlap = F.ceil(F.col("size") * min_percent / 100)
         length = (F.size("shared") - self._least_overlap + _SUBSET_SIZE).cast("int")
-        self._sets = sets.withColumn("prefix", F.slice("shared", 1, length))
+        prefix = F.slice("shared", 1, length)
+        self._sets = sets.where(F.size("shared") > 0).withColumn("prefix", prefix)
         classes = self._size_classes().collect()
         self._n_entries = sum(row.entries for row in classes)
         self._tasks = tasks_for(sets.sparkSession, self._n_entries)
@@ -123,23 +143,31 @@ class _Join:
         # Sets that can link through one common shingle would be missed in inverted lists.
         self._boundary = max(boundary or cheapest_boundary(costs), 100 // min_percent + 1)
 
+    def links(self) -> DataFrame:
+        """Every pair of sets that reaches the threshold, once."""
+        entries, _ = self._in_open_lists(self._entries(), attempt=0)
+        return self._verified(self._remaining_pairs(entries))
+
     def components(self) -> DataFrame:
         """The linked sets, in the form of :func:`lexishard.llm.components.connect`."""
-        roots, earlier_pairs = None, math.inf
-        entries = self._entries().withColumn("root", F.col("node"))
+        entries, roots, earlier_pairs = self._entries(), None, math.inf
         for attempt in count():
-            lists = stage(_open_lists(entries, attempt), self._tasks)
-            entries = entries.join(lists, "list").where(F.col("reach") >= F.col("smallest"))
-            entries = stage(entries.drop("smallest", "pairs"), self._tasks)
-            pairs = lists.agg(F.zeroifnull(F.sum("pairs"))).first()[0]
+            entries, pairs = self._in_open_lists(entries, attempt)
             stalled = attempt > 1 and 2 * pairs > earlier_pairs
             if stalled or pairs <= PAIRS_PER_ENTRY * self._n_entries:
                 break
             roots = connect(self._verified(_pivot_pairs(entries)), roots, self._tasks)
-            entries = relabel(entries.select(*_ENTRY, "root"), "root", roots)
+            entries = relabel(entries.select(_ENTRY), "root", roots)
             earlier_pairs = pairs
         return connect(self._verified(self._remaining_pairs(entries)), roots, self._tasks)
 
+    def _in_open_lists(self, entries: DataFrame, attempt: int) -> tuple[DataFrame, float]:
+        """The entries that may still find a partner, and a bound on the pairs they make."""
+        lists = stage(_open_lists(entries, attempt), self._tasks)
+        entries = entries.join(lists, "list").where(F.col("reach") >= F.col("smallest"))
+        pairs = lists.agg(F.zeroifnull(F.sum("pairs"))).first()[0]
+        return stage(entries.drop("smallest", "pairs"), self._tasks), pairs
+
     def _size_classes(self) -> DataFrame:
         """Costs by size class, of which there are fewer than 64.
 
@@ -173,7 +201,7 @@ class _Join:
         )
         overlap = F.least(F.col("n_shared") - place + _SUBSET_SIZE - 1, "n_shared")
         reach = F.floor(overlap.cast("bigint") * (100 + self._percent) / self._percent) - size
-        elements = elements.withColumn("reach", reach)
+        elements = elements.withColumns({"reach": reach, "root": F.col("node")})
 
         partners = F.slice("prefix", 1, place + (self._least_overlap == 1).cast("int"))
         small = elements.where(size < self._boundary).withColumn("partner", F.explode(partners))
@@ -187,9 +215,7 @@ class _Join:
     def _remaining_pairs(self, entries: DataFrame) -> DataFrame:
         """All candidates from different components. A list's largest component never scans it."""
         scanning = entries.where(F.col("root") != F.col("main_root")).alias("a")
-        a, b = (
-            {name: F.col(f"{side}.{name}") for name in entries.columns} for side in ("a", "b")
-        )
+        a, b = ({name: F.col(f"{side}.{name}") for name in entries.columns} for side in "ab")
         once = (b["root"] == b["main_root"]) | (a["root"] < b["root"])
         in_reach = (a["reach"] >= b["size"]) & (b["reach"] >= a["size"])
         has_large = F.greatest(a["size"], b["size"]) >= self._boundary
@@ -205,22 +231,24 @@ class _Join:
         )
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that reach the threshold."""
+        """The pairs that reach the threshold, with their ``similarity``."""
         sets = self._sets.select("node", "size", "shared")
         others = sets.toDF("other", "other_size", "other_shared")
         common = F.size(F.array_intersect("shared", "other_shared")).cast("bigint")
         total = F.col("size") + F.col("other_size")
+        # Pivots are joined last: by then the rows have their full size, which lets Spark see and
+        # split the skew of a popular one.
         return (
             pairs.select("node", "other")
-            .join(others, "other")
             .join(sets, "node")
+            .join(others, "other")
             .where(common * (100 + self._percent) >= total * self._percent)
-            .select("node", "other")
+            .select("node", "other", (common / (total - common)).alias("similarity"))
         )
 
 
 def _open_lists(entries: DataFrame, attempt: int) -> DataFrame:
-    """The lists that hold several components. The first pivots are typical sets, later ones random."""
+    """The lists with several components. The first pivots are typical sets, later ones random."""
     turn = F.xxhash64("node", F.lit(attempt)) if attempt else F.col("node")
     by_component = entries.groupBy("list", "root").agg(
         F.count("*").alias("length"),

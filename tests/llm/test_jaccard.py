@@ -50,6 +50,20 @@ def test_any_boundary_gives_the_components_of_all_pairs(spark, width, percent, b
     assert results(documents_frame(spark, texts), **options) == expected
 
 
+def test_every_link_between_different_texts_is_listed_once(spark):
+    texts = families()
+    nodes, links = jaccard.jaccard_links(documents_frame(spark, texts), boundary=16)
+    sets = {node: by_hand.shingle_set(texts[doc_id]) for doc_id, node in nodes.collect()}
+    expected = [
+        (node, other, len(own & theirs) / len(own | theirs))
+        for node, own in sets.items()
+        for other, theirs in sets.items()
+        if other < node and own and 5 * len(own & theirs) >= 4 * len(own | theirs)
+    ]
+    assert len(sets) == len(set(texts))
+    assert_same_rows(links, expected)
+
+
 def test_the_job_equals_brute_force(spark, medium):
     found = sorted(row[:3] for row in jobs.near_duplicates(spark, medium.folder).collect())
     documents = table_rows(medium.folder, "documents", "doc_id", "text")
