@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from itertools import chain
+from string import ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +19,17 @@ WORDS_PER_STRING = 256
 STRINGS_PER_CALL = 32
 
 _WORD_SEPARATOR = "\n"
-_PROBE_WORDS = ["It's", "42,", "(naïve)", "́", "words."]
+_STOPS = ".,;:!?"
+_IS_STOP = bytes(chr(byte) in _STOPS for byte in range(256))
+_PROBE_WORDS = ["It's", "42,", "(na\xefve)", "\u0301", "words."]
 
 
 class CachingTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
 
-    Many tokenizers drop white space and encode each word on its own. For these, the ids of words
-    are kept in a cache of bounded size. Any other tokenizer is given whole texts.
+    Many tokenizers drop white space, part words from their punctuation and encode each on its own.
+    For these, the ids of words are kept in a cache of bounded size. Any other tokenizer is given
+    whole texts. Which kind it is shows in how it cuts up a few probes.
     """
 
     def __init__(self, definition: str) -> None:
@@ -34,10 +38,14 @@ class CachingTokenizer:
         self._library = Tokenizer.from_str(definition)
         self._library.no_truncation()
         self._library.no_padding()
-        self._by_word = self._ignores_white_space()
+        self._by_word = self._reads_word_by_word()
+        self._folds_case = self._pieces(ascii_uppercase) == self._pieces(ascii_uppercase.lower())
         if self._by_word:
             self._library.add_special_tokens([_WORD_SEPARATOR])
-        self._words = pa.array([], pa.large_binary())
+        suffix = getattr(self._library.model, "end_of_word_suffix", None) or ()
+        vocabulary = self._library.get_vocab().items()
+        self._closing_ids = np.array([at for token, at in vocabulary if token.endswith(suffix)])
+        self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
         self._uses = np.zeros(0, np.int32)
 
@@ -45,18 +53,31 @@ class CachingTokenizer:
         """The ids of all texts in a row, and the offsets of the texts. Null has no ids."""
         if not self._by_word:
             return self._call(texts.fill_null("").to_pylist())
-        words = Words.of(texts)
+        words = Words.of(_with_stops_apart(texts))
         distinct = words.to_arrow().dictionary_encode()
-        entries = self._entries_for(distinct.dictionary)
+        forms = distinct.dictionary.cast(pa.large_string())
+        if self._folds_case:
+            forms = pc.if_else(pc.utf8_is_alpha(forms), pc.ascii_lower(forms), forms)
+        forms = forms.dictionary_encode()
+        entries = self._entries_for(forms.dictionary)[forms.indices.to_numpy()]
         by_word = self._ids.take(entries).take(distinct.indices)
         self._evict()
         return by_word.values.to_numpy(), by_word.offsets.to_numpy()[words.offsets].astype(np.int64)
 
-    def _ignores_white_space(self) -> bool:
-        alone = self._call(_PROBE_WORDS)[0]
-        return self._library.token_to_id(_WORD_SEPARATOR) is None and all(
-            np.array_equal(self._call([gap + gap.join(_PROBE_WORDS) + 2 * gap])[0], alone)
-            for gap in WHITE_SPACE.decode()
+    def _pieces(self, text: str) -> list[str]:
+        normaliser, splitter = self._library.normalizer, self._library.pre_tokenizer
+        text = normaliser.normalize_str(text) if normaliser is not None else text
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
+
+    def _reads_word_by_word(self) -> bool:
+        gaps, pieces = WHITE_SPACE.decode(), self._pieces
+        added = [token.content for token in self._library.get_added_tokens_decoder().values()]
+        alone = [piece for word in _PROBE_WORDS for piece in pieces(word)]
+        return (
+            self._library.token_to_id(_WORD_SEPARATOR) is None
+            and not any(token.isalpha() or set(token) & set(gaps + _STOPS) for token in added)
+            and all(pieces(gap + gap.join(_PROBE_WORDS) + 2 * gap) == alone for gap in gaps)
+            and all(pieces(f"an{stop}end") == pieces(f"an {stop}end") for stop in _STOPS)
         )
 
     def _call(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -78,24 +99,30 @@ class CachingTokenizer:
         entries[asked[hits]] = hits
         self._uses[hits] += 1
 
-        missing = np.flatnonzero(entries < 0)
+        is_letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        plain, mixed = (np.flatnonzero((entries < 0) & kind) for kind in (is_letters, ~is_letters))
+        missing = np.append(plain, mixed)
         entries[missing] = len(self._words) + np.arange(len(missing))
-        new_words = words.take(missing)
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
+        new_ids = [self._encode_letters(words.take(plain)), self._encode_any(words.take(mixed))]
+        self._words = pa.concat_arrays([self._words, words.take(missing)])
+        self._ids = pa.concat_arrays([self._ids, *new_ids])
         self._uses = np.append(self._uses, np.ones(len(missing), np.int32))
         return entries
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Words go to the library in runs, each followed by a token that no word can hold."""
-        spelled = words.cast(pa.large_string()).to_pylist()
-        runs = [
-            _WORD_SEPARATOR.join([*spelled[start : start + WORDS_PER_STRING], ""])
-            for start in range(0, len(spelled), WORDS_PER_STRING)
-        ]
-        ids = self._call(runs)[0]
+    def _encode_letters(self, words: pa.Array) -> pa.ListArray:
+        """If each word closes with the one end-of-word token it has, none needs a separator."""
+        if len(self._closing_ids):
+            ids = self._call(_runs(words, " "))[0]
+            ends = np.flatnonzero(np.isin(ids, self._closing_ids)) + 1
+            if len(ends) == len(words):
+                return flat.lists(ids, np.append(0, ends))
+        return self._encode_any(words)
+
+    def _encode_any(self, words: pa.Array) -> pa.ListArray:
+        """Follow each word by a token that none can hold, which takes about twice as long."""
+        ids = self._call(_runs(words, _WORD_SEPARATOR))[0]
         is_separator = ids == self._library.token_to_id(_WORD_SEPARATOR)
-        ends = np.flatnonzero(is_separator) - np.arange(len(spelled))
+        ends = np.flatnonzero(is_separator) - np.arange(len(words))
         return flat.lists(ids[~is_separator], np.append(0, ends))
 
     def _evict(self) -> None:
@@ -104,3 +131,20 @@ class CachingTokenizer:
             kept = np.sort(np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2])
             self._words, self._ids = self._words.take(kept), self._ids.take(kept)
             self._uses = self._uses[kept]
+
+
+def _with_stops_apart(texts: pa.Array) -> pa.Array:
+    """Put a space between a letter and a stop, so that "word", "word," and "word." share ids."""
+    data, offsets = flat.unpack(texts)
+    stops = np.flatnonzero(np.frombuffer(data.tobytes().translate(_IS_STOP), bool))
+    before = data[stops - 1] | 0x20
+    stops = stops[(before >= ord("a")) & (before <= ord("z"))]
+    return flat.pack(np.insert(data, stops, ord(" ")), offsets + np.searchsorted(stops, offsets))
+
+
+def _runs(words: pa.Array, separator: str) -> list[str]:
+    spelled = words.to_numpy(zero_copy_only=False).tolist()
+    return [
+        separator.join([*spelled[start : start + WORDS_PER_STRING], ""])
+        for start in range(0, len(spelled), WORDS_PER_STRING)
+    ]
