@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from lexishard.llm.frames import stage
 
 
-def connect(links: DataFrame, roots: DataFrame | None = None, tasks: int | None = None) -> DataFrame:
+def connect(
+    links: DataFrame, roots: DataFrame | None = None, tasks: int | None = None
+) -> DataFrame:
     """Each ``node`` with its ``root``, the smallest node it can reach. Roots are not listed.
 
     ``links`` has ``node`` and ``other``; ``roots`` is an earlier result that they add to. In a

@@ -99,7 +99,7 @@ def find_contamination(
     windows of a benchmark item (``item_id``, ``text``) are all its runs of ``window_words`` words;
     a shorter item is one window. A word of a document is hit if it lies in an occurrence of a
     window, and a document is contaminated if at least ``min_hit_percent`` of its words, and at
-    least one, are hit. ``item_ids`` are the distinct ids of the items that occur, as sorted strings.
+    least one, are hit. ``item_ids`` are the ids of the items that occur, as sorted strings.
 
     Documents are never shuffled. The benchmark is measured, and broadcast in parts of about
     ``max_index_text_bytes``; each further part costs one more pass over a checkpoint.

@@ -194,7 +194,7 @@ class _Reader:
 
     def _add_text(self, text: str) -> None:
         if text and not self._inline_clutter:
-            text = unescape(_HUGE_REFERENCE.sub("�", text)) if "&" in text else text
+            text = unescape(_HUGE_REFERENCE.sub("\ufffd", text)) if "&" in text else text
             self._parts.append(text)
             if self._open_tags["a"]:
                 self._link_chars += len(text.strip())
@@ -255,7 +255,9 @@ def _describe(element: Element, markup: str, in_article: bool) -> None:
         general = {_SERIAL_PART.sub("#", name.lower()) for name in classes}
         element.step = ".".join([element.tag, *sorted(general)]).replace(PATH_SEPARATOR, "")
         if element.tag != "main":
-            names = " ".join([*classes, "" if element.tag in _HEADINGS else attributes.get("id", "")])
+            # A heading's id is usually made from its words, and says nothing about its role.
+            own_id = "" if element.tag in _HEADINGS else attributes.get("id", "")
+            names = " ".join([*classes, own_id])
             words = {word.lower() for word in _CLASS_WORD.findall(names)}
         element.clutter = (
             "hidden" in attributes

@@ -32,7 +32,7 @@ def quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, at a Jaccard similarity of 0.8 on five-word shingles."""
+    """Each document's group of near copies, at a similarity of 0.8 on five-word shingles."""
     return jaccard_components(tables.read(spark, data_dir, "documents")).drop("key")
 
 
@@ -56,7 +56,9 @@ later AS (
     SELECT doc_id, line_no FROM windows WHERE content[3] IS NOT NULL AND content <> ['', '', '']
     QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, line_no) > 1
 ),
-covered AS (SELECT DISTINCT doc_id, line_no + step AS line_no, true AS gone FROM later, range(3) s(step)),
+covered AS (
+    SELECT DISTINCT doc_id, line_no + step AS line_no, true AS gone FROM later, range(3) s(step)
+),
 rebuilt AS (
     SELECT doc_id, count(*) AS n_lines, count(gone) AS n_removed,
         string_agg(line, chr(10) ORDER BY line_no) FILTER (gone IS NULL) AS kept
@@ -183,7 +185,7 @@ FROM split LEFT JOIN found USING (doc_id) WHERE doc_id IS NOT NULL
 def token_dataset(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write the corpus as token sequences, and report each document's place and checksum in them."""
+    """Write the corpus as token sequences, and read back each document's place and checksum."""
     folder = output or scratch_folder(spark, "tokens")
     tokenizer = tables.tokenizer_path(tables.WORD_TOKENIZER_FILE, tokenizer_dir)
     documents = tables.read(spark, data_dir, "documents")

@@ -20,14 +20,14 @@ from lexishard.llm import flat
 from lexishard.llm.frames import Shared
 from lexishard.llm.merge_rounds import MergeTable, merge_words
 
-SPACE_MARK = "▁"
+SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 ENCODE_BLOCK_BYTES = 3 << 20
 DECODE_BLOCK_IDS = 1 << 20
 
 _SPACE = ord(" ")
 _CODE_POINTS = 0x110000
 # Text on which models with another algorithm, normaliser or treatment of spaces give other ids.
-_PROBE = "  Unbelievably ﬁne é Ａ\t\n  tokenizations 1234 \U0001f9ff "
+_PROBE = "  Unbelievably \ufb01ne\xa0e\u0301 \uff21\t\n  tokenizations 1234 \U0001f9ff "
 
 
 class PieceModel:

@@ -108,7 +108,8 @@ class SequenceFile:
 
     def documents(self) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """The documents in their order, in blocks of the form that the writer takes."""
-        doc_ids, starts, ids = pa.array([], pa.int64()), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        doc_ids = pa.array([], pa.int64())
+        starts, ids = np.zeros(0, np.int64), np.zeros(0, np.int32)
         for batch in map(self._reader.get_batch, range(self._reader.num_record_batches)):
             rows = pc.list_parent_indices(batch["doc_starts"]).to_numpy()
             origins = len(ids) + rows * batch["input_ids"].type.list_size

@@ -164,7 +164,8 @@ def _packed(
         flat.pack(values.astype("<u4").view(np.uint8), offsets).cast(pa.binary())
         for values in (marks, counts)
     ]
-    return pa.table([blocks[heads], buckets[heads], *packed], ["block", "bucket", "marks", "counts"])
+    columns = [blocks[heads], buckets[heads], *packed]
+    return pa.table(columns, ["block", "bucket", "marks", "counts"])
 
 
 def _unpacked(rows: pa.Table) -> tuple[np.ndarray, ...]:

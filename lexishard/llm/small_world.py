@@ -112,7 +112,8 @@ class SmallWorld:
         degree, n_merged = layer.shape[1], (merged >= 0).sum(axis=1)
         layer[touched] = merged[:, :degree]
         if (full := n_merged > degree).any():
-            layer[touched[full]] = self._select(touched[full], merged[full, : n_merged.max()], degree)
+            crowded = touched[full]
+            layer[crowded] = self._select(crowded, merged[full, : n_merged.max()], degree)
 
     def _select(self, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
         """Prefer candidates that are nearer to the node than to any nearer one that is chosen."""

@@ -16,6 +16,7 @@ from lexishard.llm.html_page import Page
 from tests.helpers import assert_same_rows, frame
 from tests.llm.corpora import assert_columns_passed_through, table_rows, with_clashing_columns
 
+FRAGMENTS = "<p> </p> <div> </div> <a> </a> <li> <td> <h1> </h2> <b x".split()
 MENU = "<ul>" + "<li><a href='/x'>Section</a>" * 4 + "</ul>"
 STORY = "A sentence that is long enough to pass for the body of an article."
 
@@ -41,7 +42,7 @@ def pages_frame(spark, rows):
         ("<table><tr><td>a<td>b<tr><td>c</table>", "a b c"),
         ("<nav>only</nav><footer>clutter</footer>", ""),
         (f"<div>{MENU}</div><div><p>{STORY}</div><div>Imprint</div>", STORY),
-        (f"<header><h1>Site</h1></header><article><header><h1>T</h1></header>{STORY}", f"T {STORY}"),
+        ("<header><h1>Site</h1></header><article><header><h1>T</h1></header>story", "T story"),
         (f"<div class=post><h1>T</h1><div class=body><p>{STORY}</div></div>", f"T {STORY}"),
         (f"<form><div class='has-sidebar'><main>{STORY}<form>Mail:</form></main></div>", STORY),
         (f"<article>a<div class=ad-slot>Buy</div>b<span hidden>x</span><aside>{STORY}", "a b"),
@@ -61,7 +62,7 @@ def test_hostile_pages_take_linear_time():
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@for_all(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <li> <td> <h1> </h2> <b x".split())))
+@for_all(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_is_accepted(parts):
     assert set(text_of("".join(parts))) <= {"x", " "}
 

@@ -17,7 +17,7 @@ from tests.helpers import assert_same_rows
 from tests.llm.corpora import assert_columns_passed_through, documents_frame, table_rows
 
 repeatable = settings(max_examples=200, deadline=None, database=None, derandomize=True)
-tricky_text = st.text(" ▁\n\r\t\x00abeinrt=.;<s>\xe9⁇\U0001f9ff") | st.text()
+tricky_text = st.text(" \u2581\n\r\t\x00abeinrt=.;<s>\xe9\u2047\U0001f9ff") | st.text()
 
 
 @pytest.fixture(scope="module")
@@ -73,7 +73,7 @@ def test_the_job_equals_the_library(spark, given, library):
     assert_same_rows(jobs.piece_round_trip(spark, given.folder), expected)
 
 
-@pytest.mark.parametrize("texts", [[], [None, "", "twice", "twice", "long text " * 400_000]], ids=len)
+@pytest.mark.parametrize("texts", [[], [None, "", "two", "two", "long text " * 400_000]], ids=len)
 def test_odd_rows_and_an_empty_table(spark, model, library, texts):
     documents = documents_frame(spark, texts, [None] * len(texts))
     result = sentence_pieces.decode(sentence_pieces.encode(documents, model), model)

@@ -18,7 +18,7 @@ from lexishard.llm.word_cache import CachingTokenizer
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import documents_frame, table_rows
 
-FRAGMENTS = [*" \n\t\x0b\x1c\xa0\x00.,!'#1sAe\xc9İΣ́中", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\x0b\x1c\xa0\x00.,!'#1sAe\xc9\u0130\u03a3\u0301\u4e2d", "<|endoftext|>"]
 tricky_text = st.lists(st.sampled_from([*FRAGMENTS, "<|ENDOFTEXT|>", "</w>"])).map("".join)
 
 
