@@ -192,7 +192,7 @@ def _decoder(vocabulary: Broadcast) -> Callable[[str], Column]:
 
 
 def _partial_translator(entries: Broadcast, source: str, target: str) -> Callable[[Column], Column]:
-    """Per list: what is ``known`` of each item, the ``rare`` items, and their numbers as ``gaps``."""
+    """Per list: what is ``known`` of each item, the ``rare`` ones, and their ``gaps``."""
 
     @F.arrow_udf(f"known array<{_TYPES[target]}>, gaps array<int>, rare array<{_TYPES[source]}>")
     def translate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -19,13 +19,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def as_pattern(spark: SparkSession, path: str) -> str:
-    """A path for Spark's readers, which take it as a glob: escaped if it exists as it is spelled."""
+    """A path for Spark's readers, which take it as a glob: escaped if it exists as spelled."""
     system, location = _locate(spark, path)
     return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path) if system.exists(location) else path
 
 
 def hidden_below(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders below a pattern that Spark's readers skip: names with ``_`` or ``.``."""
+    """What Spark's readers skip below a pattern: names that start with ``_`` or ``.``."""
     hidden = []
     while True:
         system, anything = _locate(spark, f"{pattern}/*")

@@ -109,8 +109,8 @@ def test_a_backlog_in_many_small_batches_gives_the_batch_result(spark, given, tm
     for number in range(18):
         delivery = steps.take(list(range(number, len(steps), 18)))
         pq.write_table(delivery, data / "train_steps.parquet" / f"{number}.parquet")
-    streamed = streams.stream_epoch_metrics(spark, str(data), f"{tmp_path}/out", bytes_per_trigger=1)
-    assert_same_rows(streamed, step_logs.epoch_metrics(spark, given.folder).select(streamed.columns))
+    epochs = streams.stream_epoch_metrics(spark, str(data), f"{tmp_path}/out", bytes_per_trigger=1)
+    assert_same_rows(epochs, step_logs.epoch_metrics(spark, given.folder).select(epochs.columns))
     assert StepStore(spark, f"{tmp_path}/out/steps").version == 17
 
 
