@@ -10,8 +10,9 @@ The size that divides them is the one with the least estimated cost. Candidates
 in full, so the result does not depend on it.
 
 Where only the components of the links are needed, two sets that are already connected are never
-paired. While the lists hold many more pairs than entries, each set is first compared with a single
-pivot of its lists, which connects a group of near copies with one comparison per member.
+paired. Each set is first compared with a single pivot of its lists, which connects a group of near
+copies with one comparison per member. That is repeated while the lists still hold many more pairs
+than entries, and then all remaining candidates are compared.
 """
 
 from __future__ import annotations
@@ -154,7 +155,7 @@ class _Join:
         for attempt in count():
             entries, pairs = self._in_open_lists(entries, attempt)
             stalled = attempt > 1 and 2 * pairs > earlier_pairs
-            if stalled or pairs <= PAIRS_PER_ENTRY * self._n_entries:
+            if stalled or (attempt and pairs <= PAIRS_PER_ENTRY * self._n_entries) or not pairs:
                 break
             roots = connect(self._verified(_pivot_pairs(entries)), roots, self._tasks)
             entries = relabel(entries.select(_ENTRY), "root", roots)
