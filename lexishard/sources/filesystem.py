@@ -45,6 +45,12 @@ def folder_depth(spark: SparkSession, path: str) -> int:
     return location.depth()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host that Spark would assume for it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a file rather than a folder."""
     system, location = _locate(spark, path)
