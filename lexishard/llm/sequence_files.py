@@ -28,7 +28,7 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     """Any store that Arrow knows: a mounted folder, HDFS, S3 or GCS."""
     if path.startswith("file:") or "://" not in path:
         return fs.LocalFileSystem(use_mmap=True), path.removeprefix("file://").removeprefix("file:")
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 
 class SequenceWriter:

@@ -58,6 +58,7 @@ def write_token_dataset(
     if sequence_length < 1 or end_id < 0:
         raise ValueError("sequence_length must be positive and end_id must not be negative")
     spark = documents.sparkSession
+    folder = filesystem.qualified(spark, folder)
     if filesystem.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds a dataset")
     library = Tokenizer.from_file(tokenizer_path)
@@ -113,7 +114,7 @@ def read_token_documents(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the ids of all earlier documents, without padding. ``token_bytes`` holds the
     ids as little-endian unsigned 32-bit integers, ready for ``numpy.frombuffer``.
     """
-    schema = arrow_schema(_DOCUMENTS)
+    folder, schema = filesystem.qualified(spark, folder), arrow_schema(_DOCUMENTS)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
