@@ -10,10 +10,11 @@ from html import unescape
 PATH_SEPARATOR = ">"
 
 # A container hands this share of its score to the one around it, which therefore only wins if it
-# adds enough text of its own.
-OUTWARD_SHARE = 0.8
-TAG_BONUS = {"article": 2.0, "main": 1.2}
-HEADLINE_BONUS = 1.5
+# adds enough text of its own. Siblings of one kind are parts of one text, and hand on all of it.
+OUTWARD_SHARE = 0.6
+MIN_PLAIN_SIBLINGS = 6
+TAG_BONUS = {"article": 3.0, "main": 1.5}
+HEADLINE_BONUS = 2.0
 MENU_MIN_LINKS = 3
 MENU_LINK_SHARE = 0.8
 
@@ -42,6 +43,7 @@ _ENDED_BY = {
 }
 
 # What marks an element as no part of an article: its tag, its role, or a word of its class or id.
+# A word is overruled by a main element or a headed article inside.
 _CLUTTER_TAGS = _names(
     "aside audio button canvas dialog footer menu nav object select svg template video"
 )
@@ -54,7 +56,7 @@ _CLUTTER_WORDS = _names(
     "newsletter notice pager pagination popup promo related replies reply share sharing social "
     "sponsor sponsored subscribe toolbar topbar"
 )
-# These may also wrap a whole page, which shows in a headline or a main element inside them.
+# These often wrap a whole page, so a headline inside is enough to overrule them.
 _WRAPPER_WORDS = _names("aside side sidebar widget")
 
 _MARKUP = re.compile(
@@ -81,6 +83,7 @@ class Element:
     parent: Element | None
     block: Element | None = None
     clutter: bool = False
+    named_as_clutter: bool = False
     maybe_wrapper: bool = False
     first_block: int = 0
     end_block: int | None = None
@@ -90,6 +93,7 @@ class Element:
     score: float = 0.0
     has_headline: bool = False
     holds_content: bool = False
+    holds_article: bool = False
 
     def merit(self) -> float:
         """How likely the element is to be the container of the main text."""
@@ -111,8 +115,9 @@ class Page:
     def __init__(self, html: str) -> None:
         reader = _Reader(html)
         self._elements, self._blocks = reader.elements, reader.blocks
+        siblings = Counter((element.parent, element.step) for element in self._elements)
         for element in reversed(self._elements[1:]):
-            _hand_outward(element, element.parent)
+            _hand_outward(element, element.parent, siblings[element.parent, element.step])
         for element in self._elements[1:]:
             element.clutter |= element.parent.clutter
 
@@ -141,24 +146,28 @@ def _best(elements: list[Element]) -> Element | None:
     return max(usable, key=Element.merit, default=None)
 
 
-def _hand_outward(element: Element, parent: Element) -> None:
+def _hand_outward(element: Element, parent: Element, siblings: int) -> None:
     """Settle whether an element is clutter, and if not, add its findings to its parent's."""
     element.holds_content |= element.tag in ("h1", "main")
+    element.holds_article |= element.tag in ("article", "main") and element.holds_content
     is_menu = (
         element.tag in _MENU_HOLDERS
         and element.links >= MENU_MIN_LINKS
         and element.link_chars >= MENU_LINK_SHARE * element.chars
     )
     element.clutter |= (is_menu or element.maybe_wrapper) and not element.holds_content
+    element.clutter |= element.named_as_clutter and not element.holds_article
     if element.clutter:
         return
-    is_container = element.tag in _CONTAINERS
+    is_part = siblings >= (MIN_PLAIN_SIBLINGS if element.step in ("div", "td") else 2)
+    hands_all = (is_part and element.tag != "article") or element.tag not in _CONTAINERS
     parent.chars += element.chars
     parent.link_chars += element.link_chars
     parent.links += element.links + (element.tag == "a")
-    parent.score += element.score * (OUTWARD_SHARE if is_container else 1)
-    parent.has_headline |= element.tag == "h1" or (element.has_headline and not is_container)
+    parent.score += element.score * (1 if hands_all else OUTWARD_SHARE)
+    parent.has_headline |= element.tag == "h1" or (element.has_headline and hands_all)
     parent.holds_content |= element.holds_content
+    parent.holds_article |= element.holds_article
 
 
 class _Reader:
@@ -254,19 +263,17 @@ def _describe(element: Element, markup: str, in_article: bool) -> None:
         ]
         general = {_SERIAL_PART.sub("#", name.lower()) for name in classes}
         element.step = ".".join([element.tag, *sorted(general)]).replace(PATH_SEPARATOR, "")
-        if element.tag != "main":
-            # A heading's id is usually made from its words, and says nothing about its role.
-            own_id = "" if element.tag in _HEADINGS else attributes.get("id", "")
-            names = " ".join([*classes, own_id])
-            words = {word.lower() for word in _CLASS_WORD.findall(names)}
+        # A heading's id is usually made from its words, and says nothing about its role.
+        own_id = "" if element.tag in _HEADINGS else attributes.get("id", "")
+        words = {word.lower() for word in _CLASS_WORD.findall(" ".join([*classes, own_id]))}
         element.clutter = (
             "hidden" in attributes
             or attributes.get("aria-hidden") == "true"
             or attributes.get("role") in _CLUTTER_ROLES
             or _INVISIBLE.search(attributes.get("style", "")) is not None
-            or not words.isdisjoint(_CLUTTER_WORDS)
         )
     is_header = element.tag == "header" or "header" in words
     own_header = in_article or not words.isdisjoint(("article", "entry", "post"))
     element.clutter |= element.tag in _CLUTTER_TAGS or (is_header and not own_header)
+    element.named_as_clutter = not words.isdisjoint(_CLUTTER_WORDS)
     element.maybe_wrapper = element.tag == "form" or not words.isdisjoint(_WRAPPER_WORDS)

@@ -48,6 +48,9 @@ def pages_frame(spark, rows):
         (f"<article>a<div class=ad-slot>Buy</div>b<span hidden>x</span><aside>{STORY}", "a b"),
         (f"<article>Hi</article><div id=userComments><article>{STORY}</article></div>", "Hi"),
         ("<article><section>a <a>link</a></section><section>b</section></article>", "a link b"),
+        (f"<div><div class=part><h1>T</h1>{STORY}</div><div class=part>b</div>", f"T {STORY} b"),
+        ("<div class='page menu-open'><article class=comments-on><h1>T</h1>story", "T story"),
+        (f"<table><tr><td>{MENU}<td><p>{STORY}<td>A shorter note at its side.</table>", STORY),
         ("<p>cut off <a href='x", "cut off"),
     ],
 )
