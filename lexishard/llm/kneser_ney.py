@@ -32,6 +32,7 @@ ORDER = 3
 VOCABULARY_SIZE = 2048
 MAX_LOCAL_GRAMS = 1 << 20
 COUNT_BLOCK_BYTES = 4 << 20
+GRAMS_PER_TASK = 200_000
 
 # For n-grams seen once, twice and more often, where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -163,7 +164,7 @@ def _frequent_words(texts: DataFrame, limit: int) -> list[bytes]:
 def _estimate(longest: DataFrame, reader: GramReader) -> DataFrame:
     """The weights, from the counts of the longest n-grams."""
     spark, gram, count = longest.sparkSession, F.col("gram"), F.col("count")
-    tasks = tasks_for(spark, longest.count())
+    tasks = tasks_for(spark, longest.count(), GRAMS_PER_TASK)
     # Below the highest order, an n-gram's count is the number of different tokens before it.
     tables = [longest]
     for length in range(reader.order - 1, 0, -1):
@@ -190,7 +191,9 @@ def _estimate(longest: DataFrame, reader: GramReader) -> DataFrame:
             .join(lower.select(gram.alias("suffix"), F.col("probability").alias("lower")), "suffix")
         )
         probability = (own + inherited).alias("probability")
-        lower = stage(level.select(gram, probability, _weight(1 + own / inherited), "seen"), tasks)
+        lower = level.select(gram, probability, _weight(1 + own / inherited), "seen")
+        # The highest order is by far the largest, and the only one that is read just once.
+        lower = stage(lower, tasks) if shorter + 1 < reader.order else lower
         terms.append(lower.select(gram, "weight", "seen"))
         terms.append(contexts.select("context", _weight(F.col("backoff")), F.lit(0)))
     sums = [F.sum(name).alias(name) for name in ("weight", "seen")]
@@ -202,18 +205,20 @@ def _weight(factor: Column) -> Column:
 
 
 def _least_local_count(weights: DataFrame, limit: int) -> int:
-    """The smallest power of two that at most ``limit`` n-grams reach as their count."""
-    sizes = weights.where(F.col("seen") > 0).groupBy(F.length(F.bin("seen"))).count().collect()
-    taken = 0
-    for bits, size in sorted(sizes, reverse=True):
+    """A count that at most ``limit`` n-grams reach, from a histogram of 500 bands at most."""
+    dropped_bits = F.greatest(F.length(F.bin("seen")) - 4, F.lit(0))
+    width = F.call_function("shiftleft", F.lit(1).cast("bigint"), dropped_bits)
+    band_end = F.col("seen") - F.col("seen") % width + width
+    bands, taken = weights.where(F.col("seen") > 0).groupBy(band_end).count().collect(), 0
+    for end, size in sorted(bands, reverse=True):
         taken += size
         if taken > limit:
-            return 1 << bits
+            return end
     return 1
 
 
 def _local_sums(reader: GramReader, local: DataFrame, sharded: DataFrame) -> Column:
-    """Per text: ``n_words``, the summed ``weight`` of its local n-grams, and its other ``grams``."""
+    """Per text: ``n_words``, the ``weight`` of all its local n-grams, and its other ``grams``."""
     bit = F.col("gram") % _FILTER_BITS
     flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))
     filled = sharded.groupBy(F.shiftright(bit, 6)).agg(F.bit_or(flag)).toArrow()

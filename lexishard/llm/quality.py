@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexishard.llm import kneser_ney
@@ -39,9 +39,9 @@ def classify_quality(
     in steps of 0.1%. A last column, ``key``, is the row's ``document_key("text", "lang")``.
 
     A null or blank text has no perplexity or bucket, and is not kept. Null and empty ``lang`` are
-    one language. A null ``doc_id`` is never trusted. Ties share a bucket and a verdict, and repeated
-    rows stay repeated. Without trusted text, all texts with words are kept. An empty table gives no
-    rows, and other columns are ignored.
+    one language. A null ``doc_id`` is never trusted. Ties share a bucket and a verdict, and
+    repeated rows stay repeated. Texts are scored whole, and without trusted text, all that have
+    words are kept. An empty table gives no rows, and other columns are ignored.
     """
     if not 0 < quantile <= 1 or margin <= 0:
         raise ValueError("quantile must be in (0, 1] and margin must be positive")
@@ -94,26 +94,11 @@ def drop_low_quality(documents: DataFrame, trusted_ids: DataFrame, **options) ->
 
 def _limits(scored: DataFrame, quantile: float) -> DataFrame:
     """Per language, the bins that end its first two thirds and the one its cutoff starts from."""
-    histogram = scored.groupBy("language", "bin").agg(
-        F.count("bin").alias("all"),
-        F.count_if(F.col("trusted") & F.col("held_out") & F.col("bin").isNotNull()).alias("good"),
-    )
-    language = Window.partitionBy("language")
-
-    def share_so_far(name: str, least_total: int) -> Column:
-        total = F.sum(name).over(language)
-        return F.when(total >= least_total, F.sum(name).over(language.orderBy("bin")) / total)
-
-    def reaching(name: str, share: float) -> Column:
-        return F.min(F.when(F.col(name) >= share, F.col("bin")))
-
-    shares = {"all": share_so_far("all", 1), "good": share_so_far("good", MIN_HELD_OUT)}
-    return (
-        histogram.withColumns(shares)
-        .groupBy("language")
-        .agg(
-            reaching("all", 1 / 3).alias("head"),
-            reaching("all", 2 / 3).alias("middle"),
-            F.coalesce(reaching("good", quantile), reaching("all", 1 / 2)).alias("reference"),
-        )
+    # An exact percentile keeps one count for each distinct value, and the bins bound their number.
+    good = F.when(F.col("trusted") & F.col("held_out"), F.col("bin"))
+    of_good = F.when(F.count(good) >= MIN_HELD_OUT, F.percentile(good, quantile))
+    return scored.groupBy("language").agg(
+        F.percentile("bin", 1 / 3).alias("head"),
+        F.percentile("bin", 2 / 3).alias("middle"),
+        F.coalesce(of_good, F.percentile("bin", 1 / 2)).alias("reference"),
     )
