@@ -121,8 +121,7 @@ def write_generated_text(
     texts = with_tidy_text(sequences, inputs.saved_vocabulary(spark, data_dir), ["sequence_id"])
     with inputs.output_versions(spark, output).publish() as folder:
         text_files.write_lines(texts, "sequence_id", folder, single_file)
-    overall = F.col("file_id") + F.col("line_no")
-    return text_files.read_lines(spark, folder).select(overall.alias("line_no"), "text")
+    return text_files.read_lines(spark, folder).select(F.col("offset").alias("line_no"), "text")
 
 
 WRITE_GENERATED_TEXT_SQL = f"""
