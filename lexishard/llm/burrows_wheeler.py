@@ -12,17 +12,19 @@ from lexishard.llm import flat
 _FIRST_DEPTH = 8
 
 
-def repeated_windows(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
-    """Whether the ``length`` bytes from each place lie in one part, and do so elsewhere too."""
+def find_repeats(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Where the repeated windows start, and where the first copy of each distinct window does.
+
+    A window is ``length`` bytes within one of the parts that ``offsets`` marks.
+    """
     order = suffix_array(data, length)
     common = bounded_lcp(data[order - 1], length)
-    whole = np.zeros(len(data), bool)
-    whole[flat.ranges(offsets[:-1], np.maximum(np.diff(offsets) - length + 1, 0))] = True
-    rows = whole[order]
-    heads = flat.run_heads(np.cumsum(common < length)[rows])
+    is_window = np.zeros(len(data), bool)
+    is_window[flat.ranges(offsets[:-1], np.maximum(np.diff(offsets) - length + 1, 0))] = True
+    rows = is_window[order]
+    places, heads = order[rows], flat.run_heads(np.cumsum(common < length)[rows])
     alone = heads & np.append(heads[1:], True)
-    whole[order[rows][alone]] = False
-    return whole
+    return places[~alone], np.minimum.reduceat(places, np.flatnonzero(heads))
 
 
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:

@@ -9,8 +9,9 @@ equal windows of the minimum length always meet:
    passage thus share a route, and travel as one piece of text.
 3. Equal pieces are counted and sent once. Whole routes are packed into shards, in which
    :mod:`lexishard.llm.burrows_wheeler` finds the repeats.
-4. The pieces of a route that is too large for a shard go through these steps again, as texts with
-   longer anchors. The last anchor is the whole window, so no group of any size stays undivided.
+4. A route that is too large for a shard is dealt over several. These pass on one copy of each of
+   their windows, which go through all steps again with longer anchors. The last anchor is the
+   whole window, so no group of any size stays undivided.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from lexishard.llm import flat
 from lexishard.llm.anchors import CHUNK_WINDOWS, anchor_runs
-from lexishard.llm.burrows_wheeler import repeated_windows
+from lexishard.llm.burrows_wheeler import find_repeats
 from lexishard.llm.frames import (
     KEY_TYPE,
     attach,
@@ -48,7 +49,7 @@ _STRETCHES = ((32, 14), (512, 10))
 
 _RUNS = f"key {KEY_TYPE}, anchor bigint, start bigint, n_windows bigint, sightings bigint"
 _PIECES = f"key {KEY_TYPE}, origin bigint, route bigint, data binary"
-_SPANS = f"key {KEY_TYPE}, start bigint, end bigint"
+_SPANS = f"key {KEY_TYPE}, start bigint, end bigint, unsettled binary"
 _RESULT = (
     "struct<n_bytes: bigint, n_removed: bigint, "
     "spans: array<struct<start: bigint, end: bigint>>, kept: binary>"
@@ -99,7 +100,7 @@ class _Search:
     max_route_bytes: int
 
     def spans(self, texts: DataFrame, anchor_lengths: list[int]) -> DataFrame:
-        """Byte ranges that cover the repeats of texts with ``key`` and ``data``; they may overlap."""
+        """Overlapping byte ranges that cover the repeats of texts with ``key`` and ``data``."""
         length, *longer = anchor_lengths
         pieces = stage(self._pieces(texts, length).withColumn("piece", content_key(F.col("data"))))
         distinct = stage(pieces.groupBy(F.col("piece").alias("key"), "route", "data").count())
@@ -107,19 +108,26 @@ class _Search:
         too_large = F.col("bytes") > self.max_route_bytes
         n_bytes, n_large = sizes.agg(F.zeroifnull(F.sum("bytes")), F.count_if(too_large)).first()
 
-        whole = [F.lit(0).alias("start"), F.length("data").alias("end")]
-        found, indexed = distinct.where(F.col("count") > 1).select("key", *whole), distinct
-        if longer and n_large:
-            large = sizes.where(too_large).select("route")
+        shards = distinct.withColumn("split", F.lit(False))
+        if goes_on := bool(longer and n_large):
+            large = sizes.where(too_large)
             large = F.broadcast(large) if n_large <= MAX_BROADCAST_ROUTES else large
-            again = stage(distinct.join(large, "route", "left_semi").select("key", "data"))
-            found = found.union(self.spans(again, longer))
-            indexed = distinct.join(large, "route", "left_anti")
-        shards = indexed.repartition(tasks_for(texts.sparkSession, n_bytes, TASK_BYTES), "route")
-        found = found.union(shards.sortWithinPartitions("route").mapInArrow(self._index, _SPANS))
-        return pieces.join(stage(found).withColumnRenamed("key", "piece"), "piece").select(
-            "key", *((F.col("origin") + F.col(edge)).alias(edge) for edge in ("start", "end"))
+            salt = F.pmod("key.low", F.ceil(2 * F.col("bytes") / self.max_route_bytes))
+            shards = distinct.join(large, "route", "left").withColumns(
+                {"split": salt.isNotNull(), "route": F.xxhash64("route", salt)}
+            )
+        found = stage(
+            shards.repartition(tasks_for(texts.sparkSession, n_bytes, TASK_BYTES), "route")
+            .sortWithinPartitions("route")
+            .mapInArrow(self._index, _SPANS)
         )
+        spans = found.where(F.col("unsettled").isNull()).drop("unsettled")
+        if goes_on:
+            salted = F.col("key").withField("low", F.xxhash64("key.low", "start"))
+            rest = found.where(F.col("unsettled").isNotNull()).withColumn("piece", salted)
+            again = self.spans(rest.select("piece", "unsettled").toDF("key", "data"), longer)
+            spans = spans.union(_placed(again, rest.withColumnRenamed("start", "origin")))
+        return _placed(spans, pieces)
 
     def _pieces(self, texts: DataFrame, anchor_length: int) -> DataFrame:
         def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,20 +153,42 @@ class _Search:
             lengths = np.add.reduceat(n_windows, np.flatnonzero(heads)) + self.window - 1
             text, start, route = text[heads], start[heads], route[heads]
             for part in flat.slices(lengths, flat.BLOCK_BYTES):
-                copied = data[flat.ranges(offsets[text[part]] + start[part], lengths[part])]
-                contents = flat.pack(copied, flat.offsets_of(lengths[part])).cast(pa.binary())
+                contents = _copy(data, offsets[text[part]] + start[part], lengths[part])
                 columns = [block["key"].take(text[part]), start[part], route[part], contents]
                 yield pa.record_batch(columns, ["key", "origin", "route", "data"])
 
     def _index(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The repeated spans of pieces, and with their bytes the spans that have to go on."""
         for shard in _shards(batches):
             data, offsets = flat.unpack(shard["data"])
-            at = np.flatnonzero(repeated_windows(data, offsets, self.window))
-            piece = flat.owners_of(np.diff(np.searchsorted(at, offsets)))
-            start = at - offsets[piece]
-            piece, start, end = _merged(offsets, piece, start, start + self.window)
-            keys = shard["key"].combine_chunks().take(piece)
-            yield pa.record_batch([keys, start, end], ["key", "start", "end"])
+            keys, piece_at = shard["key"].combine_chunks(), flat.owners_of(np.diff(offsets))
+            repeated, firsts = find_repeats(data, offsets, self.window)
+
+            copied = shard["count"].to_numpy() > 1
+            n_windows = np.diff(offsets) - self.window + 1
+            in_copies = flat.ranges(offsets[:-1][copied], n_windows[copied])
+            piece, start, end = self._runs(np.append(repeated, in_copies), piece_at, offsets)
+            columns = [keys.take(piece), start, end, pa.nulls(len(piece), pa.binary())]
+            yield pa.record_batch(columns, ["key", "start", "end", "unsettled"])
+
+            firsts = firsts[shard["split"].to_numpy()[piece_at[firsts]]]
+            piece, start, end = self._runs(firsts, piece_at, offsets)
+            contents = _copy(data, offsets[piece] + start, end - start)
+            columns = [keys.take(piece), start, end, contents]
+            yield pa.record_batch(columns, ["key", "start", "end", "unsettled"])
+
+    def _runs(self, places: np.ndarray, piece_at: np.ndarray, offsets: np.ndarray) -> tuple:
+        """The piece and byte range of each run of consecutive windows."""
+        starts = places - offsets[piece_at[places]]
+        pieces, starts, ends = _merged(offsets, piece_at[places], starts, starts + 1)
+        return pieces, starts, ends + self.window - 1
+
+
+def _placed(spans: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Move spans from each ``piece`` to the texts with that piece at their ``origin``."""
+    spans = spans.withColumnRenamed("key", "piece")
+    edges = [(F.col("origin") + F.col(edge)).alias(edge) for edge in ("start", "end")]
+    return pieces.select("key", "piece", "origin").join(spans, "piece").select("key", *edges)
 
 
 def _routes(runs: DataFrame) -> DataFrame:
@@ -188,6 +218,10 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _copy(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    return flat.pack(data[flat.ranges(starts, lengths)], flat.offsets_of(lengths)).cast(pa.binary())
+
+
 def _flattened(lists: pa.ListArray) -> list[np.ndarray]:
     """The row of each struct in a column of lists, followed by the structs' fields."""
     rows = flat.owners_of(pc.list_value_length(lists).fill_null(0).to_numpy())
