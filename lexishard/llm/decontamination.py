@@ -130,9 +130,9 @@ def find_contamination(
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows that :func:`find_contamination` finds clean, with their columns untouched."""
-    verdict = spare_name(documents, "contamination")
-    judged = find_contamination(documents, benchmark, output=verdict, **options)
-    return judged.where(~F.col(verdict)["contaminated"]).drop(verdict)
+    name = spare_name(documents, "contamination")
+    judged = find_contamination(documents, benchmark, output=name, **options)
+    return judged.where(~F.col(name)["contaminated"]).drop(name)
 
 
 def _parts(benchmark: DataFrame, limit: int) -> list[DataFrame]:

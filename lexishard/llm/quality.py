@@ -39,7 +39,7 @@ def classify_quality(
     in steps of 0.1%. A last column, ``key``, is the row's ``document_key("text", "lang")``.
 
     A null or blank text has no perplexity or bucket, and is not kept. Null and empty ``lang`` are
-    one language. A null ``doc_id`` is never trusted. Ties share a bucket and a verdict, and
+    one language. A null ``doc_id`` is never trusted. Ties share a bucket and an outcome, and
     repeated rows stay repeated. Texts are scored whole, and without trusted text, all that have
     words are kept. An empty table gives no rows, and other columns are ignored.
     """
@@ -65,7 +65,7 @@ def classify_quality(
     marked = scored.join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
     limits = stage(_limits(marked, quantile))
 
-    cutoff = margin * F.exp(F.col("reference") / BINS_PER_NAT)
+    cutoff = margin * F.exp(F.col("usual") / BINS_PER_NAT)
     bucket = (
         F.when(F.col("bin") <= F.col("head"), "head")
         .when(F.col("bin") <= F.col("middle"), "middle")
@@ -100,5 +100,5 @@ def _limits(scored: DataFrame, quantile: float) -> DataFrame:
     return scored.groupBy("language").agg(
         F.percentile("bin", 1 / 3).alias("head"),
         F.percentile("bin", 2 / 3).alias("middle"),
-        F.coalesce(of_good, F.percentile("bin", 1 / 2)).alias("reference"),
+        F.coalesce(of_good, F.percentile("bin", 1 / 2)).alias("usual"),
     )

@@ -24,6 +24,7 @@ from lexishard.llm.words import Words
 BLOCK_BYTES = 6 << 20
 NODE_NUMBER_BITS = 48
 ODDNESS_STEPS = 1 << 12
+MAX_REMEMBERED_TEXTS = 1 << 18
 
 _COUNTS = "block int, bucket int, marks binary, counts binary"
 _SETS = f"text_key {KEY_TYPE}, node bigint, size bigint, shared array<bigint>"
@@ -77,7 +78,7 @@ def ordered_sets(documents: DataFrame, text_bytes: int, width: int, min_percent:
 
 
 def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drops the copies within a task, so that no block is sent a text more than once per task."""
+    """Drops the copies of texts that a task remembers, so that they do not flood one block."""
     seen: set[tuple[int, int]] = set()
     for batch in flat.row_blocks(batches, "text"):
         fresh = []
@@ -85,6 +86,8 @@ def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             fresh.append(key not in seen)
             seen.add(key)
         yield batch.filter(fresh)
+        if len(seen) > MAX_REMEMBERED_TEXTS:
+            seen.clear()
 
 
 @dataclass(frozen=True)
@@ -134,6 +137,7 @@ class _Steps:
         totals = totals[answer[at]]
         order = np.lexsort((totals, owners))
         shared, totals = hashes[at[order]].view(np.int64), totals[order]
+        # A set is the odder, the more of its shingles are much rarer than its median one.
         medians = totals[(offsets[owners] + offsets[owners + 1]) // 2]
         n_typical = np.bincount(owners[totals > medians // 2], minlength=len(sizes))
         oddness = (sizes - n_typical) * ODDNESS_STEPS // np.maximum(sizes, 1)
