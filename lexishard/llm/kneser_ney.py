@@ -40,8 +40,9 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Weights are whole multiples of this many nats, so their sums do not depend on any order.
 WEIGHT_UNIT = 2.0**-28
 
-# A prime: the size of the bitmap that tells which n-grams the sharded table may hold.
-_FILTER_BITS = 67_108_859
+# The size of the bitmap that tells which n-grams the sharded table may hold. It is a prime far from
+# any power of two; near one, remainders would keep the tokens' bit fields apart and collide often.
+_FILTER_BITS = 61_803_419
 
 
 @dataclass(frozen=True)
