@@ -34,6 +34,9 @@ MAX_LOCAL_GRAMS = 1 << 20
 COUNT_BLOCK_BYTES = 4 << 20
 GRAMS_PER_TASK = 200_000
 
+# The model's shards are joined in this many turns, each of which frees its shuffle files.
+JOIN_TURNS = 3
+
 # For n-grams seen once, twice and more often, where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -133,12 +136,12 @@ def score(rows: DataFrame, model: KneserNey, max_local_grams: int = MAX_LOCAL_GR
     row, sums, rest = (spare_name(rows, name) for name in ("row", "sums", "rest"))
     started = rows.withColumns({sums: local_sums, row: F.monotonically_increasing_id()})
     started = stage(started.drop("text"))
-    joined = (
-        started.select(row, F.explode(F.col(sums)["grams"]).alias("gram"))
-        .join(sharded, "gram")
-        .groupBy(row)
-        .agg(F.sum("weight").alias(rest))
-    )
+    grams, turns = started.select(row, F.explode(F.col(sums)["grams"]).alias("gram")), []
+    for turn in range(JOIN_TURNS):
+        is_due = F.pmod(F.xxhash64("gram"), F.lit(JOIN_TURNS)) == turn
+        weighted = grams.where(is_due).join(sharded.where(is_due), "gram")
+        turns.append(stage(weighted.groupBy(row).agg(F.sum("weight").alias(rest))))
+    joined = reduce(DataFrame.union, turns).groupBy(row).agg(F.sum(rest).alias(rest))
     started = started.withColumn(sums, F.col(sums).dropFields("grams"))
     n_words = F.col(sums)["n_words"]
     nats = (F.col(sums)["weight"] + F.zeroifnull(rest)) * -WEIGHT_UNIT / (n_words + 1)
@@ -195,10 +198,12 @@ def _estimate(longest: DataFrame, reader: GramReader) -> DataFrame:
         lower = level.select(gram, probability, _weight(1 + own / inherited), "seen")
         # The highest order is by far the largest, and the only one that is read just once.
         lower = stage(lower, tasks) if shorter + 1 < reader.order else lower
-        terms.append(lower.select(gram, "weight", "seen"))
         terms.append(contexts.select("context", _weight(F.col("backoff")), F.lit(0)))
+        terms.append(lower.select(gram, "weight", "seen"))
+    # The longest n-grams are no contexts, so theirs are the only weights of a single term.
+    *summed, single = terms
     sums = [F.sum(name).alias(name) for name in ("weight", "seen")]
-    return stage(reduce(DataFrame.union, terms).groupBy("gram").agg(*sums), tasks)
+    return stage(reduce(DataFrame.union, summed).groupBy("gram").agg(*sums).union(single), tasks)
 
 
 def _weight(factor: Column) -> Column:
