@@ -51,11 +51,14 @@ _CLUTTER_ROLES = _names(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search"
 )
 _CLUTTER_WORDS = _names(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation "
+    "ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs "
+    "comment comments consent cookie cookies disqus footer gdpr masthead menu modal nav navigation "
     "newsletter notice pager pagination popup promo related replies reply share sharing social "
     "sponsor sponsored subscribe toolbar topbar"
 )
+# Such a word is often run together with the kind of box it names, as in "commentlist".
+_BOX_WORDS = _names("area banner bar block box container form links list section slot wrap wrapper")
+_CLUTTER_NAMES = _CLUTTER_WORDS | {word + box for word in _CLUTTER_WORDS for box in _BOX_WORDS}
 # These often wrap a whole page, so a headline inside is enough to overrule them.
 _WRAPPER_WORDS = _names("aside side sidebar widget")
 
@@ -66,8 +69,12 @@ _MARKUP = re.compile(
     re.S | re.X,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_RAW_TEXT_END = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.I) for tag in _RAW_TEXT}
+_RAW_TEXT_END = {tag: re.compile(rf"</{tag}\b[^>]*>?", re.I) for tag in _RAW_TEXT}
 _STATE_CLASS = re.compile(r"(?:^|[-_])(?:has|is|no|not|with|without|tag|category)[-_]")
+_SWITCH_CLASS = re.compile(r"[-_](?:open|closed|on|off|enabled|disabled|allowed|free)$")
+_COMMENTS_HEADING = re.compile(
+    r"\d+ (?:comments?|repl(?:y|ies))|comments ?\(\d+\)|leave a (?:comment|reply)", re.I
+)
 _CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _SERIAL_PART = re.compile(r"(?<![a-z0-9])[a-z]*\d[a-z0-9]*")
@@ -180,6 +187,7 @@ class _Reader:
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = self._inline_clutter = 0
+        self._never_ended: set[str] = set()
 
         position = 0
         while match := _MARKUP.search(html, position):
@@ -192,12 +200,19 @@ class _Reader:
             if closing:
                 self._close(tag)
             elif tag in _RAW_TEXT:
-                position = _RAW_TEXT_END[tag].search(html, position).end()
+                position = self._skip_raw_text(html, position, tag, attributes.endswith("/"))
             else:
                 self._open(tag, attributes)
         self._add_text(html[position:])
         self._end_block()
 
+    def _skip_raw_text(self, html: str, start: int, tag: str, self_closed: bool) -> int:
+        """Where markup resumes. Without an end tag, only a self-closed element leaves any."""
+        if tag not in self._never_ended and (end := _RAW_TEXT_END[tag].search(html, start)):
+            return end.end()
+        self._never_ended.add(tag)
+        return start if self_closed else len(html)
+
     def _current_block(self) -> Element:
         return self._stack[-1].block or self._stack[-1]
 
@@ -211,6 +226,8 @@ class _Reader:
     def _end_block(self) -> None:
         if words := "".join(self._parts).split():
             owner, text = self._current_block(), " ".join(words)
+            if owner.tag in _HEADINGS and owner.parent.first_block == len(self.blocks):
+                owner.parent.maybe_wrapper |= _COMMENTS_HEADING.fullmatch(text) is not None
             self.blocks.append((owner, text))
             chars = len(text) - len(words) + 1
             link_chars = min(self._link_chars, chars)
@@ -233,6 +250,9 @@ class _Reader:
         element = Element(tag, tag, self._stack[-1], first_block=len(self.blocks))
         element.block = self._current_block() if inline else None
         _describe(element, attributes, self._open_tags["article"] + self._open_tags["main"] > 0)
+        # In a listing, classes such as "comment" only colour the code.
+        if inline and not self._open_tags["pre"] + self._open_tags["code"]:
+            element.clutter |= element.named_as_clutter
         self._inline_clutter += inline and element.clutter
         self._open_tags[tag] += 1
         self._stack.append(element)
@@ -253,27 +273,36 @@ class _Reader:
                 break
 
 
+def _naming_classes(tag: str, attribute: str) -> list[str]:
+    """The classes that say what an element is, without those for its state, like "nav-open"."""
+    classes = [name for name in attribute.split() if not _STATE_CLASS.search(name)]
+    steady = [name for name in classes if not _SWITCH_CLASS.search(name)]
+    return steady if steady or tag in ("article", "main") else classes
+
+
 def _describe(element: Element, markup: str, in_article: bool) -> None:
     """Set an element's path step and its marks of clutter from its tag and attributes."""
     words = set()
     if markup:
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(markup)}
-        classes = [
-            name for name in attributes.get("class", "").split() if not _STATE_CLASS.search(name)
-        ]
+        classes = _naming_classes(element.tag, attributes.get("class", ""))
         general = {_SERIAL_PART.sub("#", name.lower()) for name in classes}
         element.step = ".".join([element.tag, *sorted(general)]).replace(PATH_SEPARATOR, "")
-        # A heading's id is usually made from its words, and says nothing about its role.
-        own_id = "" if element.tag in _HEADINGS else attributes.get("id", "")
-        words = {word.lower() for word in _CLASS_WORD.findall(" ".join([*classes, own_id]))}
+        # The id of a heading or its anchor is made from its words, and says nothing about its role.
+        in_heading = (element.block or element).tag in _HEADINGS
+        own_id = "" if in_heading else attributes.get("id", "")
+        names = " ".join([*classes, own_id, attributes.get("itemprop", "")])
+        words = {word.lower() for word in _CLASS_WORD.findall(names)}
+        # A label is free text, so it only counts as a whole.
+        words.add(attributes.get("aria-label", "").strip().lower())
         element.clutter = (
             "hidden" in attributes
             or attributes.get("aria-hidden") == "true"
-            or attributes.get("role") in _CLUTTER_ROLES
+            or attributes.get("role", "").lower() in _CLUTTER_ROLES
             or _INVISIBLE.search(attributes.get("style", "")) is not None
         )
     is_header = element.tag == "header" or "header" in words
     own_header = in_article or not words.isdisjoint(("article", "entry", "post"))
     element.clutter |= element.tag in _CLUTTER_TAGS or (is_header and not own_header)
-    element.named_as_clutter = not words.isdisjoint(_CLUTTER_WORDS)
+    element.named_as_clutter = not words.isdisjoint(_CLUTTER_NAMES)
     element.maybe_wrapper = element.tag == "form" or not words.isdisjoint(_WRAPPER_WORDS)

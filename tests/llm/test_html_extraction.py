@@ -52,6 +52,18 @@ def pages_frame(spark, rows):
         ("<div class='page menu-open'><article class=comments-on><h1>T</h1>story", "T story"),
         (f"<table><tr><td>{MENU}<td><p>{STORY}<td>A shorter note at its side.</table>", STORY),
         ("<p>cut off <a href='x", "cut off"),
+        ("<p>one <span class=advert>Buy</span> two<ins class=adsbygoogle>Buy</ins>", "one two"),
+        ("<pre>x = 1 <span class=comment># why</span></pre>", "x = 1 # why"),
+        ("<h2><span id=Market_share>Market share</span></h2>grew", "Market share grew"),
+        ("<article class=comments-open>story</article>", "story"),
+        ("<div class='page nav-open'>story<p class=comments-closed>Closed.</div>", "story"),
+        ("<article>story<ol class=commentlist><li>First!</ol><div class=navbar>Up</div>", "story"),
+        ("<article>story<div itemprop=comment>First!</div><p role=Navigation>Up", "story"),
+        ("<article><p aria-label=Advertisement>Buy<p aria-label='Market share'>story", "story"),
+        ("<article>story<section><h2>3 Comments</h2><p>First!</section>", "story"),
+        ("<article>a<section><h2>Comments</h2><p>start with #", "a Comments start with #"),
+        ("<script src='x'/><iframe src='y'/><p>story", "story"),
+        ("<script src='x'/>code()</script><p>story<script>cut(", "story"),
     ],
 )
 def test_one_page_alone(markup, expected):
@@ -61,6 +73,7 @@ def test_one_page_alone(markup, expected):
 def test_hostile_pages_take_linear_time():
     assert text_of("<div><b>" * 20_000 + "deep" + "</i>" * 20_000) == "deep"
     assert text_of("<p>x" + "<a b='" * 50_000) == "x"
+    assert text_of("<script/>" * 100_000 + "x") == "x"
     assert text_of("&#" + "9" * 9_000 + ";") == "\N{REPLACEMENT CHARACTER}"
 
 
@@ -70,6 +83,11 @@ def test_any_markup_is_accepted(parts):
     assert set(text_of("".join(parts))) <= {"x", " "}
 
 
+def test_the_state_of_a_page_does_not_change_its_path():
+    pages = [Page(f"<div class='page {state}'>{STORY}") for state in ("", "nav-open", "is-wide")]
+    assert {page.best_container().path() for page in pages} == {"body>div.page"}
+
+
 def test_the_host_outvotes_a_page_whose_side_column_is_longer(spark):
     def page(number, story, side):
         markup = f"<div class='entry-{number} box'>{story}</div><div class=c>{side}</div>"
