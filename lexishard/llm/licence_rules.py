@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+# The identifier of any stretch of text that is no known sentence.
+OTHER_TEXT = "other"
+
 # From the most restrictive to the least.
 CATEGORIES = (
     "proprietary",
@@ -49,7 +52,16 @@ _GRANT = (
 )
 _ANY_WORDS = r"(?: [\p{L}\p{N}]+){1,14}"
 _GNU_TITLES = {"GPL": "", "LGPL": "(?:lesser|library) ", "AGPL": "affero "}
-_GNU_VERSIONS = [("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0")]
+# Each version with the date that its title bears.
+_GNU_VERSIONS = [
+    ("GPL", "1.0", "february 1989"),
+    ("GPL", "2.0", "june 1991"),
+    ("GPL", "3.0", "29 june 2007"),
+    ("LGPL", "2.0", "june 1991"),
+    ("LGPL", "2.1", "february 1999"),
+    ("LGPL", "3.0", "29 june 2007"),
+    ("AGPL", "3.0", "19 november 2007"),
+]
 _COMMONS_TERMS = {
     "BY": "(?:by|attribution)",
     "NC": "(?:nc|non ?commercial)",
@@ -83,6 +95,14 @@ _NOTICE_SENTENCES = {
         "or without fee is hereby granted provided that the above copyright notice and this "
         "permission notice appear in all copies"
     ),
+    "zero_clause_permission": (
+        "permission to use copy modify and(?: or)? distribute this software for any purpose with "
+        "or without fee is hereby granted"
+    ),
+    "isc_disclaimer": (
+        "the software is provided as is and the author disclaims all warranties with regard to "
+        "this software including all implied warranties of merchantability and fitness"
+    ),
     "bsd_permission": (
         "redistribution and use in source and binary forms with or without modification are "
         "permitted provided that the following conditions are met"
@@ -96,27 +116,59 @@ _NOTICE_SENTENCES = {
         "of conditions and the following disclaimer in the documentation and or other materials "
         "provided with the distribution"
     ),
+    "bsd_advertising": (
+        "(?:3 )?all advertising materials mentioning features or use of this software must display "
+        "the following acknowledge?ment"
+    ),
+    "bsd_credit": r"this product includes software developed by[^\n]*",
     "bsd_endorsement": (
-        f"(?:3 )?neither the name of{_ANY_WORDS} may be used to endorse or promote products "
-        "derived from this software without specific prior written permission"
+        f"(?:[34] )?(?:neither the name of{_ANY_WORDS} may|the names? of{_ANY_WORDS} may not) be "
+        "used to endorse or promote products derived from this software without specific prior "
+        "written permission"
+    ),
+    "zlib_permission": (
+        "permission is granted to anyone to use this software for any purpose including commercial "
+        "applications and to alter it and redistribute it freely subject to the following "
+        "restrictions"
     ),
+    "zlib_origin": "(?:1 )?the origin of this software must not be misrepresented",
+    "apache_title": "apache license version 2 0 january 2004",
+    "apache_contribution": (
+        "the asf licenses this file to you under the apache license version 2 0 the license"
+    ),
+    "boost_title": "boost software license version 1 0 august 17th 2003",
+    "commons_zero_title": "creative commons legal code cc0 1 0 universal",
     "apache_compliance": "you may not use this file except in compliance with the license",
+    "gnu_placeholder": "copyright c (?:year|yyyy|19yy) name of author",
+    "old_mozilla_notice": (
+        "the contents of this file are subject to the mozilla public license version 1 1 the "
+        "license"
+    ),
     "mozilla_notice": (
         "this source code form is subject to the terms of the mozilla public license v 2 0"
     ),
     "unlicense_release": "this is free and unencumbered software released into the public domain",
 }
 _BSD_CLAUSES = ("bsd_permission", "bsd_source", "bsd_binary")
+_BSD_ADVERTISING = ("bsd_advertising", "bsd_credit", f"{OTHER_TEXT}?")
 _NOTICE_RULES = [
+    ("BSD-4-Clause", "permissive", (*_BSD_CLAUSES, *_BSD_ADVERTISING, "bsd_endorsement")),
     ("BSD-3-Clause", "permissive", (*_BSD_CLAUSES, "bsd_endorsement")),
     ("BSD-2-Clause", "permissive", _BSD_CLAUSES),
     ("MIT", "permissive", ("mit_permission", "mit_notice")),
     ("Apache-2.0", "permissive", ("names_Apache-2.0", "apache_compliance")),
-    ("ISC", "permissive", ("isc_permission",)),
+    ("Apache-2.0", "permissive", ("apache_contribution", "apache_compliance")),
+    ("Apache-2.0", "permissive", ("apache_title",)),
+    ("ISC", "permissive", ("isc_permission", "isc_disclaimer?")),
+    ("0BSD", "permissive", ("zero_clause_permission", "isc_disclaimer")),
+    ("Zlib", "permissive", ("zlib_permission", "zlib_origin")),
+    ("BSL-1.0", "permissive", ("boost_title",)),
+    ("CC0-1.0", "public-domain", ("commons_zero_title",)),
+    ("MPL-1.1", "weak-copyleft", ("old_mozilla_notice", "apache_compliance")),
     ("MPL-2.0", "weak-copyleft", ("mozilla_notice",)),
     ("Unlicense", "public-domain", ("unlicense_release",)),
 ]
-_CUES = ("under", "licen", "reserved", "permission", "redistribution", "endorse", "unencumbered")
+_CUES = tuple("author legal licen permission redistribution reserved software under".split())
 
 
 def standard_catalogue() -> Catalogue:
@@ -127,12 +179,18 @@ def standard_catalogue() -> Catalogue:
         ("Apache-2.0", "permissive", f"apache(?: license)? {_version('2.0')}"),
         ("BSD-2-Clause", "permissive", "(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
         ("BSD-3-Clause", "permissive", "(?:bsd 3 clause|3 clause bsd|new bsd)"),
+        ("0BSD", "permissive", "(?:0bsd|zero clause bsd)"),
+        ("Zlib", "permissive", "zlib"),
+        ("BSL-1.0", "permissive", f"(?:bsl|boost software license) {_version('1.0')}"),
+        ("EPL-1.0", "weak-copyleft", f"(?:epl|eclipse public license) {_version('1.0')}"),
+        ("EPL-2.0", "weak-copyleft", f"(?:epl|eclipse public license) {_version('2.0')}"),
         ("MPL-2.0", "weak-copyleft", f"(?:mpl|mozilla public license) {_version('2.0')}"),
         ("CC0-1.0", "public-domain", "cc0(?: 1 0)?(?: universal)?"),
         ("Unlicense", "public-domain", "unlicense"),
     ]
     sentences, rules = dict(_NOTICE_SENTENCES), list(_NOTICE_RULES)
-    for family, number in _GNU_VERSIONS:
+    for family, number, date in _GNU_VERSIONS:
+        edition = f"{family}-{number}"
         category = "weak-copyleft" if family == "LGPL" else "copyleft"
         title = f"gnu {_GNU_TITLES[family]}general public license"
         name = f"(?:{title} |(?:gnu )?{family.lower()} ?){_version(number)}"
@@ -141,11 +199,15 @@ def standard_catalogue() -> Catalogue:
             f"the terms of the {title} as published by the free software foundation "
             f"(?:either )?{_version(number)}(?: of the license)?"
         )
+        # The full text bears a title, and ends with a sample notice that grants no later version.
+        sentences[f"title_{edition}"] = f"{title} {_version(number)} {date}"
+        for steps in ((f"title_{edition}",), ("gnu_placeholder", f"grants_{edition}-or-later")):
+            rules.append((f"{edition}-only", category, steps))
         for scope, ending in (
             ("or-later", " or(?: at your option)?(?: any)? later(?: version)?"),
             ("only", "(?: only)?"),
         ):
-            licence = f"{family}-{number}-{scope}"
+            licence = f"{edition}-{scope}"
             names.append((licence, category, name + ending))
             sentences[f"grants_{licence}"] = notice + ending
             rules.append((licence, category, (f"grants_{licence}",)))

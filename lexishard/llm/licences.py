@@ -12,9 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexishard.llm.frames import spare_name
-from lexishard.llm.licence_rules import CATEGORIES, Catalogue, Rule, standard_catalogue
-
-OTHER_TEXT = "other"
+from lexishard.llm.licence_rules import CATEGORIES, OTHER_TEXT, Catalogue, Rule, standard_catalogue
 
 _BREAK = "\n"
 _SENTENCE_END = r"[.!?;:](?![\p{L}\p{N}])|[\r|]"

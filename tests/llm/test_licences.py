@@ -27,6 +27,26 @@ BSD_ENDORSEMENT = """
 3. Neither the name of Example, Inc. nor the names of its contributors may be used to endorse or
    promote products derived from this software without specific prior written permission.
 """
+BSD_ADVERTISING = """
+3. All advertising materials mentioning features or use of this software
+   must display the following acknowledgement:
+     This product includes software developed by the University of
+     Nowhere and its contributors.
+4. The name of the author may not be used to endorse or promote products
+   derived from this software without specific prior written permission.
+"""
+FREE_GRANT = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted"""
+ISC_CONDITION = """,
+provided that the above copyright notice and this permission notice appear in all copies"""
+ISC_DISCLAIMER = """.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS."""
+ZLIB = """Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote it."""
 APACHE_HEADER = """/*\r
  * Licensed under the Apache License, Version 2.0 (the "License");\r
  * you may not use this file except in compliance with the License.\r
@@ -35,6 +55,13 @@ GPL_HEADER = """# This program is free software: you can redistribute it and/or
 # it under the terms of the GNU General Public License as published by
 # the Free Software Foundation, either version 3 of the License, or
 # (at your option) any later version."""
+GPL_SAMPLE = """GNU GENERAL PUBLIC LICENSE
+Version 3, 29 June 2007
+How to Apply These Terms to Your New Programs
+Copyright (C) <year>  <name of author>
+"""
+OLD_MOZILLA_HEADER = """The contents of this file are subject to the Mozilla Public License
+Version 1.1 (the "License"); you may not use this file except in compliance with the License."""
 
 # Each text with its licences, its category and its number of unexplained sentences.
 CASES = [
@@ -42,8 +69,19 @@ CASES = [
     (BSD_OPENING + BSD_SOURCE + BSD_BINARY + BSD_ENDORSEMENT, ["BSD-3-Clause"], "permissive", 0),
     (BSD_OPENING + BSD_BINARY + BSD_SOURCE, [RESERVED], "proprietary", 3),
     (BSD_OPENING + BSD_SOURCE + "You must pay." + BSD_BINARY, [RESERVED], "proprietary", 3),
+    (BSD_OPENING + BSD_SOURCE + BSD_BINARY + BSD_ADVERTISING, ["BSD-4-Clause"], "permissive", 0),
+    (FREE_GRANT + ISC_CONDITION + ISC_DISCLAIMER, ["ISC"], "permissive", 0),
+    (FREE_GRANT + ISC_DISCLAIMER, ["0BSD"], "permissive", 0),
+    (FREE_GRANT + "\nto those who pay" + ISC_DISCLAIMER, [], None, 2),
+    (ZLIB, ["Zlib"], "permissive", 0),
+    ("GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n", ["GPL-2.0-only"], "copyleft", 0),
+    ("Creative Commons Legal Code\n\nCC0 1.0 Universal\n", ["CC0-1.0"], "public-domain", 0),
+    ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"], "permissive", 0),
+    ("# SPDX-License-Identifier: EPL-2.0", ["EPL-2.0"], "weak-copyleft", 0),
     (APACHE_HEADER, ["Apache-2.0"], "permissive", 0),
     (GPL_HEADER, ["GPL-3.0-or-later"], "copyleft", 0),
+    (GPL_SAMPLE + GPL_HEADER, ["GPL-3.0-only"], "copyleft", 0),
+    (OLD_MOZILLA_HEADER, ["MPL-1.1"], "weak-copyleft", 0),
     ("// SPDX-License-Identifier: LGPL-2.1-only", ["LGPL-2.1-only"], "weak-copyleft", 0),
     ("no full stop\nRELEASED UNDER THE MIT LICENCE", ["MIT"], "permissive", 0),
     ("Licensed under CC BY-NC-SA 4.0. More.", ["CC-BY-NC-SA-4.0"], "non-commercial", 0),
