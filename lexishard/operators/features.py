@@ -17,8 +17,10 @@ from lexishard.model.network import EMBEDDING_DEVIATION, POSITION_BASE, Network,
 from lexishard.operators.joins import lookup_join
 from lexishard.operators.scoring import apply_network
 
-# A long text is attended in spans of this many positions, each of which may go to another task.
+# A long text is attended in spans of this many positions. They are dealt to tasks in parts, so
+# that the text's ids are shuffled once per part.
 SPAN_POSITIONS = 256
+SPANS_PER_PART = 16
 SPANS_PER_BLOCK = 512
 
 
@@ -95,14 +97,17 @@ def self_attention(sequences: DataFrame, tensors: Tensors) -> DataFrame:
             )
 
     length = F.array_size("token_ids")
-    spans = (
-        sequences.where(length > 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1, F.lit(SPAN_POSITIONS))))
-        .withColumn("end", F.least(F.col("start") + SPAN_POSITIONS, length))
-        .select("sequence_id", "token_ids", "start", "end")
-    )
+    texts = sequences.where(length > 0).withColumns({"start": F.lit(0), "end": length})
+    parts = spread(_cut(texts, SPAN_POSITIONS * SPANS_PER_PART))
     schema = "sequence_id bigint, pos int, attended array<double>, self_weight double"
-    return spread(spans).mapInArrow(attend, schema)
+    return _cut(parts, SPAN_POSITIONS).mapInArrow(attend, schema)
+
+
+def _cut(ranges: DataFrame, positions: int) -> DataFrame:
+    """Cut each text's range from ``start`` to ``end`` into ranges of so many positions at most."""
+    starts = F.explode(F.sequence("start", F.col("end") - 1, F.lit(positions)))
+    pieces = ranges.select("sequence_id", "token_ids", starts.alias("start"), "end")
+    return pieces.withColumn("end", F.least(F.col("start") + positions, "end"))
 
 
 def training_examples(

@@ -37,6 +37,19 @@ def test_attention_with_learned_matrices(spark):
     assert_same_rows(operators.self_attention(sequences, tensors), expected)
 
 
+def test_attention_of_texts_that_are_dealt_in_several_parts(spark, monkeypatch):
+    monkeypatch.setattr(operators, "SPAN_POSITIONS", 2)
+    monkeypatch.setattr(operators, "SPANS_PER_PART", 3)
+    tensors = Network.draw(Architecture(9, 4, 2), seed=0).tensors
+    rows = [(length, [pos % 9 for pos in range(length)]) for length in (1, 5, 6, 7, 20)]
+    expected = []
+    for sequence_id, token_ids in rows:
+        weights, attended = Model(tensors).attend(token_ids)
+        expected += [(sequence_id, pos, row, weights[pos, pos]) for pos, row in enumerate(attended)]
+    sequences = frame(spark, rows, "sequence_id bigint, token_ids array<bigint>")
+    assert_same_rows(operators.self_attention(sequences, tensors), expected)
+
+
 def test_embeddings_too_large_to_broadcast_give_the_same_rows(spark, odd, monkeypatch):
     broadcast = features.embed_windows(spark, odd.folder)
     monkeypatch.setattr("lexishard.operators.joins.fits_broadcast", lambda *_: False)
