@@ -1,7 +1,8 @@
 """An interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998), kept as a table.
 
-An n-gram is one integer, with a fixed number of bits for each of its tokens. Tokens start at 1, so
-n-grams of different lengths never collide, and 0 is the empty one.
+Every word and n-gram of the training text is counted. An n-gram's key is a 64-bit rolling hash of
+its tokens, and 0 is the key of the empty one. Below the single words lies a base probability that
+depends only on a word's shape; it is all that an unseen word gets.
 
 In the model, P(w | h) = a(h w) + g(h) P(w | h'), where h' is h without its first token. Taking
 logarithms, each order adds log g(h) if it knows h, and a further term if it knows h w. A text's
@@ -24,14 +25,10 @@ from pyspark.sql import functions as F
 from lexishard.cluster import local_frame
 from lexishard.llm import flat
 from lexishard.llm.frames import Shared, spare_name, stage, tasks_for
-from lexishard.llm.word_classes import END, START, WordClasses
-from lexishard.llm.words import Words
-from lexishard.operators.vocabulary import most_frequent
+from lexishard.llm.word_classes import END, SHAPES, START, word_tokens
 
 ORDER = 3
-VOCABULARY_SIZE = 2048
 MAX_LOCAL_GRAMS = 1 << 20
-COUNT_BLOCK_BYTES = 4 << 20
 GRAMS_PER_TASK = 200_000
 
 # The model's shards are joined in this many turns, each of which frees its shuffle files.
@@ -43,8 +40,15 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Weights are whole multiples of this many nats, so their sums do not depend on any order.
 WEIGHT_UNIT = 2.0**-28
 
-# The size of the bitmap that tells which n-grams the sharded table may hold. It is a prime far from
-# any power of two; near one, remainders would keep the tokens' bit fields apart and collide often.
+# A shape's base probability is spread over this many possible words for each word seen, so that an
+# unseen word stays far less likely than the rarest seen one, however large the vocabulary grows.
+POSSIBLE_PER_SEEN = 1000
+
+# A key is rotated by so many bits before the next token is folded in.
+_ROTATION = 21
+
+# The size of the bitmap that tells which n-grams the sharded table may hold; a prime. A large model
+# fills it, which sends more n-grams to the join and changes no result.
 _FILTER_BITS = 61_803_419
 
 
@@ -52,64 +56,52 @@ _FILTER_BITS = 61_803_419
 class GramReader:
     """Reads each text as ``order - 1`` start marks, its tokens and an end mark."""
 
-    classes: WordClasses
     order: int
 
-    @property
-    def bits(self) -> int:
-        """The width of one token in an n-gram."""
-        return self.classes.size.bit_length()
-
-    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The longest n-gram that ends at each token and end mark, and the offsets of the texts."""
-        tokens, offsets = self.classes.tokens(texts)
-        tokens = np.insert(tokens, offsets[1:], END)
+    def read(self, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+        """The n-gram that ends at each token and end mark, as columns, and the texts' offsets."""
+        tokens, offsets = word_tokens(texts)
+        columns = [np.insert(tokens, offsets[1:], END)]
         offsets = offsets + np.arange(len(offsets))
-        grams = tokens.copy()
-        for distance in range(1, self.order):
-            tokens = np.roll(tokens, 1)
-            tokens[offsets[:-1]] = START
-            grams |= tokens << distance * self.bits
-        return grams, offsets
-
-    def mask(self, length: int) -> int:
-        """Keeps the last ``length`` tokens of an n-gram."""
-        return (1 << length * self.bits) - 1
+        for _ in range(1, self.order):
+            columns.insert(0, np.roll(columns[0], 1))
+            columns[0][offsets[:-1]] = START
+        return columns, offsets
 
     def openings(self) -> list[int]:
-        """The contexts of a text's first token."""
-        return [START * self.mask(length) // self.mask(1) for length in range(1, self.order)]
+        """The keys of the contexts of a text's first token."""
+        return [_keys([np.array([START])] * length).item() for length in range(1, self.order)]
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """``weights`` has each ``gram``, its ``weight``, and how often it was ``seen`` in training."""
+    """``weights`` has each ``gram``, its ``weight``, and how often it was ``seen`` in training.
+
+    ``base`` has the base probability of one word of each shape.
+    """
 
     reader: GramReader
     weights: DataFrame
+    base: np.ndarray
 
 
-def train(
-    texts: DataFrame, order: int = ORDER, vocabulary_size: int = VOCABULARY_SIZE
-) -> KneserNey:
+def train(texts: DataFrame, order: int = ORDER) -> KneserNey:
     """Estimate a model from all of ``text``. Without any words, all tokens are equally likely.
 
-    N-grams are counted in each task before they are shuffled. The later groups, the n-grams of one
-    context or one suffix, cannot have more rows than there are tokens.
+    Words and n-grams stay in tables; only counts of shapes and counts of counts are collected.
     """
+    if not 0 < order < 64:
+        raise ValueError("order must be from 1 to 63")
     texts = texts.select("text").where(F.col("text").rlike(r"\S"))
-    reader = GramReader(WordClasses(_frequent_words(texts, vocabulary_size)), order)
-    if not 0 < order * reader.bits < 64:
-        raise ValueError(f"with this vocabulary, order must be from 1 to {63 // reader.bits}")
+    reader, names = GramReader(order), [f"token{place}" for place in range(order)]
 
-    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in flat.row_blocks(batches, "text", COUNT_BLOCK_BYTES):
-            counted = np.unique(reader.read(block["text"])[0], return_counts=True)
-            yield pa.record_batch(list(counted), ["gram", "count"])
+    def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in flat.row_blocks(batches, "text"):
+            yield pa.record_batch(reader.read(block["text"])[0], names)
 
-    counted = texts.mapInArrow(count_grams, "gram bigint, count bigint").groupBy("gram")
-    longest = stage(counted.agg(F.sum("count").alias("count")).withColumn("seen", F.col("count")))
-    return KneserNey(reader, _estimate(longest, reader))
+    grams = texts.mapInArrow(list_grams, ", ".join(f"{name} bigint" for name in names))
+    longest = stage(grams.groupBy(*names).count()).withColumn("seen", F.col("count"))
+    return KneserNey(reader, *_estimate(longest, names))
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
@@ -131,7 +123,7 @@ def score(rows: DataFrame, model: KneserNey, max_local_grams: int = MAX_LOCAL_GR
     least_seen = _least_local_count(model.weights, max_local_grams)
     is_local = F.col("gram").isin(0, *model.reader.openings()) | (F.col("seen") >= least_seen)
     sharded = model.weights.where(~is_local)
-    local_sums = _local_sums(model.reader, model.weights.where(is_local), sharded)
+    local_sums = _local_sums(model, model.weights.where(is_local), sharded)
 
     row, sums, rest = (spare_name(rows, name) for name in ("row", "sums", "rest"))
     started = rows.withColumns({sums: local_sums, row: F.monotonically_increasing_id()})
@@ -152,58 +144,80 @@ def score(rows: DataFrame, model: KneserNey, max_local_grams: int = MAX_LOCAL_GR
     )
 
 
-def _frequent_words(texts: DataFrame, limit: int) -> list[bytes]:
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in flat.row_blocks(batches, "text", COUNT_BLOCK_BYTES):
-            words, counts = Words.of(block["text"]).to_arrow().value_counts().flatten()
-            yield pa.record_batch([words.cast(pa.binary()), counts], ["word", "freq"])
+def _keys(tokens: list[np.ndarray]) -> np.ndarray:
+    """The keys of n-grams, from the columns of their tokens."""
+    keys, *later = (column.view(np.uint64) for column in tokens)
+    for column in later:
+        keys = (keys << _ROTATION | keys >> 64 - _ROTATION) ^ column
+    return keys.view(np.int64)
 
-    counted = texts.mapInArrow(count_words, "word binary, freq bigint").groupBy("word")
-    # Words that occur once are left to their shapes, so that even a small model gets to see those.
-    counts = stage(counted.agg(F.sum("freq").alias("freq")).where(F.col("freq") > 1))
-    top = most_frequent(counts.withColumn("first_seen", F.col("word")), limit)
-    return sorted(bytes(row.word) for row in top.collect())
 
+def _key(names: list[str]) -> Column:
+    """What :func:`_keys` gives, for the named columns of a table."""
+    key = F.lit(0).cast("bigint")
+    for distance, name in enumerate(reversed(names)):
+        bits = distance * _ROTATION % 64
+        rotated = F.shiftleft(name, bits).bitwiseOR(F.shiftrightunsigned(name, -bits % 64))
+        key = key.bitwiseXOR(rotated)
+    return key
 
-def _estimate(longest: DataFrame, reader: GramReader) -> DataFrame:
-    """The weights, from the counts of the longest n-grams."""
-    spark, gram, count = longest.sparkSession, F.col("gram"), F.col("count")
+
+def _base(words: DataFrame, shape: Column) -> np.ndarray:
+    """One word's base probability for each shape, from the shapes of the different words seen."""
+    counts = np.ones(SHAPES)
+    for number, count in words.groupBy(shape).count().collect():
+        counts[number] += count
+    return counts / counts.sum() / (POSSIBLE_PER_SEEN * counts.sum())
+
+
+def _estimate(longest: DataFrame, names: list[str]) -> tuple[DataFrame, np.ndarray]:
+    """The weights and the base probabilities, from the counts of the longest n-grams."""
+    spark, count = longest.sparkSession, F.col("count")
     tasks = tasks_for(spark, longest.count(), GRAMS_PER_TASK)
     # Below the highest order, an n-gram's count is the number of different tokens before it.
     tables = [longest]
-    for length in range(reader.order - 1, 0, -1):
-        shorter = tables[0].groupBy(gram.bitwiseAND(reader.mask(length)).alias("gram"))
+    for first in range(1, len(names)):
+        shorter = tables[0].groupBy(*names[first:])
         counts = shorter.agg(F.count("*").alias("count"), F.sum("seen").alias("seen"))
         tables.insert(0, stage(counts, tasks))
 
-    uniform = [{"gram": 0, "probability": 1 / (reader.classes.size - 1), "seen": 0}]
-    lower = local_frame(spark, uniform, "gram bigint, probability double, seen bigint")
-    terms = [lower.select(gram, _weight(F.col("probability")), "seen")]
-    for shorter, grams in enumerate(tables):
+    shape = F.pmod(names[-1], F.lit(SHAPES))
+    base = _base(tables[0], shape)
+    shapes = [{"suffix": number, "lower": each} for number, each in enumerate(base.tolist())]
+    lower, terms = F.broadcast(local_frame(spark, shapes, "suffix bigint, lower double")), []
+    for length, grams in enumerate(tables, 1):
+        tokens = names[-length:]
         amounts = discounts(*grams.agg(*(F.count_if(count == n) for n in range(1, 5))).first())
         band = F.least(count, F.lit(3)).cast("int")
         freed = sum(amount * F.count_if(band == n) for n, amount in enumerate(amounts, 1))
-        grams = grams.withColumn("context", F.shiftright(gram, reader.bits))
+        grams = grams.select(
+            _key(tokens).alias("gram"),
+            _key(tokens[:-1]).alias("context"),
+            (_key(tokens[1:]) if length > 1 else shape).alias("suffix"),
+            "count",
+            "seen",
+        )
         contexts = grams.groupBy("context").agg(
             F.sum(count).alias("total"), (freed / F.sum(count)).alias("backoff")
         )
+        # Spark can split a common word's share of a join only if no aggregation is fused with it.
+        contexts = stage(contexts, tasks)
+        totals = contexts if length > 1 else F.broadcast(contexts)
         own = (count - F.element_at(F.lit(list(amounts)), band)) / F.col("total")
         inherited = F.col("backoff") * F.col("lower")
-        level = (
-            grams.join(contexts, "context")
-            .withColumn("suffix", gram.bitwiseAND(reader.mask(shorter)))
-            .join(lower.select(gram.alias("suffix"), F.col("probability").alias("lower")), "suffix")
-        )
+        level = grams.join(totals, "context").join(lower, "suffix")
         probability = (own + inherited).alias("probability")
-        lower = level.select(gram, probability, _weight(1 + own / inherited), "seen")
-        # The highest order is by far the largest, and the only one that is read just once.
-        lower = stage(lower, tasks) if shorter + 1 < reader.order else lower
-        terms.append(contexts.select("context", _weight(F.col("backoff")), F.lit(0)))
-        terms.append(lower.select(gram, "weight", "seen"))
+        level = level.select("gram", probability, _weight(1 + own / inherited), "seen")
+        # The highest order is the largest, and the only one that is read just once.
+        level = stage(level, tasks) if length < len(names) else level
+        lower = level.select(F.col("gram").alias("suffix"), F.col("probability").alias("lower"))
+        backoffs = contexts.select("context", _weight(F.col("backoff")), F.lit(0))
+        terms += [backoffs.toDF("gram", "weight", "seen"), level.select("gram", "weight", "seen")]
     # The longest n-grams are no contexts, so theirs are the only weights of a single term.
     *summed, single = terms
     sums = [F.sum(name).alias(name) for name in ("weight", "seen")]
-    return stage(reduce(DataFrame.union, summed).groupBy("gram").agg(*sums).union(single), tasks)
+    weights = reduce(DataFrame.union, summed).groupBy("gram").agg(*sums).union(single)
+    return stage(weights, tasks), base
 
 
 def _weight(factor: Column) -> Column:
@@ -223,15 +237,16 @@ def _least_local_count(weights: DataFrame, limit: int) -> int:
     return 1
 
 
-def _local_sums(reader: GramReader, local: DataFrame, sharded: DataFrame) -> Column:
+def _local_sums(model: KneserNey, local: DataFrame, sharded: DataFrame) -> Column:
     """Per text: ``n_words``, the ``weight`` of all its local n-grams, and its other ``grams``."""
-    bit = F.col("gram") % _FILTER_BITS
+    bit = F.pmod("gram", F.lit(_FILTER_BITS))
     flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))
     filled = sharded.groupBy(F.shiftright(bit, 6)).agg(F.bit_or(flag)).toArrow()
     bitmap = np.zeros(_FILTER_BITS // 64 + 1, np.int64)
     bitmap[filled[0].to_numpy()] = filled[1].to_numpy()
     table = [column.to_numpy() for column in local.select("gram", "weight").toArrow()]
-    shared = Shared(local.sparkSession, (reader, *table, bitmap))
+    base = np.rint(np.log(model.base) / WEIGHT_UNIT).astype(np.int64)
+    shared = Shared(local.sparkSession, (model.reader, base, *table, bitmap))
 
     @F.arrow_udf("struct<n_words: bigint, weight: bigint, grams: array<bigint>>")
     def local_sums(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -242,19 +257,24 @@ def _local_sums(reader: GramReader, local: DataFrame, sharded: DataFrame) -> Col
 
 class _LocalScorer:
     def __init__(
-        self, reader: GramReader, grams: np.ndarray, weights: np.ndarray, bitmap: np.ndarray
+        self,
+        reader: GramReader,
+        base: np.ndarray,
+        grams: np.ndarray,
+        weights: np.ndarray,
+        bitmap: np.ndarray,
     ) -> None:
-        self._reader, self._bitmap = reader, bitmap
+        self._reader, self._base, self._bitmap = reader, base, bitmap
         self._grams, self._weights = pd.Index(grams), np.append(weights, 0)
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
         reader = self._reader
-        longest, offsets = reader.read(texts)
-        masks = [reader.mask(length + 1) for length in range(reader.order)]
-        grams = (longest[:, None] & masks).ravel()
+        tokens, offsets = reader.read(texts)
+        grams = np.stack([_keys(tokens[first:]) for first in range(reader.order)], axis=1).ravel()
         entries = self._grams.get_indexer(grams)
         per_token, *openings = self._weights[self._grams.get_indexer([0, *reader.openings()])]
         sums = np.add.reduceat(self._weights[entries], reader.order * offsets[:-1])
+        sums += np.add.reduceat(self._base[tokens[-1] % SHAPES], offsets[:-1])
         sums += per_token * np.diff(offsets) + sum(openings)
 
         others = np.flatnonzero(entries < 0)

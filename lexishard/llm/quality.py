@@ -24,7 +24,6 @@ def classify_quality(
     quantile: float = QUANTILE,
     margin: float = MARGIN,
     order: int = kneser_ney.ORDER,
-    vocabulary_size: int = kneser_ney.VOCABULARY_SIZE,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``bucket``, ``cutoff``, ``keep``.
 
@@ -50,7 +49,7 @@ def classify_quality(
         ids = F.broadcast(ids)
     held_out = F.pmod(F.xxhash64("text"), F.lit(100)) < HELD_OUT_PERCENT
     training = documents.select("doc_id", "text").where(~held_out).join(ids, "doc_id", "left_semi")
-    model = kneser_ney.train(training, order, vocabulary_size)
+    model = kneser_ney.train(training, order)
 
     rows = documents.select(
         "doc_id",

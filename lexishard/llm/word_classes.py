@@ -1,9 +1,12 @@
-"""Turns words into the tokens of a closed vocabulary, for a language model to count.
+"""Turns words into 64-bit tokens, for a language model to count without a list of words.
 
-A frequent word is a token of its own. Any other word is replaced by its shape, which says how it
-begins and ends, what it holds in between, whether it is very long and whether it repeats the word
-before it. A single token for all unknown words would make gibberish the likeliest of texts; shapes
-let the model learn that good text seldom shouts, stutters or runs into symbols.
+Every word is a token of its own: a hash of the word, with its shape in the lowest bits. The shape
+says how it begins and ends, what it holds in between, whether it is very long and whether it is
+part of a loop. It tells the model how plausible an unseen word is, as good text seldom shouts,
+stutters or runs into symbols.
+
+A word or phrase that is repeated back to back has new tokens in each lap. N-grams are too short to
+see a loop, so one of common words would otherwise be the likeliest of texts.
 """
 
 from __future__ import annotations
@@ -11,7 +14,6 @@ from __future__ import annotations
 import string
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 from lexishard.llm import flat
@@ -24,8 +26,7 @@ _ENDINGS = (".", ",", "!?", ":;")
 _SHAPE = (4, 4 + len(_ENDINGS), 8, 2, 2)
 
 START, END = 1, 2
-_FIRST_SHAPE = 3
-_FIRST_WORD = _FIRST_SHAPE + int(np.prod(_SHAPE))
+SHAPES = int(np.prod(_SHAPE))
 
 
 def _byte_classes(*groups: str) -> np.ndarray:
@@ -42,33 +43,43 @@ _CLOSING = _byte_classes(*_ALPHANUMERIC, "", *_ENDINGS)
 _INNER_FLAGS = (1 << _OPENING >> 1).tobytes()
 
 
-class WordClasses:
-    """Tokens from 1 to ``size``: ``START``, ``END``, the shapes, and the given words."""
-
-    def __init__(self, vocabulary: list[bytes]) -> None:
-        self.vocabulary = vocabulary
-        self.size = _FIRST_WORD + len(vocabulary) - 1
-        self._known = pd.Index(Words.of(pa.array(vocabulary, pa.binary())).hashes())
-
-    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of all texts in a row, and the offsets of the texts."""
-        words = Words.of(texts)
-        hashes = words.hashes()
-        tokens = self._known.get_indexer(hashes) + _FIRST_WORD
-        is_new = flat.run_heads(hashes)
-        is_new[words.offsets[:-1][words.counts > 0]] = True
-
-        rare = np.flatnonzero(tokens < _FIRST_WORD)
-        first, lengths = words.starts[rare], words.lengths[rare]
-        last = first + lengths - 1
-        flags = np.frombuffer(words.data.tobytes().translate(_INNER_FLAGS), np.uint8)
-        inner = np.bitwise_or.reduceat(flags, np.stack([first + 1, last], axis=1).ravel())[::2]
-        features = (
-            _OPENING[words.data[first]],
-            _CLOSING[words.data[last]],
-            inner * (lengths > 2),
-            lengths > LONG_WORD_BYTES,
-            ~is_new[rare],
-        )
-        tokens[rare] = _FIRST_SHAPE + np.ravel_multi_index(features, _SHAPE)
-        return tokens, words.offsets
+def word_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all texts in a row, and the texts' offsets. A shape is ``token % SHAPES``."""
+    words = Words.of(texts)
+    hashes = words.hashes()
+    laps = _laps(hashes, words.counts)
+
+    first, lengths = words.starts, words.lengths
+    last = first + lengths - 1
+    flags = np.frombuffer(words.data.tobytes().translate(_INNER_FLAGS), np.uint8)
+    inner = np.bitwise_or.reduceat(flags, np.stack([first + 1, last], axis=1).ravel())[::2]
+    features = (
+        _OPENING[words.data[first]],
+        _CLOSING[words.data[last]],
+        inner * (lengths > 2),
+        lengths > LONG_WORD_BYTES,
+        laps > 0,
+    )
+    tokens = (hashes + flat.mix(laps.view(np.uint64))).view(np.int64)
+    return tokens // SHAPES * SHAPES + np.ravel_multi_index(features, _SHAPE), words.offsets
+
+
+def _laps(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each word, how often the phrase that ends with it has just been repeated in its text.
+
+    In a loop, word after word last occurred at the same distance. Three words in a row are followed
+    as well, for phrases that hold a word twice.
+    """
+    singles = flat.mix(hashes + flat.owners_of(counts).view(np.uint64))
+    triples = singles.copy()
+    for _ in range(2):
+        triples[1:] = flat.mix(triples[:-1]) + singles[1:]
+    places, laps = np.arange(len(hashes)), np.zeros(len(hashes), np.int64)
+    for keys in (singles, triples):
+        order = np.argsort(keys, kind="stable")
+        distances = np.empty_like(places)
+        distances[order] = np.diff(order, prepend=0) * ~flat.run_heads(keys[order])
+        streaks = places + 1 - np.maximum.accumulate(places * flat.run_heads(distances))
+        looping = np.flatnonzero((distances > 0) & (streaks >= distances))
+        laps[looping] = np.maximum(laps[looping], streaks[looping] // distances[looping])
+    return laps

@@ -64,10 +64,10 @@ def contamination(text, items, width=13):
 
 
 class KneserNey:
-    """The textbook recursion, over lists of tokens."""
+    """The textbook recursion, over lists of tokens. ``base`` gives a token's base probability."""
 
-    def __init__(self, sequences, order, n_tokens, start, end):
-        self.order, self.n_tokens, self.start, self.end = order, n_tokens, start, end
+    def __init__(self, sequences, order, base, start, end):
+        self.order, self.base, self.start, self.end = order, base, start, end
         counts = Counter(gram for tokens in sequences if tokens for gram in self.grams(tokens))
         self.followers, self.discounts = defaultdict(dict), {}
         for length in range(order, 0, -1):
@@ -90,9 +90,8 @@ class KneserNey:
         return [tuple(padded[at : at + self.order]) for at in range(len(tokens) + 1)]
 
     def probability(self, gram):
-        if not gram:
-            return 1 / self.n_tokens
-        lower, followers = self.probability(gram[1:]), self.followers.get(gram[:-1])
+        lower = self.probability(gram[1:]) if len(gram) > 1 else self.base(gram[0])
+        followers = self.followers.get(gram[:-1])
         if not followers:
             return lower
         amounts, count = self.discounts[len(gram)], followers.get(gram[-1], 0)

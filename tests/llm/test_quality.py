@@ -1,20 +1,27 @@
 from __future__ import annotations
 
 import random
+import string
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 
-from lexishard.llm import jobs, kneser_ney
+from lexishard.llm import jobs, kneser_ney, tables
 from lexishard.llm.quality import classify_quality, drop_low_quality
-from lexishard.llm.word_classes import END, START, WordClasses
+from lexishard.llm.word_classes import END, SHAPES, START, word_tokens
 from tests.helpers import frame
 from tests.llm import by_hand
 from tests.llm.corpora import assert_columns_passed_through, documents_frame, table_rows
 
 
-def tokens_of(classes, text):
-    return classes.tokens(pa.array([text], pa.string()))[0].tolist()
+def tokens_of(*texts):
+    return word_tokens(pa.array(texts, pa.string()))[0].tolist()
+
+
+def gibberish(seed, length=200):
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choices(string.ascii_lowercase, k=8)) for _ in range(length))
 
 
 def prose(seed, length=60):
@@ -23,13 +30,38 @@ def prose(seed, length=60):
 
 
 def test_rare_words_are_told_apart_by_their_shapes():
-    classes = WordClasses([b"the"])
-    shapes = tokens_of(classes, "the one two Two TWO TWO!! t2o 42 | end. end, " + "x" * 40)
-    assert shapes[1] == shapes[2] and len(set(shapes)) == len(shapes) - 1
-    assert max(shapes) == shapes[0] == classes.size
-    first, again = tokens_of(classes, "word word")
-    assert first != again
-    assert classes.tokens(pa.array(["word", "word"]))[0].tolist() == [first, first]
+    tokens = tokens_of("one two Two TWO TWO!! t2o 42 | end. end, " + "x" * 40)
+    shapes = [token % SHAPES for token in tokens]
+    assert shapes[0] == shapes[1] and len(set(shapes)) == len(shapes) - 1
+    assert len(set(tokens)) == len(tokens)
+    first, again = tokens_of("word word")
+    assert first % SHAPES != again % SHAPES
+    assert tokens_of("word", "word") == [first, first]
+
+
+def test_tokens_do_not_depend_on_neighbouring_texts():
+    texts = ["a b a c " * 4, "a b a c " * 4, None, "a", "a", "a a a", "", "a b a b"]
+    assert tokens_of(*texts) == [token for text in texts for token in tokens_of(text)]
+
+
+def test_every_trusted_word_is_likelier_than_an_unseen_one(spark):
+    words = gibberish(0, 5001).split()
+    model = kneser_ney.train(documents_frame(spark, [" ".join(words[:-1])]))
+    *seen, unseen = sorted(kneser_ney.score(documents_frame(spark, words), model).collect())
+    assert max(row.perplexity for row in seen) < unseen.perplexity
+
+
+def test_gibberish_and_repeated_spam_are_rejected(spark, medium):
+    # The gibberish and the spam are made up for the test.
+    spam = ["buy cheap pills now ", "the ", "of the and ", "the of the and to "]
+    junk = [gibberish(1), *(phrase * 50 for phrase in spam)]
+    rows = [(None, text, lang) for text in junk for lang in ("en", "de", "fr", "es")]
+    documents = spark.read.parquet(f"{medium.folder}/documents.parquet")
+    added = frame(spark, rows, "doc_id bigint, text string, lang string")
+    trusted = tables.trusted_ids(spark, medium.folder)
+    judged = classify_quality(documents.select(added.columns).union(added), trusted)
+    outcomes = [(row.keep, row.bucket) for row in judged.where("doc_id IS NULL").collect()]
+    assert outcomes == [(False, "tail")] * len(rows)
 
 
 def test_discounts_follow_the_counts_of_counts():
@@ -42,15 +74,19 @@ def test_discounts_follow_the_counts_of_counts():
 def test_perplexities_are_those_of_the_textbook_model_however_it_is_sharded(spark, given, order):
     texts = [text for _, text in table_rows(given.folder, "documents", "doc_id", "text")][:50]
     training, tested = [*texts[:40], None, " "], [*texts[35:], "one", "", None]
-    model = kneser_ney.train(documents_frame(spark, training), order, vocabulary_size=300)
-    classes = model.reader.classes
-    sequences = [tokens_of(classes, text) for text in training]
-    plain = by_hand.KneserNey(sequences, order, classes.size - 1, START, END)
+    model = kneser_ney.train(documents_frame(spark, training), order)
+    sequences = [tokens_of(text) for text in training]
+    plain = by_hand.KneserNey(sequences, order, lambda each: model.base[each % SHAPES], START, END)
     context = plain.grams(sequences[0])[5][:-1]
-    total = sum(plain.probability((*context, token)) for token in range(END, classes.size + 1))
+    seen = {END}.union(*sequences)
+    taken = Counter(token % SHAPES for token in seen)
+    possible = kneser_ney.POSSIBLE_PER_SEEN * (len(seen) + SHAPES)
+    total = sum(plain.probability((*context, token)) for token in seen)
+    for shape in range(SHAPES):
+        total += (possible - taken[shape]) * plain.probability((*context, SHAPES + shape))
     assert total == pytest.approx(1)
 
-    expected = [plain.perplexity(tokens_of(classes, text)) for text in tested[:-2]]
+    expected = [plain.perplexity(tokens_of(text)) for text in tested[:-2]]
     rows = documents_frame(spark, tested)
     local, joined = (
         [row.perplexity for row in sorted(kneser_ney.score(rows, model, limit).collect())]
