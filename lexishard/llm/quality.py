@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexishard.llm import kneser_ney
@@ -28,10 +28,12 @@ def classify_quality(
     """Per row: ``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``bucket``, ``cutoff``, ``keep``.
 
     A Kneser-Ney model is trained on all documents whose ``doc_id`` is in ``trusted_ids``, but for a
-    tenth that is held out by a hash of the text. A language's ``cutoff`` is ``margin`` times the
+    tenth that is held out by a hash of the text. Each language's share is topped up to ten texts,
+    or to half of its trusted ones if that is less. Its ``cutoff`` is ``margin`` times the
     ``quantile`` of the perplexities of its held-out documents, so a corpus loses what is unlike
-    good text rather than a fixed share. With fewer than ten of them, the median of all the
-    language's documents takes that quantile's place.
+    good text rather than a fixed share, and no untrusted document can move it. A language that has
+    none to hold out is measured against those of all languages, and so loses whatever is unlike
+    them. If no language has any, the cutoff is infinite.
 
     ``keep`` says that a document does not exceed the cutoff. ``bucket`` places it in the head,
     middle or tail third of its language, for mixing. Quantiles come from a histogram of all rows,
@@ -47,18 +49,14 @@ def classify_quality(
     ids = stage(trusted_ids.select("doc_id").distinct())
     if fits_broadcast(ids, F.lit(_ID_BYTES)):
         ids = F.broadcast(ids)
-    held_out = F.pmod(F.xxhash64("text"), F.lit(100)) < HELD_OUT_PERCENT
-    training = documents.select("doc_id", "text").where(~held_out).join(ids, "doc_id", "left_semi")
-    model = kneser_ney.train(training, order)
-
     rows = documents.select(
-        "doc_id",
-        "lang",
-        "text",
-        F.coalesce("lang", F.lit("")).alias("language"),
-        document_key("text", "lang").alias("key"),
-        held_out.alias("held_out"),
+        "doc_id", "lang", "text", F.coalesce("lang", F.lit("")).alias("language")
     )
+    rows = _mark_held_out(rows, ids)
+    training = rows.where(~F.col("held_out")).join(ids, "doc_id", "left_semi")
+    model = kneser_ney.train(training, order)
+
+    rows = rows.withColumn("key", document_key("text", "lang"))
     scored = stage(kneser_ney.score(rows, model))
     scored = scored.withColumn("bin", F.ceil(F.log("perplexity") * BINS_PER_NAT))
     marked = scored.join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
@@ -91,13 +89,37 @@ def drop_low_quality(documents: DataFrame, trusted_ids: DataFrame, **options) ->
     return documents.join(rejected, document_key("text", "lang") == F.col(key), "left_anti")
 
 
+def _mark_held_out(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add ``held_out``. Copies of a text share it, so a held-out text is never trained on."""
+    trusted = rows.join(ids, "doc_id", "left_semi").where(F.col("text").rlike(r"\S"))
+    hashes = trusted.select("language", F.xxhash64("text").alias("hash")).distinct()
+    language = Window.partitionBy("language")
+    reserved = stage(
+        hashes.withColumn("rank", F.row_number().over(language.orderBy(_draw("hash"), "hash")))
+        .where(F.col("rank") <= 2 * MIN_HELD_OUT)
+        .withColumn("half", F.count("*").over(language) / 2)
+        .where(F.col("rank") <= F.col("half"))
+        .select("hash")
+        .distinct()
+    )
+    if fits_broadcast(reserved, F.lit(_ID_BYTES)):
+        reserved = F.broadcast(reserved)
+    held_out = (_draw(F.xxhash64("text")) < HELD_OUT_PERCENT) | F.col("hash").isNotNull()
+    marked = rows.join(reserved, F.xxhash64("text") == F.col("hash"), "left")
+    return marked.withColumn("held_out", held_out).drop("hash")
+
+
+def _draw(text_hash: Column | str) -> Column:
+    return F.pmod(text_hash, F.lit(100))
+
+
 def _limits(scored: DataFrame, quantile: float) -> DataFrame:
     """Per language, the bins that end its first two thirds and the one its cutoff starts from."""
     # An exact percentile keeps one count for each distinct value, and the bins bound their number.
-    good = F.when(F.col("trusted") & F.col("held_out"), F.col("bin"))
-    of_good = F.when(F.count(good) >= MIN_HELD_OUT, F.percentile(good, quantile))
+    of_good = F.percentile(F.when(F.col("trusted") & F.col("held_out"), F.col("bin")), quantile)
+    pooled = scored.agg(F.coalesce(of_good, F.lit(float("inf")))).first()[0]
     return scored.groupBy("language").agg(
         F.percentile("bin", 1 / 3).alias("head"),
         F.percentile("bin", 2 / 3).alias("middle"),
-        F.coalesce(of_good, F.percentile("bin", 1 / 2)).alias("usual"),
+        F.coalesce(of_good, F.lit(pooled)).alias("usual"),
     )

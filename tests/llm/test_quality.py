@@ -112,6 +112,21 @@ def test_documents_that_were_not_trained_on_are_judged_like_their_labels(spark,
     assert buckets.count("middle") == pytest.approx(len(buckets) / 3, rel=0.1)
 
 
+def test_junk_cannot_set_the_cutoff_of_a_thinly_labelled_language(spark):
+    # The spam is made up for the test, and so is "xx", which is prose written backwards.
+    junk = "BUY!! NOW!! | ### " * 10
+    good = [*map(prose, range(20)), *(prose(seed)[::-1] for seed in range(8)), prose(20)]
+    langs = [*["en"] * 20, *["xx"] * 8, "unlabelled", *["xx", "unlabelled"] * 30]
+    documents = documents_frame(spark, [*good, *[junk] * 60], langs=langs)
+    trusted = frame(spark, [(n,) for n in range(24)], "doc_id bigint")
+    clean, flooded = (
+        sorted(classify_quality(rows, trusted).collect())
+        for rows in (documents.where(documents.text != junk), documents)
+    )
+    assert [row.keep for row in flooded] == [True] * len(good) + [False] * 60
+    assert {(row.lang, row.cutoff) for row in flooded} == {(row.lang, row.cutoff) for row in clean}
+
+
 def test_the_job_reports_every_document(spark, given):
     ids = sorted((row.doc_id,) for row in jobs.quality(spark, given.folder).collect())
     assert ids == table_rows(given.folder, "documents", "doc_id")
