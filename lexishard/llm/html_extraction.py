@@ -59,10 +59,11 @@ def extract_main_text(pages: DataFrame, output: str = "extracted") -> DataFrame:
     """Add ``output``, a struct of ``text``, the ``path`` it came from, and ``by_consensus``.
 
     Pages have ``url`` and ``html``. A page is read at the first winning path of its host where it
-    has text, and failing that at its own best container. Menus, page headers, footers, sidebars,
-    notices, adverts, forms, scripts, styles and reader comments are left out, also inside that
-    container. Character references are decoded, and blocks are joined in page order with all white
-    space reduced to single spaces. The winning paths are broadcast if they measure small enough.
+    has text, and failing that at the path of its own best container. Every container with that path
+    is read. Menus, page headers, footers, sidebars, notices, adverts, forms, scripts, styles and
+    reader comments are left out, also inside those containers. Character references are decoded,
+    and blocks are joined in page order with all white space reduced to single spaces. The winning
+    paths are broadcast if they measure small enough.
 
     Null or empty ``html``, like a page of clutter only, gives the empty text and a null path. A
     page without a host in its ``url`` neither votes nor follows. Pages are read whole, however long
@@ -100,7 +101,9 @@ def _html() -> Column:
 def _extract(html: str, paths: list[str] | None) -> tuple[str, str | None, bool]:
     page = Page(html)
     for path in paths or ():
-        if container := page.container_at(path):
-            return page.text_of(container), path, True
-    container = page.best_container()
-    return (page.text_of(container), container.path(), False) if container else ("", None, False)
+        if containers := page.containers_at(path):
+            return " ".join(map(page.text_of, containers)), path, True
+    if best := page.best_container():
+        path = best.path()
+        return " ".join(map(page.text_of, page.containers_at(path))), path, False
+    return "", None, False

@@ -130,17 +130,18 @@ class Page:
 
     def best_container(self) -> Element | None:
         """The container that this page alone would choose; None if the page has no main text."""
-        return _best([element for element in self._elements if element.tag in _CONTAINERS])
+        containers = [element for element in self._elements if element.tag in _CONTAINERS]
+        return max(_usable(containers), key=Element.merit, default=None)
 
-    def container_at(self, path: str) -> Element | None:
-        """The best of the elements with text that have this path."""
+    def containers_at(self, path: str) -> list[Element]:
+        """All elements with this path that have text and are not clutter, in page order."""
         steps = path.split(PATH_SEPARATOR)
         depths = {None: 0}
         for element in self._elements:
             depth = depths.get(element.parent, len(steps))
             if depth < len(steps) and element.step == steps[depth]:
                 depths[element] = depth + 1
-        return _best([element for element, depth in depths.items() if depth == len(steps)])
+        return _usable([element for element, depth in depths.items() if depth == len(steps)])
 
     def text_of(self, container: Element) -> str:
         """The blocks in a container that are not clutter, in page order."""
@@ -148,9 +149,8 @@ class Page:
         return " ".join(text for owner, text in blocks if not owner.clutter)
 
 
-def _best(elements: list[Element]) -> Element | None:
-    usable = (element for element in elements if element.chars and not element.clutter)
-    return max(usable, key=Element.merit, default=None)
+def _usable(elements: list[Element]) -> list[Element]:
+    return [element for element in elements if element.chars and not element.clutter]
 
 
 def _hand_outward(element: Element, parent: Element, siblings: int) -> None:

@@ -105,6 +105,20 @@ def test_the_host_outvotes_a_page_whose_side_column_is_longer(spark):
     assert_same_rows(found, expected)
 
 
+def test_every_container_on_the_chosen_path_is_read_in_page_order(spark):
+    longer = f"{STORY} And a little more."
+    clutter = "<article hidden>x</article><article id=comments>First!</article><article></article>"
+    cases = [
+        (f"<main><article>a</article>{clutter}<article>{STORY}</article></main>", f"a {STORY}"),
+        (f"<div><div><h1>T</h1>{STORY}</div><div>{longer}</div></div>", f"T {STORY} {longer}"),
+        (f"<div><article>{STORY}</article></div>Up<div><article>b</article></div>", f"{STORY} b"),
+    ]
+    rows = [(n, url, case[0]) for n, case in enumerate(cases) for url in (f"//host{n}", None)]
+    found = extract_main_text(pages_frame(spark, rows))
+    expected = [(n, cases[n][1], url is not None) for n, url, _ in rows]
+    assert_same_rows(found.select("page_id", "extracted.text", "extracted.by_consensus"), expected)
+
+
 def test_the_job_finds_every_article(spark, medium):
     expected = []
     for page_id, url, markup in table_rows(medium.folder, "pages", "page_id", "url", "html"):
