@@ -133,6 +133,30 @@ def test_ties_go_to_the_lowest_id():
     assert inference.likeliest(network, CONTEXTS, 5)[0].tolist() == [[2, 4, 6, 1, 5]] * 5
 
 
+def test_the_weights_of_a_silent_unit_are_not_read():
+    network = small_network(learned_attention=True)
+    network.tensors["bias2"][:] = [100, 100, -1000, 100, 100]
+    expected = network.scores(CONTEXTS)
+    network.tensors["dense3"][2] = np.nan
+    seen = network.forward(CONTEXTS)
+    np.testing.assert_array_equal(seen.scores, expected)
+    gradients = network.backward(seen, softmax(seen.scores) - np.eye(7)[TARGETS])
+    assert all(np.isfinite(gradient.product()).all() for gradient in gradients.values())
+
+
+@pytest.mark.parametrize("spread", [0, 0.1, 1, 100])
+def test_predictions_equal_the_best_of_all_scores(spread):
+    random = np.random.default_rng(0)
+    network = Network.draw(Architecture(400, 8, 2, 16), seed=0).astype(np.float64)
+    network.tensors["embedding"] *= 30
+    network.tensors["bias3"][:] = random.normal(0, spread, 400)
+    contexts = random.integers(0, 400, (300, 2))
+    assert (network.predict(contexts) == network.scores(contexts).argmax(axis=1)).all()
+    network.tensors["dense3"][:] = 0
+    network.tensors["bias3"][0, [7, 300]] = 1000
+    assert set(network.predict(contexts)) == {7}
+
+
 def test_a_network_too_large_to_broadcast_is_refused():
     with pytest.raises(InvalidModel, match="parameters"):
         Architecture(10_000_000, 32, 1)
