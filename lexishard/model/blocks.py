@@ -28,19 +28,14 @@ def regroup(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordB
         yield pa.concat_batches(pending)
 
 
-def regroup_by_values(
+def split_by_values(
     batches: Iterable[pa.RecordBatch], column: str, values: int
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows, with batches merged until the lists in a column hold that many values."""
-    pending, count = [], 0
+    """The same rows in batches whose lists, after the first, hold fewer than that many values."""
     for batch in batches:
-        pending.append(batch)
-        count += len(batch[column].values)
-        if count >= values:
-            yield pa.concat_batches(pending)
-            pending, count = [], 0
-    if pending:
-        yield pa.concat_batches(pending)
+        ends = batch[column].value_lengths().fill_null(0).to_numpy().cumsum()
+        cuts = [0, *np.flatnonzero(np.diff(ends // values)) + 1, batch.num_rows]
+        yield from (batch[start:end] for start, end in zip(cuts, cuts[1:]))
 
 
 def to_ids(column: pa.Array, vocab_size: int) -> np.ndarray:

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 
-from lexishard.model.blocks import distinct_passes
+from lexishard.model.blocks import CONTEXTS_PER_PASS, distinct_passes
 from lexishard.model.network import Gradient, Network, Tensors, position_values, project, softmax
 
 # Attention weights held at once, whatever the length of the text.
 ATTENTION_CELLS = 1 << 18
 
+# The signals and weights of this many targets still fit into the processor's cache.
+TARGETS_PER_PASS = 256
+
 
 def score_targets(network: Network, contexts: np.ndarray, targets: np.ndarray) -> tuple:
     """Per row: the prediction (lowest id on ties), its log probability, and the target's."""
@@ -30,6 +34,51 @@ def score_targets(network: Network, contexts: np.ndarray, targets: np.ndarray) -
     return predictions, of_prediction, of_target
 
 
+def target_scorer(network: Network) -> Callable[[np.ndarray, np.ndarray], tuple]:
+    """:func:`score_targets` for one block of contexts and targets after another."""
+    if network.architecture.window_size == 1:
+        return _WordScorer(network)
+    return partial(score_targets, network)
+
+
+class _WordScorer:
+    """Runs each one-word context through the network once, however many blocks it occurs in.
+
+    It keeps a word's last hidden signal rather than its scores, which takes as much memory as the
+    output layer. The last row is that of ``PAD``.
+    """
+
+    def __init__(self, network: Network):
+        rows = network.architecture.vocab_size + 1
+        self._network = network
+        self._weights = np.ascontiguousarray(network.tensors["dense3"].T)
+        self._signals = np.empty((rows, network.architecture.hidden_size))
+        self._best = np.full(rows, -1)
+        self._best_scores, self._log_totals = np.empty((2, rows))
+
+    def __call__(self, contexts: np.ndarray, targets: np.ndarray) -> tuple:
+        words = contexts[:, 0]
+        new = np.unique(words[self._best[words] < 0])
+        for start in range(0, len(new), CONTEXTS_PER_PASS):
+            self._remember(new[start : start + CONTEXTS_PER_PASS])
+        scores = self._network.tensors["bias3"][0, targets].astype(np.float64)
+        for start in range(0, len(words), TARGETS_PER_PASS):
+            at = slice(start, start + TARGETS_PER_PASS)
+            signals, weights = self._signals[words[at]], self._weights[targets[at]]
+            scores[at] += np.einsum("ij,ij->i", signals, weights)
+        predictions, log_totals = self._best[words], self._log_totals[words]
+        behind = np.where(targets == predictions, 0, scores - self._best_scores[words])
+        return predictions, -log_totals, np.minimum(behind, 0) - log_totals
+
+    def _remember(self, words: np.ndarray) -> None:
+        seen = self._network.forward(words[:, None])
+        scores = seen.scores
+        self._signals[words] = seen.layer_inputs[-1]
+        self._best[words], self._best_scores[words] = scores.argmax(axis=1), scores.max(axis=1)
+        scores -= self._best_scores[words, None]
+        self._log_totals[words] = np.log(np.exp(scores, out=scores).sum(axis=1))
+
+
 def likeliest(network: Network, contexts: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``count`` best ids of each context, lower ids first on ties, and their probabilities."""
     ids = np.empty((len(contexts), count), np.int64)

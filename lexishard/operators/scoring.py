@@ -24,6 +24,9 @@ from lexishard.operators.windows import SAMPLE_KEY
 NARROW_BLOCK_ROWS = 1 << 19
 WIDE_BLOCK_ROWS = 1 << 12
 
+# Samples need no large blocks: a task remembers one-word contexts, and longer ones come gathered.
+SAMPLE_BLOCK_ROWS = 1 << 15
+
 
 class SharedNetwork:
     """A broadcast network, whose size its architecture bounds. Tasks call it to get the network.
@@ -109,10 +112,11 @@ def score_lines(encoded: DataFrame, network: Network) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = shared().astype(np.float64)
-        for block in blocks.regroup_by_values(batches, "token_ids", 2 * NARROW_BLOCK_ROWS):
+        scorer = inference.target_scorer(local)
+        for block in blocks.split_by_values(batches, "token_ids", SAMPLE_BLOCK_ROWS):
             samples = blocks.to_samples(block["token_ids"], local.architecture)
             lines, window_no, contexts, targets = samples
-            predictions, _, of_target = inference.score_targets(local, contexts, targets)
+            predictions, _, of_target = scorer(contexts, targets)
             kept = [column.take(lines) for column in block.drop_columns("token_ids").columns]
             scored = [window_no.astype(np.int32), targets, predictions, -of_target]
             yield pa.record_batch([*kept, *scored], names=names)
