@@ -153,6 +153,12 @@ class _Index:
         return pa.array(map(self._rows.get, keys), pa.int32()).take(distinct.indices)
 
 
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """The same words as ``functions.text.words``, inside a task. A text without any gives null."""
+    trimmed = pc.ascii_trim(texts, EDGE_CHARACTERS)
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+
+
 def _broadcast(table: DataFrame) -> Broadcast:
     return table.sparkSession.sparkContext.broadcast(table.toArrow().combine_chunks())
 
@@ -171,8 +177,7 @@ def _encoder(vocabulary: Broadcast, unknown_id: int) -> Callable[[str], Column]:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         index = _Index(vocabulary, "word", "token_id")
         for texts in batches:
-            trimmed = pc.ascii_trim(texts, EDGE_CHARACTERS)
-            lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+            lists = split_words(texts)
             found = index.targets.take(index.rows_of(lists.values)).fill_null(unknown_id)
             yield pa.ListArray.from_arrays(lists.offsets, found, mask=texts.is_null())
 

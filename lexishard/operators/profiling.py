@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexishard.cluster import checkpoint, local_frame
-from lexishard.functions.arrays import indexes
 from lexishard.functions.text import words
+from lexishard.operators.contexts import count_contexts
 from lexishard.operators.corpus import LINE_KEY, line_lengths, tokenize
 from lexishard.operators.encoding import Vocabulary
 from lexishard.operators.summaries import summary_rows
@@ -34,25 +34,7 @@ def corpus_stats(deliveries: DataFrame) -> DataFrame:
 
 def window_size_yield(lines: DataFrame, window_sizes: Sequence[int]) -> DataFrame:
     """Per window size: the samples, the lines too short for one, and the distinct contexts."""
-    size, length, start = F.col("window_size"), F.array_size("words"), F.col("start")
-    windows = (
-        lines.select(words("text").alias("words"))
-        .withColumn("window_size", F.explode(F.when(length > 0, F.lit(list(window_sizes)))))
-        .withColumn("start", F.explode_outer(indexes(length - size)))
-        .select(size, F.array_join(F.slice("words", start + 1, size), " ").alias("context"))
-    )
-    # A line that is too short leaves one row whose context is null.
-    has_context = F.col("context").isNotNull()
-    totals = (
-        windows.groupBy("window_size", "context")
-        .count()
-        .groupBy("window_size")
-        .agg(
-            F.sum(F.when(has_context, F.col("count"))).alias("samples"),
-            F.sum(F.when(~has_context, F.col("count"))).alias("short_lines"),
-            F.count("context").alias("distinct_contexts"),
-        )
-    )
+    totals = count_contexts(lines, window_sizes)
     asked = [{"window_size": window_size} for window_size in window_sizes]
     sizes = local_frame(lines.sparkSession, asked, "window_size int")
     return sizes.join(totals, "window_size", "left").fillna(0)

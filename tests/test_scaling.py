@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lexishard import cluster
-from lexishard.operators import parameters
+from lexishard.operators import contexts, parameters, profiling
 from lexishard.operators.encoding import Vocabulary
 from lexishard.operators.evaluation import estimate_quality
 from lexishard.operators.joins import salted_join
@@ -19,7 +19,7 @@ from lexishard.operators.numbering import with_offsets
 from lexishard.operators.scoring import gather_contexts
 from lexishard.plans import all_jobs, inputs
 from lexishard.sources.tables import read_table
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, frame, lines_frame
 
 ROWS = 60_000
 
@@ -155,6 +155,26 @@ def test_a_frequent_context_is_gathered_into_several_tasks(skewed):
     assert gathered.select("context", F.spark_partition_id()).distinct().count() < 1100
 
 
+def test_contexts_are_counted_exactly_without_a_row_for_each(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    choices = ["a", "b", "ab", "A", "\xe9", "a\x00b", "a\xa0b"]
+    lines = [random.choice(choices, length).tolist() for length in random.integers(0, 30, 3000)]
+    expected = []
+    for size in (1, 2, 8, 40):
+        seen = [tuple(line[at : at + size]) for line in lines for at in range(len(line) - size)]
+        short_lines = sum(0 < len(line) <= size for line in lines)
+        expected.append((size, len(seen), short_lines, len(set(seen))))
+    corpus = lines_frame(spark, [None, *(" \t".join(line) + "\n" for line in lines)]).repartition(3)
+    group_by, grouped = type(corpus).groupBy, []
+    monkeypatch.setattr(
+        type(corpus), "groupBy", lambda rows, *by: grouped.append(rows) or group_by(rows, *by)
+    )
+    monkeypatch.setattr(contexts, "BUCKET_BYTES", 50_000)
+    monkeypatch.setattr(contexts, "BLOCK_WORDS", 5000)
+    assert_same_rows(profiling.window_size_yield(corpus, [1, 2, 8, 40]), expected)
+    assert max(rows.count() for rows in grouped) <= len(lines) + 1
+
+
 def session_on(master, settings):
     conf = SimpleNamespace(get=settings.get, set=settings.__setitem__)
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
