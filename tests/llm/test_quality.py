@@ -3,16 +3,24 @@ from __future__ import annotations
 import random
 import string
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
 
 from lexishard.llm import jobs, kneser_ney, tables
+from lexishard.llm.frames import stage
 from lexishard.llm.quality import classify_quality, drop_low_quality
 from lexishard.llm.word_classes import END, SHAPES, START, word_tokens
 from tests.helpers import frame
 from tests.llm import by_hand
-from tests.llm.corpora import assert_columns_passed_through, documents_frame, table_rows
+from tests.llm.corpora import (
+    assert_columns_passed_through,
+    documents_frame,
+    random_words,
+    table_rows,
+)
 
 
 def tokens_of(*texts):
@@ -96,6 +104,30 @@ def test_perplexities_are_those_of_the_textbook_model_however_it_is_sharded(spar
     assert local[:-2] == pytest.approx(expected, rel=1e-6)
 
 
+def test_turns_and_copies_of_the_model_change_no_perplexity(spark, monkeypatch):
+    texts = [*map(prose, range(60)), *map(gibberish, range(10))]
+    monkeypatch.setattr(kneser_ney, "TURN_BYTES", 100)
+    monkeypatch.setattr(kneser_ney, "BUCKET_BYTES", 1000)
+    monkeypatch.setattr(kneser_ney, "MAX_COUNTING_TURNS", 2)
+    monkeypatch.setattr(kneser_ney, "MAX_SCORING_TURNS", 2)
+    model = kneser_ney.train(documents_frame(spark, texts[55:61]))
+    sequences = map(tokens_of, texts[55:61])
+    plain = by_hand.KneserNey(sequences, 3, lambda each: model.base[each % SHAPES], START, END)
+    scored = sorted(kneser_ney.score(documents_frame(spark, texts), model).collect())
+    expected = [plain.perplexity(tokens_of(text)) for text in texts]
+    assert [row.perplexity for row in scored] == pytest.approx(expected, rel=1e-6)
+
+
+def test_training_stores_a_few_bytes_for_each_word(spark):
+    texts = documents_frame(spark, [" ".join(random_words(n, 1000, 200)) for n in range(200)])
+    texts = stage(texts.select("text"))
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    earlier = set(folder.iterdir())
+    model = kneser_ney.train(texts)
+    files = [file for new in set(folder.iterdir()) - earlier for file in new.iterdir()]
+    assert model.base.all() and 0 < sum(file.stat().st_size for file in files) < 12 * 200_000
+
+
 def test_documents_that_were_not_trained_on_are_judged_like_their_labels(spark, medium):
     labels = dict(table_rows(medium.folder, "labels", "doc_id", "quality"))
     trusted = [(doc_id,) for doc_id, good in labels.items() if good and doc_id % 3]
