@@ -84,6 +84,20 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(compared) < 5 * len(texts)
 
 
+def test_near_copies_with_many_variants_do_not_list_their_subsets(spark):
+    base = random_words(0, 60)
+    endings = [[*random_words(n // 2 + 1, 5), f"own{n}"] for n in range(3000)]
+    documents = documents_frame(spark, [" ".join(base + ending) for ending in endings])
+    _, sets = jaccard._members_and_sets(documents, 5, 80)
+    assert jaccard._Join(sets, 80, None)._entries().count() < 15 * len(endings)
+
+
+def test_small_sets_that_share_single_shingles_list_their_subsets(spark):
+    texts = [" ".join(random_words(seed, 20, choices=300)) for seed in range(1000)]
+    _, sets = jaccard._members_and_sets(documents_frame(spark, texts), 1, 80)
+    assert jaccard._Join(sets, 80, None)._boundary == 32
+
+
 def test_the_boundary_lies_where_subsets_become_dearer_than_lists():
     assert cheapest_boundary({2: (1, 50), 3: (9, 8), 4: (20, 90), 5: (400, 90)}) == 32
     assert cheapest_boundary({4: (9, 1)}) == cheapest_boundary({}) == 1
