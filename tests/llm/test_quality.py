@@ -6,10 +6,11 @@ from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from lexishard.llm import jobs, kneser_ney, tables
+from lexishard.llm import gram_counts, jobs, kneser_ney, packing, tables
 from lexishard.llm.frames import stage
 from lexishard.llm.quality import classify_quality, drop_low_quality
 from lexishard.llm.word_classes import END, SHAPES, START, word_tokens
@@ -128,6 +129,44 @@ def test_training_stores_a_few_bytes_for_each_word(spark):
     assert model.base.all() and 0 < sum(file.stat().st_size for file in files) < 12 * 200_000
 
 
+def test_later_counting_turns_shuffle_less(spark):
+    texts = documents_frame(spark, [*map(gibberish, range(50))]).select("text").coalesce(1)
+    first, last = (kneser_ney._longest_grams(texts, 3, 1, turn, 4).first() for turn in (0, 3))
+    assert len(last.grams) < len(first.grams) / 2
+
+
+def test_a_question_takes_less_than_half_of_its_key():
+    keys = np.random.default_rng(0).integers(0, 2**64, 500_000, np.uint64)
+    assert gram_counts.questions(0, keys, 50).nbytes < 3 * len(keys)
+
+
+@pytest.mark.parametrize("n_buckets", [3, 100_000])
+def test_keys_that_differ_only_in_their_low_bits_keep_their_own_counts(spark, n_buckets):
+    stem = 5 << 40
+    parts = [{stem + 1: 7, stem + 2: 200}, {stem + 2: 200, stem + 2**31: 1, 2 * stem: 9}]
+    rows = []
+    for part in parts:
+        keys, whole = np.array([*part], np.uint64), np.array([0, len(part)])
+        counts = packing.pack_counts(np.array([[*part.values()]], np.uint8), whole)
+        rows.append((0, packing.pack_sorted(keys, whole)[0].as_py(), counts[0].as_py()))
+    keys = np.array([3, stem, stem + 2, stem + 2**31, 2 * stem + 1, 2**64 - 1], np.uint64)
+    asked = spark.createDataFrame(gram_counts.questions(0, keys, n_buckets)).groupBy("bucket")
+    table = frame(spark, rows, gram_counts.PARTS).groupBy("bucket")
+    answers = gram_counts.answer(asked, table, n_buckets).toArrow()
+    counts = gram_counts.answered_counts(keys, answers, n_buckets)
+    assert counts[0].tolist() == [0, 0, 400, 1, 0, 0] and not counts[1:].any()
+
+
+@pytest.mark.parametrize("height", [1, 5])
+@pytest.mark.parametrize("largest", [2, 255, 256, 70_000, 2**40])
+def test_packed_counts_come_back_unchanged(height, largest):
+    values = np.minimum([0, 0, 1, 1, 2, 2, 3, 254, 255, largest], largest)
+    counts = packing.narrowed(np.random.default_rng(0).choice(values, (height, 500)))
+    parts = packing.unpack_counts(packing.pack_counts(counts, np.array([0, 0, 1, 200, 500])))
+    assert [part.shape[1] for part in parts] == [0, 1, 199, 300]
+    np.testing.assert_array_equal(np.hstack(parts), counts, strict=True)
+
+
 def test_documents_that_were_not_trained_on_are_judged_like_their_labels(spark, medium):
     labels = dict(table_rows(medium.folder, "labels", "doc_id", "quality"))
     trusted = [(doc_id,) for doc_id, good in labels.items() if good and doc_id % 3]
