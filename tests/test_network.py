@@ -117,6 +117,56 @@ def test_units_that_fire_late_or_never_are_trained_as_by_plain_adam(window_size)
         np.testing.assert_allclose(tensor, network.tensors[name], atol=1e-4, err_msg=name)
 
 
+def plain_adam(network, batches, keep_prob, seed):
+    """The losses and the trained network of textbook Adam with dropout, in double precision."""
+    network, random, losses = network.astype(np.float64), np.random.default_rng(seed), []
+    first, second = (dict.fromkeys(network.tensors, 0.0) for _ in range(2))
+
+    def dropout(shape):
+        return (random.random(shape, np.float32) < keep_prob) / keep_prob
+
+    for t, (contexts, targets) in enumerate(batches, start=1):
+        seen, at_target = network.forward(contexts, dropout), (np.arange(len(targets)), targets)
+        errors = softmax(seen.scores)
+        losses.append(-np.log(errors[at_target]).mean())
+        errors[at_target] -= 1
+        for name, factors in network.backward(seen, errors / len(targets)).items():
+            first[name] = 0.9 * first[name] + 0.1 * factors.product()
+            second[name] = 0.999 * second[name] + 0.001 * factors.product() ** 2
+            scale = np.sqrt(second[name] / (1 - 0.999**t)) + 1e-8
+            network.tensors[name] -= 0.01 * first[name] / (1 - 0.9**t) / scale
+    return losses, network
+
+
+def assert_trained_as_by_plain_adam(learner, steps, network, batches, keep_prob):
+    losses, trained = plain_adam(network, batches, keep_prob, (0,))
+    assert [step.loss for step in steps] == pytest.approx(losses, abs=1e-4)
+    for name, tensor in learner.network.tensors.items():
+        np.testing.assert_allclose(tensor, trained.tensors[name], atol=1e-4, err_msg=name)
+
+
+def shapes_given_to(monkeypatch, name):
+    """A list that collects the shape of every array that a NumPy function is called on."""
+    shapes, function = [], getattr(np, name)
+    monkeypatch.setattr(
+        np, name, lambda values, **more: shapes.append(values.shape) or function(values, **more)
+    )
+    return shapes
+
+
+def test_samples_that_leave_the_first_layer_silent_share_a_softmax(monkeypatch):
+    random, network = np.random.default_rng(0), Network.draw(Architecture(50, 4, 1, 8), seed=0)
+    # Only the long vectors of the first few ids overcome the negative bias.
+    network.tensors["embedding"][:8] *= 100
+    network.tensors["bias1"][:], network.tensors["bias2"][:] = -5, 1
+    batches = [(random.integers(0, 50, (64, 1)), random.integers(0, 50, 64)) for _ in range(10)]
+    learner = Learner(network, learning_rate=0.01, keep_prob=0.5, seed=(0,))
+    shapes = shapes_given_to(monkeypatch, "exp")
+    steps = [learner.step(*batch) for batch in batches]
+    assert len(shapes) == 10 and all(2 < rows < 20 for rows, _ in shapes)
+    assert_trained_as_by_plain_adam(learner, steps, network, batches, 0.5)
+
+
 def test_a_new_network_has_xavier_weights_and_zero_biases():
     tensors = Network.draw(Architecture(3000, 32, 1), seed=42).tensors
     assert sum(tensor.size for name, tensor in tensors.items() if name != "embedding") == 407_736
