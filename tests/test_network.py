@@ -167,6 +167,22 @@ def test_samples_that_leave_the_first_layer_silent_share_a_softmax(monkeypatch):
     assert_trained_as_by_plain_adam(learner, steps, network, batches, 0.5)
 
 
+@pytest.mark.parametrize("keep_prob", [0.2, 0.75, 1 - 1e-9])
+def test_dropout_follows_uniform_draws_also_for_masks_of_odd_size(keep_prob):
+    network, batches = small_network(), [(CONTEXTS, TARGETS)] * 8
+    learner = Learner(network, learning_rate=0.01, keep_prob=keep_prob, seed=(0,))
+    steps = [learner.step(*batch) for batch in batches]
+    assert_trained_as_by_plain_adam(learner, steps, network, batches, keep_prob)
+
+
+def test_contexts_that_all_leave_the_first_layer_silent_are_predicted_at_once(monkeypatch):
+    network = small_network()
+    network.tensors["bias1"][:] = -1000
+    expected, bounded = network.scores(CONTEXTS).argmax(axis=1), shapes_given_to(monkeypatch, "abs")
+    assert network.predict(CONTEXTS).tolist() == expected.tolist()
+    assert not bounded
+
+
 def test_a_new_network_has_xavier_weights_and_zero_biases():
     tensors = Network.draw(Architecture(3000, 32, 1), seed=42).tensors
     assert sum(tensor.size for name, tensor in tensors.items() if name != "embedding") == 407_736
