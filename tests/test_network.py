@@ -183,6 +183,30 @@ def test_contexts_that_all_leave_the_first_layer_silent_are_predicted_at_once(mo
     assert not bounded
 
 
+@pytest.mark.parametrize(("learned_attention", "passes"), [(False, 1), (True, 2)])
+def test_a_step_attends_again_only_if_attention_is_learned(monkeypatch, learned_attention, passes):
+    network, batches = small_network(learned_attention), [(CONTEXTS, TARGETS)] * 8
+    learner = Learner(network, learning_rate=0.01, keep_prob=0.75, seed=(0,))
+    shapes = shapes_given_to(monkeypatch, "exp")
+    steps = [learner.step(*batch) for batch in batches]
+    assert shapes.count((5, 3, 3)) == 8 * passes
+    assert steps[-1].correct == (learner.network.scores(CONTEXTS).argmax(axis=1) == TARGETS).sum()
+    assert_trained_as_by_plain_adam(learner, steps, network, batches, 0.75)
+
+
+def test_wholly_silent_batches_between_others_are_trained_as_by_plain_adam():
+    random, network = np.random.default_rng(0), Network.draw(Architecture(50, 4, 2, 8), seed=0)
+    network.tensors["embedding"][:8] *= 100
+    network.tensors["bias1"][:], network.tensors["bias2"][:] = -9, 1
+    batches = [
+        (random.integers(lowest, 50, (64, 2)), random.integers(0, 50, 64))
+        for lowest in (8, 0, 8, 8, 0, 8)
+    ]
+    learner = Learner(network, learning_rate=0.01, keep_prob=0.5, seed=(0,))
+    steps = [learner.step(*batch) for batch in batches]
+    assert_trained_as_by_plain_adam(learner, steps, network, batches, 0.5)
+
+
 def test_a_new_network_has_xavier_weights_and_zero_biases():
     tensors = Network.draw(Architecture(3000, 32, 1), seed=42).tensors
     assert sum(tensor.size for name, tensor in tensors.items() if name != "embedding") == 407_736
