@@ -207,6 +207,41 @@ def test_wholly_silent_batches_between_others_are_trained_as_by_plain_adam():
     assert_trained_as_by_plain_adam(learner, steps, network, batches, 0.5)
 
 
+def test_weights_without_a_gradient_rest_and_go_on_as_if_they_had_not(monkeypatch):
+    random, network = np.random.default_rng(0), Network.draw(Architecture(300, 4, 1), seed=0)
+    # Only the long vectors of the first ids make any unit fire, and they stay away for a while.
+    network.tensors["embedding"][:8] *= 300
+    network.tensors["bias1"][:], network.tensors["bias2"][:] = -5, -1
+    spans = [(0, 8)] * 5 + [(8, 300)] * 400 + [(0, 8)] * 5
+    batches = [(random.integers(*ids, (4, 1)), random.integers(0, 300, 4)) for ids in spans]
+
+    def train():
+        learner = Learner(network, learning_rate=0.001, keep_prob=1.0, seed=(0,))
+        shapes, steps, updated = shapes_given_to(monkeypatch, "sqrt"), [], []
+        for batch in batches:
+            shapes.clear()
+            steps.append(learner.step(*batch, summarize=True))
+            updated.append(np.sum(shapes))
+        return learner.network.tensors, steps, updated
+
+    tensors, steps, updated = train()
+    assert updated[404] < 2000 and min(updated[4], updated[405]) > 20_000
+    monkeypatch.setattr("lexishard.model.adam.REST_EVERY", 1000)
+    restless, same_steps, updated = train()
+    assert steps == same_steps and updated[404] > 20_000
+    for name, tensor in tensors.items():
+        np.testing.assert_array_equal(tensor, restless[name], err_msg=name)
+
+
+def test_steps_taken_in_groups_equal_single_steps(monkeypatch):
+    monkeypatch.setattr("lexishard.model.learner.SAMPLES_PER_GROUP", 15)
+    batches = [(CONTEXTS[cut:], TARGETS[cut:], cut == 0) for cut in (0, 1, 0, 2, 0, 3, 4)]
+    single, grouped = (Learner(small_network(), 0.01, 0.5, (0,)) for _ in range(2))
+    assert list(grouped.steps_on(batches)) == [single.step(*batch) for batch in batches]
+    for name, tensor in single.network.tensors.items():
+        np.testing.assert_array_equal(grouped.network.tensors[name], tensor, err_msg=name)
+
+
 def test_a_new_network_has_xavier_weights_and_zero_biases():
     tensors = Network.draw(Architecture(3000, 32, 1), seed=42).tensors
     assert sum(tensor.size for name, tensor in tensors.items() if name != "embedding") == 407_736
