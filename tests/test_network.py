@@ -242,6 +242,16 @@ def test_steps_taken_in_groups_equal_single_steps(monkeypatch):
         np.testing.assert_array_equal(grouped.network.tensors[name], tensor, err_msg=name)
 
 
+def test_rows_of_scores_bypass_numpy_buffers_only_during_a_step(monkeypatch):
+    learner = Learner(Network.draw(Architecture(1000, 4, 1), seed=0), 0.01, 1.0, (0,))
+    usual, sizes, exp = np.getbufsize(), [], np.exp
+    monkeypatch.setattr(np, "exp", lambda row, out: sizes.append(np.getbufsize()) or exp(row, out))
+    learner.step(CONTEXTS[:, :1], TARGETS)
+    with pytest.raises(IndexError):
+        learner.step(CONTEXTS[:, :1], TARGETS + 10**6)
+    assert max(sizes) < 1000 and np.getbufsize() == usual
+
+
 def test_a_new_network_has_xavier_weights_and_zero_biases():
     tensors = Network.draw(Architecture(3000, 32, 1), seed=42).tensors
     assert sum(tensor.size for name, tensor in tensors.items() if name != "embedding") == 407_736
