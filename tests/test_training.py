@@ -14,6 +14,7 @@ from lexishard.model.network import Network
 from lexishard.operators import step_logs
 from lexishard.operators.corpus import TRAIN, with_split
 from lexishard.operators.generation import generate_greedy
+from lexishard.operators.windows import sliding_windows
 from lexishard.settings import MAX_SHARDS, PROFILES, TrainingSettings
 from lexishard.sources.models import save_model
 from lexishard.training.data import EncodedCorpus, Shards
@@ -80,6 +81,21 @@ def test_the_only_file_is_cut_into_even_runs_of_lines(spark):
     assert places == [(number // 200, number // 4 * 2) for number in range(1600)]
 
 
+def test_an_epoch_reads_many_samples_from_each_stored_row(spark, monkeypatch):
+    settings = replace(TINY, window_size=3, validation_share=0)
+    corpus = EncodedCorpus.prepare(lines_frame(spark, ["a b c d e f g h"] * 600), settings)
+    shards = Shards.at_random(corpus.part(TRAIN), 3, settings)
+    windows = sliding_windows(corpus.part(TRAIN), 3).select("context", "target")
+    assert sorted(shards.samples.drop("shard").collect()) == sorted(windows.collect())
+    kind, read = type(windows), []
+    apply = kind.mapInArrow
+    monkeypatch.setattr(
+        kind, "mapInArrow", lambda rows, *rest: read.append(rows.count()) or apply(rows, *rest)
+    )
+    epoch = train_epoch(shards, Network.draw(settings.architecture(), 0), settings, 1)
+    assert epoch.predictions == 3000 and 0 < sum(read) < 30
+
+
 def test_a_run_reports_and_logs_every_epoch(unbroken):
     history = unbroken.history()
     rates = [record["learning_rate"] for record in history]
